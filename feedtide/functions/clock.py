@@ -52,6 +52,11 @@ def hour_of_day(hour: Column) -> Column:
     return F.pmod(hour, F.lit(DAY_HOURS)).cast("int")
 
 
+def hour_bit(hour: Column) -> Column:
+    """One bit for each hour of the day, so that ``bit_or`` gathers a day's hours in one number."""
+    return F.call_function("shiftleft", F.lit(1), hour_of_day(hour))
+
+
 def epoch_second(day: Column | str, time: Column | str) -> Column:
     """Seconds from the epoch to a date and its ``HH:mm:ss`` time."""
     return (

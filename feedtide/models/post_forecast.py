@@ -8,12 +8,13 @@ import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions import clock
 from feedtide.models.linear import correction, fit_correction
 from feedtide.operators.facts import observed_second
+from feedtide.operators.readings import readings
 
 # The outcome is the earliest reading within this span of hours after the first.
 OUTCOME_HOURS = (6, 12)
@@ -24,14 +25,15 @@ _LARGEST_LOG_COUNT = math.log(2**31)
 def examples(observations: DataFrame) -> DataFrame:
     """One row per post that has an outcome: its first reading, ``later_upvotes`` and their time."""
     second = F.col("second")
-    readings = (
-        observations.dropna(subset=["name", "ups"])
-        .groupBy(F.col("name").alias("post_id"), observed_second().alias("second"))
-        .agg(*[F.max(name).alias(name) for name in ("ups", "num_comments", "created_utc", "post_rank")])
-        .withColumn("elapsed", second - F.min(second).over(Window.partitionBy("post_id")))
+    measured = ("ups", "num_comments", "created_utc", "post_rank")
+    series = readings(
+        observations.dropna(subset=["name", "ups"]),
+        ["name"],
+        per_second=[F.max(name).alias(name) for name in measured],
+        per_post=[F.min(observed_second()).alias("start")],
     )
-    in_span = F.col("elapsed").between(*[hours * clock.HOUR_SECONDS for hours in OUTCOME_HOURS])
-    per_post = readings.groupBy("post_id").agg(
+    in_span = ((second - F.col("start")) / clock.HOUR_SECONDS).between(*OUTCOME_HOURS)
+    per_post = series.groupBy(F.col("name").alias("post_id")).agg(
         clock.timestamp_at(F.min(second)).alias("first_seen"),
         F.min_by("ups", second).alias("first_upvotes"),
         F.min_by("num_comments", second).alias("first_comments"),

@@ -1,5 +1,7 @@
 """Topics learned from the headlines, and each site's daily mix of them."""
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -8,19 +10,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.operators.titles import with_wording
-from feedtide.runtime import cached
+from feedtide.runtime import cached, materialize, spread
 
-TOPICS = 12
+TOPICS = 8
 LABEL_TERMS = 6
 
 # The model is a matrix of topics by vocabulary that every task holds, so both are fixed in size.
 VOCABULARY = 50_000
 
 # Words in a larger share of the headlines act as stop words, in whatever language.
-_COMMON_SHARE = 0.08
+COMMON_SHARE = 0.08
+
+# A word in a smaller share and number of headlines belongs to a single story, not to a topic.
+_RARE_SHARE = 0.002
+_ENOUGH_HEADLINES = 200
 
-_BATCH_HEADLINES = 4_000
-_BATCHES = 20
+_BATCHES = 15
+_SMALLEST_BATCH = 2_000
 
 _MIX_SCHEMA = "site string, day date, topic int, top_terms string, headlines bigint, share double"
 
@@ -28,14 +34,15 @@ _MIX_SCHEMA = "site string, day date, topic int, top_terms string, headlines big
 def documents(titles: DataFrame) -> DataFrame:
     """Each ``wording`` once, so that neither long stays nor syndication weigh on the topics."""
     wordings = with_wording(titles.select("title").distinct()).select("wording").distinct()
-    return wordings.withColumn("words", F.split("wording", " "))
+    return spread(materialize(wordings, "corpus"), "wording").withColumn("words", F.split("wording", " "))
 
 
-def train(corpus: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineModel | None:
+def train(
+    corpus: DataFrame, topics: int = TOPICS, common_share: float = COMMON_SHARE, seed: int = 0
+) -> PipelineModel | None:
     """Fit latent Dirichlet allocation to `documents`; ``None`` if they have no usable word.
 
-    The online optimizer learns from random batches drawn from the whole corpus, so its cost per
-    step stays level as the corpus grows.
+    The online optimizer learns from random batches that add up to at least one pass over the corpus.
     """
     size = corpus.count()
     if not size:
@@ -44,7 +51,8 @@ def train(corpus: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineMod
         inputCol="words",
         outputCol="features",
         vocabSize=VOCABULARY,
-        maxDF=max(_COMMON_SHARE, min(1 / topics, 0.5)) * size + 1,
+        minDF=min(math.ceil(_RARE_SHARE * size), _ENOUGH_HEADLINES),
+        maxDF=math.ceil(common_share * size),
         binary=True,
     ).fit(corpus)
     if not counter.vocabulary:
@@ -53,7 +61,7 @@ def train(corpus: DataFrame, topics: int = TOPICS, seed: int = 0) -> PipelineMod
         k=topics,
         seed=seed,
         maxIter=_BATCHES,
-        subsamplingRate=min(1.0, _BATCH_HEADLINES / size),
+        subsamplingRate=max(1 / _BATCHES, min(1.0, _SMALLEST_BATCH / size)),
         learningOffset=1.0,
         optimizeDocConcentration=False,
         topicDistributionCol="mix",

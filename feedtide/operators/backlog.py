@@ -50,8 +50,10 @@ class Hourly:
 
     def during(self, starts: list[datetime]) -> DataFrame:
         """The rows of the hours that begin at ``starts``."""
-        hours = [clock.epoch_hour_of(start) for start in starts]
-        return self.rows.where(clock.epoch_hour(self.day, self.hour).isin(hours))
+        # As SQL text, hundreds of hours reach the JVM in one call instead of one each.
+        hours = ", ".join(str(clock.epoch_hour_of(start)) for start in starts)
+        stamped = self.rows.withColumn("_hour", clock.epoch_hour(self.day, self.hour))
+        return stamped.where(f"_hour IN ({hours or 'NULL'})").drop("_hour")
 
 
 def missing_hours(

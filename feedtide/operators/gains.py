@@ -115,13 +115,17 @@ def anchored_metrics(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFr
     is one lower. Within a community those are the pairs of `hourly_metrics`, so only the few posts
     with several communities need the join by number.
     """
+    columns = ["post_id", "subreddit", "snapshotted_on", "snapshotted_hour", *COUNTERS.values()]
+    # Both kinds of pairs read this one shuffle. A semi join would be moved below it and repeat it.
+    by_post = facts.where(F.col("post_id").isNotNull()).select(*columns).repartition("post_id")
+    movers = by_post.join(posts_in_several_communities(facts, "post_id"), "post_id")
     crossing = (
-        _pairs_across_communities(facts, bridge_days)
+        _pairs_across_communities(movers, _anchored_numbers(facts, bridge_days))
         .groupBy("subreddit", *snapshot_columns(F.col("hour")))
         .agg(*_measures())
     )
     return (
-        hourly_metrics(facts, bridge_days)
+        hourly_metrics(by_post, bridge_days)
         .unionByName(crossing)
         .groupBy(*METRIC_KEY)
         .agg(*[F.sum(name).alias(name) for name in METRIC_MEASURES])
@@ -134,10 +138,9 @@ def posts_in_several_communities(rows: DataFrame, post: str) -> DataFrame:
     return memberships.groupBy(post).count().where(F.col("count") > 1).select(post)
 
 
-def _pairs_across_communities(facts: DataFrame, bridge_days: int) -> DataFrame:
-    movers = facts.join(posts_in_several_communities(facts, "post_id"), "post_id", "left_semi")
-    movers = movers.select("post_id", "subreddit", snapshot_hour().alias("hour"), *COUNTERS.values())
-    numbered = join_null_safe(movers, _anchored_numbers(facts, bridge_days), ["subreddit", "hour"], "inner")
+def _pairs_across_communities(facts: DataFrame, numbers: DataFrame) -> DataFrame:
+    hourly = facts.withColumn("hour", snapshot_hour())
+    numbered = join_null_safe(hourly, numbers, ["subreddit", "hour"], "inner")
 
     # The range holds at most one fact of the post per hour, which bounds the list of partners.
     one_lower = Window.partitionBy("post_id", "anchor").orderBy("number").rangeBetween(-1, -1)

@@ -9,14 +9,23 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.runtime import cached, materialize
+from feedtide.runtime import cached, materialize, session_with
 
 DAMPING = 0.85
 
 # The share of its score that the hub of `page_rank` passes on per step. Keeping some back stops
 # the scores from swinging between the hub and nodes without edges.
 _HUB_RELEASE = 0.6
+_HUB = -1
+
 _STEPS_PER_CHECK = 12
+_MOVES_PER_PARTITION = 500_000
+
+# For steps that are all alike: plan them once, and let them share their generated code.
+_STEADY_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -97,22 +106,35 @@ def page_rank(
     size = numbered.count()
     if not size:
         return numbered.select("node", F.lit(0.0).alias("score"))
-    moves = materialize(_moves(numbered, edges, size, damping), "moves")
-    scores = numbered.select("id", F.lit(1 / size).alias("score"))
+    ranked = numbered.join(_settle(_moves(numbered, edges, size, damping), tolerance), "id")
+    total = ranked.agg(F.sum("score")).scalar()
+    return ranked.select("node", (F.col("score") / total).alias("score"))
+
+
+def _settle(moves: DataFrame, tolerance: float) -> DataFrame:
+    """Pass scores along ``moves`` until they stop changing.
+
+    The moves are partitioned once, after which a step shuffles nothing but partial sums.
+    """
+    caller = moves.sparkSession
+    steady = session_with(caller, _STEADY_SETTINGS)
+    moves = materialize(moves, "moves", into=steady)
+    steady.conf.set("spark.sql.shuffle.partitions", 2 + moves.count() // _MOVES_PER_PARTITION)
     with cached(moves.repartition("id")) as moves:
+        even_share = (F.col("share") / _HUB_RELEASE).alias("score")
+        from_hub = moves.where((F.col("id") == _HUB) & (F.col("to") != _HUB))
+        scores = from_hub.select(F.col("to").alias("id"), even_share)
         while True:
             for _ in range(_STEPS_PER_CHECK):
                 scores = _flows(scores, moves).groupBy("id").agg(F.sum("score").alias("score"))
             scores = materialize(scores, "scores")
             if _next_change(scores, moves) < tolerance:
-                break
-    ranked = numbered.join(scores, "id")
-    return ranked.select("node", (F.col("score") / ranked.agg(F.sum("score")).scalar()).alias("score"))
+                return materialize(scores, "scores", into=caller)
 
 
 def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
-    """The ``share`` of its score that each ``id`` passes to each ``to``. The hub's id is -1."""
-    hub = F.lit(-1).cast("long")
+    """The ``share`` of its score that each ``id`` passes to each ``to``."""
+    hub = F.lit(_HUB).cast("long")
     outgoing = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
     senders = numbered.join(outgoing, "node", "left")
     along_edges = (
@@ -128,7 +150,7 @@ def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
 
 def _flows(scores: DataFrame, moves: DataFrame) -> DataFrame:
     flow = F.col("score") * F.col("share")
-    return moves.join(scores, "id").select(F.col("to").alias("id"), flow.alias("score"))
+    return moves.join(scores.hint("shuffle_hash"), "id").select(F.col("to").alias("id"), flow.alias("score"))
 
 
 def _next_change(scores: DataFrame, moves: DataFrame) -> float:

@@ -82,20 +82,23 @@ def _posts_one_by_one(body: Column, child: T.StructType) -> Column:
 
 def ranked_posts(listings: DataFrame) -> DataFrame:
     """One row per parsed listing and post, with ``post_rank``, its position from 1."""
-    capture = ["capture_id", "requested_subreddit", "fetched_at"]
+    capture = listings.drop("posts", "fault").columns
     posts = listings.select(*capture, F.posexplode("posts").alias("index", "post"))
     return posts.select(*capture, (F.col("index") + 1).cast("short").alias("post_rank"), "post.*")
 
 
 def observations(listings: DataFrame) -> DataFrame:
     """The rows that parsed listings add to the raw post table, each with its ``capture_id``."""
-    derived = {
+    per_capture = {
         "apicall_date": F.col("fetched_at").cast("date"),
         "apicall_time": clock.time_text(F.col("fetched_at")),
+    }
+    per_post = {
         "downs": estimated_downvotes(F.col("ups"), F.col("upvote_ratio")),
         "created_at": clock.date_time_text(F.col("created_utc")),
     }
-    return ranked_posts(listings).withColumns(derived).select("capture_id", *OBSERVATION.names)
+    posts = ranked_posts(listings.withColumns(per_capture)).withColumns(per_post)
+    return posts.select("capture_id", *OBSERVATION.names)
 
 
 def unreadable(listings: DataFrame) -> DataFrame:

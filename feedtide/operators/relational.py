@@ -1,4 +1,4 @@
-"""General building blocks: null-safe joins, key checks and numbering of large groups."""
+"""General building blocks: null-safe and salted joins, key checks, numbering of large groups."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from feedtide.runtime import materialize
 
+# The tasks over which salting can spread one key.
+SALTS = 256
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -39,6 +42,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def salt(column: str) -> Column:
+    """Which of `SALTS` parts a row belongs to. It is the same when a lost task is repeated."""
+    return F.pmod(F.xxhash64(column), F.lit(SALTS))
+
+
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides.
+
+    Adaptive execution splits a key with a large input, but not one that only has a large output.
+    So ``left`` is salted, and a row of ``right`` is copied to just the salts that its key occupies,
+    which for most keys is one. ``left`` is read twice, and the result keeps the ``salt`` column.
+    """
+    salted = left.withColumn("salt", salt(spread_by))
+    copies = right.join(salted.select(*on, "salt").distinct(), list(on))
+    return salted.join(copies.hint("merge"), [*on, "salt"])
+
+
 def require_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, made to fail any action if ``key`` is repeated or has a null.
 

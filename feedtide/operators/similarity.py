@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.operators.graph import connected_components, relabel
+from feedtide.operators.relational import salt, with_costly_column
 from feedtide.runtime import materialize
 
 THRESHOLD = Fraction(3, 5)
@@ -34,33 +35,38 @@ _RANKED_WORDS = 100_000
 _CROWD_SIZE = 32
 _CROWD_DELEGATES = 2
 
-# The tasks over which the comparisons with one bucket can be spread.
-_SHARDS = 1024
-
-
-def similarity(words: Column, other_words: Column) -> Column:
-    """The Jaccard similarity of two arrays of distinct words; null below the threshold."""
-    shared = F.size(F.array_intersect(words, other_words))
-    either = F.size(words) + F.size(other_words) - shared
-    return F.when(shared * THRESHOLD.denominator >= either * THRESHOLD.numerator, shared / either)
-
 
 def similar_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
     """All pairs of similar items that agree in the ``block`` columns and differ in ``side``.
 
     Items have a unique ``id`` and at least two distinct ``words``. The result has ``similarity``,
-    the ``id`` of the item with the lower ``side`` and the ``other_id``.
+    the ``id`` of the item whose ``side`` is false, and the ``other_id``. Within a small block,
+    comparing the two sides directly is cheaper than indexing them.
     """
-    ordered = _rarest_first(items.withColumnRenamed(side, "label"), [*block, "label"])
-    timeless = {"block": F.xxhash64(*block), "at": F.lit(0)}
-    ordered = ordered.withColumns(timeless)
+    sides = [F.count_if(F.col(side) == value) for value in (False, True)]
+    counted = items.groupBy(*block).agg(F.least(*sides).alias("smaller_side"))
+    large = counted.where(F.col("smaller_side") > _CROWD_SIZE)
+    if large.isEmpty():
+        return _direct_pairs(items, block, side)
+    direct = _direct_pairs(items.join(large, list(block), "left_anti"), block, side)
+    return direct.union(_indexed_pairs(items.join(large, list(block), "left_semi"), block, side))
+
+
+def _direct_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
+    keyed = items.select(F.struct(*block).alias("key"), side, "id", "words")
+    return _similar_only(keyed.where(~F.col(side)).join(_as_other(keyed.where(side)), "key"))
+
+
+def _indexed_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
+    labelled = items.select("id", "words", F.struct(*block).alias("block"), F.col(side).alias("label"))
+    labelled = materialize(labelled, "large-blocks")
+    ordered = _rarest_first(labelled, ["block", "label"]).withColumn("at", F.lit(0))
     candidates = _meet_other_labels(_probes(ordered), _entries(ordered), reach=0)
-    in_order = F.col("label") < F.col("other_label")
     oriented = candidates.select(
-        F.when(in_order, F.col("id")).otherwise(F.col("other_id")).alias("id"),
-        F.when(in_order, F.col("other_id")).otherwise(F.col("id")).alias("other_id"),
+        F.when(F.col("label"), F.col("other_id")).otherwise(F.col("id")).alias("id"),
+        F.when(F.col("label"), F.col("id")).otherwise(F.col("other_id")).alias("other_id"),
     )
-    return _verified(oriented, items)
+    return _similar_only(_looked_up(oriented, labelled).where(F.col("block") == F.col("other_block")))
 
 
 def similar_groups(items: DataFrame, reach: int) -> DataFrame:
@@ -91,8 +97,9 @@ def similar_groups(items: DataFrame, reach: int) -> DataFrame:
     grouped = materialize(grouped, "word-groups")
     labels = grouped.select("id", F.col("component").alias("label"))
     in_crowds = [rows.join(crowds, "key", "left_semi").join(labels, "id") for rows in (probes, entries)]
-    remaining = _verified(_meet_other_labels(*in_crowds, reach), items, ["label", "other_label"])
-    return relabel(grouped, connected_components(remaining.select("label", "other_label")))
+    ends = ("component", "other_component")
+    remaining = _similar_only(_looked_up(_meet_other_labels(*in_crowds, reach), grouped), *ends)
+    return relabel(grouped, connected_components(remaining.select(*ends)))
 
 
 def _rarest_first(items: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -178,7 +185,7 @@ def _meet_other_labels(probes: DataFrame, entries: DataFrame, reach: int) -> Dat
     A probe first meets one summary per kind of entry in its bucket. It is sent on only to the kinds
     that can match it, and there to each occupied shard, which splits a large bucket over tasks.
     """
-    entries = _as_other(entries.withColumn("shard", F.pmod(F.hash("id"), F.lit(_SHARDS))))
+    entries = _as_other(entries.withColumn("shard", salt("id")))
     kind = ["key", "other_label", "other_size", "other_room"]
     kinds = entries.groupBy(*kind).agg(
         F.min("other_at").alias("earliest"),
@@ -196,17 +203,19 @@ def _meet_other_labels(probes: DataFrame, entries: DataFrame, reach: int) -> Dat
     )
 
 
-def _verified(candidates: DataFrame, items: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The distinct candidates that are similar, judged on their words rather than on hashes."""
-    words = items.select("id", "words")
+def _looked_up(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct candidates with both items' columns, to be judged on those and not on hashes."""
+    pairs = candidates.select("id", "other_id").distinct()
+    return pairs.join(items, "id").join(_as_other(items), "other_id")
+
+
+def _similar_only(pairs: DataFrame, *carried: str) -> DataFrame:
+    shared = F.size(F.array_intersect("words", "other_words"))
+    either = F.size("words") + F.size("other_words") - F.col("shared")
     return (
-        candidates.select("id", "other_id", *carried)
-        .distinct()
-        .join(words, "id")
-        .join(_as_other(words), "other_id")
-        .withColumn("similarity", similarity(F.col("words"), F.col("other_words")))
-        .where(F.col("similarity").isNotNull())
-        .select("id", "other_id", *carried, "similarity")
+        with_costly_column(pairs, "shared", shared)
+        .where(F.col("shared") * THRESHOLD.denominator >= either * THRESHOLD.numerator)
+        .select("id", "other_id", *carried, (F.col("shared") / either).alias("similarity"))
     )
 
 
@@ -214,4 +223,4 @@ def _components(candidates: DataFrame, items: DataFrame) -> DataFrame:
     unordered = candidates.where(F.col("id") != F.col("other_id")).select(
         F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
     )
-    return connected_components(_verified(unordered, items).select("id", "other_id"))
+    return connected_components(_similar_only(_looked_up(unordered, items)).select("id", "other_id"))

@@ -43,5 +43,5 @@ def community_rhythm_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def headline_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Topics learned from the headlines, and each site's mix of them per day."""
     titles = Dataset(spark, folder).titles()
-    corpus = materialize(topics.documents(titles), "corpus")
+    corpus = topics.documents(titles)
     return topics.daily_mix(titles, corpus, topics.train(corpus))

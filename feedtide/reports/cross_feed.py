@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock
 from feedtide.operators.listings import parse_listings, ranked_posts
+from feedtide.operators.relational import salted_join
 from feedtide.operators.titles import with_wording, wording_spans
 from feedtide.reports.communities import hourly_comments
+from feedtide.runtime import materialize
 
 MAX_LAG_HOURS = 3
 MIN_CORRELATED_HOURS = 3
@@ -23,8 +25,8 @@ def reposted_headlines(captures: DataFrame, titles: DataFrame) -> DataFrame:
         .groupBy("name", "title")
         .agg(*extremes)
     )
-    posts = with_wording(titled).groupBy("name", "wording").agg(*extremes)
-    return posts.join(wording_spans(titles), "wording").select(
+    posts = materialize(with_wording(titled).groupBy("name", "wording").agg(*extremes), "posts")
+    return salted_join(posts, wording_spans(titles), ["wording"], spread_by="name").select(
         F.col("name").alias("post_id"),
         "wording",
         "site",

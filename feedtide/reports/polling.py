@@ -33,30 +33,15 @@ def capture_coverage(captures: DataFrame, watchlists: DataFrame) -> DataFrame:
     Every hour from the first capture of any community to the last is expected. A day's hours are
     kept as the bits of one number, so only a row per community and day is shuffled.
     """
-    fetched_on, fetched_hour = F.col("fetched_at").cast("date"), F.hour("fetched_at")
-    first, last = [
-        captures.agg(extreme(clock.epoch_hour(fetched_on, fetched_hour))).scalar()
-        for extreme in (F.min, F.max)
-    ]
     polled = watched(captures, watchlists)
-    midnight = clock.epoch_hour("day", F.lit(0))
-    schedule = (
-        polled.select(_COMMUNITY)
-        .distinct()
-        .withColumns({"first": first, "last": last})
-        .withColumn("day", F.explode(F.sequence(*[clock.epoch_day(F.col(end)) for end in ("first", "last")])))
-        .withColumn("day", F.date_from_unix_date("day"))
-        .withColumn(
-            "expected",
-            _hours_before(F.col("last") + 1 - midnight) - _hours_before(F.col("first") - midnight),
-        )
-    )
+    schedule = _expected_hours(captures, polled.select(_COMMUNITY).distinct())
+    fetched_hour = clock.hour_bit(F.hour("fetched_at"))
     outcomes = (
         parse_listings(polled, fields=["name"], post_limit=1)
-        .groupBy(_COMMUNITY, fetched_on.alias("day"))
+        .groupBy(_COMMUNITY, F.col("fetched_at").cast("date").alias("day"))
         .agg(
-            F.bit_or(_hour_bit(fetched_hour)).alias("tried"),
-            F.bit_or(F.when(F.col("fault").isNull(), _hour_bit(fetched_hour))).alias("captured"),
+            F.bit_or(fetched_hour).alias("tried"),
+            F.bit_or(F.when(F.col("fault").isNull(), fetched_hour)).alias("captured"),
         )
     )
     expected, tried, captured = F.col("expected"), F.col("tried"), F.col("captured")
@@ -75,13 +60,22 @@ def capture_coverage(captures: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
-def _hour_bit(hour: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1), hour)
-
-
-def _hours_before(hour: Column) -> Column:
-    """The bits of a day's hours before ``hour``, which may lie outside the day."""
-    return _hour_bit(F.least(F.greatest(hour, F.lit(0)), F.lit(clock.DAY_HOURS))) - 1
+def _expected_hours(captures: DataFrame, communities: DataFrame) -> DataFrame:
+    """Per community and day, the ``expected`` bits of the hours within the span of all captures."""
+    hour = clock.epoch_hour(F.col("fetched_at").cast("date"), F.hour("fetched_at"))
+    span = captures.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
+    first, last, day = F.col("span.first"), F.col("span.last"), F.col("day")
+    lowest = F.when(day == clock.epoch_day(first), first).otherwise(0)
+    highest = F.when(day == clock.epoch_day(last), last).otherwise(clock.DAY_HOURS - 1)
+    return (
+        communities.withColumn("span", span)
+        .withColumn("day", F.explode(F.sequence(clock.epoch_day(first), clock.epoch_day(last))))
+        .select(
+            _COMMUNITY,
+            F.date_from_unix_date(day).alias("day"),
+            (2 * clock.hour_bit(highest) - clock.hour_bit(lowest)).alias("expected"),
+        )
+    )
 
 
 def listing_overflow(captures: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """How single posts develop.
 
-Facts hold a post at most once per hour. Observations can repeat it without limit, so they are
-reduced to one reading per second before any window over a post.
+Facts hold a post at most once per hour, which bounds a window over it. Observations can repeat a
+post without limit, so they are only ever aggregated.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock
 from feedtide.operators import gains
-from feedtide.operators.facts import observed_second, snapshot_hour
+from feedtide.operators.facts import snapshot_hour
+from feedtide.operators.readings import readings
+from feedtide.operators.relational import salt
 
 MAX_AGE_HOURS = 48
 PROFILE_AGE_HOURS = 6
 
-# The parts into which one community's posts of a day are split for ranking.
-_SALTS = 256
-
 
 def state_history(facts: DataFrame) -> DataFrame:
     """Each post's facts as validity intervals, with a new version only when the post changes."""
@@ -43,25 +42,26 @@ def state_history(facts: DataFrame) -> DataFrame:
 
 def lifecycles(observations: DataFrame) -> DataFrame:
     """Per post: when it was seen, how far it sank, and when it reached half and all of its peak."""
-    readings = (
-        observations.where(F.col("name").isNotNull())
-        .groupBy(F.col("name").alias("post_id"), observed_second().alias("second"))
-        .agg(*[F.max(name).alias(name) for name in ("ups", "post_rank", "num_comments")])
-        .withColumn("peak", F.max("ups").over(Window.partitionBy("post_id")))
-    )
+    highest = [F.max(name).alias(name) for name in ("ups", "post_rank", "num_comments")]
+    named = observations.where(F.col("name").isNotNull())
+    series = readings(named, ["name"], per_second=highest, per_post=[F.max("ups").alias("peak")])
     second, ups, peak = F.col("second"), F.col("ups").cast("long"), F.col("peak")
-
-    def earliest(condition: Column) -> Column:
-        return clock.timestamp_at(F.min(F.when(condition, second)))
-
-    return readings.groupBy("post_id").agg(
-        clock.timestamp_at(F.min(second)).alias("first_seen"),
-        clock.timestamp_at(F.max(second)).alias("last_seen"),
-        F.count_distinct(F.floor(second / clock.HOUR_SECONDS)).cast("int").alias("hours_seen"),
+    daily = series.groupBy("name", "day").agg(
+        *highest,
+        F.min(second).alias("first_seen"),
+        F.max(second).alias("last_seen"),
+        F.bit_or(clock.hour_bit(F.floor(second / clock.HOUR_SECONDS))).alias("hours"),
+        F.min(F.when(ups == peak, second)).alias("peak_at"),
+        F.min(F.when(2 * ups >= peak, second)).alias("half_peak_at"),
+    )
+    return daily.groupBy(F.col("name").alias("post_id")).agg(
+        clock.timestamp_at(F.min("first_seen")).alias("first_seen"),
+        clock.timestamp_at(F.max("last_seen")).alias("last_seen"),
+        F.sum(F.bit_count("hours")).cast("int").alias("hours_seen"),
         F.max("post_rank").cast("int").alias("deepest_rank"),
-        F.max(peak).alias("peak_upvotes"),
-        earliest(ups == peak).alias("peak_at"),
-        earliest(2 * ups >= peak).alias("half_peak_at"),
+        F.max("ups").alias("peak_upvotes"),
+        clock.timestamp_at(F.min("peak_at")).alias("peak_at"),
+        clock.timestamp_at(F.min("half_peak_at")).alias("half_peak_at"),
         F.max("num_comments").alias("peak_comments"),
     )
 
@@ -87,7 +87,7 @@ def top_gainers(facts: DataFrame, places: int = 5) -> DataFrame:
         standing = {"position": F.row_number().over(ranking), "total": F.sum(summand).over(everyone)}
         return rows.withColumns(standing).where(F.col("position") <= places)
 
-    salted = gainers.withColumn("salt", F.pmod(F.hash("post_id"), F.lit(_SALTS)))
+    salted = gainers.withColumn("salt", salt("post_id"))
     finalists = leaders(salted, [*day, "salt"], F.col("upvotes"))
     winners = leaders(finalists, day, F.when(F.col("position") == 1, F.col("total")))
     share = F.col("upvotes") / F.col("total")
@@ -128,15 +128,15 @@ def posting_times(observations: DataFrame) -> DataFrame:
     A post's value is interpolated between its nearest readings on both sides of that age.
     """
     post = ["subreddit", "name"]
-    readings = (
-        observations.dropna(subset=[*post, "ups", "created_utc"])
-        .groupBy(*post, observed_second().alias("second"))
-        .agg(F.max("ups").cast("double").alias("ups"), F.min("created_utc").alias("created_utc"))
-        .withColumn("created", F.floor(F.min("created_utc").over(Window.partitionBy(*post))))
+    series = readings(
+        observations.dropna(subset=[*post, "ups", "created_utc"]),
+        post,
+        per_second=[F.max("ups").cast("double").alias("ups")],
+        per_post=[F.floor(F.min("created_utc")).alias("created")],
     )
     offset = F.col("second") - F.col("created") - PROFILE_AGE_HOURS * clock.HOUR_SECONDS
     before, after = F.when(offset <= 0, offset), F.when(offset >= 0, offset)
-    bracketed = readings.groupBy(*post, "created").agg(
+    bracketed = series.groupBy(*post, "created").agg(
         F.max(before).alias("before"),
         F.max_by("ups", before).alias("ups_before"),
         F.min(after).alias("after"),

@@ -1,7 +1,7 @@
 """Sessions, shared scratch space and reuse of intermediate results."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -11,8 +11,12 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.sources.files import size_of
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_ROW_GROUP_BYTES = 64 * 2**20
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -54,15 +58,37 @@ def _process_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="feedtide-", ignore_cleanup_errors=True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them back.
+def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to shared scratch space and read them back, in session ``into`` if given.
 
     This cuts the lineage in a way that survives the loss of executors, fixes generated ids, and
     gives the optimizer a measured size instead of an estimate.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of scanned rows that cost far more to process than to move.
+
+    Only an input too small to give each core a row group of its own is shuffled.
+    """
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) < cores and sum(size_of(spark, file) for file in files) < cores * _ROW_GROUP_BYTES:
+        return scan.repartition(cores, key)
+    return scan
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves the caller's own untouched."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
 
 
 @contextmanager

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide import schemas
-from feedtide.sources.files import Folder
-
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
+from feedtide.runtime import spread
 
 
 @dataclass(frozen=True)
@@ -20,10 +18,10 @@ class Dataset:
     folder: str
 
     def listing_captures(self) -> DataFrame:
-        return self._captures("listing_captures", schemas.LISTING_CAPTURE)
+        return spread(self.read("listing_captures", schemas.LISTING_CAPTURE), "capture_id")
 
     def page_captures(self) -> DataFrame:
-        return self._captures("page_captures", schemas.PAGE_CAPTURE)
+        return spread(self.read("page_captures", schemas.PAGE_CAPTURE), "capture_id")
 
     def watchlists(self) -> DataFrame:
         return self.read("watchlists", schemas.WATCHLIST)
@@ -46,19 +44,6 @@ class Dataset:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
 
-    def _captures(self, name: str, schema: StructType) -> DataFrame:
-        """Captures cost far more to parse than to move.
-
-        An input too small to give every core a row group is therefore spread over the cores.
-        Larger inputs are never shuffled.
-        """
-        captures = self.read(name, schema)
-        cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(captures.inputFiles()) < cores
-        if few_files and Folder(self.spark, self._path(name)).size() < cores * _ROW_GROUP_BYTES:
-            return captures.repartition(cores, "capture_id")
-        return captures
-
     def _path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 

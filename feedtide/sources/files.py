@@ -2,16 +2,27 @@
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of the file at ``uri``."""
+    files, path = _locate(spark, spark._jvm.java.net.URI(uri))
+    return files.getFileStatus(path).getLen()
+
+
+def _locate(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 class Folder:
     """A folder that need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._path = _locate(spark, path)
 
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted."""
@@ -22,10 +33,6 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
-    def size(self) -> int:
-        """Bytes in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
         try:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions import clock
 from feedtide.operators.listings import parse_listings, ranked_posts
-from feedtide.operators.relational import distinct_days
+from feedtide.operators.relational import distinct_days, salted_join
 from feedtide.operators.titles import scraped_second, title_spans, with_wording
 from feedtide.runtime import cached
 from feedtide.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
@@ -29,7 +29,7 @@ ANNOUNCEMENTS = TableSpec("headline_announcements", _FIRST_SIGHTING, day="first_
 
 POST_WORDINGS = TableSpec(
     "post_wordings",
-    schema_of(post_id=TEXT, wording=TEXT, capture_id=LONG, fetched_at=TIMESTAMP, fetched_on=DATE),
+    schema_of(post_id=TEXT, wording=TEXT, fetched_at=TIMESTAMP, captures=LONG, fetched_on=DATE),
     day="fetched_on",
 )
 HEADLINE_WORDINGS = TableSpec(
@@ -116,9 +116,12 @@ def _slot(second: Column) -> Column:
 
 
 def _post_wordings(captures: DataFrame) -> DataFrame:
-    posts = ranked_posts(parse_listings(captures, fields=["name", "title"])).dropna(subset=["name", "title"])
-    return with_wording(posts).withColumns(
-        {"post_id": F.col("name"), "fetched_on": F.col("fetched_at").cast("date")}
+    posts = ranked_posts(parse_listings(captures, fields=["name", "title"]))
+    return (
+        with_wording(posts.dropna(subset=["name", "title"]))
+        .groupBy(F.col("name").alias("post_id"), "wording", "fetched_at")
+        .agg(F.count_distinct("capture_id").alias("captures"))
+        .withColumn("fetched_on", F.col("fetched_at").cast("date"))
     )
 
 
@@ -129,19 +132,22 @@ def _headline_wordings(titles: DataFrame) -> DataFrame:
 
 
 def _daily_matches(posts: DataFrame, headlines: DataFrame) -> DataFrame:
-    """The range join as an equi-join on slots: a sighting meets only the spans around it."""
-    begin, end = F.col("first_second") - MATCH_REACH_SECONDS, F.col("last_second") + MATCH_REACH_SECONDS
-    spans = headlines.select(
-        "wording",
-        "site",
-        clock.timestamp_at(begin).alias("begin"),
-        clock.timestamp_at(end).alias("end"),
-        F.explode(F.sequence(_slot(begin), _slot(end))).alias("slot"),
+    """The range join as an equi-join: a sighting meets one row per site, with that day's spans."""
+    begin = clock.timestamp_at(F.min("first_second") - MATCH_REACH_SECONDS)
+    end = clock.timestamp_at(F.max("last_second") + MATCH_REACH_SECONDS)
+    days = F.array_distinct(F.array("begin", "end").cast("array<date>"))
+    # One span per slot, of which eight can reach into a day.
+    on_front_page = (
+        headlines.groupBy("wording", "site", _slot(F.col("first_second")))
+        .agg(begin.alias("begin"), end.alias("end"))
+        .withColumn("fetched_on", F.explode(days))
+        .groupBy("wording", "site", "fetched_on")
+        .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
+    in_reach = F.exists("spans", lambda span: F.col("fetched_at").between(span["begin"], span["end"]))
     return (
-        posts.withColumn("slot", _slot(clock.seconds_of(F.col("fetched_at"))))
-        .join(spans, ["wording", "slot"])
-        .where(F.col("fetched_at").between(F.col("begin"), F.col("end")))
-        .groupBy(*_MATCH, "fetched_on")
-        .agg(F.min("fetched_at").alias("first_matched_at"), F.count_distinct("capture_id").alias("captures"))
+        salted_join(posts, on_front_page, ["wording", "fetched_on"], spread_by="post_id")
+        .where(in_reach)
+        .groupBy(*_MATCH, "fetched_on", "salt")
+        .agg(F.min("fetched_at").alias("first_matched_at"), F.sum("captures").alias("captures"))
     )

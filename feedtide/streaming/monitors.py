@@ -42,7 +42,7 @@ def start_capture_health(landing: Landing, store: Store) -> StreamingQuery:
     pages = _outcomes(landing.stream(PAGE_FEED), "pages", "site", "html")
 
     def add(outcomes: DataFrame, batch: Batch) -> None:
-        fold_into_days(store.table(CAPTURE_HEALTH), outcomes, _period_totals, batch)
+        fold_into_days(store.table(CAPTURE_HEALTH), _period_shares(outcomes), _period_totals, batch)
 
     return landing.start(listings.unionByName(pages), store, CAPTURE_HEALTH, add)
 
@@ -52,17 +52,28 @@ def capture_health(store: Store) -> DataFrame:
 
 
 def _outcomes(captures: DataFrame, feed: str, source: str, content: str) -> DataFrame:
-    """Each capture as a total of one, in every period that holds it."""
+    """Each capture's epoch ``hour``, and its time as ``success`` unless it failed."""
+    fetched_at = F.col("fetched_at")
     succeeded = (F.col("http_status") == HTTP_OK) & (F.octet_length(content) > 0)
-    periods = captures.select(
+    return captures.select(
         F.lit(feed).alias("feed"),
         F.col(source).alias("source"),
-        F.window("fetched_at", f"{PERIOD_HOURS} hours", "1 hour")["start"].alias("period_start"),
-        F.lit(1).alias("captures"),
-        F.when(succeeded, 0).otherwise(1).alias("failures"),
-        F.when(succeeded, F.col("fetched_at")).alias("last_success"),
+        clock.epoch_hour(fetched_at.cast("date"), F.hour(fetched_at)).alias("hour"),
+        F.when(succeeded, fetched_at).alias("success"),
     )
-    return periods.withColumn("period_day", F.col("period_start").cast("date"))
+
+
+def _period_shares(outcomes: DataFrame) -> DataFrame:
+    """Each source's hourly totals, once for every period that holds the hour."""
+    hourly = outcomes.groupBy("feed", "source", "hour").agg(
+        F.count("*").alias("captures"),
+        F.count_if(F.col("success").isNull()).alias("failures"),
+        F.max("success").alias("last_success"),
+    )
+    hour = F.col("hour")
+    periods = hourly.withColumn("hour", F.explode(F.sequence(hour - PERIOD_HOURS + 1, hour)))
+    starts = {"period_start": clock.hour_start(hour), "period_day": clock.date_of(hour)}
+    return periods.withColumns(starts).drop("hour")
 
 
 def _period_totals(totals: DataFrame) -> DataFrame:

@@ -29,9 +29,11 @@ def spark(tmp_path_factory):
     """The zone has a half-hour offset and changes its clocks on 2024-03-10; no result may care."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
