@@ -23,8 +23,8 @@ def claim_new_captures(store: Store, target: Table, captures: DataFrame) -> tupl
     """The captures that ``target`` has not taken, and the batch as which to write their rows."""
     ledger = store.table(TableSpec(f"{target.spec.name}_ledger", _ENTRY, day="fetched_on"))
     batch = Batch(f"extract-{uuid4().hex}", 0)
-    fetched_on = F.col("fetched_at").cast("date").alias("fetched_on")
-    entries = captures.select("capture_id", fetched_on, F.lit(batch.writer).alias("run"))
+    fetched_on = F.col("fetched_at").cast("date")
+    entries = captures.select("capture_id", fetched_on, F.lit(batch.writer)).toDF(*_ENTRY.names)
 
     if not ledger.writers() & target.writers():
         ledger.append(entries, batch)
@@ -35,4 +35,5 @@ def claim_new_captures(store: Store, target: Table, captures: DataFrame) -> tupl
     # The bodies meet only the new ids. Read back, those have a measured size, so Spark broadcasts
     # them when they are few.
     claimed = ledger.append(entries.join(loaded, "capture_id", "left_anti"), batch)
-    return captures.join(claimed, "capture_id", "left_semi"), batch
+    on_claimed_days = captures.where(fetched_on.isin(distinct_days(claimed, "fetched_on")))
+    return on_claimed_days.join(claimed, "capture_id", "left_semi"), batch

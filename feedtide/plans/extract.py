@@ -33,6 +33,18 @@ def selector_matches(spark: SparkSession, folder: str) -> DataFrame:
     return pages.element_texts(data.page_captures(), pages.selector_rules(data.site_lists()))
 
 
+def page_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored page's cleaned titles, in the order of its rules and without repeats."""
+    data = Dataset(spark, folder)
+    return pages.page_titles(data.page_captures(), pages.selector_rules(data.site_lists()))
+
+
+def listing_scan(spark: SparkSession, folder: str, post_limit: int = listings.MAX_POSTS) -> DataFrame:
+    """The ranked posts of every readable response, watched or not, with their titles."""
+    captures = Dataset(spark, folder).listing_captures().drop("http_status")
+    return listings.ranked_posts(listings.parse_listings(captures, [*listings.POST_FIELDS], post_limit))
+
+
 def listing_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every unreadable response and defective post, watched or not, with the reason."""
     data = Dataset(spark, folder)
@@ -64,7 +76,7 @@ def extract_run(spark: SparkSession, folder: str) -> DataFrame:
         day = F.col(spec.day).alias("day")
         days = store.table(spec).read().groupBy(day)
         report = days.agg(F.count("*").alias("rows_after"), F.count_distinct(source).alias("sources"))
-        for name, rows in (("rows_before", data.read(spec.name, spec.schema)), ("rows_added", added)):
+        for name, rows in (("rows_before", data.table(spec)), ("rows_added", added)):
             report = report.join(rows.groupBy(day).agg(F.count("*").alias(name)), "day", "left")
         return report.fillna(0).select("day", "rows_before", "rows_added", "rows_after", "sources")
 

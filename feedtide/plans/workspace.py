@@ -21,7 +21,7 @@ def scratch_store(data: Dataset, *copied: TableSpec, test: bool = False) -> Stor
     store = Store(data.spark, scratch_path(data.spark, "store"), test)
 
     def copy(spec: TableSpec) -> None:
-        store.table(spec).append(data.read(spec.name, spec.schema))
+        store.table(spec).append(data.table(spec))
 
     in_parallel(data.spark, copy, copied)
     return store

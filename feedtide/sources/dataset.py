@@ -1,59 +1,52 @@
-"""Input files: a folder with one Parquet file or folder, ``NAME.parquet``, per table."""
+"""Input tables: a folder with one Parquet file or folder, ``NAME.parquet``, per table."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide import schemas
 from feedtide.runtime import spread
+from feedtide.sources.store import FACTS, METRICS, OBSERVATIONS, TITLES, Store
+from feedtide.sources.table import TableSpec
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Captures, configuration and exported tables, each read with its fixed schema."""
+    """Captures, configuration and the four main tables, each read with its fixed schema."""
 
     spark: SparkSession
     folder: str
 
     def listing_captures(self) -> DataFrame:
-        return spread(self.read("listing_captures", schemas.LISTING_CAPTURE), "capture_id")
+        return spread(self._read("listing_captures", schemas.LISTING_CAPTURE), "capture_id")
 
     def page_captures(self) -> DataFrame:
-        return spread(self.read("page_captures", schemas.PAGE_CAPTURE), "capture_id")
+        return spread(self._read("page_captures", schemas.PAGE_CAPTURE), "capture_id")
 
     def watchlists(self) -> DataFrame:
-        return self.read("watchlists", schemas.WATCHLIST)
+        return self._read("watchlists", schemas.WATCHLIST)
 
     def site_lists(self) -> DataFrame:
-        return self.read("site_lists", schemas.SITE_LIST)
+        return self._read("site_lists", schemas.SITE_LIST)
 
     def observations(self) -> DataFrame:
-        return self.read("post_observations", schemas.OBSERVATION)
+        return self.table(OBSERVATIONS)
 
     def titles(self) -> DataFrame:
-        return self.read("scraped_titles", schemas.TITLE)
+        return self.table(TITLES)
 
     def facts(self) -> DataFrame:
-        return self.read("post_snapshots", schemas.FACT)
+        return self.table(FACTS)
 
     def metrics(self) -> DataFrame:
-        return self.read("subreddit_metrics", schemas.METRIC)
+        return self.table(METRICS)
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name)).select(*schema.names)
+    def table(self, spec: TableSpec) -> DataFrame:
+        """The folder may also be a store, whose table then takes the place of the file."""
+        stored = Store(self.spark, self.folder).table(spec)
+        return stored.read() if stored.version else self._read(spec.name, spec.schema)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
-
-
-def watchlist_of(spark: SparkSession, names: str) -> DataFrame:
-    """A watchlist table that holds one comma-separated list."""
-    return spark.range(1).select(F.col("id").alias("list_id"), F.lit(names).alias("subreddits"))
-
-
-def read_site_list(spark: SparkSession, path: str) -> DataFrame:
-    """A site list table that holds the JSON file at ``path``."""
-    document = spark.read.text(path, wholetext=True)
-    return document.select(F.lit(0).cast("long").alias("list_id"), F.col("value").alias("sites_json"))
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        path = f"{self.folder.rstrip('/')}/{name}.parquet"
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)

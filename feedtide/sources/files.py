@@ -1,40 +1,39 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can reach."""
 
+from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of the file at ``uri``."""
-    files, path = _locate(spark, spark._jvm.java.net.URI(uri))
-    return files.getFileStatus(path).getLen()
-
-
-def _locate(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
+@dataclass(frozen=True)
 class Folder:
     """A folder that need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files, self._path = _locate(spark, path)
+    spark: SparkSession
+    path: str
+
+    def child(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def names(self) -> list[str]:
-        """The names directly inside the folder, sorted."""
-        if not self._files.exists(self._path):
+        """The names of the folders directly inside, sorted."""
+        if not self.holds("."):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._new_path(self.path))
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+    def partitions(self) -> dict[str, "Folder"]:
+        """The folders named ``column=value`` inside, by their value."""
+        return {name.partition("=")[2]: self.child(name) for name in self.names() if "=" in name}
 
     def holds(self, name: str) -> bool:
-        return self._files.exists(self._new_path(self._path, name))
+        return self._files.exists(self._new_path(self.path, name))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self._files.open(self._new_path(self.path, name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -42,11 +41,29 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with its whole content; raise if the name is taken."""
-        draft = self._new_path(self._path, f".{uuid4().hex}.draft")
+        draft = self._new_path(self.path, f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._new_path(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        if self.holds(name) or not self._files.rename(draft, self._new_path(self.path, name)):
+            raise FileExistsError(self.child(name).path)
+
+    @cached_property
+    def _new_path(self) -> JavaClass:
+        return self.spark._jvm.org.apache.hadoop.fs.Path
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return _file_system(self.spark, self._new_path(self.path))
+
+
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of the file at ``uri``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return _file_system(spark, path).getFileStatus(path).getLen()
+
+
+def _file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from feedtide import schemas
 from feedtide.schemas import DATE, INT, LONG, TEXT, schema_of
+from feedtide.sources.files import Folder
+from feedtide.sources.manifest import unused_folders
 from feedtide.sources.table import Table, TableSpec
 
 TEST_PREFIX = "test_"
@@ -44,4 +46,10 @@ class Store:
 
     def table(self, spec: TableSpec) -> Table:
         """Open the current version of a table. One that does not exist reads as empty."""
-        return Table(self.spark, f"{self.root.rstrip('/')}/{self.name_of(spec)}", spec)
+        return Table(Folder(self.spark, self.root).child(self.name_of(spec)), spec)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table refers to. A write in progress has one of them too."""
+        root = Folder(self.spark, self.root)
+        names = [name for name in root.names() if name.startswith(TEST_PREFIX) == self.test]
+        return [folder for name in names for folder in unused_folders(root.child(name))]

@@ -11,19 +11,22 @@ Nothing is ever changed in place or deleted, so a job can read the days that it
 readers are never disturbed.
 """
 
-import json
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedtide.schemas import TEXT, schema_of
 from feedtide.sources.files import Folder
+from feedtide.sources.manifest import Manifest
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,51 +47,48 @@ class Batch(NamedTuple):
     number: int
 
 
-class ConcurrentWriteError(RuntimeError):
-    """The table changed after it was opened, so the write may rest on stale rows."""
-
-
 class Table:
     """A table as it was when it was opened, plus the writes made through this object."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path, spec
-        self._manifests = Folder(spark, f"{path}/_manifests")
+    def __init__(self, folder: Folder, spec: TableSpec):
+        self.folder, self.spec = folder, spec
         self._layout = f"{spec.schema.simpleString()} by {spec.day}"
-        self._loads: dict[str, list[str]] = {}
-        self._batches: dict[str, int] = {}
-        self.version = self._latest_version()
-        if self.version:
-            manifest = self._manifest(self.version)
-            if manifest["layout"] != self._layout:
-                raise ValueError(f"{path} holds {manifest['layout']}, not {self._layout}")
-            self._loads, self._batches = manifest["loads"], manifest["batches"]
+        self._manifest = Manifest.latest(folder)
+        if self.version and self._manifest.layout != self._layout:
+            raise ValueError(f"{folder.path} holds {self._manifest.layout}, not {self._layout}")
+
+    @property
+    def version(self) -> int:
+        """Rises with every change; 0 if the table does not exist."""
+        return self._manifest.version
 
     def create(self) -> "Table":
         """Create the table, without rows, unless it exists."""
-        if not self.version:
-            self._commit({}, {})
+        self._commit(self._manifest.loads, self._manifest.batches)
         return self
 
     def days(self, after: date | None = None) -> list[date]:
         """The days that hold rows, in order. No data file is read."""
-        return [day for day in self._days_of(self._loads) if after is None or day > after]
+        return [day for day in self._days_of(self._manifest.loads) if after is None or day > after]
 
     def days_not_tagged(self, tag: str) -> list[date]:
         """The days that hold rows from any write that was not given ``tag``."""
-        return self._days_of(load for load in self._loads if not load.startswith(f"{tag}-"))
+        return self._days_of(load for load in self._manifest.loads if not load.startswith(tag))
 
     def writers(self) -> set[str]:
         """The writers from which the table has taken a batch."""
-        return set(self._batches)
+        return set(self._manifest.batches)
 
     def has_taken(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self._batches.get(batch.writer, -1)
+        return batch is not None and batch.number <= self._manifest.batches.get(batch.writer, -1)
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of ``days``. The files of other days are not even listed."""
         wanted = {day.isoformat() for day in (self.days() if days is None else days)}
-        return self._scan({load: wanted.intersection(held) for load, held in self._loads.items()})
+        return self._scan({load: wanted & set(held) for load, held in self._manifest.loads.items()})
+
+    def read_after(self, day: date) -> DataFrame:
+        return self.read(self.days(after=day))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Add ``rows``, matching columns by name, and return them as stored."""
@@ -103,90 +103,46 @@ class Table:
         load = f"{tag}-{uuid4().hex}"
         added = {load: self._write(load, rows)}
         dropped = {day.isoformat() for day in days}
-        kept = {name: sorted(set(held) - dropped) for name, held in self._loads.items()}
-        loads = {name: held for name, held in (kept | added).items() if held}
-        batches = self._batches | ({batch.writer: batch.number} if batch else {})
-        if (loads, batches) != (self._loads, self._batches) or not self.version:
-            self._commit(loads, batches)
+        kept = {name: sorted(set(held) - dropped) for name, held in self._manifest.loads.items()}
+        self._commit(
+            loads={name: held for name, held in (kept | added).items() if held},
+            batches=self._manifest.batches | dict([batch] if batch else []),
+        )
+        _log.info("%s: wrote %d days, replacing %d", self.folder.path, len(added[load]), len(dropped))
         return self._scan(added)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced days and of unfinished writes, for a retention policy to expire."""
-        root = Folder(self.spark, self.path)
-        unused = []
-        for load in _partition_values(root, "load"):
-            if load not in self._loads:
-                unused.append(self._load_path(load))
-            else:
-                replaced = set(self._days_on_disk(load)) - set(self._loads[load])
-                unused += [self._day_path(load, day) for day in sorted(replaced)]
-        return unused
-
     def _write(self, load: str, rows: DataFrame) -> list[str]:
         """Write the files of a load and return its days.
 
         Rebalancing gives a small day one file and splits a large one over many tasks.
         """
-        spec = self.spec
+        spec, folder = self.spec, self.folder.child(f"load={load}")
         typed = rows.select(*spec.schema.names).to(spec.schema)
         arranged = typed.hint("rebalance", spec.day).sortWithinPartitions(spec.day, *spec.order)
-        arranged.write.partitionBy(spec.day).parquet(self._load_path(load))
-        days = self._days_on_disk(load)
+        arranged.write.partitionBy(spec.day).parquet(folder.path)
         try:
-            return [date.fromisoformat(day).isoformat() for day in days]
+            return [date.fromisoformat(day).isoformat() for day in folder.partitions()]
         except ValueError as error:
             raise ValueError(f"every row of {spec.name} needs a valid {spec.day}") from error
 
-    def _scan(self, loads: dict[str, Iterable[str]]) -> DataFrame:
-        schema = self.spec.schema
-        paths = [self._day_path(load, day) for load, days in loads.items() for day in sorted(days)]
+    def _scan(self, loads: Mapping[str, Iterable[str]]) -> DataFrame:
+        spark, schema = self.folder.spark, self.spec.schema
+        paths = [
+            self.folder.child(f"load={load}/{self.spec.day}={day}").path
+            for load, days in loads.items()
+            for day in sorted(days)
+        ]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema_of(schema, load=TEXT)).option("basePath", self.path)
+            return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        reader = spark.read.schema(schema_of(schema, load=TEXT)).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
-    def _commit(self, loads: dict[str, list[str]], batches: dict[str, int]) -> None:
-        manifest = json.dumps({"layout": self._layout, "loads": loads, "batches": batches})
-        try:
-            self._manifests.publish_text(_manifest_name(self.version + 1), manifest)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"another job has written to {self.path}") from error
-        self._loads, self._batches, self.version = loads, batches, self.version + 1
-
-    def _manifest(self, version: int) -> dict:
-        return json.loads(self._manifests.read_text(_manifest_name(version)))
-
-    def _latest_version(self) -> int:
-        """Versions count up from 1, so bisection finds the last without listing years of them."""
-        present, absent = 0, 1
-        while self._manifests.holds(_manifest_name(absent)):
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._manifests.holds(_manifest_name(middle)):
-                present = middle
-            else:
-                absent = middle
-        return present
-
     def _days_of(self, loads: Iterable[str]) -> list[date]:
-        return sorted({date.fromisoformat(day) for load in loads for day in self._loads[load]})
-
-    def _days_on_disk(self, load: str) -> list[str]:
-        return _partition_values(Folder(self.spark, self._load_path(load)), self.spec.day)
-
-    def _load_path(self, load: str) -> str:
-        return f"{self.path}/load={load}"
-
-    def _day_path(self, load: str, day: str) -> str:
-        return f"{self._load_path(load)}/{self.spec.day}={day}"
+        held = {day for load in loads for day in self._manifest.loads[load]}
+        return sorted(map(date.fromisoformat, held))
 
-
-def _manifest_name(version: int) -> str:
-    return f"{version:08d}.json"
-
-
-def _partition_values(folder: Folder, column: str) -> list[str]:
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    def _commit(self, loads: dict[str, list[str]], batches: dict[str, int]) -> None:
+        if not self.version or (loads, batches) != (self._manifest.loads, self._manifest.batches):
+            manifest = Manifest(self.version + 1, self._layout, loads, batches)
+            manifest.publish(self.folder)
+            self._manifest = manifest

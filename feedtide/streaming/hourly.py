@@ -48,10 +48,10 @@ def _load_closed_hours(store: Store, earliest_new: date, today: date) -> None:
         settled = min(earliest_new, metrics.days()[-1]) - timedelta(days=1)
         schedule = replace(schedule, lookback_days=min(schedule.lookback_days, (today - settled).days))
 
-    backfill_facts(store, raw.read(raw.days(after=schedule.horizon)), schedule)
+    backfill_facts(store, raw.read_after(schedule.horizon), schedule)
     facts = store.table(FACTS)
     if days := facts.days(after=schedule.horizon):
-        in_reach = facts.read(facts.days(after=schedule.partner_horizon))
+        in_reach = facts.read_after(schedule.partner_horizon)
         metrics.replace(days, metrics_of_days(in_reach, days, schedule.bridge_days))
 
 

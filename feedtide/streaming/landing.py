@@ -70,7 +70,7 @@ class Landing:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(micro_batch, Batch(f"stream-{query_id}", number))
 
-        checkpoint = f"{store.table(target).create().path}/_checkpoint"
+        checkpoint = store.table(target).create().folder.child("_checkpoint").path
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle_numbered).trigger(**trigger)
         return writer.option("checkpointLocation", checkpoint).start()

@@ -62,6 +62,10 @@ def test_selector_matches(spark, dataset, pages):
     assert_same_rows(extract.selector_matches(spark, dataset), expected)
 
 
+def test_page_titles(spark, dataset, traced_titles):
+    assert_same_rows(extract.page_titles(spark, dataset), traced_titles)
+
+
 def test_headline_ingest(spark, dataset, traced_titles):
     assert_same_rows(extract.headline_ingest(spark, dataset), [row[2:] for row in traced_titles])
 
