@@ -9,18 +9,18 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.jobs import maintenance, post_state, publish, sketches
+from feedtide.jobs import history, maintenance, post_state, publish, sketches
 from feedtide.jobs.extract import Feeds, run_extract
 from feedtide.jobs.transform import Schedule, run_transform
 from feedtide.operators.backlog import LOOKBACK_DAYS
 from feedtide.operators.gains import BRIDGE_DAYS
 from feedtide.operators.listings import MAX_POSTS
 from feedtide.plans import audits, engagement, extract, learning, news, storage, streams, transform
-from feedtide.runtime import build_session
+from feedtide.session import submitted_session
 from feedtide.sources import raw_files
 from feedtide.sources.database import Database
 from feedtide.sources.dataset import Dataset
-from feedtide.sources.store import FACTS, OBSERVATIONS, TITLES, Store
+from feedtide.sources.store import FACTS, METRICS, OBSERVATIONS, TITLES, Store
 from feedtide.sources.table import TableSpec
 from feedtide.streaming import headlines, hourly, ingest, milestones, monitors
 from feedtide.streaming.landing import Landing
@@ -32,6 +32,8 @@ PLANS = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
+TABLES = {spec.name: spec for spec in (OBSERVATIONS, TITLES, FACTS, METRICS)}
+
 STREAMS = {
     "posts": ingest.start_post_ingest,
     "headlines": ingest.start_headline_ingest,
@@ -62,6 +64,8 @@ _OPTIONS = {
     "--files-per-batch": dict(type=int, help="default: all that have landed"),
 }
 
+_SHOWN_ROWS = 50
+
 _log = logging.getLogger("feedtide")
 
 
@@ -71,7 +75,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        options.run(spark or build_session(f"feedtide {options.command}"), options)
+        options.run(spark or submitted_session(f"feedtide {options.command}"), options)
     except Exception:
         _log.exception("%s failed", options.command)
         return 1
@@ -105,7 +109,14 @@ def _parser() -> ArgumentParser:
     command("sketch", _sketch, *horizon)
     command("publish", _publish, *horizon)
     command("unused-folders", _unused_folders)
-    stream = command("stream", _stream, "--landing", "--interval", "--files-per-batch", *configuration)
+    command("sql", _sql).add_argument("statement")
+
+    transfer = command("import", _import)
+    transfer.add_argument("source", help="the table in the database")
+    transfer.add_argument("target", choices=TABLES, help="the table in the store")
+
+    pacing = ("--interval", "--files-per-batch")
+    stream = command("stream", _stream, "--landing", *pacing, *configuration)
     stream.add_argument("name", choices=STREAMS)
 
     plan = commands.add_parser("plan", help=_plan.__doc__, description=_plan.__doc__)
@@ -175,6 +186,19 @@ def _publish(store: Store, options: Namespace) -> None:
     publish.publish_facts(database, _recent(store, FACTS, options), store.name_of(FACTS))
 
 
+def _import(store: Store, options: Namespace) -> None:
+    """Copy the days that the store lacks from a table of the database at FEEDTIDE_DB_URL."""
+    database = Database.from_environment(store.spark)
+    history.import_history(database, options.source, store, TABLES[options.target])
+
+
+def _sql(store: Store, options: Namespace) -> None:
+    """Show the first rows of a Spark SQL query over the four main tables."""
+    for spec in TABLES.values():
+        store.table(spec).read().createOrReplaceTempView(store.name_of(spec))
+    store.spark.sql(options.statement).show(_SHOWN_ROWS, truncate=False)
+
+
 def _unused_folders(store: Store, options: Namespace) -> None:
     """List the data folders that no table refers to any more."""
     for folder in store.unused_folders():
@@ -195,7 +219,7 @@ def _plan(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=60)
+        result.show(_SHOWN_ROWS, truncate=False)
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:

@@ -12,7 +12,7 @@ from feedtide.runtime import cached
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.merge import quarantine
 from feedtide.sources.store import OBSERVATIONS, REJECTED_LISTINGS, TITLES, Store
-from feedtide.sources.table import Batch, Table
+from feedtide.sources.table import Batch, Load, Table
 
 
 class StrictLoadError(ValueError):
@@ -30,12 +30,15 @@ class Feeds:
 
     @classmethod
     def of(cls, data: Dataset) -> "Feeds":
-        return cls(data.listing_captures(), data.watchlists(), data.page_captures(), data.site_lists())
+        return cls(
+            data.listing_captures(), data.watchlists(), data.page_captures(), data.site_lists()
+        )
 
     def first_sources(self) -> "Feeds":
         """Only the first community in code-point order and the first site in list order."""
         community = listings.watched_names(self.watchlists).agg(F.min("requested_subreddit"))
-        site = pages.site_entries(self.site_lists).agg(F.min_by("site", F.struct("list_id", "site_pos")))
+        list_order = F.struct("list_id", "site_pos")
+        site = pages.site_entries(self.site_lists).agg(F.min_by("site", list_order))
         is_first_community = F.col("requested_subreddit") == F.lit(community.first()[0])
         is_first_site = F.col("site") == F.lit(site.first()[0])
         return replace(
@@ -47,7 +50,7 @@ class Feeds:
 
 def run_extract(
     store: Store, feeds: Feeds, strict: bool = False, post_limit: int = MAX_POSTS
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[Load, Load]:
     """Ingest posts and, if that succeeds, headlines. Returns the observations and titles added.
 
     A test store gets only the first community and the first site.
@@ -65,8 +68,8 @@ def ingest_posts(
     watchlists: DataFrame,
     strict: bool = False,
     post_limit: int = MAX_POSTS,
-) -> DataFrame:
-    """Append the posts of the watched captures that are not loaded yet, and return them."""
+) -> Load:
+    """Append the posts of the watched captures that are not loaded yet."""
     table = store.table(OBSERVATIONS).create()
     new, batch = claim_new_captures(store, table, listings.watched(captures, watchlists))
     return append_posts(store, table, new, batch, strict, post_limit)
@@ -79,7 +82,7 @@ def append_posts(
     batch: Batch | None = None,
     strict: bool = False,
     post_limit: int = MAX_POSTS,
-) -> DataFrame:
+) -> Load:
     """Parse ``captures`` once, quarantine the unreadable ones and append the others' posts."""
     with cached(listings.parse_listings(captures, post_limit=post_limit)) as parsed:
         posts, rejects = listings.observations(parsed), listings.unreadable(parsed)
@@ -94,11 +97,13 @@ def _require_sound(posts: DataFrame, rejects: DataFrame) -> None:
         raise StrictLoadError(f"capture {reject.capture_id} is unreadable: {reject.reason}")
     if post := posts.where(F.col("downs").isNull() | F.col("created_at").isNull()).first():
         lacking = "downs" if post.downs is None else "created_at"
-        raise StrictLoadError(f"post {post.post_rank} of capture {post.capture_id} has no {lacking}")
+        raise StrictLoadError(
+            f"post {post.post_rank} of capture {post.capture_id} has no {lacking}"
+        )
 
 
-def ingest_headlines(store: Store, captures: DataFrame, site_lists: DataFrame) -> DataFrame:
-    """Append the titles of the listed sites' pages that are not loaded yet, and return them."""
+def ingest_headlines(store: Store, captures: DataFrame, site_lists: DataFrame) -> Load:
+    """Append the titles of the listed sites' pages that are not loaded yet."""
     table = store.table(TITLES).create()
     with cached(pages.selector_rules(site_lists)) as rules:
         new, batch = claim_new_captures(store, table, captures.join(rules, "site", "left_semi"))

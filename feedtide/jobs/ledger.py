@@ -35,5 +35,5 @@ def claim_new_captures(store: Store, target: Table, captures: DataFrame) -> tupl
     # The bodies meet only the new ids. Read back, those have a measured size, so Spark broadcasts
     # them when they are few.
     claimed = ledger.append(entries.join(loaded, "capture_id", "left_anti"), batch)
-    on_claimed_days = captures.where(fetched_on.isin(distinct_days(claimed, "fetched_on")))
-    return on_claimed_days.join(claimed, "capture_id", "left_semi"), batch
+    on_claimed_days = captures.where(fetched_on.isin(list(claimed.days)))
+    return on_claimed_days.join(claimed.read(), "capture_id", "left_semi"), batch

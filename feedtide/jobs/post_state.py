@@ -14,9 +14,8 @@ from feedtide.sources.merge import upsert
 from feedtide.sources.store import Store
 from feedtide.sources.table import TableSpec
 
-_STATE = {
-    column.name: column.dataType for column in FACT if column.name not in (*FACT_KEY, "snapshotted_at")
-}
+_SIGHTING = (*FACT_KEY, "snapshotted_at")
+_STATE = {column.name: column.dataType for column in FACT if column.name not in _SIGHTING}
 
 POST_STATES = TableSpec(
     "post_states",
@@ -62,7 +61,8 @@ def _states(facts: DataFrame, from_stored_fact: bool) -> DataFrame:
 
 def _combine(stored: Column, incoming: Column) -> Column:
     def precedence(row: Column) -> Column:
-        return F.struct(*[row[name].alias(name) for name in ("last_seen", "from_stored_fact", *_STATE)])
+        order = ("last_seen", "from_stored_fact", *_STATE)
+        return F.struct(*[row[name].alias(name) for name in order])
 
     combined = F.when(precedence(incoming) > precedence(stored), incoming).otherwise(stored)
     for name in ("first_seen", "first_seen_on"):

@@ -16,7 +16,7 @@ POST_SKETCHES = TableSpec(
 
 
 def store_post_sketches(store: Store, observations: DataFrame) -> None:
-    """Sketch the days of ``observations``, which must be whole, replacing their earlier sketches."""
+    """Sketch the days of ``observations``, which must be whole, in place of older sketches."""
     table = store.table(POST_SKETCHES)
-    days = table.days() and distinct_days(observations, "apicall_date")
+    days = distinct_days(observations, "apicall_date") if table.days() else []
     table.replace(days, post_sketches(observations))

@@ -29,11 +29,11 @@ def examples(observations: DataFrame) -> DataFrame:
     # Falls from 1 for a post that is brand new; a post of unknown age counts as old.
     youth = F.when(F.col("created_utc").isNotNull(), 1 / (1 + age_hours)).otherwise(0.0)
     facts = winners(candidates(observations)).where(F.col("subreddit").isNotNull())
+    steps = post_steps(facts.withColumn("youth", youth))
 
-    youth, steps = F.col("youth"), post_steps(facts.withColumn("youth", youth))
     gain = F.when(F.col("gap_hours") == 1, F.col("upvotes"))
-    entry_pace = F.when(gain.isNull(), F.col("upvote_count") * youth)
-    terms = (gain, gain * youth, entry_pace, entry_pace * youth)
+    entry_pace = F.when(gain.isNull(), F.col("upvote_count") * F.col("youth"))
+    terms = (gain, gain * F.col("youth"), entry_pace, entry_pace * F.col("youth"))
     snapshots = steps.groupBy("subreddit", "hour").agg(
         *[F.sum(term).alias(name) for name, term in zip(_SIGNALS, terms, strict=True)]
     )

@@ -19,17 +19,14 @@ _RIDGE = 1e-3
 def fit_correction(
     examples: DataFrame, features: Sequence[Column], error: Column, weight: Column, model_path: str
 ) -> LinearRegressionModel:
-    """Learn the naive forecast's ``error`` and save the model at ``model_path``, which must be new."""
-
-    def labelled(rows: DataFrame, inputs: Sequence[Column], *target: Column) -> DataFrame:
-        return rows.select(array_to_vector(F.array(*inputs)), *target).toDF("features", "label", "weight")
-
+    """Learn the naive forecast's ``error`` and save the model in the new folder ``model_path``."""
     if examples.isEmpty():
-        zero = F.lit(0.0)
-        training = labelled(examples.sparkSession.range(1), [zero] * len(features), zero, F.lit(1.0))
-    else:
-        training = labelled(examples, features, error, weight)
-    model = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(training)
+        # A fit needs a row. One of zeros yields the model that corrects nothing.
+        examples = examples.sparkSession.range(1)
+        features, error, weight = [F.lit(0.0)] * len(features), F.lit(0.0), F.lit(1.0)
+    training = examples.select(array_to_vector(F.array(*features)), error, weight)
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    model = regression.fit(training.toDF("features", "label", "weight"))
     model.save(model_path)
     return model
 

@@ -38,7 +38,7 @@ def profiles(observations: DataFrame) -> DataFrame:
 
 
 def rhythm_clusters(observations: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
-    """Each community's ``cluster_id``, and the ``distance`` of its profile from the cluster's mean."""
+    """Each community's ``cluster_id``, and its profile's ``distance`` from the cluster's mean."""
     points = materialize(profiles(observations), "profiles")
     centres = means = _best_start(points, clusters)
     while len(centres):
@@ -61,7 +61,9 @@ def _distance(centre: Column) -> Column:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    ranked = F.transform(_literal(centres), lambda centre, i: F.struct(_distance(centre), i.alias("id")))
+    ranked = F.transform(
+        _literal(centres), lambda centre, i: F.struct(_distance(centre), i.alias("id"))
+    )
     return F.array_min(ranked)["id"]
 
 

@@ -9,8 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtide.operators.relational import no_rows
 from feedtide.operators.titles import with_wording
 from feedtide.runtime import cached, materialize, spread
+from feedtide.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
 
 TOPICS = 8
 LABEL_TERMS = 6
@@ -28,13 +30,14 @@ _ENOUGH_HEADLINES = 200
 _BATCHES = 15
 _SMALLEST_BATCH = 2_000
 
-_MIX_SCHEMA = "site string, day date, topic int, top_terms string, headlines bigint, share double"
+_MIX = schema_of(site=TEXT, day=DATE, topic=INT, top_terms=TEXT, headlines=LONG, share=DOUBLE)
 
 
 def documents(titles: DataFrame) -> DataFrame:
     """Each ``wording`` once, so that neither long stays nor syndication weigh on the topics."""
     wordings = with_wording(titles.select("title").distinct()).select("wording").distinct()
-    return spread(materialize(wordings, "corpus"), "wording").withColumn("words", F.split("wording", " "))
+    corpus = spread(materialize(wordings, "corpus"), "wording")
+    return corpus.withColumn("words", F.split("wording", " "))
 
 
 def train(
@@ -42,7 +45,8 @@ def train(
 ) -> PipelineModel | None:
     """Fit latent Dirichlet allocation to `documents`; ``None`` if they have no usable word.
 
-    The online optimizer learns from random batches that add up to at least one pass over the corpus.
+    The online optimizer learns from random batches that add up to at least one pass over the
+    corpus.
     """
     size = corpus.count()
     if not size:
@@ -85,11 +89,12 @@ def daily_mix(titles: DataFrame, corpus: DataFrame, model: PipelineModel | None)
     the vocabulary has no topic and is left out.
     """
     if model is None:
-        return titles.sparkSession.createDataFrame([], _MIX_SCHEMA)
+        return no_rows(titles.sparkSession, _MIX)
     mixes = model.transform(corpus).select("wording", vector_to_array("mix").alias("mix"))
-    shown = with_wording(titles.select("site", F.col("scrape_date").alias("day"), "title").distinct())
+    shown = titles.select("site", F.col("scrape_date").alias("day"), "title").distinct()
     weights = (
-        shown.select("site", "day", "wording")
+        with_wording(shown)
+        .select("site", "day", "wording")
         .distinct()
         .join(mixes.hint("merge"), "wording")
         .withColumn("strongest", F.array_position("mix", F.array_max("mix")) - 1)
@@ -97,7 +102,8 @@ def daily_mix(titles: DataFrame, corpus: DataFrame, model: PipelineModel | None)
         .where(F.col("weight") > 0)
     )
     totals = weights.groupBy("site", "day", "topic").agg(
-        F.count_if(F.col("topic") == F.col("strongest")).alias("headlines"), F.sum("weight").alias("weight")
+        F.count_if(F.col("topic") == F.col("strongest")).alias("headlines"),
+        F.sum("weight").alias("weight"),
     )
     return totals.select(
         "site",

@@ -3,6 +3,7 @@
 An hour is judged as a whole: any one target row fills it, whatever its community.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -65,12 +66,15 @@ def missing_hours(
     return source.hours().where(recent).join(filled, ["day", "hour_of_day"], "left_anti")
 
 
-def hour_starts(hours: DataFrame, closed_before: datetime | None = None) -> list[datetime]:
-    """``hours`` as a work list in time order, without those that end after ``closed_before``.
+def work_list(source: Hourly, target: Hourly, after: date) -> list[datetime]:
+    """The starts of the missing hours after a date, in time order, for a job to filter by.
 
-    The list has at most 24 entries per day, however large the tables are.
+    Only distinct hours are collected, at most 24 per day. Days that the target has in full are not
+    read from the source, so a store that is up to date scans one day of it and not four weeks.
     """
-    starts = sorted(datetime.combine(day, time(hour)) for day, hour in hours.collect())
-    if closed_before is None:
-        return starts
-    return [start for start in starts if start + timedelta(hours=1) <= closed_before]
+    recent = F.col("day") > after
+    filled = set(target.hours().where(recent).collect())
+    per_day = Counter(day for day, _ in filled)
+    full_days = [day for day, hours in per_day.items() if hours == clock.DAY_HOURS]
+    offered = set(source.hours().where(recent & ~F.col("day").isin(full_days)).collect())
+    return sorted(datetime.combine(day, time(hour)) for day, hour in offered - filled)

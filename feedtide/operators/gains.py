@@ -82,11 +82,8 @@ def snapshot_totals(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFra
     length, and as no post can have been seen since its community's previous snapshot, only the
     shortest steps of an hour can start there.
     """
-    per_length = (
-        post_steps(facts)
-        .groupBy("subreddit", "hour", F.when(_is_bridged(bridge_days), F.col("gap_hours")).alias("step"))
-        .agg(*_measures())
-    )
+    step = F.when(_is_bridged(bridge_days), F.col("gap_hours")).alias("step")
+    per_length = post_steps(facts).groupBy("subreddit", "hour", step).agg(*_measures())
     timeline = Window.partitionBy("subreddit").orderBy("hour", F.asc_nulls_last("step"))
     gap = F.col("gap_hours")
     paired = [F.when(F.col("step") == gap, F.col(name)).alias(name) for name in METRIC_MEASURES]
@@ -146,7 +143,9 @@ def _pairs_across_communities(facts: DataFrame, numbers: DataFrame) -> DataFrame
     one_lower = Window.partitionBy("post_id", "anchor").orderBy("number").rangeBetween(-1, -1)
     partners = F.collect_list(F.struct("subreddit", *COUNTERS.values())).over(one_lower)
     partner = F.col("partner")
-    gains = [(F.col(count).cast("long") - partner[count]).alias(gain) for gain, count in COUNTERS.items()]
+    gains = [
+        (F.col(count).cast("long") - partner[count]).alias(gain) for gain, count in COUNTERS.items()
+    ]
     return (
         numbered.withColumn("partners", partners)
         .where(F.col("anchor") == clock.epoch_day(F.col("hour")))

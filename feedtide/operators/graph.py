@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.runtime import cached, materialize, session_with
+from feedtide.runtime import cached, materialize
+from feedtide.session import session_with
 
 DAMPING = 0.85
 
@@ -79,9 +80,9 @@ def roots(parents: DataFrame) -> DataFrame:
     chain of n nodes takes log2(n) steps.
     """
     start = {"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)}
-    paths = materialize(parents.withColumns(start), "paths")
+    paths = materialize(parents.select("node", "parent").withColumns(start), "paths")
     while not paths.where(~F.col("done")).isEmpty():
-        onward = paths.select("node", "root", "depth", "done").toDF("root", "next", "further", "ends")
+        onward = paths.drop("parent").toDF("root", "next", "further", "ends")
         jump = {
             "root": F.coalesce("next", "root"),
             "depth": F.col("depth") + F.coalesce("further", F.lit(0)),
@@ -102,7 +103,7 @@ def page_rank(
     (Langville and Meyer, "Deeper Inside PageRank", 2004), and a step is one join and one sum, with
     no global total to wait for. It stops once a step moves less than ``tolerance`` of the score.
     """
-    numbered = materialize(nodes.select("node", F.monotonically_increasing_id().alias("id")), "nodes")
+    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     size = numbered.count()
     if not size:
         return numbered.select("node", F.lit(0.0).alias("score"))
@@ -149,8 +150,8 @@ def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
 
 
 def _flows(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    flow = F.col("score") * F.col("share")
-    return moves.join(scores.hint("shuffle_hash"), "id").select(F.col("to").alias("id"), flow.alias("score"))
+    moving = moves.join(scores.hint("shuffle_hash"), "id")
+    return moving.select("to", F.col("score") * F.col("share")).toDF("id", "score")
 
 
 def _next_change(scores: DataFrame, moves: DataFrame) -> float:

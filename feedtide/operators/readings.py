@@ -22,6 +22,8 @@ def readings(
     """
     day = F.unix_date("apicall_date")
     seconds = observations.groupBy(*post, day.alias("day"), observed_second().alias("second"))
-    posts = observations.groupBy(*post).agg(*per_post, F.sequence(F.min(day), F.max(day)).alias("day"))
+    posts = observations.groupBy(*post).agg(
+        *per_post, F.sequence(F.min(day), F.max(day)).alias("day")
+    )
     post_days = posts.withColumn("day", F.explode("day"))
     return seconds.agg(*per_second).join(post_days, [*post, "day"])

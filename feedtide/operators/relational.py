@@ -5,8 +5,9 @@ from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedtide.runtime import materialize
 
@@ -14,6 +15,11 @@ from feedtide.runtime import materialize
 SALTS = 256
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, and so drops from plans."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -38,7 +44,9 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     joined = left.join(right.withColumnsRenamed(renamed), same, how)
     if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, other) for name, other in renamed.items()})
+        joined = joined.withColumns(
+            {name: F.coalesce(name, other) for name, other in renamed.items()}
+        )
     return joined.drop(*renamed.values())
 
 
@@ -85,8 +93,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     up_to_here = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
     sizes = ranged.groupBy(*piece).count()
     offsets = sizes.select(*piece, (up_to_here - F.col("count")).alias("_offset"))
+    within_piece = Window.partitionBy(*piece).orderBy(*order)
     return (
-        ranged.withColumn("position", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
+        ranged.withColumn("position", F.row_number().over(within_piece))
         .join(offsets, piece)
         .select(*rows.columns, (F.col("position") + F.col("_offset")).alias("position"))
     )

@@ -28,7 +28,8 @@ _INDEX_OVERLAP = 2 * THRESHOLD / (1 + THRESHOLD)
 # Indexed sets of up to this many words are keyed by pairs of words.
 _PAIRED_SIZE = 24
 
-# Words below one in this many occurrences count as equally rare, so fewer than this many are ranked.
+# Words below one in this many occurrences count as equally rare, which bounds the broadcast of
+# the others to as many rows.
 _RANKED_WORDS = 100_000
 
 # A bucket above this size is a crowd, whose members are not all compared with each other.
@@ -58,7 +59,9 @@ def _direct_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFram
 
 
 def _indexed_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
-    labelled = items.select("id", "words", F.struct(*block).alias("block"), F.col(side).alias("label"))
+    labelled = items.select(
+        "id", "words", F.struct(*block).alias("block"), F.col(side).alias("label")
+    )
     labelled = materialize(labelled, "large-blocks")
     ordered = _rarest_first(labelled, ["block", "label"]).withColumn("at", F.lit(0))
     candidates = _meet_other_labels(_probes(ordered), _entries(ordered), reach=0)
@@ -66,7 +69,8 @@ def _indexed_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFra
         F.when(F.col("label"), F.col("other_id")).otherwise(F.col("id")).alias("id"),
         F.when(F.col("label"), F.col("id")).otherwise(F.col("other_id")).alias("other_id"),
     )
-    return _similar_only(_looked_up(oriented, labelled).where(F.col("block") == F.col("other_block")))
+    pairs = _looked_up(oriented, labelled)
+    return _similar_only(pairs.where(F.col("block") == F.col("other_block")))
 
 
 def similar_groups(items: DataFrame, reach: int) -> DataFrame:
@@ -96,7 +100,9 @@ def similar_groups(items: DataFrame, reach: int) -> DataFrame:
         return grouped
     grouped = materialize(grouped, "word-groups")
     labels = grouped.select("id", F.col("component").alias("label"))
-    in_crowds = [rows.join(crowds, "key", "left_semi").join(labels, "id") for rows in (probes, entries)]
+    in_crowds = [
+        rows.join(crowds, "key", "left_semi").join(labels, "id") for rows in (probes, entries)
+    ]
     ends = ("component", "other_component")
     remaining = _similar_only(_looked_up(_meet_other_labels(*in_crowds, reach), grouped), *ends)
     return relabel(grouped, connected_components(remaining.select(*ends)))
@@ -140,18 +146,22 @@ def _keyed(ordered: DataFrame, overlap: Fraction, by_pairs: Column) -> DataFrame
         sized.where(by_pairs)
         .withColumn("last", F.explode(F.sequence(F.lit(1), unshared + 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), last - 1)))
-        .withColumns({"key": F.xxhash64("block", words[first], words[last]), "room": size - last + 1})
+        .withColumn("key", F.xxhash64("block", words[first], words[last]))
+        .withColumn("room", size - last + 1)
     )
     singles = (
         sized.where(size > _PAIRED_SIZE)
         .withColumn("last", F.explode(F.sequence(F.lit(0), unshared)))
-        .withColumns({"key": F.xxhash64("block", words[last]), "room": size - last})
+        .withColumn("key", F.xxhash64("block", words[last]))
+        .withColumn("room", size - last)
     )
     return pairs.drop("first").unionByName(singles).drop("last", "words", "block")
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.withColumnsRenamed({name: f"other_{name}" for name in entries.columns if name != "key"})
+    return entries.withColumnsRenamed(
+        {name: f"other_{name}" for name in entries.columns if name != "key"}
+    )
 
 
 def _can_be_similar() -> Column:
@@ -223,4 +233,5 @@ def _components(candidates: DataFrame, items: DataFrame) -> DataFrame:
     unordered = candidates.where(F.col("id") != F.col("other_id")).select(
         F.least("id", "other_id").alias("id"), F.greatest("id", "other_id").alias("other_id")
     )
-    return connected_components(_similar_only(_looked_up(unordered, items)).select("id", "other_id"))
+    links = _similar_only(_looked_up(unordered, items))
+    return connected_components(links.select("id", "other_id"))

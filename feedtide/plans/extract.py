@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.jobs.extract import Feeds, ingest_headlines, ingest_posts, run_extract
@@ -13,7 +13,7 @@ from feedtide.reports import polling
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.merge import quarantine
 from feedtide.sources.store import OBSERVATIONS, REJECTED_LISTINGS, TITLES
-from feedtide.sources.table import TableSpec
+from feedtide.sources.table import Load
 
 
 def watchlist_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,10 +39,13 @@ def page_titles(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_titles(data.page_captures(), pages.selector_rules(data.site_lists()))
 
 
-def listing_scan(spark: SparkSession, folder: str, post_limit: int = listings.MAX_POSTS) -> DataFrame:
+def listing_scan(
+    spark: SparkSession, folder: str, post_limit: int = listings.MAX_POSTS
+) -> DataFrame:
     """The ranked posts of every readable response, watched or not, with their titles."""
     captures = Dataset(spark, folder).listing_captures().drop("http_status")
-    return listings.ranked_posts(listings.parse_listings(captures, [*listings.POST_FIELDS], post_limit))
+    parsed = listings.parse_listings(captures, list(listings.POST_FIELDS), post_limit)
+    return listings.ranked_posts(parsed)
 
 
 def listing_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +60,13 @@ def listing_validation(spark: SparkSession, folder: str) -> DataFrame:
 def post_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the watched communities' listing responses into a new raw post table."""
     data = Dataset(spark, folder)
-    return ingest_posts(scratch_store(data), data.listing_captures(), data.watchlists())
+    return ingest_posts(scratch_store(data), data.listing_captures(), data.watchlists()).read()
 
 
 def headline_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load each front page's distinct headlines into a new title table."""
     data = Dataset(spark, folder)
-    return ingest_headlines(scratch_store(data), data.page_captures(), data.site_lists())
+    return ingest_headlines(scratch_store(data), data.page_captures(), data.site_lists()).read()
 
 
 def extract_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,25 +74,30 @@ def extract_run(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     store = scratch_store(data, OBSERVATIONS, TITLES)
     posts, titles = run_extract(store, Feeds.of(data))
-
-    def growth(spec: TableSpec, added: DataFrame, source: str) -> DataFrame:
-        day = F.col(spec.day).alias("day")
-        days = store.table(spec).read().groupBy(day)
-        report = days.agg(F.count("*").alias("rows_after"), F.count_distinct(source).alias("sources"))
-        for name, rows in (("rows_before", data.table(spec)), ("rows_added", added)):
-            report = report.join(rows.groupBy(day).agg(F.count("*").alias(name)), "day", "left")
-        return report.fillna(0).select("day", "rows_before", "rows_added", "rows_after", "sources")
-
-    return labelled(
-        "table_name",
-        {
-            OBSERVATIONS.name: growth(OBSERVATIONS, posts, "subreddit"),
-            TITLES.name: growth(TITLES, titles, "site"),
-        },
+    growth = {
+        OBSERVATIONS.name: _daily_growth(data.observations(), posts, source="subreddit"),
+        TITLES.name: _daily_growth(data.titles(), titles, source="site"),
+    }
+    return labelled("table_name", growth)
+
+
+def _daily_growth(before: DataFrame, added: Load, source: str) -> DataFrame:
+    def per_day(rows: DataFrame, count_name: str, *more: Column) -> DataFrame:
+        day = F.col(added.table.spec.day).alias("day")
+        return rows.groupBy(day).agg(F.count("*").alias(count_name), *more)
+
+    return (
+        per_day(added.table.read(), "rows_after", F.count_distinct(source).alias("sources"))
+        .join(per_day(before, "rows_before"), "day", "left")
+        .join(per_day(added.read(), "rows_added"), "day", "left")
+        .fillna(0)
+        .select("day", "rows_before", "rows_added", "rows_after", "sources")
     )
 
 
-def extract_restart(spark: SparkSession, folder: str, stopped_on: date = date(2024, 3, 29)) -> DataFrame:
+def extract_restart(
+    spark: SparkSession, folder: str, stopped_on: date = date(2024, 3, 29)
+) -> DataFrame:
     """Resume an extract that stopped between its two jobs, and count each hour's rows.
 
     The first run sees the captures fetched before ``stopped_on``, and the second all of them.
@@ -105,10 +113,9 @@ def extract_restart(spark: SparkSession, folder: str, stopped_on: date = date(20
             F.count("*").alias("row_count"), F.count_distinct(value).alias("distinct_values")
         )
 
-    return labelled(
-        "table_name",
-        {
-            OBSERVATIONS.name: per_hour(Hourly.observations(store.table(OBSERVATIONS).read()), "name"),
-            TITLES.name: per_hour(Hourly.titles(store.table(TITLES).read()), "title"),
-        },
-    )
+    posts, titles = [store.table(spec).read() for spec in (OBSERVATIONS, TITLES)]
+    counts = {
+        OBSERVATIONS.name: per_hour(Hourly.observations(posts), "name"),
+        TITLES.name: per_hour(Hourly.titles(titles), "title"),
+    }
+    return labelled("table_name", counts)

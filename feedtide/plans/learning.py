@@ -14,11 +14,14 @@ HELD_OUT_FROM = date(2024, 3, 25)
 
 
 def post_upvote_forecast(
-    spark: SparkSession, folder: str, held_out_from: date = HELD_OUT_FROM, model_path: str | None = None
+    spark: SparkSession,
+    folder: str,
+    held_out_from: date = HELD_OUT_FROM,
+    model_path: str | None = None,
 ) -> DataFrame:
     """The upvotes of each held-out post six hours after its first sighting, true and predicted."""
     posts = materialize(post_forecast.examples(Dataset(spark, folder).observations()), "examples")
-    model = post_forecast.train(posts, held_out_from, model_path or scratch_path(spark, "post-model"))
+    model = post_forecast.train(posts, held_out_from, model_path or scratch_path(spark, "model"))
     held_out = posts.where(F.col("first_seen").cast("date") >= held_out_from)
     return post_forecast.predict(held_out, model).select(
         "post_id", "first_seen", "first_upvotes", "later_upvotes", "predicted_upvotes"
@@ -26,13 +29,17 @@ def post_upvote_forecast(
 
 
 def community_gain_forecast(
-    spark: SparkSession, folder: str, held_out_from: date = HELD_OUT_FROM, model_path: str | None = None
+    spark: SparkSession,
+    folder: str,
+    held_out_from: date = HELD_OUT_FROM,
+    model_path: str | None = None,
 ) -> DataFrame:
     """Each community's upvote gain in each held-out hour, true and predicted."""
     hours = materialize(gain_forecast.examples(Dataset(spark, folder).observations()), "examples")
-    model = gain_forecast.train(hours, held_out_from, model_path or scratch_path(spark, "gain-model"))
-    held_out = hours.where(F.col("upvotes").isNotNull() & (F.col("snapshotted_on") >= held_out_from))
-    return gain_forecast.predict(held_out, model).select(*METRIC_KEY, "upvotes", "predicted_upvotes")
+    model = gain_forecast.train(hours, held_out_from, model_path or scratch_path(spark, "model"))
+    held_out = hours.dropna(subset="upvotes").where(F.col("snapshotted_on") >= held_out_from)
+    forecasts = gain_forecast.predict(held_out, model)
+    return forecasts.select(*METRIC_KEY, "upvotes", "predicted_upvotes")
 
 
 def community_rhythm_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ _ARCHIVES = {
 }
 
 
-def _replayed(data: Dataset, start: Callable[[Landing, Store], StreamingQuery], *feeds: Feed) -> Store:
+def _replayed(
+    data: Dataset, start: Callable[[Landing, Store], StreamingQuery], *feeds: Feed
+) -> Store:
     store = scratch_store(data)
     landing = Landing(data.spark, scratch_path(data.spark, "landing"))
     replay(landing, {feed: _ARCHIVES[feed](data) for feed in feeds}, partial(start, landing, store))
@@ -73,7 +75,8 @@ def stream_new_headlines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_capture_health(spark: SparkSession, folder: str) -> DataFrame:
     """Captures and failures of every community and site over sliding six-hour periods."""
-    store = _replayed(Dataset(spark, folder), monitors.start_capture_health, LISTING_FEED, PAGE_FEED)
+    start = monitors.start_capture_health
+    store = _replayed(Dataset(spark, folder), start, LISTING_FEED, PAGE_FEED)
     return monitors.capture_health(store)
 
 

@@ -85,7 +85,7 @@ def transform_run(spark: SparkSession, folder: str, today: date = TODAY) -> Data
     data = Dataset(spark, folder)
     store = scratch_store(data, FACTS, METRICS)
     _, new_metrics = run_transform(store, Schedule(today), data.observations())
-    return new_metrics
+    return new_metrics.read()
 
 
 def transform_restart(
@@ -122,7 +122,7 @@ def captures_to_metrics(spark: SparkSession, folder: str, today: date = TODAY) -
     store = scratch_store(data)
     ingest_posts(store, data.listing_captures(), data.watchlists())
     _, metrics = run_transform(store, Schedule(today))
-    return metrics
+    return metrics.read()
 
 
 def trial_run(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
@@ -134,7 +134,10 @@ def trial_run(spark: SparkSession, folder: str, today: date = TODAY) -> DataFram
 
     def size(table: Hourly) -> DataFrame:
         hours = table.rows.groupBy(*table.stamp()).count()
-        return hours.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"), F.count("*").alias("hour_count"))
+        return hours.agg(
+            F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+            F.count("*").alias("hour_count"),
+        )
 
     views = {
         OBSERVATIONS: Hourly.observations,
@@ -142,5 +145,7 @@ def trial_run(spark: SparkSession, folder: str, today: date = TODAY) -> DataFram
         FACTS: Hourly.snapshots,
         METRICS: Hourly.snapshots,
     }
-    sizes = {store.name_of(spec): size(view(store.table(spec).read())) for spec, view in views.items()}
+    sizes = {
+        store.name_of(spec): size(view(store.table(spec).read())) for spec, view in views.items()
+    }
     return labelled("table_name", sizes)

@@ -20,10 +20,10 @@ SPIKE_DEVIATIONS = 3
 
 
 def observed_hours(facts: DataFrame) -> DataFrame:
-    """Each community's snapshots in order, with the outage before each and whether it is bridged."""
-    return gains.snapshot_calendar(facts).select(
-        "subreddit", *snapshot_columns(F.col("hour")), "date_hour_rank", "posts", "gap_hours", "bridged"
-    )
+    """Each community's numbered snapshots, with the gap before each and whether it is bridged."""
+    snapshot = ["subreddit", *snapshot_columns(F.col("hour"))]
+    calendar = gains.snapshot_calendar(facts)
+    return calendar.select(*snapshot, "date_hour_rank", "posts", "gap_hours", "bridged")
 
 
 def rollups(facts: DataFrame) -> DataFrame:
@@ -115,17 +115,18 @@ def comment_spikes(facts: DataFrame) -> DataFrame:
     """
     hours = Window.partitionBy("subreddit").orderBy("hour")
 
-    def in_baseline(term: Column) -> Column:
+    def sum_until(term: Column, hours_ago: int) -> Column:
+        past = hours.rangeBetween(Window.unboundedPreceding, -hours_ago)
+        return F.coalesce(F.sum(term).over(past), F.lit(0))
+
+    def baseline_sum(term: Column) -> Column:
         """Two running sums cost one addition per row, where a sliding sum costs a week's."""
-        recent, older = [
-            F.coalesce(F.sum(term).over(hours.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
-            for end in (-1, -1 - SPIKE_BASELINE_HOURS)
-        ]
-        return recent - older
+        return sum_until(term, 1) - sum_until(term, 1 + SPIKE_BASELINE_HOURS)
 
     value, n, total = F.col("comments").cast("decimal(18, 0)"), F.col("n"), F.col("total")
-    sums = {"n": F.lit(1), "total": value, "squares": value * value}
-    baselines = hourly_comments(facts).withColumns({name: in_baseline(term) for name, term in sums.items()})
+    terms = {"n": F.lit(1), "total": value, "squares": value * value}
+    sums = {name: baseline_sum(term) for name, term in terms.items()}
+    baselines = hourly_comments(facts).withColumns(sums)
     # n times the excess over the mean, and n(n - 1) times the sample variance.
     excess, spread = n * value - total, n * F.col("squares") - total * total
     is_spike = (excess > 0) & (excess * excess * (n - 1) > SPIKE_DEVIATIONS**2 * n * spread)

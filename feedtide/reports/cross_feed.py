@@ -16,7 +16,7 @@ MIN_CORRELATED_HOURS = 3
 
 def reposted_headlines(captures: DataFrame, titles: DataFrame) -> DataFrame:
     """Posts with the wording of a site's headline: how long after it they came, and their peak."""
-    sightings = ranked_posts(parse_listings(captures, fields=["name", "title", "ups", "created_utc"]))
+    sightings = ranked_posts(parse_listings(captures, ["name", "title", "ups", "created_utc"]))
     extremes = [F.min("created_utc").alias("created_utc"), F.max("ups").alias("ups")]
     # A post is seen many times under the same title, which needs to be split into words only once.
     titled = (
@@ -41,25 +41,26 @@ def news_flow(titles: DataFrame) -> DataFrame:
     """Per epoch ``hour`` with fetches, ``news``: the new headlines per site that was scraped."""
     hour = clock.epoch_hour("scrape_date", clock.hour_of("scrape_time"))
     scraped = titles.groupBy(hour.alias("hour")).agg(F.count_distinct("site").alias("sites"))
-    debuts = titles.where(F.col("title") != "").groupBy("site", "title").agg(F.min(hour).alias("hour"))
+    headlines = titles.where(F.col("title") != "").groupBy("site", "title")
+    debuts = headlines.agg(F.min(hour).alias("hour")).groupBy("hour").count()
     per_site = F.coalesce("count", F.lit(0)) / F.col("sites")
-    return scraped.join(debuts.groupBy("hour").count(), "hour", "left").select("hour", per_site.alias("news"))
+    return scraped.join(debuts, "hour", "left").select("hour", per_site.alias("news"))
 
 
 def news_correlation(facts: DataFrame, titles: DataFrame) -> DataFrame:
-    """Pearson correlation of each community's hourly comments with the news flow, at several lags."""
+    """Pearson correlation of each community's hourly comments with the news flow, by lag."""
     lags = F.explode(F.sequence(F.lit(0), F.lit(MAX_LAG_HOURS)))
     news = news_flow(titles).withColumn("lag_hours", lags)
     # A few rows per hour of history, whatever the number of sites and titles.
     delayed = F.broadcast(news.withColumn("hour", F.col("hour") + F.col("lag_hours")))
     both_vary = (F.min("comments") < F.max("comments")) & (F.min("news") < F.max("news"))
-    pearson = F.try_divide(F.covar_pop("comments", "news"), F.stddev_pop("comments") * F.stddev_pop("news"))
+    is_defined = (F.count("*") >= MIN_CORRELATED_HOURS) & both_vary
+    # The built-in correlation raises on a constant side, even in a branch that is not taken.
+    deviations = F.stddev_pop("comments") * F.stddev_pop("news")
+    pearson = F.try_divide(F.covar_pop("comments", "news"), deviations)
     return (
         hourly_comments(facts)
         .join(delayed, "hour")
         .groupBy("subreddit", "lag_hours")
-        .agg(
-            F.count("*").alias("hours"),
-            F.when((F.count("*") >= MIN_CORRELATED_HOURS) & both_vary, pearson).alias("correlation"),
-        )
+        .agg(F.count("*").alias("hours"), F.when(is_defined, pearson).alias("correlation"))
     )

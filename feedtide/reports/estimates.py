@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions import text
@@ -32,7 +32,7 @@ def post_sketches(observations: DataFrame) -> DataFrame:
 def posts_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
     """Each community's estimated distinct ``posts`` from ``first`` to ``last``, inclusive."""
     in_range = sketches.where(F.col("apicall_date").between(first, last))
-    return in_range.groupBy("subreddit").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("posts"))
+    return in_range.groupBy("subreddit").agg(_union_size().alias("posts"))
 
 
 def daily_and_weekly_posts(sketches: DataFrame) -> DataFrame:
@@ -44,19 +44,23 @@ def daily_and_weekly_posts(sketches: DataFrame) -> DataFrame:
         .agg(
             F.max(F.when(own_day, F.col("observations"))).alias("observations"),
             F.max(F.when(own_day, F.hll_sketch_estimate("sketch"))).alias("posts_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("posts_7d"),
+            _union_size().alias("posts_7d"),
         )
         .where(F.col("observations").isNotNull())
     )
 
 
+def _union_size() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+
+
 def gain_quantiles(facts: DataFrame) -> DataFrame:
     """The median and tail of a post's hourly upvote gain, per community and over all of them."""
     steps = one_hour_steps(facts.where(F.col("upvote_count").isNotNull()))
     summaries = steps.rollup("subreddit").agg(
         (F.grouping("subreddit") == 1).alias("is_total"),
         F.count("*").alias("pairs"),
-        F.percentile_approx("upvotes", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.percentile_approx("upvotes", [*QUANTILES.values()], QUANTILE_ACCURACY).alias("quantiles"),
     )
     quantiles = [F.col("quantiles")[index].alias(name) for index, name in enumerate(QUANTILES)]
     return summaries.select("is_total", "subreddit", "pairs", *quantiles)
@@ -68,8 +72,9 @@ def frequent_terms(titles: DataFrame, share: float = FREQUENT_SHARE) -> DataFram
     A headline repeats in every fetch that it survives. Splitting each day's distinct titles once,
     with their repeats as weights, does less work than feeding every word to a sketch, and is exact.
     """
-    shown = titles.groupBy("scrape_date", "title").count().withColumn("words", text.words("title"))
-    totals = shown.groupBy("scrape_date").agg(F.sum(F.size("words") * F.col("count")).alias("total_words"))
+    shown = titles.groupBy("scrape_date", "title").count()
+    total_words = F.sum(F.size(text.words("title")) * F.col("count"))
+    totals = shown.groupBy("scrape_date").agg(total_words.alias("total_words"))
     return (
         shown.select("scrape_date", "count", F.explode(text.words("title")).alias("term"))
         .groupBy("scrape_date", "term")

@@ -68,8 +68,8 @@ def standing_titles(titles: DataFrame) -> DataFrame:
 
 def rewrites(titles: DataFrame) -> DataFrame:
     """Every title that left a page in the same fetch in which a similar one arrived."""
-    scraped_at = clock.timestamp_at("second").alias("scraped_at")
-    return _replacements(spells(titles)).select("site", scraped_at, "old_title", "new_title", "similarity")
+    pairs = _replacements(spells(titles)).withColumn("scraped_at", clock.timestamp_at("second"))
+    return pairs.select("site", "scraped_at", "old_title", "new_title", "similarity")
 
 
 def rewrite_chains(titles: DataFrame) -> DataFrame:
@@ -105,8 +105,9 @@ def _replacements(title_spells: DataFrame, first_arrivals_only: bool = False) ->
         .where(F.size("words") >= text.MIN_WORDS)
         .select("site", "title", "words", F.explode(ends).alias("arrives", "second"))
         .where(F.col("second").isNotNull())
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    changes = materialize(changes.withColumn("id", F.monotonically_increasing_id()), "title-changes")
+    changes = materialize(changes, "title-changes")
     old = changes.select("id", "site", "second", F.col("title").alias("old_title"))
     new = changes.select(F.col("id").alias("other_id"), F.col("title").alias("new_title"))
     pairs = similar_pairs(changes, block=["site", "second"], side="arrives")

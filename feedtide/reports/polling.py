@@ -1,6 +1,6 @@
 """Whether the listing collectors poll what they should, often enough."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions import clock
@@ -87,7 +87,11 @@ def listing_overflow(captures: DataFrame) -> DataFrame:
     """
     names = F.array_distinct(F.array_compact(F.col("posts")["name"]))
     parsed = parse_listings(captures, fields=["name"]).select(
-        "capture_id", _COMMUNITY, "fetched_at", F.size("posts").alias("children"), names.alias("names")
+        "capture_id",
+        _COMMUNITY,
+        "fetched_at",
+        F.size("posts").alias("children"),
+        names.alias("names"),
     )
     with cached(parsed.where(F.col("children") > 0)) as listings:
         numbered = number_rows(listings, group=[_COMMUNITY], order=["fetched_at", "capture_id"])

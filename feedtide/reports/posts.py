@@ -22,7 +22,9 @@ def state_history(facts: DataFrame) -> DataFrame:
     tracked = ["subreddit", *gains.COUNTERS.values()]
     history = Window.partitionBy("post_id").orderBy("hour")
     whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = facts.select("post_id", snapshot_hour().alias("hour"), F.struct(*tracked).alias("state"))
+    marked = facts.select(
+        "post_id", snapshot_hour().alias("hour"), F.struct(*tracked).alias("state")
+    )
     marked = marked.withColumns(
         {
             "changed": ~F.col("state").eqNullSafe(F.lag("state").over(history)),
@@ -84,7 +86,10 @@ def top_gainers(facts: DataFrame, places: int = 5) -> DataFrame:
     def leaders(rows: DataFrame, group: list[str], summand: Column) -> DataFrame:
         ranking = Window.partitionBy(*group).orderBy(F.desc("upvotes"), "post_id")
         everyone = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        standing = {"position": F.row_number().over(ranking), "total": F.sum(summand).over(everyone)}
+        standing = {
+            "position": F.row_number().over(ranking),
+            "total": F.sum(summand).over(everyone),
+        }
         return rows.withColumns(standing).where(F.col("position") <= places)
 
     salted = gainers.withColumn("salt", salt("post_id"))
@@ -101,18 +106,17 @@ def gains_by_age(facts: DataFrame) -> DataFrame:
     """
     created = clock.seconds_of(clock.parse_date_time(F.col("post_created_at")))
     aged = facts.withColumn("age", clock.epoch_second("snapshotted_on", "snapshotted_at") - created)
-    steps = gains.one_hour_steps(aged.where(F.col("upvote_count").isNotNull())).where(F.col("age") >= 0)
-    age_hours = F.least(F.floor(F.col("age") / clock.HOUR_SECONDS), F.lit(MAX_AGE_HOURS)).cast("int")
-    histogram = steps.groupBy("subreddit", age_hours.alias("age_hours"), "upvotes").agg(
+    steps = gains.one_hour_steps(aged.dropna(subset="upvote_count")).where(F.col("age") >= 0)
+    age_hours = F.least(F.floor(F.col("age") / clock.HOUR_SECONDS), F.lit(MAX_AGE_HOURS))
+    histogram = steps.groupBy("subreddit", age_hours.cast("int").alias("age_hours"), "upvotes").agg(
         F.count("*").alias("steps"),
         F.count("comments").alias("commented_steps"),
         F.sum("comments").alias("comments"),
     )
     group = Window.partitionBy("subreddit", "age_hours")
-    histogram = histogram.withColumns(
-        {"so_far": F.sum("steps").over(group.orderBy("upvotes")), "size": F.sum("steps").over(group)}
-    )
-    gain, past_middle = F.col("upvotes"), 2 * F.col("so_far") - F.col("size")
+    so_far, size = F.sum("steps").over(group.orderBy("upvotes")), F.sum("steps").over(group)
+    histogram = histogram.withColumn("past_middle", 2 * so_far - size)
+    gain, past_middle = F.col("upvotes"), F.col("past_middle")
     middle_two = F.min(F.when(past_middle >= 0, gain)) + F.min(F.when(past_middle > 0, gain))
     return histogram.groupBy("subreddit", "age_hours").agg(
         F.sum("steps").alias("pairs"),
@@ -142,7 +146,7 @@ def posting_times(observations: DataFrame) -> DataFrame:
         F.min(after).alias("after"),
         F.min_by("ups", after).alias("ups_after"),
     )
-    progress = F.coalesce(F.try_divide(-F.col("before"), F.col("after") - F.col("before")), F.lit(0))
+    progress = F.zeroifnull(F.try_divide(-F.col("before"), F.col("after") - F.col("before")))
     value = F.col("ups_before") + (F.col("ups_after") - F.col("ups_before")) * progress
     hour = F.floor(F.col("created") / clock.HOUR_SECONDS)
     return (

@@ -18,7 +18,9 @@ def rule_health(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """What each rule finds per day. It is ``broken`` if it once matched and now finds nothing."""
     counts = F.transform("matches", lambda texts: F.size(texts))
     per_page = _served_pages(pages, rules).select(
-        "site", F.col("fetched_at").cast("date").alias("day"), F.posexplode(counts).alias("rule", "found")
+        "site",
+        F.col("fetched_at").cast("date").alias("day"),
+        F.posexplode(counts).alias("rule", "found"),
     )
     daily = per_page.groupBy("site", (F.col("rule") + 1).alias("rule_pos"), "day").agg(
         F.count("*").alias("pages"),
@@ -44,7 +46,9 @@ def rule_suggestions(
         .distinct()
     )
     known = titles.select("site", "title").distinct().withColumn("known", F.lit(True))
-    best_first = Window.partitionBy("site").orderBy(F.desc("known_titles"), "texts", "tag", "class_token")
+    best_first = Window.partitionBy("site").orderBy(
+        F.desc("known_titles"), "texts", "tag", "class_token"
+    )
     return (
         texts.join(known, ["site", "title"], "left")
         .groupBy("site", "tag", "class_token")

@@ -20,7 +20,10 @@ def syndication(titles: DataFrame) -> DataFrame:
     spans = wording_spans(titles).select("wording", "site", "first_second")
     shared = (
         spans.groupBy("wording")
-        .agg(F.count("*").cast("int").alias("sites"), F.min(F.struct("first_second", "site")).alias("leader"))
+        .agg(
+            F.count("*").cast("int").alias("sites"),
+            F.min(F.struct("first_second", "site")).alias("leader"),
+        )
         .where(F.col("sites") > 1)
     )
     return spans.join(shared, "wording").select(
@@ -60,7 +63,7 @@ def stories(titles: DataFrame) -> DataFrame:
     )
     wordings = materialize(wordings.withColumn("id", F.monotonically_increasing_id()), "wordings")
     grouped = similar_groups(wordings, reach=STORY_REACH_HOURS * clock.HOUR_SECONDS)
-    per_story = spans.join(grouped.select("wording", "id", "component"), "wording").groupBy("component")
+    per_story = spans.join(grouped, "wording").groupBy("component")
     return per_story.agg(
         F.min(F.struct("first_second", "wording"))["wording"].alias("lead_wording"),
         F.count_distinct("id").alias("wordings"),
@@ -78,14 +81,16 @@ def trending_terms(titles: DataFrame, places: int = 20) -> DataFrame:
     """
     debuts = titles.groupBy("site", "title").agg(F.min("scrape_date").alias("day"))
     terms = debuts.select("day", F.explode(F.array_distinct(text.words("title"))).alias("term"))
-    week_before = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-TREND_DAYS, -1)
+    days = Window.partitionBy("term").orderBy(F.unix_date("day"))
+    week_before = days.rangeBetween(-TREND_DAYS, -1)
+    lift = TREND_DAYS * F.col("headlines") / (F.col("prior_headlines") + TREND_DAYS)
     ranking = Window.partitionBy("day").orderBy(F.desc("lift"), F.desc("headlines"), "term")
     return (
         terms.groupBy("day", "term")
         .agg(F.count("*").alias("headlines"))
         .withColumn("prior_headlines", F.coalesce(F.sum("headlines").over(week_before), F.lit(0)))
         .where(F.col("headlines") >= TREND_MIN_HEADLINES)
-        .withColumn("lift", TREND_DAYS * F.col("headlines") / (F.col("prior_headlines") + TREND_DAYS))
+        .withColumn("lift", lift)
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= places)
         .select("day", "position", "term", "headlines", "prior_headlines", "lift")

@@ -1,7 +1,7 @@
-"""Sessions, shared scratch space and reuse of intermediate results."""
+"""Shared scratch space, reuse of intermediate results, and keeping all cores busy."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.session import is_local
 from feedtide.sources.files import size_of
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,23 +22,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def build_session(app_name: str = "feedtide") -> SparkSession:
-    """The session of the command line. Master and sizing are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path that every executor can reach and that outlives each of them."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -76,19 +60,10 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) < cores and sum(size_of(spark, file) for file in files) < cores * _ROW_GROUP_BYTES:
-        return scan.repartition(cores, key)
-    return scan
-
-
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like ``spark`` but for ``settings``, which leaves the caller's own untouched."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
-    return session
+    if len(files) >= cores:
+        return scan
+    size = sum(size_of(spark, file) for file in files)
+    return scan.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else scan
 
 
 @contextmanager

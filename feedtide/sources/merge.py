@@ -1,6 +1,7 @@
 """Ways to combine new rows with a stored table, rewriting as few days as possible."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,30 +9,38 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.relational import distinct_days, join_null_safe
 from feedtide.runtime import cached
-from feedtide.sources.table import Batch, Table
+from feedtide.sources.table import Batch, Table, TableSpec
 
 # Given the stored and the incoming row of one key as structs, the row to keep.
 Resolver = Callable[[Column, Column], Column]
 
+# The most key hashes, of eight bytes each, that a merge broadcasts.
+BROADCAST_KEYS = 5_000_000
+
 
 def quarantine(table: Table, rows: DataFrame) -> None:
     """Append the rows that ``table`` does not hold yet, so that a rerun adds none."""
-    if table.days():
-        held = table.read(distinct_days(rows, table.spec.day)).distinct()
-        rows = join_null_safe(rows, held, table.spec.schema.names, "left_anti")
+    if days := _stored_days_of(table, rows):
+        rows = join_null_safe(rows, table.read(days).distinct(), rows.columns, "left_anti")
     table.append(rows)
 
 
 def fold_into_days(
-    table: Table, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    table: Table,
+    rows: DataFrame,
+    fold: Callable[[DataFrame], DataFrame],
+    batch: Batch | None = None,
 ) -> None:
     """Replace each day that ``rows`` touch by the ``fold`` of its stored and its new rows."""
-    days = set(table.days())
-    if days:
-        days &= set(distinct_days(rows, table.spec.day))
+    days = _stored_days_of(table, rows)
     table.replace(days, fold(table.read(days).unionByName(rows)), batch)
 
 
+def _stored_days_of(table: Table, rows: DataFrame) -> set[date]:
+    stored = set(table.days())
+    return stored.intersection(distinct_days(rows, table.spec.day)) if stored else stored
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -39,39 +48,51 @@ def upsert(
     batch: Batch | None = None,
     days: Iterable[date] | None = None,
 ) -> None:
-    """Merge ``rows``, at most one per key, into ``table``. See `find_changes` for ``days``."""
+    """Merge ``rows``, at most one per key, into ``table``. See `planned_changes` for ``days``."""
     if not table.days():
         table.append(rows, batch)
     elif not table.has_taken(batch):
-        with cached(find_changes(table, rows, resolve, days)) as changes:
+        with planned_changes(table, rows, resolve, days) as changes:
             apply_changes(table, changes, batch)
 
 
-def find_changes(
+@contextmanager
+def planned_changes(
     table: Table, rows: DataFrame, resolve: Resolver, days: Iterable[date] | None = None
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """The rows that a merge must write, with ``replaces_day`` set unless the key is new.
 
     ``days`` narrows the search where the caller knows on which days the keys can be stored.
+    Otherwise the whole table is scanned. It is not shuffled, though, if the incoming keys are few
+    enough to be sent to the scan.
     """
-    spec = table.spec
+    stored = table.read(days)
+    with ExitStack() as caches:
+        if days is None and table.days():
+            rows = caches.enter_context(cached(rows))
+            if rows.count() <= BROADCAST_KEYS:
+                key_hash = F.xxhash64(*table.spec.key)
+                wanted = F.broadcast(rows.select(key_hash.alias("wanted")))
+                stored = stored.join(wanted, key_hash == F.col("wanted"), "left_semi")
+        yield caches.enter_context(cached(_changes(table.spec, stored, rows, resolve)))
+
+
+def _changes(spec: TableSpec, old: DataFrame, new: DataFrame, resolve: Resolver) -> DataFrame:
     whole_row = F.struct(*spec.schema.names)
     stored, incoming = F.col("stored"), F.col("incoming")
-    paired = rows.select(*spec.key, whole_row.alias("incoming")).join(
-        table.read(days).select(*spec.key, whole_row.alias("stored")), list(spec.key), "left"
-    )
-    kept = F.when(stored.isNull(), incoming).otherwise(resolve(stored, incoming))
     return (
-        paired.withColumn("kept", kept)
+        new.select(*spec.key, whole_row.alias("incoming"))
+        .join(old.select(*spec.key, whole_row.alias("stored")), list(spec.key), "left")
+        .withColumn("kept", F.when(stored.isNull(), incoming).otherwise(resolve(stored, incoming)))
         .where(~F.col("kept").eqNullSafe(stored))
         .select("kept.*", stored[spec.day].alias("replaces_day"))
     )
 
 
 def apply_changes(table: Table, changes: DataFrame, batch: Batch | None = None) -> None:
-    """Write the result of `find_changes`. A day that only gains rows is not rewritten."""
-    spec = table.spec
+    """Write `planned_changes`. A day that only gains rows is not rewritten."""
+    key = list(table.spec.key)
     days = distinct_days(changes, "replaces_day")
-    replaced = changes.where(F.col("replaces_day").isNotNull()).select(*spec.key)
-    unchanged = table.read(days).join(replaced, list(spec.key), "left_anti")
+    replaced = changes.where(F.col("replaces_day").isNotNull()).select(*key)
+    unchanged = table.read(days).join(replaced, key, "left_anti")
     table.replace(days, unchanged.unionByName(changes.drop("replaces_day")), batch)

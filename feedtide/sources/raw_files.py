@@ -25,11 +25,12 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_captures(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """A capture's id derives from its source and file name, so it survives a move of the folder."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     name = F.substring_index("path", "/", -2)
-    fetched_at = F.to_timestamp_ntz(F.regexp_extract(name, _FETCH_TIME, 1), F.lit("yyyyMMdd'T'HHmmss"))
+    stamp = F.regexp_extract(name, _FETCH_TIME, 1)
+    fetched_at = F.to_timestamp_ntz(stamp, F.lit("yyyyMMdd'T'HHmmss"))
     misnamed = F.raise_error(F.concat(F.lit("no fetch time in the name of "), "path"))
-    return reader.load(folder).select(
+    return files.select(
         F.xxhash64(name),
         F.substring_index(name, "/", 1),
         F.when(name.rlike(_FETCH_TIME), fetched_at).otherwise(misnamed),

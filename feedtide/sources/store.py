@@ -23,11 +23,15 @@ FACTS = TableSpec(
     key=schemas.FACT_KEY,
     order=("snapshotted_hour",),
 )
-METRICS = TableSpec("subreddit_metrics", schemas.METRIC, day="snapshotted_on", order=schemas.METRIC_KEY)
+METRICS = TableSpec(
+    "subreddit_metrics", schemas.METRIC, day="snapshotted_on", order=schemas.METRIC_KEY
+)
 
 REJECTED_LISTINGS = TableSpec(
     "rejected_listings",
-    schema_of(capture_id=LONG, post_rank=INT, reason=TEXT, requested_subreddit=TEXT, fetched_on=DATE),
+    schema_of(
+        capture_id=LONG, post_rank=INT, reason=TEXT, requested_subreddit=TEXT, fetched_on=DATE
+    ),
     day="fetched_on",
 )
 NAMELESS_OBSERVATIONS = TableSpec("nameless_observations", schemas.OBSERVATION, day="apicall_date")

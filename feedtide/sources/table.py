@@ -12,16 +12,16 @@ readers are never disturbed.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedtide.operators.relational import no_rows
 from feedtide.schemas import TEXT, schema_of
 from feedtide.sources.files import Folder
 from feedtide.sources.manifest import Manifest
@@ -85,31 +85,44 @@ class Table:
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of ``days``. The files of other days are not even listed."""
         wanted = {day.isoformat() for day in (self.days() if days is None else days)}
-        return self._scan({load: wanted & set(held) for load, held in self._manifest.loads.items()})
+        return self.scan({load: wanted & set(held) for load, held in self._manifest.loads.items()})
 
     def read_after(self, day: date) -> DataFrame:
         return self.read(self.days(after=day))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add ``rows``, matching columns by name, and return them as stored."""
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> "Load":
+        """Add ``rows``, matching columns by name."""
         return self.replace([], rows, batch)
 
     def replace(
         self, days: Iterable[date], rows: DataFrame, batch: Batch | None = None, tag: str = "rows"
-    ) -> DataFrame:
+    ) -> "Load":
         """In one step, drop the stored rows of ``days`` and add ``rows``, of any days."""
         if self.has_taken(batch):
-            return self._scan({})
-        load = f"{tag}-{uuid4().hex}"
-        added = {load: self._write(load, rows)}
+            return Load(self)
+        name = f"{tag}-{uuid4().hex}"
+        written = self._write(name, rows)
         dropped = {day.isoformat() for day in days}
-        kept = {name: sorted(set(held) - dropped) for name, held in self._manifest.loads.items()}
+        kept = {load: sorted(set(held) - dropped) for load, held in self._manifest.loads.items()}
         self._commit(
-            loads={name: held for name, held in (kept | added).items() if held},
+            loads={load: held for load, held in (kept | {name: written}).items() if held},
             batches=self._manifest.batches | dict([batch] if batch else []),
         )
-        _log.info("%s: wrote %d days, replacing %d", self.folder.path, len(added[load]), len(dropped))
-        return self._scan(added)
+        _log.info("%s: wrote %d days, dropped %d", self.folder.path, len(written), len(dropped))
+        return Load(self, name, written)
+
+    def scan(self, loads: Mapping[str, Iterable[str]]) -> DataFrame:
+        """The rows in the given days of the given loads."""
+        spark, schema = self.folder.spark, self.spec.schema
+        paths = [
+            self.folder.child(f"load={load}/{self.spec.day}={day}").path
+            for load, days in loads.items()
+            for day in sorted(days)
+        ]
+        if not paths:
+            return no_rows(spark, schema)
+        reader = spark.read.schema(schema_of(schema, load=TEXT))
+        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
     def _write(self, load: str, rows: DataFrame) -> list[str]:
         """Write the files of a load and return its days.
@@ -125,18 +138,6 @@ class Table:
         except ValueError as error:
             raise ValueError(f"every row of {spec.name} needs a valid {spec.day}") from error
 
-    def _scan(self, loads: Mapping[str, Iterable[str]]) -> DataFrame:
-        spark, schema = self.folder.spark, self.spec.schema
-        paths = [
-            self.folder.child(f"load={load}/{self.spec.day}={day}").path
-            for load, days in loads.items()
-            for day in sorted(days)
-        ]
-        if not paths:
-            return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-        reader = spark.read.schema(schema_of(schema, load=TEXT)).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
-
     def _days_of(self, loads: Iterable[str]) -> list[date]:
         held = {day for load in loads for day in self._manifest.loads[load]}
         return sorted(map(date.fromisoformat, held))
@@ -146,3 +147,15 @@ class Table:
             manifest = Manifest(self.version + 1, self._layout, loads, batches)
             manifest.publish(self.folder)
             self._manifest = manifest
+
+
+@dataclass(frozen=True)
+class Load:
+    """What one write has added to a table; by default nothing."""
+
+    table: Table
+    name: str = ""
+    days: Sequence[str] = ()
+
+    def read(self) -> DataFrame:
+        return self.table.scan({self.name: self.days})

@@ -10,9 +10,8 @@ from feedtide.functions import clock
 from feedtide.operators.listings import parse_listings, ranked_posts
 from feedtide.operators.relational import distinct_days, salted_join
 from feedtide.operators.titles import scraped_second, title_spans, with_wording
-from feedtide.runtime import cached
 from feedtide.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
-from feedtide.sources.merge import apply_changes, find_changes
+from feedtide.sources.merge import apply_changes, planned_changes
 from feedtide.sources.store import Store
 from feedtide.sources.table import Batch, TableSpec
 from feedtide.streaming.landing import LISTING_FEED, TITLE_FEED, Landing
@@ -24,7 +23,9 @@ MATCH_REACH_SECONDS = 2 * clock.HOUR_SECONDS
 _SLOT_SECONDS = 2 * MATCH_REACH_SECONDS
 
 _FIRST_SIGHTING = schema_of(site=TEXT, title=TEXT, first_seen=TIMESTAMP, first_seen_on=DATE)
-REGISTER = TableSpec("headline_register", _FIRST_SIGHTING, day="first_seen_on", key=("site", "title"))
+REGISTER = TableSpec(
+    "headline_register", _FIRST_SIGHTING, day="first_seen_on", key=("site", "title")
+)
 ANNOUNCEMENTS = TableSpec("headline_announcements", _FIRST_SIGHTING, day="first_seen_on")
 
 POST_WORDINGS = TableSpec(
@@ -39,7 +40,14 @@ HEADLINE_WORDINGS = TableSpec(
 )
 DAILY_MATCHES = TableSpec(
     "headline_post_matches",
-    schema_of(post_id=TEXT, wording=TEXT, site=TEXT, first_matched_at=TIMESTAMP, captures=LONG, fetched_on=DATE),
+    schema_of(
+        post_id=TEXT,
+        wording=TEXT,
+        site=TEXT,
+        first_matched_at=TIMESTAMP,
+        captures=LONG,
+        fetched_on=DATE,
+    ),
     day="fetched_on",
 )
 
@@ -59,7 +67,7 @@ def start_new_headlines(landing: Landing, store: Store) -> StreamingQuery:
             {"first_seen": first_seen, "first_seen_on": first_seen.cast("date")}
         )
         # The register is written last: until then, a repeated batch finds the same titles new.
-        with cached(find_changes(register, sightings, _earlier)) as changes:
+        with planned_changes(register, sightings, _earlier) as changes:
             store.table(ANNOUNCEMENTS).append(changes.where(F.col("replaces_day").isNull()), batch)
             apply_changes(register, changes, batch)
 
@@ -84,15 +92,16 @@ def start_headline_post_matches(landing: Landing, store: Store) -> StreamingQuer
 
     def match(rows: DataFrame, batch: Batch) -> None:
         posts, headlines = store.table(POST_WORDINGS), store.table(HEADLINE_WORDINGS)
-        posts.append(_post_wordings(rows.where(F.col("capture_id").isNotNull()).drop("title")), batch)
-        headlines.append(_headline_wordings(rows.where(F.col("capture_id").isNull())), batch)
-        days = posts.days() and set(posts.days()) & set(distinct_days(rows, _days_in_reach()))
-        if days:
+        is_title = F.col("capture_id").isNull()
+        posts.append(_post_wordings(rows.where(~is_title).drop(*TITLE_FEED.schema.names)), batch)
+        headlines.append(_headline_wordings(rows.where(is_title)), batch)
+        if days := set(posts.days()).intersection(distinct_days(rows, _days_in_reach())):
             nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
             matches = _daily_matches(posts.read(days), headlines.read(nearby))
             store.table(DAILY_MATCHES).replace(days, matches)
 
-    both = landing.stream(LISTING_FEED).unionByName(landing.stream(TITLE_FEED), allowMissingColumns=True)
+    listings, titles = landing.stream(LISTING_FEED), landing.stream(TITLE_FEED)
+    both = listings.unionByName(titles, allowMissingColumns=True)
     return landing.start(both, store, DAILY_MATCHES, match)
 
 
@@ -107,7 +116,10 @@ def headline_post_matches(store: Store) -> DataFrame:
 def _days_in_reach() -> Column:
     """The days whose matches a row of either feed can change."""
     shifts = (-MATCH_REACH_SECONDS, MATCH_REACH_SECONDS)
-    moments = [F.col("fetched_at"), *[clock.timestamp_at(scraped_second() + shift) for shift in shifts]]
+    moments = [
+        F.col("fetched_at"),
+        *[clock.timestamp_at(scraped_second() + shift) for shift in shifts],
+    ]
     return F.explode(F.array(*[moment.cast("date") for moment in moments]))
 
 
@@ -128,7 +140,8 @@ def _post_wordings(captures: DataFrame) -> DataFrame:
 def _headline_wordings(titles: DataFrame) -> DataFrame:
     second = scraped_second()
     per_slot = titles.groupBy("site", "title", "scrape_date", _slot(second).alias("slot"))
-    return with_wording(per_slot.agg(F.min(second).alias("first_second"), F.max(second).alias("last_second")))
+    spans = per_slot.agg(F.min(second).alias("first_second"), F.max(second).alias("last_second"))
+    return with_wording(spans)
 
 
 def _daily_matches(posts: DataFrame, headlines: DataFrame) -> DataFrame:
@@ -144,7 +157,9 @@ def _daily_matches(posts: DataFrame, headlines: DataFrame) -> DataFrame:
         .groupBy("wording", "site", "fetched_on")
         .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
-    in_reach = F.exists("spans", lambda span: F.col("fetched_at").between(span["begin"], span["end"]))
+    in_reach = F.exists(
+        "spans", lambda span: F.col("fetched_at").between(span["begin"], span["end"])
+    )
     return (
         salted_join(posts, on_front_page, ["wording", "fetched_on"], spread_by="post_id")
         .where(in_reach)

@@ -1,7 +1,7 @@
 """Two ways to keep hourly facts current: load an hour when it closes, or upsert as rows arrive."""
 
 from dataclasses import replace
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from feedtide.streaming.landing import OBSERVATION_FEED, Landing
 LIVE_FACTS = replace(FACTS, name="live_post_snapshots", schema=CANDIDATE)
 
 
-def start_hourly_refresh(landing: Landing, store: Store, today: date | None = None) -> StreamingQuery:
+def start_hourly_refresh(
+    landing: Landing, store: Store, today: date | None = None
+) -> StreamingQuery:
     """Store the observations that land, and load the facts and metrics of each hour that closes.
 
     An hour closes when an observation of a later one arrives; until then its rows wait in the raw
@@ -45,8 +47,9 @@ def _load_closed_hours(store: Store, earliest_new: date, today: date) -> None:
     newest_hour = raw.read([newest_day]).agg(F.max(clock.hour_of("apicall_time"))).first()[0]
     schedule = Schedule(today, closed_before=datetime.combine(newest_day, time(newest_hour)))
     if metrics.days():
-        settled = min(earliest_new, metrics.days()[-1]) - timedelta(days=1)
-        schedule = replace(schedule, lookback_days=min(schedule.lookback_days, (today - settled).days))
+        # Days before both the new rows and the newest metrics have nothing left to load.
+        open_days = (today - min(earliest_new, metrics.days()[-1])).days + 1
+        schedule = replace(schedule, lookback_days=min(schedule.lookback_days, open_days))
 
     backfill_facts(store, raw.read_after(schedule.horizon), schedule)
     facts = store.table(FACTS)

@@ -61,7 +61,11 @@ class Landing:
         return reader.parquet(self.path(feed))
 
     def start(
-        self, rows: DataFrame, store: Store, target: TableSpec, handle: Callable[[DataFrame, Batch], object]
+        self,
+        rows: DataFrame,
+        store: Store,
+        target: TableSpec,
+        handle: Callable[[DataFrame, Batch], None],
     ) -> StreamingQuery:
         """Start or resume the stream that feeds ``target``, whose folder holds the checkpoint."""
 

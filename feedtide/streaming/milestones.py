@@ -41,9 +41,10 @@ def start_post_milestones(landing: Landing, store: Store) -> StreamingQuery:
 def reached_milestones(store: Store) -> DataFrame:
     """One row per post and milestone reached: when, with how many upvotes, and how quickly."""
     levels = F.map_from_arrays(F.lit(list(MILESTONES.values())), F.array(*MILESTONES))
-    posts = store.table(POST_MILESTONES).read().select("*", F.explode(levels).alias("milestone", "reached"))
+    posts = store.table(POST_MILESTONES).read()
+    per_level = posts.select("*", F.explode(levels).alias("milestone", "reached"))
     tracked = clock.seconds_of(F.col("reached.at")) - clock.seconds_of(F.col("first_seen"))
-    return posts.where(F.col("reached").isNotNull()).select(
+    return per_level.where(F.col("reached").isNotNull()).select(
         "post_id",
         "milestone",
         F.col("reached.at").alias("reached_at"),
@@ -55,9 +56,10 @@ def reached_milestones(store: Store) -> DataFrame:
 def _progress(readings: DataFrame) -> DataFrame:
     def reached(level: int) -> Column:
         # The smallest struct is the earliest reading and, among equals, the one with most upvotes.
-        first = F.min(F.when(F.col("ups") >= level, F.struct("second", (-F.col("ups")).alias("negated"))))
-        reading = F.struct(clock.timestamp_at(first["second"]).alias("at"), (-first["negated"]).alias("upvotes"))
-        return F.when(first.isNotNull(), reading)
+        reading = F.struct("second", (-F.col("ups")).alias("negated"))
+        first = F.min(F.when(F.col("ups") >= level, reading))
+        at, upvotes = clock.timestamp_at(first["second"]), -first["negated"]
+        return F.when(first.isNotNull(), F.struct(at.alias("at"), upvotes.alias("upvotes")))
 
     per_post = readings.groupBy(F.col("name").alias("post_id")).agg(
         clock.timestamp_at(F.min("second")).alias("first_seen"),
@@ -72,6 +74,7 @@ def _earliest(stored: Column, incoming: Column) -> Column:
         combined = combined.withField(name, F.least(stored[name], incoming[name]))
     for name in MILESTONES:
         old, new = stored[name], incoming[name]
-        wins = (new["at"] < old["at"]) | ((new["at"] == old["at"]) & (new["upvotes"] > old["upvotes"]))
-        combined = combined.withField(name, F.when(old.isNull() | wins, new).otherwise(old))
+        wins_tie = (new["at"] == old["at"]) & (new["upvotes"] > old["upvotes"])
+        wins = old.isNull() | (new["at"] < old["at"]) | wins_tie
+        combined = combined.withField(name, F.when(wins, new).otherwise(old))
     return combined

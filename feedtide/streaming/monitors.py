@@ -31,7 +31,9 @@ CAPTURE_HEALTH = TableSpec(
 )
 POLLING_SESSIONS = TableSpec(
     "polling_sessions",
-    schema_of(subreddit=TEXT, started_at=TIMESTAMP, ended_at=TIMESTAMP, observations=LONG, ended_on=DATE),
+    schema_of(
+        subreddit=TEXT, started_at=TIMESTAMP, ended_at=TIMESTAMP, observations=LONG, ended_on=DATE
+    ),
     day="ended_on",
 )
 
@@ -92,7 +94,9 @@ def start_polling_sessions(landing: Landing, store: Store) -> StreamingQuery:
         if earliest := observations.agg(F.min("apicall_date")).first()[0]:
             # A session that ended before the previous day is out of any new row's reach.
             days = table.days(after=earliest - timedelta(days=2))
-            stretches = table.read(days).drop("ended_on").unionByName(_hourly_stretches(observations))
+            stretches = (
+                table.read(days).drop("ended_on").unionByName(_hourly_stretches(observations))
+            )
             table.replace(days, _joined(stretches), batch)
 
     named = landing.stream(OBSERVATION_FEED).where(F.col("subreddit").isNotNull())
@@ -106,7 +110,9 @@ def polling_sessions(store: Store) -> DataFrame:
 
 def _hourly_stretches(observations: DataFrame) -> DataFrame:
     """No gap inside a clock hour can end a session, so an hour's rows shrink to one stretch."""
-    hourly = observations.groupBy("subreddit", F.floor(F.col("second") / clock.HOUR_SECONDS).alias("hour"))
+    hourly = observations.groupBy(
+        "subreddit", F.floor(F.col("second") / clock.HOUR_SECONDS).alias("hour")
+    )
     return hourly.agg(
         clock.timestamp_at(F.min("second")).alias("started_at"),
         clock.timestamp_at(F.max("second")).alias("ended_at"),

@@ -58,7 +58,9 @@ BROKEN_BODIES = [
 def write_dataset(folder: Path, **table_rows: list[dict]) -> str:
     """Write all tables of a dataset; those without rows are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(rows.arrow_table(schema, table_rows.get(name, [])), folder / f"{name}.parquet")
+        pq.write_table(
+            rows.arrow_table(schema, table_rows.get(name, [])), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -125,7 +127,9 @@ class _Maker(Random):
         ]
 
     def listing_captures(self) -> list[dict]:
-        bodies = [self._listing_body(size) for size in [0, 100, 120, 101, *self.choices(range(12), k=90)]]
+        bodies = [
+            self._listing_body(size) for size in [0, 100, 120, 101, *self.choices(range(12), k=90)]
+        ]
         ids = self.sample(range(1000), len(bodies) + len(BROKEN_BODIES))
         captures = [
             rows.listing(
@@ -137,7 +141,9 @@ class _Maker(Random):
             )
             for capture_id, text in zip(ids, bodies + BROKEN_BODIES)
         ]
-        return captures + [capture | {"capture_id": -1 - n} for n, capture in enumerate(captures[3:9])]
+        return (
+            captures + [capture | {"capture_id": -1 - n} for n, capture in enumerate(captures[3:9])]
+        )
 
     def _listing_body(self, size: int) -> str:
         unfit = [None, "many", [1], {"ups": 1}, True, 1e300, 2**40]
@@ -186,7 +192,12 @@ class _Maker(Random):
         shapes = shapes[-2:] if self.random() < 0.3 else shapes
         text = "".join(self.choice(shapes).format(self.choice(self.headlines)) for _ in range(6))
         meta, encoding = self.choice(
-            [("", "utf-8"), ("", "utf-8-sig"), ("", "cp1252"), ('<meta charset="cp1251">', "cp1251")]
+            [
+                ("", "utf-8"),
+                ("", "utf-8-sig"),
+                ("", "cp1252"),
+                ('<meta charset="cp1251">', "cp1251"),
+            ]
         )
         return (meta + text).encode(encoding, "xmlcharrefreplace")
 
@@ -194,7 +205,9 @@ class _Maker(Random):
         table = []
         for number in self.choices(range(24), k=1500):
             seen = self._moment(RAW_DAYS[number % 4 :])
-            created = rows.at(seen).replace(tzinfo=UTC) - timedelta(hours=self.choice([-1, 0, 3, 5]))
+            created = (
+                rows.at(seen).replace(tzinfo=UTC) - timedelta(hours=self.choice([-1, 0, 3, 5]))
+            )
             table.append(
                 rows.observation(
                     seen,
@@ -216,7 +229,13 @@ class _Maker(Random):
         return self._with_repeats(table + near_copies + only_nameless)
 
     def post_snapshots(self) -> list[dict]:
-        created = ["2024-03-03 01:30:00", "2024-03-10 02:08:30", "2024-02-30 00:00:00", "2024-03-03", None]
+        created = [
+            "2024-03-03 01:30:00",
+            "2024-03-10 02:08:30",
+            "2024-02-30 00:00:00",
+            "2024-03-03",
+            None,
+        ]
         table = [
             rows.fact(
                 self._moment(FACT_DAYS),
@@ -243,7 +262,10 @@ class _Maker(Random):
         for site in SITES:
             shown = self.sample(range(len(self.headlines)), 6)
             for seen in sorted({self._moment(FACT_DAYS + CAPTURE_DAYS) for _ in range(50)}):
-                shown = [(index + self.choice([0, 0, 0, 1, 1, -1])) % len(self.headlines) for index in shown]
+                shown = [
+                    (index + self.choice([0, 0, 0, 1, 1, -1])) % len(self.headlines)
+                    for index in shown
+                ]
                 titles = ["Sport", *[self.headlines[index] for index in shown]]
                 table += rows.fetch(seen, *([""] if self.random() < 0.1 else titles), site=site)
         return self._with_repeats(table)

@@ -73,7 +73,7 @@ def cleaned(text: str) -> str:
 
 
 def parsed_pages(folder: str) -> list[dict]:
-    """The listed sites' captures, with ``elements``, ``matches`` per rule and ordered ``titles``."""
+    """The listed sites' captures, with ``elements``, ``matches`` per rule and ``titles``."""
     rules: dict[str, dict[int, Rule]] = defaultdict(dict)
     for row in by_sql(folder, "site_rules").to_pylist():
         _, attributes = rules[row["site"]].setdefault(row["rule_pos"], (row["tag"], {}))
@@ -114,5 +114,7 @@ def page_rank(nodes: list, weights: Counter) -> dict:
     flows = np.array([[weights[source, target] for target in nodes] for source in nodes], float)
     flows[flows.sum(axis=1) == 0] = 1
     flows /= flows.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flows.T, np.full(len(nodes), 0.15 / len(nodes)))
+    scores = np.linalg.solve(
+        np.eye(len(nodes)) - 0.85 * flows.T, np.full(len(nodes), 0.15 / len(nodes))
+    )
     return dict(zip(nodes, scores.tolist()))

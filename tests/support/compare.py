@@ -37,7 +37,9 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = tuples(actual), tuples(expected)
     for row, wanted in zip(actual, expected):
         if len(row) != len(wanted) or not all(map(_agree, row, wanted)):
-            raise AssertionError(f"got {row}, expected {wanted} ({len(actual)}/{len(expected)} rows)")
+            raise AssertionError(
+                f"got {row}, expected {wanted} ({len(actual)}/{len(expected)} rows)"
+            )
     assert actual[len(expected) :] == expected[len(actual) :]
 
 

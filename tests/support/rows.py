@@ -26,12 +26,16 @@ def frame(spark: SparkSession, schema: StructType, rows: list[dict]) -> DataFram
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def observation(seen: str, name: str | None, ups: int | None = 1, subreddit: str | None = "a", **more) -> dict:
+def observation(
+    seen: str, name: str | None, ups: int | None = 1, subreddit: str | None = "a", **more
+) -> dict:
     stamp = {"apicall_date": on(seen), "apicall_time": f"{at(seen):%H:%M:%S}"}
     return {**stamp, "subreddit": subreddit, "name": name, "ups": ups, "post_rank": 1, **more}
 
 
-def fact(seen: str, post_id: str, upvotes: int | None = 1, subreddit: str | None = "a", **more) -> dict:
+def fact(
+    seen: str, post_id: str, upvotes: int | None = 1, subreddit: str | None = "a", **more
+) -> dict:
     return {
         "snapshotted_on": on(seen),
         "snapshotted_hour": at(seen).hour,
@@ -68,12 +72,16 @@ def body(*posts: dict) -> str:
     return json.dumps({"data": {"children": [{"data": fields} for fields in posts]}})
 
 
-def listing(capture_id: int, text: str | None, seen: str = "03-30 10:08", subreddit: str = "a", **more) -> dict:
+def listing(
+    capture_id: int, text: str | None, seen: str = "03-30 10:08", subreddit: str = "a", **more
+) -> dict:
     capture = {"capture_id": capture_id, "fetched_at": at(seen), "http_status": 200}
     return {**capture, "requested_subreddit": subreddit, "body": text, **more}
 
 
-def page(capture_id: int, html: bytes | None, seen: str = "03-30 10:08", site: str = "s", **more) -> dict:
+def page(
+    capture_id: int, html: bytes | None, seen: str = "03-30 10:08", site: str = "s", **more
+) -> dict:
     capture = {"capture_id": capture_id, "fetched_at": at(seen), "http_status": 200}
     return {**capture, "site": site, "html": html, **more}
 

@@ -27,8 +27,11 @@ def collected(tmp_path):
     for name, content in files.items():
         (tmp_path / "captures" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "captures" / name).write_text(content)
-    (tmp_path / "sites.json").write_text(json.dumps([{"name": "the wire", "rules": [["h2", 0]]}], indent=2))
-    return "--raw-files", "--input", tmp_path / "captures", "--site-list", tmp_path / "sites.json", "--watchlist", "b,a"
+    (tmp_path / "sites.json").write_text(
+        json.dumps([{"name": "the wire", "rules": [["h2", 0]]}], indent=2)
+    )
+    configuration = ("--site-list", tmp_path / "sites.json", "--watchlist", "b,a")
+    return "--raw-files", "--input", tmp_path / "captures", *configuration
 
 
 @pytest.fixture
@@ -40,7 +43,9 @@ def gains(store):
     return tuples(store.table(METRICS).read().select("snapshotted_hour", "upvotes"))
 
 
-def test_from_saved_files_to_a_maintained_store(spark, store, run, collected, tmp_path, monkeypatch, capsys):
+def test_from_saved_files_to_a_maintained_store(
+    spark, store, run, collected, tmp_path, monkeypatch, capsys
+):
     assert run("extract", *collected) == run("transform", *TODAY) == 0
     assert tuples(store.table(TITLES).read()) == [(on("03-30"), "10:09:00", "the wire", "Rain")]
     assert gains(store) == [(11, 4)]
@@ -63,8 +68,13 @@ def test_from_saved_files_to_a_maintained_store(spark, store, run, collected, tm
     tables = {Path(line).parent.name for line in capsys.readouterr().out.splitlines()}
     assert {"post_observations", "post_snapshots", "subreddit_metrics"} <= tables
 
+    assert run("sql", "SELECT sum(ups) AS total FROM post_observations") == 0
+    assert "|43   |" in capsys.readouterr().out
+
     report = str(tmp_path / "report")
-    assert main(["plan", "top_gaining_posts", "--input", store.root, "--output", report], spark) == 0
+    assert main(
+        ["plan", "top_gaining_posts", "--input", store.root, "--output", report], spark
+    ) == 0
     assert spark.read.parquet(report).first().upvotes == 9
 
 

@@ -36,5 +36,9 @@ def test_page_rank_reaches_the_fixed_point(spark, edges):
     weights = Counter({tuple(ends): weight for ends, weight in edges.items()})
     nodes = spark.createDataFrame([(node,) for node in "abcd"], "node string")
     rows = [(*ends, weight) for ends, weight in weights.items()]
-    scores = page_rank(nodes, spark.createDataFrame(rows, "source string, target string, weight long"))
-    assert dict(scores.collect()) == pytest.approx(brute_force.page_rank(list("abcd"), weights), rel=1e-10)
+    scores = page_rank(
+        nodes, spark.createDataFrame(rows, "source string, target string, weight long")
+    )
+    assert dict(scores.collect()) == pytest.approx(
+        brute_force.page_rank(list("abcd"), weights), rel=1e-10
+    )

@@ -16,7 +16,11 @@ def files(store, spec, day):
 
 
 def test_an_upsert_rewrites_only_days_with_a_strictly_later_observation(spark, store):
-    stored = [fact("01-01 10:10", "updated"), fact("01-01 10:10", "alone"), fact("01-02 10:10", "tied")]
+    stored = [
+        fact("01-01 10:10", "updated"),
+        fact("01-01 10:10", "alone"),
+        fact("01-02 10:10", "tied"),
+    ]
     store.table(FACTS).append(frame(spark, FACT, stored))
     untouched = files(store, FACTS, "01-02")
     seen = [("01-01 10:11", "updated"), ("01-02 10:10", "tied"), ("01-03", "new"), ("01-03", None)]
@@ -41,7 +45,12 @@ def test_an_upsert_rewrites_only_days_with_a_strictly_later_observation(spark, s
 
 def test_a_repair_fixes_each_kind_of_fault_once(spark, store):
     facts = frame(spark, FACT, [fact(f"03-30 0{hour}:00", "p", hour * 5) for hour in range(5)])
-    stored = [metric("03-01", 9), metric("03-29", 5), metric("03-30 01:00", 5), metric("03-30 02:00", 9)]
+    stored = [
+        metric("03-01", 9),
+        metric("03-29", 5),
+        metric("03-30 01:00", 5),
+        metric("03-30 02:00", 9),
+    ]
     store.table(METRICS).append(frame(spark, METRIC, stored + [metric("03-30 03:00", 5)] * 2))
     untouched = files(store, METRICS, "03-01")
 
@@ -63,7 +72,11 @@ def test_recomputing_an_hour_without_pairs_empties_only_that_hour(spark, store):
 
 def test_compaction_skips_open_days_and_those_it_has_done(spark, store):
     table, today = store.table(TITLES), on("03-31")
-    table.append(frame(spark, TITLE, [row for day in (29, 30, 31) for row in fetch(f"03-{day}", "a", "a", "A")]))
+    table.append(
+        frame(
+            spark, TITLE, [row for day in (29, 30, 31) for row in fetch(f"03-{day}", "a", "a", "A")]
+        )
+    )
     untouched = files(store, TITLES, "03-31")
     assert maintenance.compact_closed_days(table, today) == [on("03-29"), on("03-30")]
     assert maintenance.compact_closed_days(table, today) == []
@@ -73,8 +86,11 @@ def test_compaction_skips_open_days_and_those_it_has_done(spark, store):
     assert files(store, TITLES, "03-31") == untouched
 
 
-@pytest.mark.parametrize("order", ["fof", "ofo"])
-def test_post_states_do_not_depend_on_the_order_of_loads(spark, store, order):
+@pytest.mark.parametrize("order, broadcast_keys", [("fof", 10), ("ofo", 10), ("ofo", 0)])
+def test_post_states_do_not_depend_on_the_order_or_size_of_loads(
+    spark, store, monkeypatch, order, broadcast_keys
+):
+    monkeypatch.setattr("feedtide.sources.merge.BROADCAST_KEYS", broadcast_keys)
     facts = frame(spark, FACT, [fact("03-10 10:00", "tied", 1), fact("03-10 10:00", "newer", 1)])
     seen = [("03-10 10:00", "tied", 2), ("03-01 09:00", "tied", 3), ("03-11 10:00", "newer", None)]
     observations = frame(spark, OBSERVATION, [observation(*row) for row in seen])

@@ -40,11 +40,15 @@ def test_the_saved_post_model_beats_both_naive_forecasts(spark, sample, tmp_path
     path = str(tmp_path / "model")
     forecasts = learning.post_upvote_forecast(spark, sample, model_path=path)
     first, later, predicted = np.log1p([row[2:] for row in forecasts.collect()]).T
-    error, unchanged, constant = [np.linalg.norm(guess - later) for guess in (predicted, first, later.mean())]
+    error, unchanged, constant = [
+        np.linalg.norm(guess - later) for guess in (predicted, first, later.mean())
+    ]
     assert error < 0.6 * min(unchanged, constant)
 
     posts = post_forecast.examples(Dataset(spark, sample).observations())
-    rescored = post_forecast.predict(posts, load_correction(path)).join(forecasts, "post_id", "left_semi")
+    rescored = post_forecast.predict(posts, load_correction(path)).join(
+        forecasts, "post_id", "left_semi"
+    )
     assert_same_rows(rescored.select(*forecasts.columns), forecasts)
 
 
@@ -67,10 +71,15 @@ def test_forecasts_do_not_see_the_future(spark, sample, tmp_path):
     changed = awkward.write_dataset(tmp_path, post_observations=rows)
     made_before = {
         learning.post_upvote_forecast: f"date(first_seen) < '{changed_from}'",
-        learning.community_gain_forecast: f"snapshotted_on + int(snapshotted_hour > 0) <= '{changed_from}'",
+        learning.community_gain_forecast: (
+            f"snapshotted_on + int(snapshotted_hour > 0) <= '{changed_from}'"
+        ),
     }
     for plan, condition in made_before.items():
-        both = [plan(spark, folder).where(condition).drop("later_upvotes", "upvotes") for folder in (sample, changed)]
+        both = [
+            plan(spark, folder).where(condition).drop("later_upvotes", "upvotes")
+            for folder in (sample, changed)
+        ]
         assert not both[0].isEmpty()
         assert_same_rows(*both)
 
@@ -114,7 +123,9 @@ def test_rhythm_clusters_settle_near_the_best_split(spark, monkeypatch, start_sa
     assert own == pytest.approx(nearest, abs=1e-3)
     if start_sample >= len(hours):
         splits = [(0, *rest) for rest in product(range(4), repeat=7) if set(rest) >= {1, 2, 3}]
-        assert (own**2).sum() == pytest.approx(min((distances(split)[0] ** 2).sum() for split in splits))
+        assert (own**2).sum() == pytest.approx(
+            min((distances(split)[0] ** 2).sum() for split in splits)
+        )
 
 
 @pytest.mark.parametrize("peaks, clusters", [([], 0), ([5], 1), ([5, 5, 17], 2)])
@@ -129,7 +140,11 @@ def test_topics_separate_sites_that_write_about_different_things(spark):
     random, rows = Random(0), fetch("03-30", "", "Menu", site="sport")
     for site in ("sport", "money"):
         vocabulary = [f"{site}{number}" for number in range(80)]
-        rows += fetch("03-30", *[" ".join(["the", *random.sample(vocabulary, 6)]) for _ in range(400)], site=site)
+        rows += fetch(
+            "03-30",
+            *[" ".join(["the", *random.sample(vocabulary, 6)]) for _ in range(400)],
+            site=site,
+        )
     titles = frame(spark, TITLE, rows)
     corpus = topics.documents(titles)
     mix = topics.daily_mix(titles, corpus, topics.train(corpus, topics=2))

@@ -90,22 +90,31 @@ def test_extract_run(spark, dataset, extracted):
 
 
 def test_extract_restart(spark, dataset, extracted):
-    hours = grouped(((table, day, int(time[:2])), value) for table, day, time, _, value in extracted)
+    hours = grouped(
+        ((table, day, int(time[:2])), value) for table, day, time, _, value in extracted
+    )
     expected = [(*hour, len(values), distinct(values)) for hour, values in hours.items()]
     assert_same_rows(extract.extract_restart(spark, dataset), expected)
 
 
 def test_trial_run(spark, dataset, traced_titles, tmp_path):
     community = min(by_sql(dataset, "watched_names")["subreddit"].to_pylist(), default=None)
-    rules = by_sql(dataset, "site_rules").sort_by([("list_id", "ascending"), ("site_pos", "ascending")])
+    rules = by_sql(dataset, "site_rules").sort_by(
+        [("list_id", "ascending"), ("site_pos", "ascending")]
+    )
     titles = [row for row in traced_titles if row[4] == rules["site"][0].as_py()]
     captures = stored_rows(dataset, "listing_captures")
     chosen = {row["capture_id"] for row in captures if row["requested_subreddit"] == community}
-    posts = [row for row in by_sql(dataset, "traced_posts").to_pylist() if row["capture_id"] in chosen]
+    posts = [
+        row for row in by_sql(dataset, "traced_posts").to_pylist() if row["capture_id"] in chosen
+    ]
     loaded = awkward.write_dataset(tmp_path, post_observations=posts)
 
     def snapshot_hours(name):
-        return [(row["snapshotted_on"], row["snapshotted_hour"]) for row in by_sql(loaded, name).to_pylist()]
+        return [
+            (row["snapshotted_on"], row["snapshotted_hour"])
+            for row in by_sql(loaded, name).to_pylist()
+        ]
 
     hours = {
         "test_post_observations": [(row["apicall_date"], row["apicall_time"][:2]) for row in posts],
@@ -163,7 +172,9 @@ def test_story_groups(spark, dataset):
     links = [
         (one, other)
         for one, other in combinations(debut, 2)
-        if abs(debut[one] - debut[other]) <= reach and brute_force.are_similar(one.split(), other.split())
+        if abs(debut[one] - debut[other]) <= reach and brute_force.are_similar(
+            one.split(), other.split()
+        )
     ]
     expected = []
     for story in brute_force.groups(debut, links):
@@ -192,9 +203,13 @@ def test_approx_distinct_posts(spark, dataset):
         if row["name"] is not None
     )
     estimates = engagement.approx_distinct_posts(spark, dataset).collect()
-    assert_same_rows([row[:3] for row in estimates], [(*key, len(seen)) for key, seen in names.items()])
+    assert_same_rows(
+        [row[:3] for row in estimates], [(*key, len(seen)) for key, seen in names.items()]
+    )
     for community, day, _, posts_day, posts_7d in estimates:
-        week = [name for back in range(7) for name in names.get((community, day - timedelta(back)), [])]
+        week = [
+            name for back in range(7) for name in names.get((community, day - timedelta(back)), [])
+        ]
         assert posts_day == pytest.approx(distinct(names[community, day]), rel=0.04)
         assert posts_7d == pytest.approx(distinct(week), rel=0.04)
 
@@ -207,7 +222,9 @@ def test_approx_gain_quantiles(spark, dataset):
         if row["upvotes"] is not None
     )
     estimates = engagement.approx_gain_quantiles(spark, dataset).collect()
-    assert_same_rows([row[:3] for row in estimates], [(*key, len(seen)) for key, seen in gains.items()])
+    assert_same_rows(
+        [row[:3] for row in estimates], [(*key, len(seen)) for key, seen in gains.items()]
+    )
     for is_total, community, size, *quantiles in estimates:
         values, slack = gains[is_total, community], 0.001 * size + 1
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):

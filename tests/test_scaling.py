@@ -65,18 +65,23 @@ def test_metrics_shuffle_the_counters_once(data):
 
 
 def test_metrics_of_a_day_scan_three_partitions(data, store):
-    stored = store.table(FACTS).append(data.facts())
-    scans = re.findall(r"PartitionFilters: \[.*?]", executed_plan(metrics_of_days(stored, [on("03-08")], 2)))
+    stored = store.table(FACTS).append(data.facts()).read()
+    scans = re.findall(
+        r"PartitionFilters: \[.*?]", executed_plan(metrics_of_days(stored, [on("03-08")], 2))
+    )
     assert scans
     assert all("2024-03-06,2024-03-07,2024-03-08" in scan for scan in scans)
 
 
 def test_a_large_day_is_written_by_several_tasks(spark, store):
     titles = spark.range(200_000, numPartitions=8).selectExpr(
-        "DATE '2024-03-01' AS scrape_date", "'10:00:00' AS scrape_time", "'s' AS site", "md5(string(id)) AS title"
+        "DATE '2024-03-01' AS scrape_date",
+        "'10:00:00' AS scrape_time",
+        "'s' AS site",
+        "md5(string(id)) AS title",
     )
     with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
-        assert len(store.table(TITLES).append(titles).inputFiles()) > 3
+        assert len(store.table(TITLES).append(titles).read().inputFiles()) > 3
 
 
 def test_one_large_group_is_numbered_by_several_tasks(spark):
@@ -93,7 +98,9 @@ def test_one_post_that_is_seen_all_the_time_is_spread_over_tasks(spark):
         "date_add(DATE '2024-03-01', int(id div 1000)) AS apicall_date",
         "printf('10:%02d:%02d', id div 60 % 60, id % 60) AS apicall_time",
     )
-    series = readings(observations, ["name"], [F.max("ups").alias("ups")], [F.max("ups").alias("peak")])
+    series = readings(
+        observations, ["name"], [F.max("ups").alias("ups")], [F.max("ups").alias("peak")]
+    )
     assert series.where("peak = 59999").count() == 60_000
     assert largest_task_share(series) < 0.3
 
@@ -112,7 +119,9 @@ def test_scratch_space_is_the_sessions_shared_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_is_never_given_a_local_folder(master):
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session = Mock(
+        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    )
     session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_path(session, "x")

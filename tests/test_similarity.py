@@ -21,7 +21,13 @@ def drifting_sets(random, count, size, vocabulary):
 
 def items_of(spark, random, word_sets, span):
     rows = [
-        (number, random.randrange(span), random.choice([0, 0, 0, 1, number]), number % 2 == 1, [*map(str, words)])
+        (
+            number,
+            random.randrange(span),
+            random.choice([0, 0, 0, 1, number]),
+            number % 2 == 1,
+            [*map(str, words)],
+        )
         for number, words in enumerate(word_sets)
     ]
     return rows, spark.createDataFrame(rows, ITEMS)
@@ -44,7 +50,9 @@ def tiny_vocabulary(random):
     ]
 
 
-@pytest.mark.parametrize("make_sets, span", [(mixed_sizes, 4 * REACH), (tiny_vocabulary, REACH + 20)])
+@pytest.mark.parametrize(
+    "make_sets, span", [(mixed_sizes, 4 * REACH), (tiny_vocabulary, REACH + 20)]
+)
 def test_groups_agree_with_comparing_everything(spark, make_sets, span):
     random = Random(1)
     rows, items = items_of(spark, random, make_sets(random), span)
@@ -77,11 +85,15 @@ def test_pairs_agree_with_comparing_everything(spark):
 def test_the_threshold_and_the_reach_are_inclusive(spark):
     sets = [(0, "abcd"), (REACH, "abce"), (2 * REACH + 1, "abcf"), (0, "abxy")]
     rows = [(number, time, 0, True, list(words)) for number, (time, words) in enumerate(sets)]
-    assert found_groups(spark.createDataFrame(rows, ITEMS)) == set(map(frozenset, [{0, 1}, {2}, {3}]))
+    assert found_groups(spark.createDataFrame(rows, ITEMS)) == set(
+        map(frozenset, [{0, 1}, {2}, {3}])
+    )
 
 
 def test_a_flood_of_near_copies_is_grouped_without_visiting_its_billion_pairs(spark):
     flood = spark.range(50_000).selectExpr(
-        "id", f"id % {3 * REACH} AS at", "split(concat('live from the big match minute ', id), ' ') AS words"
+        "id",
+        f"id % {3 * REACH} AS at",
+        "split(concat('live from the big match minute ', id), ' ') AS words",
     )
     assert similar_groups(flood, REACH).select("component").distinct().count() == 1

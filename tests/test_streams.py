@@ -14,7 +14,13 @@ from feedtide.schemas import OBSERVATION
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS, OBSERVATIONS, TITLES
 from feedtide.streaming import headlines, hourly, ingest, milestones, monitors
-from feedtide.streaming.landing import LISTING_FEED, OBSERVATION_FEED, PAGE_FEED, TITLE_FEED, Landing
+from feedtide.streaming.landing import (
+    LISTING_FEED,
+    OBSERVATION_FEED,
+    PAGE_FEED,
+    TITLE_FEED,
+    Landing,
+)
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same_rows, by_sql, stored_rows, tuples
 from tests.support.faults import stopping_before_commit
@@ -71,7 +77,9 @@ def test_headline_ingest(spark, archive, store, run_disturbed):
 def test_fact_upsert(archive, store, run_disturbed):
     run_disturbed(hourly.start_fact_upsert, hourly.LIVE_FACTS, OBSERVATION_FEED)
     assert_same_rows(hourly.live_facts(store), by_sql(archive, "latest_per_hour"))
-    nameless = [row.values() for row in stored_rows(archive, OBSERVATIONS.name) if row["name"] is None]
+    nameless = [
+        row.values() for row in stored_rows(archive, OBSERVATIONS.name) if row["name"] is None
+    ]
     assert_same_rows(store.table(NAMELESS_OBSERVATIONS).read(), nameless)
 
 
@@ -99,27 +107,41 @@ def test_post_milestones(archive, store, run_disturbed):
 
 
 def test_headline_post_matches(archive, store, run_disturbed):
-    run_disturbed(headlines.start_headline_post_matches, headlines.DAILY_MATCHES, LISTING_FEED, TITLE_FEED)
-    assert_same_rows(headlines.headline_post_matches(store), by_sql(archive, "concurrent_headline_posts"))
+    run_disturbed(
+        headlines.start_headline_post_matches, headlines.DAILY_MATCHES, LISTING_FEED, TITLE_FEED
+    )
+    assert_same_rows(
+        headlines.headline_post_matches(store), by_sql(archive, "concurrent_headline_posts")
+    )
 
 
 def test_a_late_title_matches_up_to_exactly_two_hours_away_across_midnight(landing, store):
     times = ["03-29 22:59:59.999999", "03-29 23:00", "03-30 03:00", "03-30 03:00:00.000001"]
     text = body(*[post("p", title="Ash, birch, elm & oak")] * 2)
-    deliver(landing, LISTING_FEED, [listing(number, text, time) for number, time in enumerate(times)])
+    deliver(
+        landing, LISTING_FEED, [listing(number, text, time) for number, time in enumerate(times)]
+    )
     for titles in ([], fetch("03-30 01:00", "ash birch elm oak")):
         deliver(landing, TITLE_FEED, titles)
         headlines.start_headline_post_matches(landing, store).awaitTermination()
-    assert [row[3:] for row in tuples(headlines.headline_post_matches(store))] == [(at("03-29 23:00"), 2)]
+    assert [row[3:] for row in tuples(headlines.headline_post_matches(store))] == [
+        (at("03-29 23:00"), 2)
+    ]
 
 
 def test_a_row_in_a_very_old_file_joins_two_sessions(landing, store):
-    deliver(landing, OBSERVATION_FEED, [observation("03-29 22:45", "p"), observation("03-30 01:45", "p")])
+    deliver(
+        landing,
+        OBSERVATION_FEED,
+        [observation("03-29 22:45", "p"), observation("03-30 01:45", "p")],
+    )
     monitors.start_polling_sessions(landing, store).awaitTermination()
     assert monitors.polling_sessions(store).count() == 2
     os.utime(deliver(landing, OBSERVATION_FEED, [observation("03-30 00:15", None)]), (1e9, 1e9))
     monitors.start_polling_sessions(landing, store).awaitTermination()
-    assert tuples(monitors.polling_sessions(store)) == [("a", at("03-29 22:45"), at("03-30 01:45"), 3)]
+    assert tuples(monitors.polling_sessions(store)) == [
+        ("a", at("03-29 22:45"), at("03-30 01:45"), 3)
+    ]
 
 
 def test_hourly_refresh_equals_a_transform_of_the_closed_hours(spark, landing, store, tmp_path):
@@ -138,10 +160,12 @@ def test_hourly_refresh_equals_a_transform_of_the_closed_hours(spark, landing, s
         start().awaitTermination()
 
     closed = frame(spark, OBSERVATION, [observation(*row) for row in batches[0] + batches[1]])
-    facts, metrics = run_transform(replace(store, root=str(tmp_path)), Schedule(on("03-31")), closed)
-    assert_same_rows(store.table(FACTS).read(), facts)
-    assert_same_rows(store.table(METRICS).read(), metrics)
-    assert [row[2:5] for row in tuples(metrics)] == [(9, 2, 3 - 20)]
+    facts, metrics = run_transform(
+        replace(store, root=str(tmp_path)), Schedule(on("03-31")), closed
+    )
+    assert_same_rows(store.table(FACTS).read(), facts.read())
+    assert_same_rows(store.table(METRICS).read(), metrics.read())
+    assert [row[2:5] for row in tuples(metrics.read())] == [(9, 2, 3 - 20)]
 
 
 def test_a_stream_with_an_interval_keeps_taking_files(landing, store):
@@ -154,4 +178,6 @@ def test_a_stream_with_an_interval_keeps_taking_files(landing, store):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert tuples(milestones.reached_milestones(store)) == [("p", 100, at("03-30 10:00"), 100, 86_400)]
+    assert tuples(milestones.reached_milestones(store)) == [
+        ("p", 100, at("03-30 10:00"), 100, 86_400)
+    ]

@@ -36,7 +36,7 @@ def test_appends_match_columns_by_name_and_keep_earlier_rows(store, titles):
 
 def test_replacing_a_day_disturbs_neither_other_days_nor_earlier_readers(store, titles):
     table = store.table(TITLES)
-    earlier_reader = table.append(titles("03-01", "old").union(titles("03-02", "other")))
+    earlier_reader = table.append(titles("03-01", "old").union(titles("03-02", "other"))).read()
     table.replace([on("03-01")], titles("03-01", "new"))
     assert stored(store) == ["new", "other"]
     assert sorted(row.title for row in earlier_reader.collect()) == ["old", "other"]

@@ -60,17 +60,29 @@ def test_gains_run_between_a_communitys_consecutive_snapshots(spark, metrics):
 
 
 def test_only_anchored_metrics_pair_a_post_across_communities(spark):
-    rows = [fact("03-01 10:00", "x", 10, "e"), fact("03-01 09:00", "y", 1, "f"), fact("03-01 11:00", "x", 14, "f")]
+    rows = [
+        fact("03-01 10:00", "x", 10, "e"),
+        fact("03-01 09:00", "y", 1, "f"),
+        fact("03-01 11:00", "x", 14, "f"),
+    ]
     facts = frame(spark, FACT, rows)
     assert tuples(gains.hourly_metrics(facts)) == []
-    assert [row[:5] for row in tuples(gains.anchored_metrics(facts))] == [("f", on("03-01"), 11, 1, 4)]
+    assert [row[:5] for row in tuples(gains.anchored_metrics(facts))] == [
+        ("f", on("03-01"), 11, 1, 4)
+    ]
 
 
 def test_the_horizon_is_strict_and_open_to_the_future(spark):
     seen = ["03-03 23:00", "03-04 00:00", "03-04 00:30", "03-30 10:00", "04-01 00:00"]
-    source = Hourly.observations(frame(spark, OBSERVATION, [observation(time, "p") for time in seen]))
-    target = Hourly.snapshots(frame(spark, FACT, [fact("03-30 10:00", "q", 1, "b"), fact("03-30 12:00", "q")]))
-    assert_same_rows(missing_hours(source, target, on("03-31")), [(on("03-04"), 0), (on("04-01"), 0)])
+    source = Hourly.observations(
+        frame(spark, OBSERVATION, [observation(time, "p") for time in seen])
+    )
+    target = Hourly.snapshots(
+        frame(spark, FACT, [fact("03-30 10:00", "q", 1, "b"), fact("03-30 12:00", "q")])
+    )
+    assert_same_rows(
+        missing_hours(source, target, on("03-31")), [(on("03-04"), 0), (on("04-01"), 0)]
+    )
 
 
 @pytest.mark.parametrize("second", ["p", None])
@@ -90,7 +102,11 @@ def test_filled_hours_are_frozen_and_a_late_hour_is_counted_again(spark, store):
 
 
 def test_a_second_run_changes_no_table(spark, store):
-    rows = [observation("03-30 10:08", "p"), observation("03-30 11:08", "p"), observation("03-30 12:08", None)]
+    rows = [
+        observation("03-30 10:08", "p"),
+        observation("03-30 11:08", "p"),
+        observation("03-30 12:08", None),
+    ]
     specs = (FACTS, METRICS, NAMELESS_OBSERVATIONS)
     run_transform(store, SCHEDULE, frame(spark, OBSERVATION, rows * 2))
     versions = [store.table(spec).version for spec in specs]
@@ -100,13 +116,17 @@ def test_a_second_run_changes_no_table(spark, store):
 
 
 def test_an_hour_that_is_still_open_can_be_left_pending(spark, store):
-    rows = frame(spark, OBSERVATION, [observation("03-30 10:08", "p"), observation("03-30 11:08", "p")])
+    rows = frame(
+        spark, OBSERVATION, [observation("03-30 10:08", "p"), observation("03-30 11:08", "p")]
+    )
     loaded = backfill_facts(store, rows, Schedule(on("03-30"), closed_before=at("03-30 11:30")))
-    assert [row.snapshotted_hour for row in loaded.collect()] == [10]
+    assert [row.snapshotted_hour for row in loaded.read().collect()] == [10]
 
 
 def test_a_half_written_hour_never_counts_as_filled(spark, store):
-    rows = frame(spark, OBSERVATION, [observation("03-30 10:08", "p", 1), observation("03-30 11:08", "p", 5)])
+    rows = frame(
+        spark, OBSERVATION, [observation("03-30 10:08", "p", 1), observation("03-30 11:08", "p", 5)]
+    )
     with stopping_before_commit(FACTS.name):
         run_transform(store, SCHEDULE, rows)
     assert store.table(METRICS).version == 0
