@@ -123,6 +123,7 @@ def _parser() -> ArgumentParser:
     plan.add_argument("name", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
     plan.add_argument("--input", required=True, help="the folder of a dataset or store")
     plan.add_argument("--output", help="a new Parquet folder; default: show the first rows")
+    plan.add_argument("--today", **_OPTIONS["--today"])
     plan.set_defaults(run=_plan)
     return parser
 
@@ -215,7 +216,9 @@ def _stream(store: Store, options: Namespace) -> None:
 
 def _plan(spark: SparkSession, options: Namespace) -> None:
     """Run a report or any other plan, without changing its input."""
-    result = PLANS[options.name](spark, options.input)
+    plan = PLANS[options.name]
+    needs_date = "today" in inspect.signature(plan).parameters
+    result = plan(spark, options.input, **({"today": _today(options)} if needs_date else {}))
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -2,7 +2,8 @@
 
 Pages are read as they are written, without a browser's repairs: an end tag closes everything
 opened since its start tag, a stray end tag is ignored, and nothing else closes before the page
-ends. No tree is built, and text is kept only inside wanted elements.
+ends. No tree is built, and text is kept only inside wanted elements. One regular expression splits
+the page, which is several times faster than ``html.parser``; the tests compare the two.
 """
 
 import codecs
@@ -11,6 +12,7 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Callable
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
@@ -21,6 +23,11 @@ from pyspark.sql import functions as F
 # Ship this module with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Page = bytes | str | None
+
+# From the source of a start tag to its name, the keys it is wanted under, and whether it is empty.
+_TagJudge = Callable[[str], tuple[str, list, bool]]
+
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -54,10 +61,10 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s"';]+)""", re.IGNORECASE)
 def texts_by_rule(html: Column, rules: Column) -> Column:
     """For each rule, the texts of the elements it selects, in start-tag order.
 
-    ``rules`` is an array of structs of ``tag`` and a map of ``attributes``, either of which may be
-    null for "any". The page is read once, however many rules there are.
+    ``rules`` is a JSON array of objects with a ``tag`` and ``attributes``, either of which may be
+    absent for "any". The page is read once, however many rules there are.
     """
-    return F.arrow_udf(_select_batch, "array<array<string>>")(html, F.to_json(rules))
+    return F.arrow_udf(_select_batch, "array<array<string>>")(html, rules)
 
 
 def classed_texts(html: Column) -> Column:
@@ -67,12 +74,14 @@ def classed_texts(html: Column) -> Column:
 
 
 def _select_batch(pages: pa.Array, rule_lists: pa.Array) -> pa.Array:
+    selector_for = cache(lambda rules: rule_selector(json.loads(rules)))
     rows = zip(pages.to_pylist(), rule_lists.to_pylist())
-    texts = [select_texts(page, json.loads(rules)) for page, rules in rows]
+    texts = [selector_for(rules)(page) for page, rules in rows]
     return pa.array(texts, pa.list_(pa.list_(pa.string())))
 
 
 def _classes_batch(pages: pa.Array) -> pa.Array:
+    @_per_start_tag
     def classes(tag: str, attributes: dict[str, str]) -> list[tuple[str, str]]:
         return [(tag, token) for token in attributes.get("class", "").split()]
 
@@ -81,69 +90,74 @@ def _classes_batch(pages: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct(fields)))
 
 
-def select_texts(page: bytes | str | None, rules: list[dict]) -> list[list[str]]:
-    """`texts_by_rule` for a single page."""
-    selectors = [
-        (position, rule["tag"].lower() if "tag" in rule else None, rule.get("attributes", {}))
-        for position, rule in enumerate(rules)
-    ]
+def rule_selector(rules: list[dict]) -> Callable[[Page], list[list[str]]]:
+    """`texts_by_rule` as a function of a single page."""
 
+    @_per_start_tag
     def matching_rules(tag: str, attributes: dict[str, str]) -> list[int]:
         return [
             position
-            for position, wanted_tag, wanted in selectors
-            if wanted_tag in (None, tag)
-            and all(_has(attributes, name.lower(), value) for name, value in wanted.items())
+            for position, rule in enumerate(rules)
+            if rule.get("tag", tag).lower() == tag
+            and all(_has(attributes, *wanted) for wanted in rule.get("attributes", {}).items())
         ]
 
-    texts: list[list[str]] = [[] for _ in rules]
-    for position, text in _scan(page, matching_rules):
-        texts[position].append(text)
-    return texts
+    def select(page: Page) -> list[list[str]]:
+        texts: list[list[str]] = [[] for _ in rules]
+        for position, text in _scan(page, matching_rules):
+            texts[position].append(text)
+        return texts
+
+    return select
 
 
 def _has(attributes: dict[str, str], name: str, value: str) -> bool:
-    found = attributes.get(name)
-    return found is not None and (found == value or (name == "class" and value in found.split()))
+    found = attributes.get(name.lower())
+    if found is None:
+        return False
+    return found == value or (name.lower() == "class" and value in found.split())
+
+
+def _per_start_tag(keys_of: Callable[[str, dict[str, str]], list]) -> _TagJudge:
+    """Apply ``keys_of`` once per distinct start tag: a site's pages repeat the same few."""
+
+    @cache
+    def judge(source: str) -> tuple[str, list, bool]:
+        tag, attributes, is_empty = _read_tag(source)
+        return tag, keys_of(tag, attributes), is_empty
+
+    return judge
 
 
-def _scan(page: bytes | str | None, keys_of: Callable[[str, dict], list]) -> list[tuple]:
-    """A (key, text) pair for every key that ``keys_of`` gives an element, in start-tag order."""
-    pieces: list[str] = []
-    found: list[list] = []  # [keys, own text, first piece, end piece]
-    open_elements: list[tuple[str, list | None]] = []
+def _scan(page: Page, judge: _TagJudge) -> list[tuple]:
+    """A (key, text) pair for every key that ``judge`` gives an element, in start-tag order."""
+    found: list[tuple[list, list[str]]] = []
+    collecting: list[list[str]] = []  # the texts so far of the open elements that have keys
+    open_elements: list[tuple[str, bool]] = []
     open_tags: Counter[str] = Counter()
-    wanted_depth = 0
-    known: dict[str, tuple] = {}  # pages repeat the same few start tags
 
-    for text, raw_start, _, content, start, end in _TOKEN.findall(decode(page)):
+    for text, raw_start, _, raw_content, start, end in _TOKEN.findall(decode(page)):
         if text:
-            if wanted_depth:
+            for pieces in collecting:
                 pieces.append(unescape(text))
         elif end:
             tag, closing = None, end.lower()
             while tag != closing and open_tags[closing]:
-                tag, element = open_elements.pop()
+                tag, has_keys = open_elements.pop()
                 open_tags[tag] -= 1
-                if element:
-                    element[3] = len(pieces)
-                    wanted_depth -= 1
-        elif source := start or raw_start:
-            if source not in known:
-                tag, attributes, empty = _read_tag(source)
-                known[source] = tag, keys_of(tag, attributes), empty or bool(raw_start)
-            tag, keys, closed = known[source]
-            element = None
+                if has_keys:
+                    collecting.pop()
+        elif start or raw_start:
+            tag, keys, is_empty = judge(start or raw_start)
             if keys:
-                element = [keys, content, len(pieces), len(pieces) if closed else None]
-                found.append(element)
-            if not closed:
-                open_elements.append((tag, element))
+                found.append((keys, pieces := [raw_content]))
+            if start and not is_empty:
+                open_elements.append((tag, bool(keys)))
                 open_tags[tag] += 1
-                wanted_depth += bool(keys)
+                if keys:
+                    collecting.append(pieces)
 
-    texts = [(keys, own or "".join(pieces[first:last])) for keys, own, first, last in found]
-    return [(key, text) for keys, text in texts for key in keys]
+    return [(key, "".join(pieces)) for keys, pieces in found for key in keys]
 
 
 def _read_tag(source: str) -> tuple[str, dict[str, str], bool]:
@@ -157,7 +171,7 @@ def _read_tag(source: str) -> tuple[str, dict[str, str], bool]:
     return tag, attributes, tag in _VOID_TAGS or source.endswith("/", end)
 
 
-def decode(page: bytes | str | None) -> str:
+def decode(page: Page) -> str:
     """Decode by byte-order mark, else declared charset, else UTF-8 if valid, else Windows-1252."""
     if not isinstance(page, bytes):
         return page or ""

@@ -105,6 +105,5 @@ def _require_sound(posts: DataFrame, rejects: DataFrame) -> None:
 def ingest_headlines(store: Store, captures: DataFrame, site_lists: DataFrame) -> Load:
     """Append the titles of the listed sites' pages that are not loaded yet."""
     table = store.table(TITLES).create()
-    with cached(pages.selector_rules(site_lists)) as rules:
-        new, batch = claim_new_captures(store, table, captures.join(rules, "site", "left_semi"))
-        return table.append(pages.page_titles(new, rules), batch)
+    new, batch = claim_new_captures(store, table, pages.listed(captures, site_lists))
+    return table.append(pages.page_titles(new, pages.selector_rules(site_lists)), batch)

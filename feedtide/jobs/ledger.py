@@ -19,7 +19,9 @@ from feedtide.sources.table import Batch, Table, TableSpec
 _ENTRY = schema_of(capture_id=LONG, fetched_on=DATE, run=TEXT)
 
 
-def claim_new_captures(store: Store, target: Table, captures: DataFrame) -> tuple[DataFrame, Batch]:
+def claim_new_captures(
+    store: Store, target: Table, captures: DataFrame
+) -> tuple[DataFrame, Batch | None]:
     """The captures that ``target`` has not taken, and the batch as which to write their rows."""
     ledger = store.table(TableSpec(f"{target.spec.name}_ledger", _ENTRY, day="fetched_on"))
     batch = Batch(f"extract-{uuid4().hex}", 0)
@@ -32,8 +34,11 @@ def claim_new_captures(store: Store, target: Table, captures: DataFrame) -> tupl
 
     abandoned = sorted(ledger.writers() - target.writers())
     loaded = ledger.read(distinct_days(entries, "fetched_on")).where(~F.col("run").isin(abandoned))
+    new = entries.join(loaded, "capture_id", "left_anti")
+    if new.isEmpty():
+        return captures.limit(0), None
     # The bodies meet only the new ids. Read back, those have a measured size, so Spark broadcasts
     # them when they are few.
-    claimed = ledger.append(entries.join(loaded, "capture_id", "left_anti"), batch)
+    claimed = ledger.append(new, batch)
     on_claimed_days = captures.where(fetched_on.isin(list(claimed.days)))
     return on_claimed_days.join(claimed.read(), "capture_id", "left_semi"), batch

@@ -72,7 +72,8 @@ def post_gains(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFrame:
     """The `post_steps` that start at their community's previous snapshot."""
     step = ["subreddit", "hour", "gap_hours"]
     bridges = snapshot_calendar(facts, bridge_days).where("bridged").select(*step)
-    return join_null_safe(post_steps(facts), bridges, step, "left_semi")
+    short_steps = post_steps(facts).where(_is_bridged(bridge_days))
+    return join_null_safe(short_steps, bridges, step, "left_semi")
 
 
 def snapshot_totals(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFrame:

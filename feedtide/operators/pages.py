@@ -31,6 +31,11 @@ def site_entries(site_lists: DataFrame) -> DataFrame:
     )
 
 
+def listed(pages: DataFrame, site_lists: DataFrame) -> DataFrame:
+    """The pages of sites that have rules."""
+    return pages.join(site_entries(site_lists).where(F.size("rules") > 0), "site", "left_semi")
+
+
 def selector_rules(site_lists: DataFrame) -> DataFrame:
     """One row per rule, with ``rule_pos`` counting through all the entries of its site."""
     in_list_order = Window.partitionBy("site").orderBy("list_id", "site_pos", "pos")
@@ -62,10 +67,10 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rule = F.struct("rule_pos", "tag", "attributes")
     in_order = F.array_sort(F.collect_list(rule), lambda a, b: a["rule_pos"] - b["rule_pos"])
-    per_site = rules.groupBy("site").agg(in_order.alias("rules"))
-    listed = pages.where(F.col("html").isNotNull()).join(per_site, "site")
+    per_site = rules.groupBy("site").agg(F.to_json(in_order).alias("rules"))
+    with_rules = pages.where(F.col("html").isNotNull()).join(per_site, "site")
     matches = markup.texts_by_rule(F.col("html"), F.col("rules"))
-    return with_costly_column(listed, "matches", matches).drop("rules")
+    return with_costly_column(with_rules, "matches", matches).drop("rules")
 
 
 def element_texts(pages: DataFrame, rules: DataFrame) -> DataFrame:

@@ -81,21 +81,18 @@ def require_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``, the row number within ``group``, without giving any task a whole group.
+def number_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``position``, the row number from 1, without passing all rows through one task.
 
-    The rows are cut into ranges of even size and numbered within each range; the counts of the
-    earlier ranges supply the offset. Group columns must not be null.
+    A sort cuts the rows into ranges of even size, within which generated ids are consecutive. One
+    count per range is then enough to close the gaps between them.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-    piece = [*group, "_range"]
-    up_to_here = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
-    sizes = ranged.groupBy(*piece).count()
-    offsets = sizes.select(*piece, (up_to_here - F.col("count")).alias("_offset"))
-    within_piece = Window.partitionBy(*piece).orderBy(*order)
-    return (
-        ranged.withColumn("position", F.row_number().over(within_piece))
-        .join(offsets, piece)
-        .select(*rows.columns, (F.col("position") + F.col("_offset")).alias("position"))
-    )
+    marks = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = materialize(rows.orderBy(*order).withColumns(marks), "ranges")
+    ranges = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
+    shifts, position = {}, 1
+    for index, first_id, size in ranges:
+        shifts[index] = position - first_id
+        position += size
+    by_range = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
+    return ranged.withColumn("position", F.col("_id") + F.get(by_range, "_range")).drop(*marks)

@@ -1,6 +1,7 @@
 """Plans that replay a dataset through a stream, with restarts, and return the table it keeps."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +56,9 @@ def stream_headline_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return titles.select("capture_id", "title_pos", *TITLE.names)
 
 
-def stream_hourly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_refresh(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """The metrics of every hour that a stream of observations has closed."""
-    start = partial(hourly.start_hourly_refresh, today=TODAY)
+    start = partial(hourly.start_hourly_refresh, today=today)
     return _replayed(Dataset(spark, folder), start, OBSERVATION_FEED).table(METRICS).read()
 
 

@@ -12,7 +12,8 @@ from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import Store
 from feedtide.sources.table import TableSpec
 
-# Plans never read the clock, so that their results can be reproduced. The jobs' commands do.
+# Plans never read the clock, so that their results can be reproduced. The command line passes the
+# current date in place of this one.
 TODAY = date(2024, 3, 31)
 
 

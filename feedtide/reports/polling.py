@@ -16,7 +16,7 @@ def watchlist_usage(watchlists: DataFrame, captures: DataFrame) -> DataFrame:
     mentions = watched_names(watchlists).groupBy(_COMMUNITY).agg(F.count("*").alias("mentions"))
     admitted = captures.groupBy(_COMMUNITY).count()
     return (
-        number_rows(mentions, group=[], order=[_COMMUNITY])
+        number_rows(mentions, order=[_COMMUNITY])
         .join(admitted, _COMMUNITY, "left")
         .select(
             F.col(_COMMUNITY).alias("subreddit"),
@@ -94,7 +94,7 @@ def listing_overflow(captures: DataFrame) -> DataFrame:
         names.alias("names"),
     )
     with cached(parsed.where(F.col("children") > 0)) as listings:
-        numbered = number_rows(listings, group=[_COMMUNITY], order=["fetched_at", "capture_id"])
+        numbered = number_rows(listings, order=[_COMMUNITY, "fetched_at", "capture_id"])
     previous = numbered.select(
         _COMMUNITY,
         (F.col("position") + 1).alias("position"),

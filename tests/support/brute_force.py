@@ -93,7 +93,7 @@ def parsed_pages(folder: str) -> list[dict]:
 
 
 def are_similar(words: Iterable[str], other_words: Iterable[str]) -> bool:
-    words, other_words = set(words), set(other_words)
+    words, other_words = frozenset(words), frozenset(other_words)
     return 5 * len(words & other_words) >= 3 * len(words | other_words)
 
 

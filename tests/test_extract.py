@@ -80,6 +80,7 @@ def test_a_capture_is_loaded_once_and_its_copy_too(spark, store):
     assert column(store, OBSERVATIONS, "name") == ["p", "p"]
     assert column(store, TITLES, "title") == ["t"]
     assert column(store, REJECTED_LISTINGS, "capture_id") == [2, 5]
+    assert [len(store.table(spec).writers()) for spec in (OBSERVATIONS, TITLES)] == [2, 1]
 
     compact_closed_days(store.table(OBSERVATIONS), on("03-31"))
     run_extract(store, feeds(spark, landed))

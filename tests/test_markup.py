@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedtide.functions.markup import decode, select_texts
+from feedtide.functions.markup import decode, rule_selector
 from tests.support import brute_force
 
 
 def selected(html, tag=None, **attributes):
     rule = {"attributes": {name.rstrip("_"): value for name, value in attributes.items()}}
-    return select_texts(html, [rule | ({"tag": tag} if tag else {})])[0]
+    return rule_selector([rule | ({"tag": tag} if tag else {})])(html)[0]
 
 
 @pytest.mark.parametrize(

@@ -159,3 +159,8 @@ def test_each_days_topic_shares_sum_to_one(spark, dataset):
     totals = learning.headline_topics(spark, dataset).groupBy("site", "day").sum("share").collect()
     assert [total for _, _, total in totals] == pytest.approx([1] * len(totals))
     assert bool(totals) == bool(stored_rows(dataset, "scraped_titles"))
+
+
+def test_headlines_without_a_telling_word_have_no_topics(spark, tmp_path):
+    folder = awkward.write_dataset(tmp_path, scraped_titles=fetch("03-30", "a b c d", "d c b a"))
+    assert learning.headline_topics(spark, folder).isEmpty()

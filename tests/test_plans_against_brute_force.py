@@ -168,13 +168,13 @@ def test_story_groups(spark, dataset):
     titles = by_sql(dataset, "timed_titles").to_pylist()
     rows_of = grouped((row["wording"], row) for row in titles if distinct(row["words"]) >= 4)
     debut = {wording: min(row["seen"] for row in rows) for wording, rows in rows_of.items()}
+    words = {wording: frozenset(wording.split()) for wording in debut}
     reach = timedelta(hours=48)
     links = [
         (one, other)
         for one, other in combinations(debut, 2)
-        if abs(debut[one] - debut[other]) <= reach and brute_force.are_similar(
-            one.split(), other.split()
-        )
+        if abs(debut[one] - debut[other]) <= reach
+        and brute_force.are_similar(words[one], words[other])
     ]
     expected = []
     for story in brute_force.groups(debut, links):

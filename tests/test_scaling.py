@@ -84,10 +84,10 @@ def test_a_large_day_is_written_by_several_tasks(spark, store):
         assert len(store.table(TITLES).append(titles).read().inputFiles()) > 3
 
 
-def test_one_large_group_is_numbered_by_several_tasks(spark):
-    rows = spark.range(20_000).selectExpr("if(id < 19990, 'hot', 'cold') AS source", "-id AS value")
-    numbered = number_rows(rows, ["source"], ["value"])
-    assert numbered.where("position <> value + if(source = 'hot', 19990, 20000)").isEmpty()
+def test_rows_are_numbered_by_several_tasks(spark):
+    rows = spark.range(20_000).selectExpr("'hot' AS source", "-id AS value")
+    numbered = number_rows(rows, ["source", "value"])
+    assert numbered.where("position = value + 20000").count() == 20_000
     assert largest_task_share(numbered) < 0.5
 
 
