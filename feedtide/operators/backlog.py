@@ -50,10 +50,11 @@ class Hourly:
         return self.rows.select(*self.stamp()).distinct()
 
     def during(self, starts: list[datetime]) -> DataFrame:
-        """The rows of the hours that begin at ``starts``."""
+        """The rows of the hours that begin at ``starts``, from only those days' partitions."""
+        on_days = self.rows.where(self.day.isin(sorted({start.date() for start in starts})))
         # As SQL text, hundreds of hours reach the JVM in one call instead of one each.
         hours = ", ".join(str(clock.epoch_hour_of(start)) for start in starts)
-        stamped = self.rows.withColumn("_hour", clock.epoch_hour(self.day, self.hour))
+        stamped = on_days.withColumn("_hour", clock.epoch_hour(self.day, self.hour))
         return stamped.where(f"_hour IN ({hours or 'NULL'})").drop("_hour")
 
 

@@ -105,20 +105,26 @@ def hourly_metrics(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFram
     return totals.select("subreddit", *snapshot_columns(F.col("hour")), *METRIC_MEASURES)
 
 
-def anchored_metrics(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFrame:
+def anchored_metrics(
+    facts: DataFrame, bridge_days: int = BRIDGE_DAYS, calendar: DataFrame | None = None
+) -> DataFrame:
     """Metric rows as the metric table defines them, also for posts that change community.
 
     For each date, the *anchor*, every community's snapshots are numbered from ``bridge_days`` dates
     before it. A fact of that date pairs with each fact of the same post in the range whose number
     is one lower. Within a community those are the pairs of `hourly_metrics`, so only the few posts
     with several communities need the join by number.
+
+    If ``facts`` are only some of the table's, pass the `snapshot_calendar` of all of them.
     """
+    if calendar is None:
+        calendar = snapshot_calendar(facts)
     columns = ["post_id", "subreddit", "snapshotted_on", "snapshotted_hour", *COUNTERS.values()]
     # Both kinds of pairs read this one shuffle. A semi join would be moved below it and repeat it.
     by_post = facts.where(F.col("post_id").isNotNull()).select(*columns).repartition("post_id")
     movers = by_post.join(posts_in_several_communities(facts, "post_id"), "post_id")
     crossing = (
-        _pairs_across_communities(movers, _anchored_numbers(facts, bridge_days))
+        _pairs_across_communities(movers, _anchored_numbers(calendar, bridge_days))
         .groupBy("subreddit", *snapshot_columns(F.col("hour")))
         .agg(*_measures())
     )
@@ -156,13 +162,12 @@ def _pairs_across_communities(facts: DataFrame, numbers: DataFrame) -> DataFrame
     )
 
 
-def _anchored_numbers(facts: DataFrame, bridge_days: int) -> DataFrame:
+def _anchored_numbers(calendar: DataFrame, bridge_days: int) -> DataFrame:
     """The ``number`` of each snapshot under every ``anchor`` day whose range holds it."""
     day = clock.epoch_day(F.col("hour"))
     in_range = Window.partitionBy("subreddit", "anchor").orderBy("hour")
     return (
-        facts.select("subreddit", snapshot_hour().alias("hour"))
-        .distinct()
+        calendar.select("subreddit", "hour")
         .withColumn("anchor", F.explode(F.sequence(day, day + bridge_days)))
         .withColumn("number", F.row_number().over(in_range))
     )

@@ -14,6 +14,9 @@ from feedtide.runtime import materialize
 # The tasks over which salting can spread one key.
 SALTS = 256
 
+# The most key hashes, of eight bytes each, that are broadcast to filter a scan.
+BROADCAST_KEYS = 5_000_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, and so drops from plans."""

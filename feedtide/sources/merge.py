@@ -7,16 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.relational import distinct_days, join_null_safe
+from feedtide.operators.relational import BROADCAST_KEYS, distinct_days, join_null_safe
 from feedtide.runtime import cached
 from feedtide.sources.table import Batch, Table, TableSpec
 
 # Given the stored and the incoming row of one key as structs, the row to keep.
 Resolver = Callable[[Column, Column], Column]
 
-# The most key hashes, of eight bytes each, that a merge broadcasts.
-BROADCAST_KEYS = 5_000_000
-
 
 def quarantine(table: Table, rows: DataFrame) -> None:
     """Append the rows that ``table`` does not hold yet, so that a rerun adds none."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions import clock
-from feedtide.jobs.transform import Schedule, backfill_facts, metrics_of_days
+from feedtide.jobs.transform import Schedule, backfill_facts
 from feedtide.operators.facts import CANDIDATE, candidates, nameless, winners
+from feedtide.operators.incremental import metrics_of_days
 from feedtide.sources.merge import fold_into_days
 from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS, OBSERVATIONS, Store
 from feedtide.sources.table import Batch

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide import runtime
-from feedtide.jobs.transform import metrics_of_days
 from feedtide.operators import facts, gains, listings, pages
+from feedtide.operators.incremental import metrics_of_days
 from feedtide.operators.readings import readings
 from feedtide.operators.relational import number_rows, require_key, salted_join
 from feedtide.schemas import FACT_KEY

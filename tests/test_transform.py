@@ -1,12 +1,15 @@
+from random import Random
+
 import pytest
 
 from feedtide.jobs.transform import Schedule, backfill_facts, run_transform
-from feedtide.operators import gains
-from feedtide.operators.backlog import Hourly, missing_hours
+from feedtide.operators import gains, incremental
+from feedtide.operators.backlog import Hourly, missing_hours, work_list
 from feedtide.operators.facts import latest_per_hour
 from feedtide.operators.relational import require_key
 from feedtide.schemas import FACT, FACT_KEY, OBSERVATION
 from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS
+from tests.support import awkward
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopping_before_commit
 from tests.support.rows import at, fact, frame, observation, on
@@ -72,6 +75,28 @@ def test_only_anchored_metrics_pair_a_post_across_communities(spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 10_000])
+def test_a_few_hours_come_out_as_they_do_from_all_facts(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(incremental, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(incremental, "MANY_FACTS", 0)
+    # So thinned out that the communities' outages differ.
+    facts = frame(spark, FACT, Random(0).sample(awkward.tables(0)["post_snapshots"], 700))
+    starts = [at(f"03-{day:02d} {hour:02d}:00") for day in (3, 4, 8, 10) for hour in (0, 11, 23)]
+    expected = Hourly.snapshots(gains.anchored_metrics(facts)).during(starts)
+    with incremental.metrics_of_hours(facts, starts, gains.BRIDGE_DAYS) as metrics:
+        assert len(tuples(expected)) > 10
+        assert_same_rows(metrics, expected)
+
+
+def test_days_that_are_full_are_not_read_from_the_source(spark):
+    full_day = [fact(f"03-29 {hour:02d}:00", "p") for hour in range(24)]
+    # A time that is made up to fail the job if it is ever looked at.
+    unreadable = observation("03-29", "p") | {"apicall_time": "no time"}
+    source = frame(spark, OBSERVATION, [unreadable, observation("03-30 05:10", "p")]).checkpoint()
+    target = Hourly.snapshots(frame(spark, FACT, full_day))
+    assert work_list(Hourly.observations(source), target, on("03-01")) == [at("03-30 05:00")]
+
+
 def test_the_horizon_is_strict_and_open_to_the_future(spark):
     seen = ["03-03 23:00", "03-04 00:00", "03-04 00:30", "03-30 10:00", "04-01 00:00"]
     source = Hourly.observations(
