@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock
 
+# How many dates, today included, a backfill looks at.
 LOOKBACK_DAYS = 28
 
 

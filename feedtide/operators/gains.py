@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock
 from feedtide.operators.facts import snapshot_columns, snapshot_hour
-from feedtide.operators.relational import join_null_safe
+from feedtide.operators.relational import join_null_safe, keep_together
 from feedtide.schemas import METRIC_KEY, METRIC_MEASURES
 
+# How many dates back a community's previous snapshot may lie.
 BRIDGE_DAYS = 2
 
 PAIRS = "overlapping_posts_between_snapshots"
@@ -34,8 +35,12 @@ def post_steps(facts: DataFrame) -> DataFrame:
     """Compare each fact with the same post's previous one under the same community.
 
     Adds the epoch ``hour``, ``gap_hours`` and the four gains; all but the first are null for a
-    post's first fact.
+    post's first fact. The rows are laid out for totals per community.
     """
+    return _steps(keep_together(facts, "subreddit", "post_id"))
+
+
+def _steps(facts: DataFrame) -> DataFrame:
     history = Window.partitionBy("post_id", "subreddit").orderBy("hour")
     gains = {
         gain: F.col(counter).cast("long") - F.lag(counter).over(history)
@@ -72,7 +77,7 @@ def post_gains(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFrame:
     """The `post_steps` that start at their community's previous snapshot."""
     step = ["subreddit", "hour", "gap_hours"]
     bridges = snapshot_calendar(facts, bridge_days).where("bridged").select(*step)
-    short_steps = post_steps(facts).where(_is_bridged(bridge_days))
+    short_steps = _steps(facts).where(_is_bridged(bridge_days))
     return join_null_safe(short_steps, bridges, step, "left_semi")
 
 
@@ -83,8 +88,12 @@ def snapshot_totals(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFra
     length, and as no post can have been seen since its community's previous snapshot, only the
     shortest steps of an hour can start there.
     """
+    return _totals(post_steps(facts), bridge_days)
+
+
+def _totals(steps: DataFrame, bridge_days: int) -> DataFrame:
     step = F.when(_is_bridged(bridge_days), F.col("gap_hours")).alias("step")
-    per_length = post_steps(facts).groupBy("subreddit", "hour", step).agg(*_measures())
+    per_length = steps.groupBy("subreddit", "hour", step).agg(*_measures())
     timeline = Window.partitionBy("subreddit").orderBy("hour", F.asc_nulls_last("step"))
     gap = F.col("gap_hours")
     paired = [F.when(F.col("step") == gap, F.col(name)).alias(name) for name in METRIC_MEASURES]
@@ -101,8 +110,12 @@ def _measures() -> list[Column]:
 
 def hourly_metrics(facts: DataFrame, bridge_days: int = BRIDGE_DAYS) -> DataFrame:
     """Metric rows from the posts that a community held in two consecutive snapshots."""
-    totals = snapshot_totals(facts, bridge_days).where(F.col(PAIRS).isNotNull())
-    return totals.select("subreddit", *snapshot_columns(F.col("hour")), *METRIC_MEASURES)
+    return _metric_rows(snapshot_totals(facts, bridge_days))
+
+
+def _metric_rows(totals: DataFrame) -> DataFrame:
+    paired = totals.where(F.col(PAIRS).isNotNull())
+    return paired.select("subreddit", *snapshot_columns(F.col("hour")), *METRIC_MEASURES)
 
 
 def anchored_metrics(
@@ -129,7 +142,7 @@ def anchored_metrics(
         .agg(*_measures())
     )
     return (
-        hourly_metrics(by_post, bridge_days)
+        _metric_rows(_totals(_steps(by_post), bridge_days))
         .unionByName(crossing)
         .groupBy(*METRIC_KEY)
         .agg(*[F.sum(name).alias(name) for name in METRIC_MEASURES])

@@ -1,9 +1,10 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Each runs until its answer is reached, not for a fixed number of steps, and writes its state to
-shared scratch space as it goes, so a lost executor costs one step at most.
+shared scratch space as it goes, so a lost executor costs only the latest steps.
 """
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -125,11 +126,14 @@ def _settle(moves: DataFrame, tolerance: float) -> DataFrame:
         even_share = (F.col("share") / _HUB_RELEASE).alias("score")
         from_hub = moves.where((F.col("id") == _HUB) & (F.col("to") != _HUB))
         scores = from_hub.select(F.col("to").alias("id"), even_share)
+        change = math.inf
         while True:
             for _ in range(_STEPS_PER_CHECK):
                 scores = _flows(scores, moves).groupBy("id").agg(F.sum("score").alias("score"))
             scores = materialize(scores, "scores")
-            if _next_change(scores, moves) < tolerance:
+            change, earlier_change = _next_change(scores, moves), change
+            # The change always shrinks, until nothing is left of it but rounding errors.
+            if change < tolerance or change >= earlier_change:
                 return materialize(scores, "scores", into=caller)
 
 

@@ -18,6 +18,7 @@ from feedtide.schemas import DOUBLE, INT, OBSERVATION, TEXT, schema_of
 # The most posts that one response of the listing API is meant to hold.
 MAX_POSTS = 100
 
+# The fields of a post that are read, under their names in the listing API.
 POST_FIELDS = {
     "subreddit": TEXT,
     "name": TEXT,

@@ -1,4 +1,4 @@
-"""General building blocks: null-safe and salted joins, key checks, numbering of large groups."""
+"""General building blocks: joins, partitioning, key checks and numbering that withstand skew."""
 
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -14,6 +14,9 @@ from feedtide.runtime import materialize
 # The tasks over which salting can spread one key.
 SALTS = 256
 
+# Up to this many shuffle partitions, hashing leaves enough of a group together.
+FEW_PARTITIONS = 200
+
 # The most key hashes, of eight bytes each, that are broadcast to filter a scan.
 BROADCAST_KEYS = 5_000_000
 
@@ -70,6 +73,18 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by:
     return salted.join(copies.hint("merge"), [*on, "salt"])
 
 
+def keep_together(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """Prepare for a window over each member that is followed by totals per group.
+
+    Hashing over thousands of tasks parts every member from the rest of its group, so nothing would
+    combine before the second shuffle. Ranges keep a small group whole and still split a large one.
+    They cost a sampling pass, which does not pay with few tasks.
+    """
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= FEW_PARTITIONS:
+        return rows
+    return rows.repartitionByRange(group, member)
+
+
 def require_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, made to fail any action if ``key`` is repeated or has a null.
 

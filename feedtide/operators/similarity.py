@@ -7,7 +7,8 @@ Filtering?", 2012), and a pair of rare words is far rarer than either, so pairs
 Long sets would have too many pairs and use single words.
 
 In every comparison the larger set *probes* and the smaller, which needs the shorter prefix, is
-*indexed*. The index entries under one key form a *bucket*. No bucket is ever cut short.
+*indexed*. The index entries under one key form a *bucket*. A large bucket is handled
+differently from a small one, but loses no match.
 """
 
 from collections.abc import Sequence
@@ -36,17 +37,20 @@ _RANKED_WORDS = 100_000
 _CROWD_SIZE = 32
 _CROWD_DELEGATES = 2
 
+# Up to this many comparisons per item cost less than indexing it.
+_DIRECT_PARTNERS = 32
+
 
 def similar_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
     """All pairs of similar items that agree in the ``block`` columns and differ in ``side``.
 
     Items have a unique ``id`` and at least two distinct ``words``. The result has ``similarity``,
-    the ``id`` of the item whose ``side`` is false, and the ``other_id``. Within a small block,
-    comparing the two sides directly is cheaper than indexing them.
+    the ``id`` of the item whose ``side`` is false, and the ``other_id``. Only blocks with many
+    items on both sides are indexed.
     """
     sides = [F.count_if(F.col(side) == value) for value in (False, True)]
     counted = items.groupBy(*block).agg(F.least(*sides).alias("smaller_side"))
-    large = counted.where(F.col("smaller_side") > _CROWD_SIZE)
+    large = counted.where(F.col("smaller_side") > _DIRECT_PARTNERS)
     if large.isEmpty():
         return _direct_pairs(items, block, side)
     direct = _direct_pairs(items.join(large, list(block), "left_anti"), block, side)

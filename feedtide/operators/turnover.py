@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtide.operators.relational import keep_together
+
 
 def turnover(
     sightings: DataFrame, group: str, member: str, at: str, weight: Column | None = None
@@ -17,7 +19,7 @@ def turnover(
     sighting; those that stayed are the ones whose previous sighting is the group's too.
     """
     history = Window.partitionBy(group, member).orderBy(at)
-    steps = sightings.select(
+    steps = keep_together(sightings, group, member).select(
         group,
         at,
         F.lag(at).over(history).alias("since"),

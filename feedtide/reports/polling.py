@@ -37,7 +37,7 @@ def capture_coverage(captures: DataFrame, watchlists: DataFrame) -> DataFrame:
     schedule = _expected_hours(captures, polled.select(_COMMUNITY).distinct())
     fetched_hour = clock.hour_bit(F.hour("fetched_at"))
     outcomes = (
-        parse_listings(polled, fields=["name"], post_limit=1)
+        parse_listings(polled, fields=["name"])
         .groupBy(_COMMUNITY, F.col("fetched_at").cast("date").alias("day"))
         .agg(
             F.bit_or(fetched_hour).alias("tried"),

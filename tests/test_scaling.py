@@ -15,6 +15,7 @@ from feedtide.schemas import FACT_KEY
 from feedtide.sources.database import Database
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import FACTS, TITLES
+from tests.support.compare import assert_same_rows
 from tests.support.faults import configured, executed_plan
 from tests.support.rows import on
 
@@ -105,6 +106,22 @@ def test_one_post_that_is_seen_all_the_time_is_spread_over_tasks(spark):
     assert largest_task_share(series) < 0.3
 
 
+def test_over_many_tasks_small_communities_stay_whole_and_a_large_one_is_split(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr(
+        "if(id < 20000, 'hot', string(id div 200)) AS subreddit",
+        "string(id div 2) AS post_id",
+        "DATE '2024-03-01' AS snapshotted_on",
+        "int(id % 2) AS snapshotted_hour",
+        *[f"int(id) AS {counter}" for counter in gains.COUNTERS.values()],
+    )
+    hashed = gains.hourly_metrics(rows)
+    monkeypatch.setattr("feedtide.operators.relational.FEW_PARTITIONS", 0)
+    steps = gains.post_steps(rows).where("gap_hours = 1")
+    assert largest_task_share(steps) < 0.25
+    assert steps.select("subreddit", F.spark_partition_id()).distinct().count() < 201 + 8
+    assert_same_rows(gains.hourly_metrics(rows), hashed)
+
+
 def test_the_output_of_one_join_key_is_spread_over_tasks(spark):
     posts = spark.range(5000).selectExpr("'hot' AS wording", "id AS post")
     sites = spark.range(20).selectExpr("'hot' AS wording", "id AS site")
