@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Page = bytes | str | None
 
 # From the source of a start tag to its name, the keys it is wanted under, and whether it is empty.
-_TagJudge = Callable[[str], tuple[str, list, bool]]
+_TagReader = Callable[[str], tuple[str, list, bool]]
 
 # The HTML elements that never have content.
 _VOID_TAGS = frozenset(
@@ -118,19 +118,19 @@ def _has(attributes: dict[str, str], name: str, value: str) -> bool:
     return found == value or (name.lower() == "class" and value in found.split())
 
 
-def _per_start_tag(keys_of: Callable[[str, dict[str, str]], list]) -> _TagJudge:
+def _per_start_tag(keys_of: Callable[[str, dict[str, str]], list]) -> _TagReader:
     """Apply ``keys_of`` once per distinct start tag: a site's pages repeat the same few."""
 
     @cache
-    def judge(source: str) -> tuple[str, list, bool]:
+    def read(source: str) -> tuple[str, list, bool]:
         tag, attributes, is_empty = _read_tag(source)
         return tag, keys_of(tag, attributes), is_empty
 
-    return judge
+    return read
 
 
-def _scan(page: Page, judge: _TagJudge) -> list[tuple]:
-    """A (key, text) pair for every key that ``judge`` gives an element, in start-tag order."""
+def _scan(page: Page, read: _TagReader) -> list[tuple]:
+    """A (key, text) pair for every key that ``read`` gives an element, in start-tag order."""
     found: list[tuple[list, list[str]]] = []
     collecting: list[list[str]] = []  # the texts so far of the open elements that have keys
     open_elements: list[tuple[str, bool]] = []
@@ -148,7 +148,7 @@ def _scan(page: Page, judge: _TagJudge) -> list[tuple]:
                 if has_keys:
                     collecting.pop()
         elif start or raw_start:
-            tag, keys, is_empty = judge(start or raw_start)
+            tag, keys, is_empty = read(start or raw_start)
             if keys:
                 found.append((keys, pieces := [raw_content]))
             if start and not is_empty:

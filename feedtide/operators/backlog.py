@@ -1,6 +1,6 @@
 """The hours that a target table still lacks.
 
-An hour is judged as a whole: any one target row fills it, whatever its community.
+An hour counts as a whole: any one target row fills it, whatever its community.
 """
 
 from collections import Counter

@@ -218,7 +218,7 @@ def _meet_other_labels(probes: DataFrame, entries: DataFrame, reach: int) -> Dat
 
 
 def _looked_up(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct candidates with both items' columns, to be judged on those and not on hashes."""
+    """The distinct candidates with both items' columns, which decide where hashes only suggest."""
     pairs = candidates.select("id", "other_id").distinct()
     return pairs.join(items, "id").join(_as_other(items), "other_id")
 

@@ -4,7 +4,7 @@ WITH posts AS (
     FROM {{timed_observations}}
     WHERE name IS NOT NULL
     GROUP BY ALL
-), judged AS (
+), audited AS (
     SELECT *,
            CASE WHEN EXISTS (FROM post_snapshots
                              WHERE snapshotted_on = day AND snapshotted_hour = hour_of_day)
@@ -15,6 +15,6 @@ WITH posts AS (
 )
 SELECT day, hour_of_day, subreddit, cause, sum(n)::BIGINT AS observations, count(*) AS posts,
        count(*) - count(loaded) AS missing_posts, count(*) FILTER (loaded < latest) AS stale_posts
-FROM judged
+FROM audited
 WHERE cause IS NOT NULL
 GROUP BY ALL

@@ -53,17 +53,18 @@ def materialize(rows: DataFrame, label: str, into: SparkSession | None = None) -
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of scanned rows that cost far more to process than to move.
 
-    Only an input too small to give each core a row group of its own is shuffled.
+    Only an input too small to give each core a row group of its own is shuffled. A unique ``key``
+    saves the sort that Spark needs to deal out rows in a repeatable way.
     """
     spark, files = scan.sparkSession, scan.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
+    if not 0 < len(files) < cores:
         return scan
     size = sum(size_of(spark, file) for file in files)
-    return scan.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else scan
+    return scan.repartition(cores, *key) if size < cores * _ROW_GROUP_BYTES else scan
 
 
 @contextmanager

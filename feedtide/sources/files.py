@@ -18,6 +18,15 @@ class Folder:
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def create(self) -> "Folder":
+        if not self.holds("."):
+            self._files.mkdirs(self._new_path(self.path))
+        return self
+
+    def move_to(self, target: "Folder") -> None:
+        if not self._files.rename(self._new_path(self.path), self._new_path(target.path)):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def names(self) -> list[str]:
         """The names of the folders directly inside, sorted."""
         if not self.holds("."):

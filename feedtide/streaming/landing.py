@@ -12,6 +12,7 @@ from feedtide import schemas
 from feedtide.functions import clock
 from feedtide.operators.facts import observed_second
 from feedtide.operators.titles import scraped_second
+from feedtide.sources.files import Folder
 from feedtide.sources.store import Store
 from feedtide.sources.table import Batch, TableSpec
 
@@ -51,14 +52,15 @@ class Landing:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def path(self, feed: Feed) -> str:
-        return f"{self.folder.rstrip('/')}/{feed.name}"
+    def inbox(self, feed: Feed) -> Folder:
+        """The feed's subfolder, created if nothing has landed yet. Files may lie at any depth."""
+        return Folder(self.spark, self.folder).child(feed.name).create()
 
     def stream(self, feed: Feed) -> DataFrame:
         reader = self.spark.readStream.schema(feed.schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path(feed))
+        return reader.parquet(self.inbox(feed).path, recursiveFileLookup=True)
 
     def start(
         self,

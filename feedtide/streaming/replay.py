@@ -1,13 +1,15 @@
 """Feed archived rows through a stream, to build its tables from history."""
 
 from collections.abc import Callable, Mapping
-from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.relational import union_all
+from feedtide.runtime import spread
+from feedtide.sources.files import Folder
 from feedtide.streaming.landing import Feed, Landing
 
 DELIVERIES = 3
@@ -30,9 +32,17 @@ def replay(
     first, last = times.agg(F.min("second"), F.max("second")).first()
     if first is None:
         return
-    cuts = {first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)}
-    for begin, end in pairwise(sorted(cuts)):
-        for feed, rows in archives.items():
-            delivery = rows.where(feed.second().between(begin, end - 1))
-            delivery.write.mode("append").parquet(landing.path(feed))
+
+    # One pass writes all spans, out of the streams' sight.
+    name = f"replay-{uuid4().hex}"
+    waiting = Folder(landing.spark, landing.folder).child(name)
+    for feed, rows in archives.items():
+        span = F.floor((feed.second() - first) * deliveries / (last + 1 - first))
+        spans = spread(rows).withColumn("span", span)
+        spans.write.partitionBy("span").parquet(waiting.child(feed.name).path)
+
+    for span in range(deliveries):
+        for feed in archives:
+            if delivery := waiting.child(feed.name).partitions().get(str(span)):
+                delivery.move_to(landing.inbox(feed).child(f"{name}-{span}"))
         start().awaitTermination()

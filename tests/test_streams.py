@@ -39,8 +39,7 @@ def landing(spark, tmp_path):
 
 
 def deliver(landing, feed, rows):
-    file = Path(landing.path(feed), f"{uuid4().hex}.parquet")
-    file.parent.mkdir(parents=True, exist_ok=True)
+    file = Path(landing.inbox(feed).path, f"{uuid4().hex}.parquet")
     pq.write_table(arrow_table(feed.schema, rows), file)
     return file
 
@@ -174,7 +173,7 @@ def test_a_stream_with_an_interval_keeps_taking_files(landing, store):
     try:
         query.processAllAvailable()
         earlier = frame(landing.spark, OBSERVATION, [observation("03-29 10:00", "p", 1)])
-        earlier.write.mode("append").parquet(landing.path(OBSERVATION_FEED))
+        earlier.write.mode("append").parquet(landing.inbox(OBSERVATION_FEED).path)
         query.processAllAvailable()
     finally:
         query.stop()
