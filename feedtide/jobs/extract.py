@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from feedtide.jobs.ledger import claim_new_captures
 from feedtide.operators import listings, pages
 from feedtide.operators.listings import MAX_POSTS
+from feedtide.operators.relational import distinct_days
 from feedtide.runtime import cached
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.merge import quarantine
 from feedtide.sources.store import OBSERVATIONS, REJECTED_LISTINGS, TITLES, Store
 from feedtide.sources.table import Batch, Load, Table
 
+# Posts of up to this many days are written where they were parsed. More would make tiny files.
+_UNSHUFFLED_DAYS = 7
+
 
 class StrictLoadError(ValueError):
     """A strict load met a response or post that a lenient one would reject or fill with nulls."""
@@ -89,7 +93,8 @@ def append_posts(
         if strict:
             _require_sound(posts, rejects)
         quarantine(store.table(REJECTED_LISTINGS), rejects)
-        return table.append(posts, batch)
+        days = distinct_days(parsed, F.col("fetched_at").cast("date"))
+        return table.append(posts, batch, rebalance=len(days) > _UNSHUFFLED_DAYS)
 
 
 def _require_sound(posts: DataFrame, rejects: DataFrame) -> None:

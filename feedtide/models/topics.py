@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.operators.relational import no_rows
+from feedtide.operators.relational import never_broadcast, no_rows
 from feedtide.operators.titles import with_wording
 from feedtide.runtime import cached, materialize, spread
 from feedtide.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
@@ -96,7 +96,7 @@ def daily_mix(titles: DataFrame, corpus: DataFrame, model: PipelineModel | None)
         with_wording(shown)
         .select("site", "day", "wording")
         .distinct()
-        .join(mixes.hint("merge"), "wording")
+        .join(never_broadcast(mixes), "wording")
         .withColumn("strongest", F.array_position("mix", F.array_max("mix")) - 1)
         .select("site", "day", "strongest", F.posexplode("mix").alias("topic", "weight"))
         .where(F.col("weight") > 0)

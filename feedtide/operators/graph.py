@@ -154,7 +154,7 @@ def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
 
 
 def _flows(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    moving = moves.join(scores.hint("shuffle_hash"), "id")
+    moving = scores.hint("shuffle_hash").join(moves, "id")
     return moving.select("to", F.col("score") * F.col("share")).toDF("id", "score")
 
 

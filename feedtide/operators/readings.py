@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.facts import observed_second
+from feedtide.operators.relational import never_broadcast
 
 
 def readings(
@@ -26,4 +27,4 @@ def readings(
         *per_post, F.sequence(F.min(day), F.max(day)).alias("day")
     )
     post_days = posts.withColumn("day", F.explode("day"))
-    return seconds.agg(*per_second).join(post_days, [*post, "day"])
+    return seconds.agg(*per_second).join(never_broadcast(post_days), [*post, "day"])

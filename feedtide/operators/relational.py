@@ -44,6 +44,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join whose two sides both grow with the data.
+
+    Spark sizes a side by its compressed files, and these tables compress so well that it would
+    broadcast millions of rows.
+    """
+    return rows.hint("merge")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Like ``left.join(right, on, how)``, but null keys match each other."""
     renamed = {name: f"_right_{name}" for name in on}
@@ -69,8 +78,8 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by:
     which for most keys is one. ``left`` is read twice, and the result keeps the ``salt`` column.
     """
     salted = left.withColumn("salt", salt(spread_by))
-    copies = right.join(salted.select(*on, "salt").distinct(), list(on))
-    return salted.join(copies.hint("merge"), [*on, "salt"])
+    copies = never_broadcast(right).join(salted.select(*on, "salt").distinct(), list(on))
+    return salted.join(never_broadcast(copies), [*on, "salt"])
 
 
 def keep_together(rows: DataFrame, group: str, member: str) -> DataFrame:

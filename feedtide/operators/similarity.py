@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.operators.graph import connected_components, relabel
-from feedtide.operators.relational import salt, with_costly_column
+from feedtide.operators.relational import never_broadcast, salt, with_costly_column
 from feedtide.runtime import materialize
 
 THRESHOLD = Fraction(3, 5)
@@ -59,7 +59,8 @@ def similar_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFram
 
 def _direct_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
     keyed = items.select(F.struct(*block).alias("key"), side, "id", "words")
-    return _similar_only(keyed.where(~F.col(side)).join(_as_other(keyed.where(side)), "key"))
+    others = never_broadcast(_as_other(keyed.where(side)))
+    return _similar_only(keyed.where(~F.col(side)).join(others, "key"))
 
 
 def _indexed_pairs(items: DataFrame, block: Sequence[str], side: str) -> DataFrame:
@@ -94,7 +95,7 @@ def similar_groups(items: DataFrame, reach: int) -> DataFrame:
     entries = _entries(ordered.withColumn("block", F.explode(in_reach)))
 
     shown = materialize(_without_crowds(entries, reach), "word-index")
-    candidates = probes.join(_as_other(shown).hint("merge"), "key").where(
+    candidates = probes.join(never_broadcast(_as_other(shown)), "key").where(
         _can_be_similar() & (F.abs(at - F.col("other_at")) <= reach)
     )
     grouped = relabel(items.withColumn("component", F.col("id")), _components(candidates, items))
@@ -209,10 +210,10 @@ def _meet_other_labels(probes: DataFrame, entries: DataFrame, reach: int) -> Dat
     at = F.col("at")
     near = at.between(F.col("earliest") - reach, F.col("latest") + reach)
     return (
-        probes.join(kinds.hint("merge"), "key")
+        probes.join(never_broadcast(kinds), "key")
         .where((F.col("label") != F.col("other_label")) & _can_be_similar() & near)
         .withColumn("other_shard", F.explode("shards"))
-        .join(entries.hint("merge"), [*kind, "other_shard"])
+        .join(never_broadcast(entries), [*kind, "other_shard"])
         .where(F.abs(at - F.col("other_at")) <= reach)
     )
 
@@ -220,7 +221,8 @@ def _meet_other_labels(probes: DataFrame, entries: DataFrame, reach: int) -> Dat
 def _looked_up(candidates: DataFrame, items: DataFrame) -> DataFrame:
     """The distinct candidates with both items' columns, which decide where hashes only suggest."""
     pairs = candidates.select("id", "other_id").distinct()
-    return pairs.join(items, "id").join(_as_other(items), "other_id")
+    with_first = pairs.join(never_broadcast(items), "id")
+    return with_first.join(never_broadcast(_as_other(items)), "other_id")
 
 
 def _similar_only(pairs: DataFrame, *carried: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock, text
 from feedtide.operators.graph import roots
-from feedtide.operators.relational import with_costly_column
+from feedtide.operators.relational import never_broadcast, with_costly_column
 from feedtide.operators.similarity import similar_pairs
 from feedtide.operators.titles import fetches, sightings, spells
 from feedtide.operators.turnover import turnover
@@ -111,4 +111,4 @@ def _replacements(title_spells: DataFrame, first_arrivals_only: bool = False) ->
     old = changes.select("id", "site", "second", F.col("title").alias("old_title"))
     new = changes.select(F.col("id").alias("other_id"), F.col("title").alias("new_title"))
     pairs = similar_pairs(changes, block=["site", "second"], side="arrives")
-    return pairs.join(old, "id").join(new, "other_id")
+    return pairs.join(never_broadcast(old), "id").join(never_broadcast(new), "other_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock
 from feedtide.operators.listings import MAX_POSTS, parse_listings, watched, watched_names
-from feedtide.operators.relational import number_rows
+from feedtide.operators.relational import never_broadcast, number_rows
 from feedtide.runtime import cached
 
 _COMMUNITY = "requested_subreddit"
@@ -102,7 +102,7 @@ def listing_overflow(captures: DataFrame) -> DataFrame:
         F.col("names").alias("previous_names"),
     )
     shared = F.size(F.array_intersect("names", "previous_names"))
-    return numbered.join(previous, [_COMMUNITY, "position"]).select(
+    return numbered.join(never_broadcast(previous), [_COMMUNITY, "position"]).select(
         "capture_id",
         _COMMUNITY,
         "previous_capture_id",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedtide.functions import markup
 from feedtide.functions.text import clean_title
 from feedtide.operators.pages import apply_rules
+from feedtide.operators.relational import never_broadcast
 from feedtide.schemas import HTTP_OK
 
 
@@ -50,7 +51,7 @@ def rule_suggestions(
         F.desc("known_titles"), "texts", "tag", "class_token"
     )
     return (
-        texts.join(known, ["site", "title"], "left")
+        texts.join(never_broadcast(known), ["site", "title"], "left")
         .groupBy("site", "tag", "class_token")
         .agg(F.count("known").alias("known_titles"), F.count("*").alias("texts"))
         .where(F.col("known_titles") > 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedtide.functions import clock, text
 from feedtide.operators.graph import page_rank
+from feedtide.operators.relational import never_broadcast
 from feedtide.operators.similarity import similar_groups
 from feedtide.operators.titles import wording_spans
 from feedtide.runtime import materialize
@@ -26,7 +27,7 @@ def syndication(titles: DataFrame) -> DataFrame:
         )
         .where(F.col("sites") > 1)
     )
-    return spans.join(shared, "wording").select(
+    return spans.join(never_broadcast(shared), "wording").select(
         "wording",
         "site",
         clock.timestamp_at("first_second").alias("first_seen"),
@@ -63,7 +64,7 @@ def stories(titles: DataFrame) -> DataFrame:
     )
     wordings = materialize(wordings.withColumn("id", F.monotonically_increasing_id()), "wordings")
     grouped = similar_groups(wordings, reach=STORY_REACH_HOURS * clock.HOUR_SECONDS)
-    per_story = spans.join(grouped, "wording").groupBy("component")
+    per_story = spans.join(never_broadcast(grouped), "wording").groupBy("component")
     return per_story.agg(
         F.min(F.struct("first_second", "wording"))["wording"].alias("lead_wording"),
         F.count_distinct("id").alias("wordings"),

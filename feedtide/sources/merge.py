@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.relational import BROADCAST_KEYS, distinct_days, join_null_safe
+from feedtide.operators.relational import (
+    BROADCAST_KEYS,
+    distinct_days,
+    join_null_safe,
+    never_broadcast,
+)
 from feedtide.runtime import cached
 from feedtide.sources.table import Batch, Table, TableSpec
 
@@ -77,9 +82,10 @@ def planned_changes(
 def _changes(spec: TableSpec, old: DataFrame, new: DataFrame, resolve: Resolver) -> DataFrame:
     whole_row = F.struct(*spec.schema.names)
     stored, incoming = F.col("stored"), F.col("incoming")
+    stored_rows = never_broadcast(old.select(*spec.key, whole_row.alias("stored")))
     return (
         new.select(*spec.key, whole_row.alias("incoming"))
-        .join(old.select(*spec.key, whole_row.alias("stored")), list(spec.key), "left")
+        .join(stored_rows, list(spec.key), "left")
         .withColumn("kept", F.when(stored.isNull(), incoming).otherwise(resolve(stored, incoming)))
         .where(~F.col("kept").eqNullSafe(stored))
         .select("kept.*", stored[spec.day].alias("replaces_day"))

@@ -90,18 +90,27 @@ class Table:
     def read_after(self, day: date) -> DataFrame:
         return self.read(self.days(after=day))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> "Load":
-        """Add ``rows``, matching columns by name."""
-        return self.replace([], rows, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> "Load":
+        """Add ``rows``, matching columns by name.
+
+        Rebalancing gives a small day one file and splits a large one over many tasks. Without it
+        nothing is shuffled, and every task writes a file for each day that it holds.
+        """
+        return self.replace([], rows, batch, rebalance)
 
     def replace(
-        self, days: Iterable[date], rows: DataFrame, batch: Batch | None = None, tag: str = "rows"
+        self,
+        days: Iterable[date],
+        rows: DataFrame,
+        batch: Batch | None = None,
+        rebalance: bool = True,
+        tag: str = "rows",
     ) -> "Load":
         """In one step, drop the stored rows of ``days`` and add ``rows``, of any days."""
         if self.has_taken(batch):
             return Load(self)
         name = f"{tag}-{uuid4().hex}"
-        written = self._write(name, rows)
+        written = self._write(name, rows, rebalance)
         dropped = {day.isoformat() for day in days}
         kept = {load: sorted(set(held) - dropped) for load, held in self._manifest.loads.items()}
         self._commit(
@@ -124,14 +133,13 @@ class Table:
         reader = spark.read.schema(schema_of(schema, load=TEXT))
         return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
-    def _write(self, load: str, rows: DataFrame) -> list[str]:
-        """Write the files of a load and return its days.
-
-        Rebalancing gives a small day one file and splits a large one over many tasks.
-        """
+    def _write(self, load: str, rows: DataFrame, rebalance: bool) -> list[str]:
+        """Write the files of a load and return its days."""
         spec, folder = self.spec, self.folder.child(f"load={load}")
         typed = rows.select(*spec.schema.names).to(spec.schema)
-        arranged = typed.hint("rebalance", spec.day).sortWithinPartitions(spec.day, *spec.order)
+        if rebalance:
+            typed = typed.hint("rebalance", spec.day)
+        arranged = typed.sortWithinPartitions(spec.day, *spec.order)
         arranged.write.partitionBy(spec.day).parquet(folder.path)
         try:
             return [date.fromisoformat(day).isoformat() for day in folder.partitions()]
