@@ -14,11 +14,11 @@ import numpy as np
 from feedtide.llm.batches import offsets_of
 
 WINDOW = 2
-BRANCHES = (128, 16, 16)
+BRANCHES = (64, 16, 16)
 SYMBOLS = math.prod(BRANCHES)
 
-_EMBEDDING = 16
-_HIDDEN = 32
+_EMBEDDING = 8
+_HIDDEN = 16
 _BOUNDARY = SYMBOLS
 _NEIGHBOURS = np.array([*range(-WINDOW, 0), *range(1, WINDOW + 1)])
 _SHAPES = (
@@ -28,10 +28,15 @@ _SHAPES = (
     (_HIDDEN, sum(BRANCHES)),
 )
 
-_BATCH = 512
-_EMBEDDING_RATE = 0.05
-_LAYER_RATE = 0.5
-_LARGEST_LOGIT = 30.0
+_BATCH = 1024
+_LAYER_RATE = 0.75
+_EMBEDDING_RATE = 0.2
+
+# An embedding moves by no more than this many examples' worth per batch, or common ones diverge.
+_MOST_EXAMPLES = 4
+
+# Keeps every logit within what float32 can exponentiate.
+_LARGEST_OUTPUT_WEIGHT = 2.0
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,7 @@ class WindowNetwork:
         for start in range(0, len(symbols), _BATCH):
             batch = slice(start, start + _BATCH)
             *_, odds, totals, picks = forward.run(batch)
-            found[batch] = np.log(odds.take(picks) / totals) @ np.ones(len(BRANCHES))
+            found[batch] = (np.log(odds.take(picks)) - np.log(totals)) @ np.ones(len(BRANCHES))
         return found
 
     def trained_on(self, symbols: np.ndarray, sizes: np.ndarray, seed: int) -> "WindowNetwork":
@@ -68,17 +73,19 @@ class WindowNetwork:
         embeddings, inner, bias, outer = _layers(trained.parameters)
         forward = _Pass(trained, symbols, sizes)
         order = np.random.default_rng(seed).permutation(len(symbols))
+        rates = _EMBEDDING_RATE / (1 + forward.uses_per_batch() / _MOST_EXAMPLES)
         for start in range(0, len(order), _BATCH):
             window, inputs, hidden, errors, totals, picks = forward.run(order[start:][:_BATCH])
             errors *= (1 / totals) @ forward.levels.T
             errors.ravel()[picks] -= 1
             hidden_errors = (errors @ outer.T) * (1 - hidden * hidden)
-            input_errors = hidden_errors @ (_EMBEDDING_RATE * inner.T)
+            steps = (hidden_errors @ inner.T).ravel() * rates.take(window).repeat(_EMBEDDING)
             outer -= _LAYER_RATE / _BATCH * (hidden.T @ errors)
+            outer.clip(-_LARGEST_OUTPUT_WEIGHT, _LARGEST_OUTPUT_WEIGHT, out=outer)
             inner -= _LAYER_RATE / _BATCH * (inputs.T @ hidden_errors)
             bias -= _LAYER_RATE / _BATCH * hidden_errors.sum(axis=0)
             cells = window.reshape(-1, 1) * _EMBEDDING + np.arange(_EMBEDDING)
-            np.subtract.at(embeddings.ravel(), cells.ravel(), input_errors.ravel())
+            np.subtract.at(embeddings.ravel(), cells.ravel(), steps)
         return trained
 
 
@@ -108,6 +115,11 @@ class _Pass:
             shares.append((masses / masses.sum(axis=1, keepdims=True)).repeat(parents // nodes, 0))
         self._priors = np.hstack(shares).astype(np.float32)
 
+    def uses_per_batch(self) -> np.ndarray:
+        """About how often each symbol, and the boundary, stands in the windows of one batch."""
+        shares = np.bincount(self._stream) / len(self._stream)
+        return (shares * _BATCH * len(_NEIGHBOURS)).astype(np.float32)
+
     def run(self, batch: slice | np.ndarray) -> tuple[np.ndarray, ...]:
         """All activations, the sum of each level's odds, and where the true outputs lie in them."""
         embeddings, inner, bias, outer = self._layers
@@ -116,7 +128,7 @@ class _Pass:
         inputs = embeddings.take(window, axis=0).reshape(len(places), -1)
         hidden = np.tanh(inputs @ inner + bias)
         odds = hidden @ outer
-        np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
+        np.exp(odds, out=odds)
         odds *= self._priors.take(targets // BRANCHES[-1], axis=0)
         picks = self._outputs.take(targets, axis=0) + np.arange(0, odds.size, sum(BRANCHES))[:, None]
         return window, inputs, hidden, odds, odds @ self.levels, picks
