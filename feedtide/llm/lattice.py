@@ -59,8 +59,7 @@ class Lattice:
     """The segmentations of texts, each as likely as the product of its pieces' weights.
 
     A word has the same lattice wherever it stands, so nodes are the byte offsets in the distinct
-    words. Node n has the edges from ``first[n]`` to ``first[n + 1]``. An edge has a ``piece``, an
-    ``end`` node, and the ``log_prob`` that a path through its start takes it.
+    words. Each edge has a ``piece``, and the ``log_prob`` that a path through its start takes it.
     """
 
     def __init__(
@@ -73,16 +72,16 @@ class Lattice:
         cuts = np.flatnonzero(is_cut)
         words = from_bytes(data, cuts).dictionary_encode()
         spellings, word_starts = to_bytes(words.dictionary)
-        self.node_at = ranges(word_starts[words.indices.to_numpy()], np.diff(cuts))
+        self._node_at = ranges(word_starts[words.indices.to_numpy()], np.diff(cuts))
 
         is_end = np.zeros(len(spellings) + 1, bool)
         is_end[word_starts] = True
-        self.first, self.piece, self.end = trie.edges(spellings, is_end)
+        self._first, self.piece, self._end = trie.edges(spellings, is_end)
         # Every path visits the nodes that no edge jumps over, so the stretches between them are
         # independent and can all be worked on at once.
-        reach = np.maximum.accumulate(self.end[self.first[:-1]])
+        reach = np.maximum.accumulate(self._end[self._first[:-1]])
         self._is_joint = np.append(True, reach == np.arange(1, len(reach) + 1))
-        self._joint_offsets = np.flatnonzero(self._is_joint[self.node_at])
+        self._joint_offsets = np.flatnonzero(self._is_joint[self._node_at])
         self._normalise(log_weights[self.piece])
 
     def _normalise(self, log_weights: np.ndarray) -> None:
@@ -90,14 +89,14 @@ class Lattice:
         self.log_prob, self._cumulative = np.empty((2, len(log_weights)))
         joints = np.flatnonzero(self._is_joint)
         goals, lengths = joints[1:], np.diff(joints)
-        onward, distance = np.zeros(len(self.first)), 0
+        onward, distance = np.zeros(len(self._first)), 0
         while len(goals):
             distance += 1
             nodes = goals - distance
-            degrees = self.first[nodes + 1] - self.first[nodes]
-            edges, bounds = ranges(self.first[nodes], degrees), offsets_of(degrees)
+            degrees = self._first[nodes + 1] - self._first[nodes]
+            edges, bounds = ranges(self._first[nodes], degrees), offsets_of(degrees)
             owner = np.repeat(np.arange(len(nodes)), degrees)
-            scores = log_weights[edges] + onward[self.end[edges]]
+            scores = log_weights[edges] + onward[self._end[edges]]
             peaks = np.maximum.reduceat(scores, bounds[:-1])
             masses = np.exp(scores - peaks[owner])
             sums = np.bincount(owner, masses)
@@ -117,23 +116,27 @@ class Lattice:
         """
         taken = np.full(len(draws), -1)
         offsets = self._joint_offsets
-        nodes = self.node_at[offsets]
+        nodes = self._node_at[offsets]
         while len(nodes):
-            edges, numbers = self.first[nodes], draws[offsets]
+            edges, numbers = self._first[nodes], draws[offsets]
             passing = np.flatnonzero(numbers >= self._cumulative[edges])
             while len(passing):
                 edges[passing] = further = edges[passing] + 1
                 passing = passing.compress(numbers[passing] >= self._cumulative[further])
             taken[offsets] = edges
-            ends = self.end[edges]
+            ends = self._end[edges]
             going = np.flatnonzero(~self._is_joint[ends])
             offsets, nodes = (offsets + ends - nodes)[going], ends[going]
         return taken
 
-    def step(self, offset: int, draw: float) -> tuple[int, int]:
-        """The edge that `walk` takes at an offset with this draw, and the offset it leads to."""
-        node = self.node_at[offset]
-        edge = self.first[node]
-        while draw >= self._cumulative[edge]:
-            edge += 1
-        return edge, offset + self.end[edge] - node
+    def edges_at(self, offset: int) -> range:
+        node = self._node_at.item(offset)
+        return range(self._first.item(node), self._first.item(node + 1))
+
+    def pick(self, offset: int, draw: float) -> int:
+        """The edge that `walk` takes at an offset with this draw."""
+        return next(edge for edge in self.edges_at(offset) if draw < self._cumulative[edge])
+
+    def follow(self, offset: int, edge: int) -> int:
+        """The offset to which an edge leads from this one."""
+        return offset + self._end.item(edge) - self._node_at.item(offset)

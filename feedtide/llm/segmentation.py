@@ -2,15 +2,17 @@
 
 Adding Gumbel noise to the log-probability of every segmentation and taking the top k samples k of
 them without replacement (Kool et al., "Stochastic beams and where to find them", 2019). An A* search
-finds them without listing the rest (Maddison et al., "A* sampling", 2014): a hypothesis is a prefix,
-and its priority is the highest perturbed score among its completions, which is itself a Gumbel
-variable and can be drawn directly.
+finds them without listing the rest (Maddison et al., "A* sampling", 2014): a hypothesis is a set of
+paths through the lattice, and its priority is the highest perturbed score among them, which is
+itself a Gumbel variable and can be drawn directly.
 """
 
+import heapq
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -30,10 +32,9 @@ INVERSE_TEMPERATURE = 0.5
 _SPACE_MARK = "▁"
 _SAMPLE = "sample int, ids array<int>, log_prob double, perturbed double, log_inclusion double"
 _BATCH_BYTES = 2**19
-_STEPS_AT_A_TIME = 128
 
-# No Gumbel variable that is made from a 53-bit uniform number exceeds its location by more.
-_LARGEST_NOISE = 37.0
+# Beyond this distance from 0, exp(x) is lost in rounding next to 1, or 1 next to it.
+_NEGLIGIBLE = 37.0
 
 
 @dataclass(frozen=True)
@@ -129,14 +130,21 @@ class _Walk(NamedTuple):
     visited: np.ndarray
 
 
+class _Path(NamedTuple):
+    """A sample's ``edges``. The last ones were free choices: these steps start at ``offsets``, and
+    ``costs`` has the negated log-probability of the path before each of them and after all."""
+
+    edges: np.ndarray
+    offsets: np.ndarray
+    costs: np.ndarray
+
+
 class _Hypothesis(NamedTuple):
-    """All segmentations that start with the edges ``shared`` and ``own``, which lead to ``offset``."""
+    """The segmentations that first leave ``path`` at one of its ``steps``, by ``edge`` if given."""
 
-    perturbed: float
-    log_prob: float
-    shared: np.ndarray
-    own: list[int]
-    offset: int
+    path: _Path
+    steps: range
+    edge: int | None = None
 
 
 def _sample(
@@ -178,76 +186,88 @@ def _sample(
 def _search(
     lattice: Lattice, walks: list[_Walk], noise: np.random.Generator, start: int, end: int
 ) -> list[tuple[np.ndarray, float, float, float]]:
-    """The edges and the three scores of each sample of the text between two offsets.
-
-    The best completion of the best hypothesis is distributed like a random walk from it. The rest
-    of that hypothesis is split by the step at which a path leaves this walk.
-    """
-    frontier = [_Hypothesis(noise.gumbel(), 0.0, np.empty(0, np.int64), [], start)]
+    """The edges and the three scores of each sample of the text between two offsets."""
+    frontier, perturbed = _Frontier(lattice, noise), noise.gumbel()
+    prefix, cost, offset = np.empty(0, np.int64), 0.0, start
     samples = []
     for walk in walks:
-        if not frontier:
+        if samples:
+            perturbed, prefix, cost, offset = frontier.pop()
+        path = _complete(lattice, walk, prefix, cost, offset, end)
+        samples.append((path.edges, -float(path.costs[-1]), perturbed))
+        frontier.push(_Hypothesis(path, range(len(path.offsets))), perturbed)
+        if frontier.best() == -math.inf:
             break
-        best = frontier.pop(0)
-        edges, offsets = _complete(lattice, walk, best, end)
-        fixed = len(edges) - len(offsets)
-        log_probs = np.cumsum(np.append(best.log_prob, lattice.log_prob[edges[fixed:]]))
-        samples.append((edges, float(log_probs[-1]), best.perturbed))
-
-        wanted = len(walks) - len(samples) + 1
-        for first in range(0, len(offsets), _STEPS_AT_A_TIME):
-            out_of_reach = log_probs[first] + _LARGEST_NOISE
-            if len(frontier) == wanted and frontier[-1].perturbed > out_of_reach:
-                break
-            steps, others = _alternatives(lattice, edges[fixed:], offsets, first)
-            locations = log_probs[steps] + lattice.log_prob[others]
-            scores = locations + noise.gumbel(size=len(others))
-            for index in np.argsort(-scores)[:wanted].tolist():
-                step, edge = steps[index], others[index]
-                offset = offsets[step] + lattice.end[edge] - lattice.node_at[offsets[step]]
-                below_best = -float(np.logaddexp(-best.perturbed, -scores[index]))
-                shared = edges[: fixed + step]
-                frontier.append(_Hypothesis(below_best, locations[index], shared, [edge], offset))
-            frontier = sorted(frontier, key=lambda each: -each.perturbed)[:wanted]
-
-    threshold = frontier[0].perturbed if frontier else -math.inf
-    return [(*sample, _log_chance_above(threshold, sample[1])) for sample in samples]
+    return [(*sample, _log_chance_above(frontier.best(), sample[1])) for sample in samples]
+
+
+class _Frontier:
+    """Hypotheses that between them hold every segmentation not yet emitted, the best first."""
+
+    def __init__(self, lattice: Lattice, noise: np.random.Generator) -> None:
+        self._lattice, self._noise = lattice, noise
+        self._heap, self._arrivals = [], count()
+
+    def best(self) -> float:
+        return -self._heap[0][0] if self._heap else -math.inf
+
+    def push(self, hypothesis: _Hypothesis, ceiling: float) -> None:
+        """Draw a hypothesis's priority, given that it lies below the ``ceiling`` just emitted."""
+        path, steps, edge = hypothesis
+        log_mass = -path.costs.item(steps.start)
+        if edge is not None:
+            log_mass += self._lattice.log_prob.item(edge)
+        elif (leaving := -math.expm1(-log_mass - path.costs.item(steps.stop))) > 0:
+            log_mass += math.log(leaving)
+        else:
+            return
+        free = log_mass + self._noise.gumbel()
+        priority = min(free, ceiling) - math.log1p(math.exp(-abs(free - ceiling)))
+        heapq.heappush(self._heap, (-priority, next(self._arrivals), hypothesis))
+
+    def pop(self) -> tuple[float, np.ndarray, float, int]:
+        """The best score, and the edges, cost and end of its path up to where that is on its own.
+
+        The best member of a hypothesis is distributed like a random one. What is left of the
+        hypothesis goes back in parts: earlier steps, later steps, and other edges at that step.
+        """
+        negated, _, (path, steps, edge) = heapq.heappop(self._heap)
+        lattice, step = self._lattice, steps.start
+        if edge is None:
+            low, high = path.costs.item(steps.start), path.costs.item(steps.stop)
+            cost = low - math.log1p(self._noise.random() * math.expm1(low - high))
+            step = int(path.costs.searchsorted(min(cost, math.nextafter(high, 0)), "right")) - 1
+        offset = path.offsets.item(step)
+        if edge is None:
+            others = [e for e in lattice.edges_at(offset) if e != path.edges[step - len(path.offsets)]]
+            edge = max(others, key=lambda e: lattice.log_prob.item(e) + self._noise.gumbel())
+            rest = [(range(steps.start, step), None), (range(step + 1, steps.stop), None)]
+            rest += [(range(step, step + 1), other) for other in others if other != edge]
+            for part in rest:
+                self.push(_Hypothesis(path, *part), -negated)
+        prefix = np.concatenate([path.edges[: step - len(path.offsets)], [edge]])
+        cost = path.costs.item(step) - lattice.log_prob.item(edge)
+        return -negated, prefix, cost, lattice.follow(offset, edge)
 
 
 def _complete(
-    lattice: Lattice, walk: _Walk, hypothesis: _Hypothesis, end: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """All edges of a random completion, and the offsets of those that it adds.
-
-    It follows the walk's draws, so once it meets the walk the two stay together.
-    """
-    edges, offsets, offset = list(hypothesis.own), [], hypothesis.offset
+    lattice: Lattice, walk: _Walk, prefix: np.ndarray, cost: float, offset: int, end: int
+) -> _Path:
+    """A random completion. It uses the walk's draws, so once it meets the walk they stay together."""
+    edges, offsets = [], []
     while offset < end and walk.taken[offset] < 0:
         offsets.append(offset)
-        edge, offset = lattice.step(offset, walk.draws[offset])
-        edges.append(edge)
-    rest = walk.visited[slice(*walk.visited.searchsorted([offset, end]))]
-    return (
-        np.concatenate([hypothesis.shared, np.array(edges, np.int64), walk.taken[rest]]),
-        np.concatenate([np.array(offsets, np.int64), rest]),
-    )
-
-
-def _alternatives(
-    lattice: Lattice, edges: np.ndarray, offsets: np.ndarray, first: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The edges that a path passes by in a stretch of its steps, and the step of each."""
-    nodes = lattice.node_at[offsets[first : first + _STEPS_AT_A_TIME]]
-    degrees = lattice.first[nodes + 1] - lattice.first[nodes]
-    steps = np.arange(first, first + len(nodes)).repeat(degrees)
-    options = ranges(lattice.first[nodes], degrees)
-    passed = options != edges[steps]
-    return steps[passed], options[passed]
+        edges.append(lattice.pick(offset, walk.draws[offset]))
+        offset = lattice.follow(offset, edges[-1])
+    rest = walk.visited[walk.visited.searchsorted(offset) : walk.visited.searchsorted(end)]
+    edges = np.concatenate([prefix, np.array(edges, np.int64), walk.taken.take(rest)])
+    costs = np.concatenate([[cost], -lattice.log_prob.take(edges[len(prefix) :])]).cumsum()
+    return _Path(edges, np.concatenate([np.array(offsets, np.int64), rest]), costs)
 
 
 def _log_chance_above(threshold: float, location: float) -> float:
     """The log-probability that a Gumbel variable at ``location`` exceeds ``threshold``."""
     gap = location - threshold
-    if abs(gap) > _LARGEST_NOISE:
+    if abs(gap) > _NEGLIGIBLE:
         return min(gap, 0.0)
     return math.log(-math.expm1(-math.exp(gap)))
