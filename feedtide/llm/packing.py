@@ -37,8 +37,10 @@ def pack(
     length = F.when(F.col("length").between(1, capacity), F.col("length")).cast("long")
     rows = pieces.select(length, F.xxhash64(*key), F.struct("*")).toDF("length", "order", "piece")
     rows = materialize(rows, "pieces")
-    histogram = dict(rows.groupBy("length").count().dropna().collect())
-    runs = pieces.sparkSession.createDataFrame(_slot_runs(plan_bins(histogram, capacity)))
+    histogram = dict(rows.groupBy("length").count().collect())
+    unplaced = histogram.pop(None, 0)
+    runs = _slot_runs(plan_bins(histogram, capacity), first_slot=unplaced + 1)
+    runs = pieces.sparkSession.createDataFrame(runs)
 
     numbered = number_rows(rows, ["length", "order"])
     slot = F.col("position") - F.col("first_slot")
@@ -66,7 +68,7 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _slot_runs(bins: Counter[Configuration]) -> pa.Table:
+def _slot_runs(bins: Counter[Configuration], first_slot: int) -> pa.Table:
     """One row per length of each configuration, so their number is bounded by the capacity."""
     places, first_sequence = [], 0
     for configuration, count in sorted(bins.items()):
@@ -76,7 +78,7 @@ def _slot_runs(bins: Counter[Configuration]) -> pa.Table:
             offset += length * copies
         first_sequence += count
 
-    runs, first_slot = [], 1
+    runs = []
     for length, slots, *place in sorted(places):
         runs.append(dict(zip(_RUN_COLUMNS, (length, first_slot, slots, *place))))
         first_slot += slots
