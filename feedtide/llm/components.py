@@ -58,26 +58,24 @@ def with_component_id(
     number of steps at worst (Bögeholz et al., "In-database connected component analysis", 2020).
     """
     labelled = nodes.withColumn("component", F.col("node"))
-    for step, merge in enumerate(_merges(links, links_per_task)):
-        if step:
-            # By now one component may hold most of the nodes.
-            renamed = _merged(labelled.select("component").distinct(), merge)
-            labelled = salted_join(labelled, renamed, ["component"], "node")
-        else:
-            labelled = _merged(labelled, merge)
-        labelled = labelled.select(*nodes.columns, F.col("into").alias("component"))
-        labelled = materialize(labelled, "components")
+    for merge in _merges(links, links_per_task):
+        labelled = labelled.join(merge.toDF("component", "into"), "component", "left")
+        labelled = labelled.withColumn("component", F.coalesce("into", "component")).drop("into")
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return salted_join(labelled, names, ["component"], "node").drop("component", "salt")
+    return labelled.join(splittable(names, "names"), "component").drop("component")
 
 
-def _merged(rows: DataFrame, merge: DataFrame) -> DataFrame:
-    joined = rows.join(never_broadcast(merge.toDF("component", "into")), "component", "left")
-    return joined.withColumn("into", F.coalesce("into", "component"))
+def splittable(table: DataFrame, label: str) -> DataFrame:
+    """A table with one row per key, made ready for a join with rows among which one key is hot.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, so the table is written and read back without its partitioning.
+    """
+    return never_broadcast(materialize(table, label))
 
 
 def _merges(links: DataFrame, links_per_task: int) -> Iterator[DataFrame]:
-    """For each step of the contraction, every linked ``node`` and the node it merges ``into``."""
+    """For each step of the contraction, every linked node and the node that it merges into."""
     for step in count():
         links = materialize(links.toDF("a", "b").where(F.col("a") != F.col("b")), "links")
         tasks = math.ceil(links.count() / links_per_task)
@@ -87,11 +85,15 @@ def _merges(links: DataFrame, links_per_task: int) -> Iterator[DataFrame]:
         offers = shares.groupBy("share").applyInArrow(
             lambda share: _lowest_connected(step, share), "node long, root long, priority long"
         )
-        offers = materialize(offers, "offers")
-        merge = offers.groupBy("node").agg(F.min_by("root", "priority").alias("into"))
+        offers = splittable(offers, "offers")
+        if tasks == 1:
+            # No other task's findings are left to reconcile.
+            yield offers.drop("priority")
+            return
+        merge = splittable(offers.groupBy("node").agg(F.min_by("root", "priority")), "merges")
         yield merge
-        met = offers.join(never_broadcast(merge), "node").select("root", "into").distinct()
-        met = met.join(never_broadcast(merge.toDF("root", "other")), "root")
+        met = offers.join(merge.toDF("node", "into"), "node").select("root", "into").distinct()
+        met = met.join(merge.toDF("root", "other"), "root")
         links = met.select(F.least("into", "other"), F.greatest("into", "other")).distinct()
 
 

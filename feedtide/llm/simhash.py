@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.llm.batches import per_row
-from feedtide.llm.components import Links, thinned, with_component_id
-from feedtide.operators.relational import never_broadcast, salted_join, union_all
-from feedtide.runtime import materialize
+from feedtide.llm.components import Links, splittable, thinned, with_component_id
+from feedtide.operators.relational import never_broadcast
+from feedtide.runtime import cached, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -108,63 +108,71 @@ def group_fingerprints(
     """
     rows = fingerprints.select("doc_id", F.col("fingerprint").alias("node"))
     rows = materialize(rows, "fingerprints")
-    distinct = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-    tiles = _tiles(_at_anchors(distinct.select("node"), max_distance), tile_side)
-    links = tiles.mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
-    grouped = salted_join(rows, with_component_id(distinct, links), ["node"], "doc_id")
+    with (
+        cached(_at_anchors(rows.select("node"), max_distance)) as members,
+        cached(_crowded_anchors(members, tile_side)) as crowded,
+    ):
+        tiles = _tiles(members, crowded)
+        links = tiles.mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
+        distinct = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
+        groups = splittable(with_component_id(distinct, links), "groups")
+    grouped = rows.join(groups, "node")
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
 def _at_anchors(nodes: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint ``node`` at every ``anchor`` where it ``resides`` or may find a partner."""
+    """Each distinct ``node`` at every ``anchor`` where it ``resides`` or may find a partner."""
+    half, syndrome, point, home = map(F.col, ("half", "syndrome", "point", "home"))
+    flips = _flips(*[_COVERING_RADIUS + (max_distance - part) // 2 for part in (0, 1)])
     # Copying costs far more than these few bytes suggest, so their tasks must not be coalesced.
     tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = nodes.repartition(tasks, "node")
-    thresholds = (max_distance // 2, (max_distance - 1) // 2)
-    placed = union_all(_in_half(nodes, half, limit) for half, limit in enumerate(thresholds))
-    residents = placed.select("node", F.col("home").alias("anchor"))
+    points = _points(nodes.distinct().repartition(tasks, F.xxhash64("node")))
+    copies = points.withColumn("flip", F.explode(flips[half][syndrome]))
     # Two fingerprints need only meet at the higher of their two homes.
-    guests = placed.select("node", "home", F.explode("flips").alias("flip"), "point")
-    guests = guests.withColumn("anchor", F.col("point").bitwiseXOR(F.col("flip")))
-    guests = guests.where(F.col("anchor") > F.col("home")).select("node", "anchor")
-    inhabited = residents.select("anchor").distinct().hint("shuffle_hash")
-    guests = guests.join(inhabited, "anchor", "left_semi").withColumn("resides", F.lit(False))
-    return materialize(guests.unionByName(residents.withColumn("resides", F.lit(True))), "anchors")
-
-
-def _in_half(nodes: DataFrame, half: int, threshold: int) -> DataFrame:
-    """A half's ``point``, its ``home`` anchor, and the ``flips`` that lead to anchors in reach."""
-    bits = F.shiftrightunsigned("node", 32 * half).bitwiseAND(2**_CODE_BITS - 1)
-    point, syndrome = F.col("point"), F.col("syndrome")
-    checks = []
+    copies = copies.withColumn("anchor", point.bitwiseXOR(F.col("flip"))).where("anchor >= home")
+    members = copies.select("anchor", "node", (F.col("anchor") == home).alias("resides"))
+    inhabited = _points(nodes).select(home.alias("anchor")).distinct().hint("shuffle_hash")
+    return members.join(inhabited, "anchor", "left_semi")
+
+
+def _points(nodes: DataFrame) -> DataFrame:
+    """The ``point`` of each ``half`` of a fingerprint, its ``syndrome`` and its ``home`` anchor."""
+    halves = [
+        F.shiftrightunsigned("node", 32 * half).bitwiseAND(2**_CODE_BITS - 1) + (half << _CODE_BITS)
+        for half in (0, 1)
+    ]
+    point, checks = F.col("point"), []
     for check in range(_CHECK_BITS):
         covered = sum(1 << bit for bit in range(_CODE_BITS) if (bit + 1) >> check & 1)
         checks.append(F.shiftleft(F.bit_count(point.bitwiseAND(covered)) % 2, check))
-    points = nodes.withColumn("point", bits + (half << _CODE_BITS))
-    return points.withColumn("syndrome", reduce(add, checks)).select(
-        "node",
-        "point",
-        point.bitwiseXOR(_flips(_COVERING_RADIUS)[syndrome][0]).alias("home"),
-        _flips(_COVERING_RADIUS + threshold)[syndrome].alias("flips"),
+    return (
+        nodes.select("node", F.posexplode(F.array(*halves)).alias("half", "point"))
+        .withColumn("syndrome", reduce(add, checks))
+        .withColumn("home", point.bitwiseXOR(_flips(_COVERING_RADIUS)[0][F.col("syndrome")][0]))
     )
 
 
-def _flips(radius: int) -> Column:
-    """For each syndrome, the masks of at most ``radius`` bits that turn it into a code word."""
-    masks = [[] for _ in range(2**_CHECK_BITS)]
-    for weight in range(radius + 1):
-        for places in combinations(range(1, _CODE_BITS + 1), weight):
-            masks[reduce(xor, places, 0)].append(sum(1 << (place - 1) for place in places))
-    return F.from_json(F.lit(json.dumps(masks)), "array<array<long>>")
+def _flips(*radii: int) -> Column:
+    """For each radius and syndrome, the masks of at most that many bits that lead to a code word."""
+    tables = [[[] for _ in range(2**_CHECK_BITS)] for _ in radii]
+    for radius, masks in zip(radii, tables):
+        for weight in range(radius + 1):
+            for places in combinations(range(1, _CODE_BITS + 1), weight):
+                masks[reduce(xor, places, 0)].append(sum(1 << (place - 1) for place in places))
+    return F.from_json(F.lit(json.dumps(tables)), "array<array<array<long>>>")
 
 
-def _tiles(members: DataFrame, side: int) -> DataFrame:
-    """Arrays of ``residents`` and of ``members`` to compare; one row unless the anchor is crowded."""
+def _crowded_anchors(members: DataFrame, side: int) -> DataFrame:
+    """The anchors that need more than one tile, with their ``rows`` and ``columns`` of tiles."""
     grids = members.groupBy("anchor").agg(
         F.ceil(F.count_if("resides") / side).alias("rows"),
         F.ceil(F.count("*") / side).alias("columns"),
     )
-    crowded = materialize(grids.where(F.col("columns") > 1), "crowded")
+    return grids.where(F.col("columns") > 1)
+
+
+def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Arrays of ``residents`` and of ``members`` to compare; one row unless the anchor is crowded."""
     sized = members.join(crowded, "anchor", "left").fillna(1, ["rows", "columns"])
 
     def own(blocks: str) -> Column:
