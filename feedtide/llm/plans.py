@@ -64,11 +64,7 @@ def sampled_segmentations(
 ) -> DataFrame:
     """Distinct segmentations of every document, and whether decoding each restores the text."""
     model = PieceModel.load(vocabulary_file(SENTENCE_PIECE_MODEL, tokenizer_folder))
-    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
-    documents = Corpus(spark, folder).documents().select("doc_id", "text", digest)
-    samples = sample_segmentations(documents, model, keep=["digest"])
-    restored = F.xxhash64(model.decode("ids")) == F.col("digest")
-    return samples.withColumn("round_trips", restored).drop("digest")
+    return sample_segmentations(Corpus(spark, folder).documents(), model)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ itself a Gumbel variable and can be drawn directly.
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -18,19 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from feedtide.llm.batches import offsets_of, ranges, small_batches, to_bytes
+from feedtide.llm.batches import from_bytes, offsets_of, ranges, small_batches, to_bytes
 from feedtide.llm.lattice import Lattice, PieceTrie
 
 SAMPLES = 3
 INVERSE_TEMPERATURE = 0.5
 
 _SPACE_MARK = "▁"
-_SAMPLE = "sample int, ids array<int>, log_prob double, perturbed double, log_inclusion double"
+_SCORES = ("log_prob", "perturbed", "log_inclusion")
 _BATCH_BYTES = 2**19
 
 # Beyond this distance from 0, exp(x) is lost in rounding next to 1, or 1 next to it.
@@ -75,20 +75,22 @@ class PieceModel:
         return cls(spelled, scores, tuple(text_ids), byte_ids, normalised != probe)
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids, in built-in functions. It restores encoded text exactly.
+        """The text of an array of ids. It restores encoded text exactly.
 
         Null, control and unknown ids add nothing, bytes that are not UTF-8 become U+FFFD, and a
         null array gives null.
         """
-        table = F.split(F.lit(",".join(surface.hex() for surface in self.surfaces)), ",")
-        spelled = F.unhex(F.array_join(F.transform(ids, lambda number: F.get(table, number)), ""))
+        return F.make_valid_utf8(F.arrow_udf(self.spell, "binary")(ids).cast("string"))
 
-        def without_mark(data: Column) -> Column:
-            marked = F.startswith(data, F.lit(b" ")) & F.lit(self.leading_space)
-            return F.substr(data, marked.cast("int") + 1)
-
-        # The one-element array lets the bytes be used twice but computed once.
-        return F.make_valid_utf8(F.transform(F.array(spelled), without_mark)[0].cast("string"))
+    def spell(self, ids: pa.Array) -> pa.Array:
+        """The bytes that `decode` reads from each of a batch of id arrays."""
+        numbers = ids.flatten().fill_null(-1).to_numpy().clip(-1, len(self.surfaces)) + 1
+        data, ends = to_bytes(pa.array([b"", *self.surfaces, b""], pa.large_binary()).take(numbers))
+        spelled = from_bytes(data, ends[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
+        if self.leading_space:
+            unmarked = pc.binary_replace_slice(spelled, 0, 1, b"")
+            spelled = pc.if_else(pc.starts_with(spelled, " "), unmarked, spelled)
+        return pc.if_else(ids.is_valid(), spelled, None)
 
 
 def sample_segmentations(
@@ -99,27 +101,29 @@ def sample_segmentations(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
-    keep: Sequence[str] = (),
 ) -> DataFrame:
     """``samples`` different segmentations of each whole text, or all if it has fewer.
 
-    A row has the id, the columns to ``keep``, the number of the ``sample`` from 0 and its ``ids``.
-    ``log_prob`` is the segmentation's probability among all those of its text, and ``perturbed`` the
-    noisy score that orders the samples. ``log_inclusion`` is its chance of being among them, given
-    the best score left out; dividing by that chance makes a sum over samples unbiased.
+    A row has the ``doc_id``, the number of the ``sample`` from 0, its ``ids``, and whether it
+    ``round_trips`` to the text when decoded. ``log_prob`` is the segmentation's probability among
+    all those of its text, and ``perturbed`` the noisy score that orders the samples.
+    ``log_inclusion`` is its chance of being among them, given the best score left out; dividing by
+    that chance makes a sum over samples unbiased.
 
     The noise depends on the ``seed`` and the row's id alone, so neither partitioning nor a repeated
     task changes a sample. Repeated rows get equal samples, and null ids share one stream of noise. A
     null or empty text has one sample without ids. Other columns are ignored.
     """
     rows = documents.select(
-        F.struct(id_column, *keep).alias("row"),
+        F.col(id_column).alias("doc_id"),
         F.col(text_column).alias("text"),
         F.xxhash64(F.col(id_column).cast("string"), F.lit(seed)).alias("seed"),
     )
-    result = StructType([rows.schema["row"], *StructType.fromDDL(_SAMPLE)])
-    sampled = rows.mapInArrow(partial(_sample, model, samples, inverse_temperature), result)
-    return sampled.select("row.*", *result.names[1:])
+    scores = ", ".join(f"{name} double" for name in _SCORES)
+    return rows.mapInArrow(
+        partial(_sample, model, samples, inverse_temperature),
+        f"doc_id {rows.dtypes[0][1]}, sample int, ids array<int>, round_trips boolean, {scores}",
+    )
 
 
 class _Walk(NamedTuple):
@@ -173,14 +177,16 @@ def _sample(
         counts = np.array([len(some) for some in found])
         paths, *scores = zip(*(sample for some in found for sample in some))
         bounds = offsets_of([len(path) for path in paths]).astype(np.int32)
-        columns = [
-            batch["row"].take(np.repeat(np.arange(len(counts)), counts)),
-            ranges(np.zeros_like(counts), counts).astype(np.int32),
-            pa.ListArray.from_arrays(bounds, lattice.piece[np.concatenate(paths)]),
-            *map(np.array, scores),
-        ]
-        names = ["row", "sample", "ids", "log_prob", "perturbed", "log_inclusion"]
-        yield pa.record_batch(columns, names=names)
+        ids = pa.ListArray.from_arrays(bounds, lattice.piece.take(np.concatenate(paths)))
+        originals = batch.take(np.repeat(np.arange(len(counts)), counts))
+        texts = originals["text"].cast(pa.binary()).fill_null(b"")
+        columns = {
+            "doc_id": originals["doc_id"],
+            "sample": ranges(np.zeros_like(counts), counts).astype(np.int32),
+            "ids": ids,
+            "round_trips": pc.equal(model.spell(ids), texts),
+        }
+        yield pa.record_batch(columns | dict(zip(_SCORES, map(np.array, scores))))
 
 
 def _search(

@@ -39,17 +39,17 @@ def by_document(samples):
 
 
 def test_odd_documents_round_trip(odd_documents, model):
-    samples = sample_segmentations(odd_documents, model, keep=["text"])
+    samples = sample_segmentations(odd_documents, model)
     found = by_document(samples.withColumn("decoded", model.decode("ids")).distinct())
     library = SentencePieceProcessor(model_file=str(vocabulary_file(SENTENCE_PIECE_MODEL)))
     small_lattices = {"": 1, "a": 2, " \t\n": 2}
     assert found.keys() == dict(texts.ODD_ROWS).keys()
-    for rows in found.values():
-        text = rows[0].text or ""
+    for number, rows in found.items():
+        text = dict(texts.ODD_ROWS)[number] or ""
         assert len({tuple(row.ids) for row in rows}) == len(rows) == small_lattices.get(text, 3)
         assert all(row.decoded == library.decode(row.ids) == text for row in rows)
         assert sorted(rows, key=lambda row: -row.perturbed) == rows
-        assert all(-math.inf < row.log_inclusion <= 0 for row in rows)
+        assert all(row.round_trips and -math.inf < row.log_inclusion <= 0 for row in rows)
 
 
 def test_enough_samples_exhaust_the_lattice(spark, model):
