@@ -18,7 +18,11 @@ import numpy as np
 # Lengths in descending order, each with its number of copies.
 Configuration = tuple[tuple[int, int], ...]
 
-# A solution is built in this many equal shares of the demand.
+# The demand is covered at most this often, or until no more than this share of room is wasted.
+_COVERS = 12
+_ACCEPTED_WASTE = 1e-4
+
+# A cover is built in this many equal shares of the demand.
 _PHASES = 4
 
 # Each covered share multiplies a price by the factor that lowers it by about this much. A factor
@@ -50,8 +54,29 @@ def plan_bins(histogram: dict[int, int], capacity: int) -> Counter[Configuration
 
 
 def solve_relaxation(demand: dict[int, int], capacity: int) -> Counter[Configuration]:
-    """Fractional numbers of bins that cover the demand exactly."""
-    knapsack = _Knapsack(demand, capacity)
+    """Fractional numbers of bins that cover the demand exactly.
+
+    At the optimum all bins in use are worth the same. So after each cover, a price is multiplied by
+    how far the bins of its length fell short, and the demand is covered anew.
+    """
+    # Of two equally full bins, the one with longer items leaves more fillers for later.
+    prices = {size: size + (size / capacity) ** 2 for size in demand}
+    volume = sum(size * count for size, count in demand.items()) / capacity
+    covers = []
+    for _ in range(_COVERS):
+        covers.append(_cover(demand, _Knapsack(prices, demand, capacity)))
+        if covers[-1].total() <= max(volume + 1, volume * (1 + _ACCEPTED_WASTE)):
+            break
+        shortfalls = Counter()
+        for configuration, amount in covers[-1].items():
+            worth = sum(prices[size] * copies for size, copies in configuration)
+            for size, copies in configuration:
+                shortfalls[size] += amount * copies / demand[size] * capacity / worth
+        prices = {size: price * shortfalls[size] for size, price in prices.items()}
+    return min(covers, key=Counter.total)
+
+
+def _cover(demand: dict[int, int], knapsack: "_Knapsack") -> Counter[Configuration]:
     covered, solution = dict.fromkeys(demand, 0.0), Counter()
     for phase in range(1, _PHASES + 1):
         for needed in sorted(demand, reverse=True):
@@ -75,11 +100,10 @@ class _Knapsack:
     recompute the entries that a traceback passes, until these hold what they promise.
     """
 
-    def __init__(self, demand: dict[int, int], capacity: int) -> None:
+    def __init__(self, prices: dict[int, float], demand: dict[int, int], capacity: int) -> None:
         self._demand, self._capacity = demand, capacity
         self.prices = np.full(capacity + 1, -math.inf)
-        # Of two equally full bins, the one with longer items leaves more fillers for later.
-        self.prices[list(demand)] = [size + (size / capacity) ** 2 for size in demand]
+        self.prices[list(prices)] = list(prices.values())
         self._best = np.zeros(capacity + 1)
         self._recompute(range(1, capacity + 1))
 

@@ -1,5 +1,6 @@
 import math
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from itertools import accumulate, pairwise
 from random import Random
@@ -76,7 +77,9 @@ def test_a_common_length_and_unusable_ones(spark):
     placed = [row for row in packed if 0 < (row.length or 0) <= 100]
     assert len(packed) == 3_000
     assert len(placed) == sum(row.sequence_id is not None for row in packed)
-    assert count_sound_sequences(placed, 100) < 1.01 * sum(row.length for row in placed) / 100
+    # No sequence can hold pieces whose sixths add up to more than one whole.
+    sixths = sum((0, 2, 3, 4, 6)[bisect_right((30, 41, 60, 71), row.length)] for row in placed)
+    assert sixths / 6 <= count_sound_sequences(placed, 100) < 1.01 * sixths / 6
 
 
 def test_no_documents_need_no_sequences(no_documents):
