@@ -11,8 +11,9 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 from html import unescape
 
 import pyarrow as pa
@@ -57,6 +58,9 @@ _TAG_NAME = re.compile(r"[^\s/]+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([^\s"';]+)""", re.IGNORECASE)
 
+# Eight significant digits are already beyond Unicode, so further ones change nothing.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 def texts_by_rule(html: Column, rules: Column) -> Column:
     """For each rule, the texts of the elements it selects, in start-tag order.
@@ -67,9 +71,13 @@ def texts_by_rule(html: Column, rules: Column) -> Column:
     return F.arrow_udf(_select_batch, "array<array<string>>")(html, rules)
 
 
-def classed_texts(html: Column) -> Column:
-    """A struct of ``tag``, ``class_token`` and ``text`` for each class of each element."""
-    result = "array<struct<tag: string, class_token: string, text: string>>"
+def classed_elements(html: Column) -> Column:
+    """The ``tag``, ``class_tokens`` and ``digest`` of each element that has a class and some text.
+
+    The digest is the SHA-256 of the text, cleaned as a title is. The texts themselves would grow
+    with the square of a page's size, as every unclosed element holds all that follow it.
+    """
+    result = "array<struct<tag: string, class_tokens: array<string>, digest: binary>>"
     return F.arrow_udf(_classes_batch, result)(html)
 
 
@@ -82,12 +90,19 @@ def _select_batch(pages: pa.Array, rule_lists: pa.Array) -> pa.Array:
 
 def _classes_batch(pages: pa.Array) -> pa.Array:
     @_per_start_tag
-    def classes(tag: str, attributes: dict[str, str]) -> list[tuple[str, str]]:
-        return [(tag, token) for token in attributes.get("class", "").split()]
+    def classes(tag: str, attributes: dict[str, str]) -> list[tuple[str, list[str]]]:
+        tokens = attributes.get("class", "").split()
+        return [(tag, tokens)] if tokens else []
+
+    def elements(page: Page) -> list[tuple]:
+        return [
+            (*key, sha256(title.encode()).digest())
+            for key, text in _scan(page, classes)
+            if (title := text.strip().replace("\n", " "))
+        ]
 
-    found = [[(*key, text) for key, text in _scan(page, classes)] for page in pages.to_pylist()]
-    fields = [(name, pa.string()) for name in ("tag", "class_token", "text")]
-    return pa.array(found, pa.list_(pa.struct(fields)))
+    fields = {"tag": pa.string(), "class_tokens": pa.list_(pa.string()), "digest": pa.binary()}
+    return pa.array(list(map(elements, pages.to_pylist())), pa.list_(pa.struct(fields)))
 
 
 def rule_selector(rules: list[dict]) -> Callable[[Page], list[list[str]]]:
@@ -129,35 +144,45 @@ def _per_start_tag(keys_of: Callable[[str, dict[str, str]], list]) -> _TagReader
     return read
 
 
-def _scan(page: Page, read: _TagReader) -> list[tuple]:
+def _scan(page: Page, read: _TagReader) -> Iterator[tuple]:
     """A (key, text) pair for every key that ``read`` gives an element, in start-tag order."""
-    found: list[tuple[list, list[str]]] = []
-    collecting: list[list[str]] = []  # the texts so far of the open elements that have keys
-    open_elements: list[tuple[str, bool]] = []
+    pieces: list[str] = []  # the texts inside wanted elements, each once however deep it lies
+    found: list[tuple[list, str, list]] = []  # keys, raw content, and start and end in `pieces`
+    open_elements: list[tuple[str, list | None]] = []
     open_tags: Counter[str] = Counter()
+    open_wanted = 0
 
     for text, raw_start, _, raw_content, start, end in _TOKEN.findall(decode(page)):
         if text:
-            for pieces in collecting:
-                pieces.append(unescape(text))
+            if open_wanted:
+                pieces.append(_unescape(text))
         elif end:
             tag, closing = None, end.lower()
             while tag != closing and open_tags[closing]:
-                tag, has_keys = open_elements.pop()
+                tag, span = open_elements.pop()
                 open_tags[tag] -= 1
-                if has_keys:
-                    collecting.pop()
+                if span:
+                    span[1] = len(pieces)
+                    open_wanted -= 1
         elif start or raw_start:
             tag, keys, is_empty = read(start or raw_start)
+            opens, span = start and not is_empty, None
             if keys:
-                found.append((keys, pieces := [raw_content]))
-            if start and not is_empty:
-                open_elements.append((tag, bool(keys)))
+                span = [len(pieces), None if opens else len(pieces)]
+                found.append((keys, raw_content, span))
+            if opens:
+                open_elements.append((tag, span))
                 open_tags[tag] += 1
-                if keys:
-                    collecting.append(pieces)
+                open_wanted += bool(keys)
+
+    for keys, raw_content, span in found:
+        text = raw_content + "".join(pieces[slice(*span)])
+        yield from ((key, text) for key in keys)
+
 
-    return [(key, "".join(pieces)) for keys, pieces in found for key in keys]
+def _unescape(text: str) -> str:
+    """Decode character references, also those with more digits than Python will convert."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 def _read_tag(source: str) -> tuple[str, dict[str, str], bool]:
@@ -166,7 +191,7 @@ def _read_tag(source: str) -> tuple[str, dict[str, str], bool]:
     tag, attributes, end = name[0].lower(), {}, name.end()
     for attribute in _ATTRIBUTE.finditer(source, end):
         key, *spellings = attribute.groups("")
-        attributes[key.lower()] = unescape("".join(spellings))
+        attributes[key.lower()] = _unescape("".join(spellings))
         end = attribute.end()
     return tag, attributes, tag in _VOID_TAGS or source.endswith("/", end)
 

@@ -2,35 +2,47 @@
 
 On its own ``from_json`` accepts single quotes and ``NaN``, ignores whatever follows the first
 value, and returns the readable start of a cut-off document. A response like that must be rejected
-rather than half loaded. Here the document is parsed as the only element of an enclosing array, so
-the parser has to get through all of it, and any error voids the result.
+rather than half loaded. Here the document is parsed in an array, between two seals that it cannot
+know. The parser has to get through all of it, any error voids the result, and a document that
+closes the array itself loses a seal.
 """
 
+import json
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedtide.schemas import BOOLEAN, TEXT, schema_of
+from feedtide.schemas import TEXT, schema_of
 
 STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SECRET = uuid4().hex
+
 
 def attempt(text: Column, schema: T.DataType) -> Column:
-    """Parse ``text``; read the outcome with `succeeded` and `value`."""
-    frame = schema_of(values=T.ArrayType(schema), complete=BOOLEAN, error=TEXT)
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    """Parse ``text`` as a struct, text or array of texts. See `succeeded` and `value`."""
+    if isinstance(schema, T.StructType):
+        schema, seal = schema_of(schema, _seal=TEXT), json.dumps({"_seal": _SECRET})
+    else:
+        seal = json.dumps([_SECRET] if isinstance(schema, T.ArrayType) else _SECRET)
+    frame = schema_of(values=T.ArrayType(schema), error=TEXT)
+    framed = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
     return F.from_json(framed, frame, {**STANDARD_SYNTAX, "columnNameOfCorruptRecord": "error"})
 
 
 def succeeded(outcome: Column) -> Column:
     """Whether the text was exactly one JSON value, all of which fits the schema."""
-    whole = outcome["complete"] & outcome["error"].isNull() & (F.size(outcome["values"]) == 1)
+    values = outcome["values"]
+    first, last = (F.get(values, place).cast(TEXT).contains(_SECRET) for place in (0, 2))
+    whole = outcome["error"].isNull() & (F.size(values) == 3) & first & last
     return F.coalesce(whole, F.lit(False))
 
 
 def value(outcome: Column) -> Column:
     """The parsed value, or null if the attempt failed."""
-    return F.when(succeeded(outcome), F.get(outcome["values"], 0))
+    return F.when(succeeded(outcome), F.get(outcome["values"], 1))
 
 
 def is_valid(text: Column) -> Column:

@@ -4,7 +4,7 @@ A site list is a JSON array of ``{"name", "link", "rules"}``. A rule is ``[tag,
 the number 0 for "any": ``["h2", 0]``, ``[0, {"class": "lede"}]``, ``["a", {"rel": "story"}]``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,12 @@ from feedtide.schemas import TEXT, TITLE, schema_of
 
 _SITE_ENTRY = schema_of(name=TEXT, link=TEXT, rules=T.ArrayType(TEXT))
 
+# The JSON of a rule: a string or 0, then an object of plain values or 0.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT_OBJECT = rf'\{{(?:{_STRING}|[^"{{}}\[]++)*+}}'
+_SOUND_RULE = rf"\A\[\s*(?:0|{_STRING})\s*,\s*(?:0|{_FLAT_OBJECT})\s*]\z"
+_ANY_TAG = r"\A\[\s*0"
+
 
 def site_entries(site_lists: DataFrame) -> DataFrame:
     """One row per named entry of a valid list, with its position from 1 and unparsed rules."""
@@ -31,28 +37,44 @@ def site_entries(site_lists: DataFrame) -> DataFrame:
     )
 
 
-def listed(pages: DataFrame, site_lists: DataFrame) -> DataFrame:
-    """The pages of sites that have rules."""
-    return pages.join(site_entries(site_lists).where(F.size("rules") > 0), "site", "left_semi")
+def listed(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The pages of sites that have `selector_rules`."""
+    return pages.join(rules, "site", "left_semi")
 
 
 def selector_rules(site_lists: DataFrame) -> DataFrame:
-    """One row per rule, with ``rule_pos`` counting through all the entries of its site."""
+    """One row per sound rule, with ``rule_pos`` counting through all the entries of its site.
+
+    A null ``tag`` or ``attributes`` means "any". Of an attribute that is named twice, the last
+    value counts. `malformed_rules` lists what is left out.
+    """
     in_list_order = Window.partitionBy("site").orderBy("list_id", "site_pos", "pos")
-    rules = site_entries(site_lists).select("*", F.posexplode("rules"))
-    rules = with_costly_column(rules, "rule", F.try_parse_json("col"))
-    tag = F.try_variant_get("rule", "$[0]", "variant")
+    parts = F.from_json("rule", T.ArrayType(TEXT))
+    attributes = F.from_json(F.get(parts, 1), T.MapType(TEXT, TEXT))
+    rules = _rule_texts(site_lists).where(F.col("rule").rlike(_SOUND_RULE))
+    rules = with_costly_column(rules, "named", F.reverse(F.map_entries(attributes)))
+    latest = F.filter("named", lambda one, i: F.array_position("named.key", one["key"]) == i + 1)
     return rules.select(
         "site",
         F.row_number().over(in_list_order).alias("rule_pos"),
-        F.when(F.schema_of_variant(tag) == "STRING", tag.cast("string")).alias("tag"),
-        F.try_variant_get("rule", "$[1]", "map<string, string>").alias("attributes"),
+        F.when(~F.col("rule").rlike(_ANY_TAG), F.get(parts, 0)).alias("tag"),
+        F.map_from_entries(F.reverse(latest)).alias("attributes"),
         "list_id",
         "site_pos",
         "link",
     )
 
 
+def malformed_rules(site_lists: DataFrame) -> DataFrame:
+    """The JSON of each ``rule`` that has not the form of one, and so selects nothing."""
+    unsound = ~F.coalesce("rule", F.lit("")).rlike(_SOUND_RULE)
+    return _rule_texts(site_lists).where(unsound).select("list_id", "site_pos", "site", "rule")
+
+
+def _rule_texts(site_lists: DataFrame) -> DataFrame:
+    return site_entries(site_lists).select("*", F.posexplode("rules").alias("pos", "rule"))
+
+
 def flat_rules(rules: DataFrame) -> DataFrame:
     """Selector rules with one row per attribute, or one with nulls for a rule without any."""
     attribute = F.explode_outer("attributes").alias("attr_name", "attr_value")
@@ -89,8 +111,22 @@ def element_texts(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def page_titles(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each page's distinct cleaned titles, numbered by rule order and then by page order."""
-    titles = F.array_distinct(F.transform(F.flatten("matches"), clean_title))
-    stamped = apply_rules(pages, rules).withColumns(
+    return _title_rows(apply_rules(pages, rules), _titles())
+
+
+def gained_titles(pages: DataFrame, old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
+    """The `page_titles` of ``new_rules`` that ``old_rules`` do not find on the same page."""
+    found = apply_rules(pages, new_rules).withColumn("found", _titles()).drop("matches")
+    both = apply_rules(found.where(F.size("found") > 0), old_rules)
+    return _title_rows(both, F.array_except("found", _titles()))
+
+
+def _titles() -> Column:
+    return F.array_distinct(F.transform(F.flatten("matches"), clean_title))
+
+
+def _title_rows(pages: DataFrame, titles: Column) -> DataFrame:
+    stamped = pages.withColumns(
         {
             "scrape_date": F.col("fetched_at").cast("date"),
             "scrape_time": clock.time_text(F.col("fetched_at")),

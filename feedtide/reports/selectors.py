@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtide.functions import markup
-from feedtide.functions.text import clean_title
 from feedtide.operators.pages import apply_rules
 from feedtide.operators.relational import never_broadcast
 from feedtide.schemas import HTTP_OK
@@ -41,17 +40,18 @@ def rule_suggestions(
     """
     unmatched = _served_pages(pages, rules).where(F.size(F.flatten("matches")) == 0)
     texts = (
-        unmatched.select("site", F.inline(markup.classed_texts(F.col("html"))))
-        .select("site", "tag", "class_token", clean_title(F.col("text")).alias("title"))
-        .where(F.col("title") != "")
+        unmatched.select("site", F.inline(markup.classed_elements(F.col("html"))))
+        .select("site", "tag", F.explode("class_tokens").alias("class_token"), "digest")
         .distinct()
     )
-    known = titles.select("site", "title").distinct().withColumn("known", F.lit(True))
+    known = titles.select("site", "title").distinct()
+    known = known.select("site", F.unhex(F.sha2("title", 256)), F.lit(True))
+    known = known.toDF("site", "digest", "known")
     best_first = Window.partitionBy("site").orderBy(
         F.desc("known_titles"), "texts", "tag", "class_token"
     )
     return (
-        texts.join(never_broadcast(known), ["site", "title"], "left")
+        texts.join(never_broadcast(known), ["site", "digest"], "left")
         .groupBy("site", "tag", "class_token")
         .agg(F.count("known").alias("known_titles"), F.count("*").alias("texts"))
         .where(F.col("known_titles") > 0)
@@ -59,3 +59,9 @@ def rule_suggestions(
         .where(F.col("position") <= per_site)
         .select("site", "position", "tag", "class_token", "known_titles", "texts")
     )
+
+
+def best_rules(suggestions: DataFrame) -> DataFrame:
+    """Each site's first suggestion, in the shape of a selector rule."""
+    attributes = F.create_map(F.lit("class"), "class_token").alias("attributes")
+    return suggestions.where(F.col("position") == 1).select("site", "tag", attributes)

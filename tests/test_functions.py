@@ -84,5 +84,6 @@ def test_words_are_runs_of_letters_and_numbers(spark):
 def test_json_must_be_exactly_one_standard_value(spark):
     valid = ["{}", " [1] ", '"text"', "null", '{"a": 1, "a": 2}']
     invalid = [None, "", " ", "1,2", "{} {}", "{}}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": [1']
+    invalid += ['{}],"x":[1', '{}],"complete":true} junk', '1,2]} x', '1],"values":[1,2']
     expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
     assert_maps(spark, TEXT, strict_json.is_valid, expected)

@@ -1,12 +1,14 @@
 """The pages here, the broken ones included, are made up for the tests."""
 
 import time
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from feedtide.functions.markup import decode, rule_selector
+from feedtide.functions.markup import classed_elements, decode, rule_selector
 from tests.support import brute_force
 
 
@@ -44,6 +46,20 @@ def test_class_matches_a_token_or_the_whole_value():
     assert selected(html, class_="lede big") == []
 
 
+def test_references_of_any_length_are_decoded():
+    huge, padded = f"&#{'9' * 5_000};", f"&#{'0' * 5_000}65;"
+    html = f'<a href="{huge}"><p id="{padded}{huge}">{huge}{padded}</p>'
+    assert selected(html, id="A\ufffd") == ["\ufffdA"]
+
+
+def test_nested_elements_give_output_in_proportion_to_the_page(spark):
+    html = "".join(f'<li class="a b c">\n story number {number}' for number in range(4_000))
+    elements = spark.range(1).select(F.inline(classed_elements(F.lit(html)))).toArrow()
+    assert elements.num_rows == 4_000 and elements.nbytes < 3 * len(html)
+    last_two = sha256(b"story number 3998  story number 3999")
+    assert elements["digest"][-2].as_py() == last_two.digest()
+
+
 def test_other_attributes_must_all_match_exactly():
     html = '<a rel="x y" id="1">1</a><a rel="x">2</a><a id=1 rel="&#120;">3</a>'
     assert selected(html, rel="x", id="1") == ["3"]
