@@ -20,6 +20,9 @@ DAMPING = 0.85
 _HUB_RELEASE = 0.6
 _HUB = -1
 
+# The hub has a move to every node, so those are filed under this many ids, from its own downwards.
+_HUB_PARTS = 4096
+
 _STEPS_PER_CHECK = 12
 _MOVES_PER_PARTITION = 500_000
 
@@ -116,7 +119,7 @@ def page_rank(
 def _settle(moves: DataFrame, tolerance: float) -> DataFrame:
     """Pass scores along ``moves`` until they stop changing.
 
-    The moves are partitioned once, after which a step shuffles nothing but partial sums.
+    The moves are partitioned once, after which a step shuffles nothing but scores.
     """
     caller = moves.sparkSession
     steady = session_with(caller, _STEADY_SETTINGS)
@@ -124,7 +127,7 @@ def _settle(moves: DataFrame, tolerance: float) -> DataFrame:
     steady.conf.set("spark.sql.shuffle.partitions", 2 + moves.count() // _MOVES_PER_PARTITION)
     with cached(moves.repartition("id")) as moves:
         even_share = (F.col("share") / _HUB_RELEASE).alias("score")
-        from_hub = moves.where((F.col("id") == _HUB) & (F.col("to") != _HUB))
+        from_hub = moves.where((F.col("id") <= _HUB) & (F.col("to") != _HUB))
         scores = from_hub.select(F.col("to").alias("id"), even_share)
         change = math.inf
         while True:
@@ -148,13 +151,16 @@ def _moves(numbered: DataFrame, edges: DataFrame, size: int, damping: float) ->
         .select("id", "to", (damping * F.col("weight") / F.col("total")).alias("share"))
     )
     to_hub = senders.select("id", hub, F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping))
-    from_hub = numbered.select(hub, "id", F.lit(_HUB_RELEASE / size))
+    hub_part = hub - F.pmod(F.xxhash64("id"), F.lit(_HUB_PARTS))
+    from_hub = numbered.select(hub_part, "id", F.lit(_HUB_RELEASE / size))
     kept = numbered.sparkSession.range(1).select(hub, hub, F.lit(1 - _HUB_RELEASE))
     return along_edges.union(to_hub).union(from_hub).union(kept)
 
 
 def _flows(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    moving = scores.hint("shuffle_hash").join(moves, "id")
+    last_part = F.when(F.col("id") == _HUB, _HUB - _HUB_PARTS + 1).otherwise(F.col("id"))
+    senders = scores.withColumn("id", F.explode(F.sequence("id", last_part)))
+    moving = senders.hint("shuffle_hash").join(moves, "id")
     return moving.select("to", F.col("score") * F.col("share")).toDF("id", "score")
 
 

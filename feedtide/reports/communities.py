@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedtide.functions import clock
 from feedtide.operators import gains
 from feedtide.operators.facts import snapshot_columns, snapshot_hour
+from feedtide.operators.relational import salted_join
 from feedtide.operators.turnover import turnover
+from feedtide.runtime import materialize
 
 WEEK_DAYS = 7
 
@@ -57,11 +59,10 @@ def leaderboard(facts: DataFrame) -> DataFrame:
         .where(F.col("upvotes").isNotNull())
         .groupBy("subreddit", clock.epoch_day(F.col("hour")).alias("day"))
         .agg(F.sum("upvotes").alias("upvotes"))
-        .withColumn("day_rank", F.rank().over(Window.partitionBy("day").orderBy(F.desc("upvotes"))))
     )
     days = Window.partitionBy("subreddit").orderBy("day")
     rank_yesterday = F.max("day_rank").over(days.rangeBetween(-1, -1))
-    return daily.select(
+    return with_day_rank(daily).select(
         F.date_from_unix_date("day").alias("snapshotted_on"),
         "subreddit",
         "upvotes",
@@ -71,6 +72,20 @@ def leaderboard(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_day_rank(daily: DataFrame) -> DataFrame:
+    """Add ``day_rank``: 1 plus the number of communities with more ``upvotes`` on that ``day``.
+
+    Only a day's distinct totals meet in one task. Their number is at most about the square root of
+    the votes cast, however many communities there are.
+    """
+    daily = materialize(daily, "daily-totals")
+    ties = daily.groupBy("day", "upvotes").count()
+    down_to_here = F.sum("count").over(Window.partitionBy("day").orderBy(F.desc("upvotes")))
+    rank = (down_to_here - F.col("count") + 1).cast("int").alias("day_rank")
+    ranks = ties.select("day", "upvotes", rank)
+    return salted_join(daily, ranks, ["day", "upvotes"], spread_by="subreddit").drop("salt")
+
+
 def listing_turnover(facts: DataFrame) -> DataFrame:
     """The posts that stayed, entered, returned and departed between a community's snapshots.
 
