@@ -5,6 +5,7 @@ examples, which sums a small matrix of moments, and a model that has seen nothin
 naive forecast.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # Just enough shrinkage to keep features that move together solvable.
 _RIDGE = 1e-3
 
+_log = logging.getLogger(__name__)
+
 
 def fit_correction(
     examples: DataFrame, features: Sequence[Column], error: Column, weight: Column, model_path: str
@@ -28,6 +31,7 @@ def fit_correction(
     regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
     model = regression.fit(training.toDF("features", "label", "weight"))
     model.save(model_path)
+    _log.info("saved a model in %s", model_path)
     return model
 
 

@@ -23,7 +23,7 @@ _LARGEST_LOG_COUNT = math.log(2**31)
 
 
 def examples(observations: DataFrame) -> DataFrame:
-    """One row per post that has an outcome: its first reading, ``later_upvotes`` and their time."""
+    """One row per post: its first reading and, once known, ``later_upvotes`` and their time."""
     second = F.col("second")
     measured = ("ups", "num_comments", "created_utc", "post_rank")
     series = readings(
@@ -33,7 +33,7 @@ def examples(observations: DataFrame) -> DataFrame:
         per_post=[F.min(observed_second()).alias("start")],
     )
     in_span = ((second - F.col("start")) / clock.HOUR_SECONDS).between(*OUTCOME_HOURS)
-    per_post = series.groupBy(F.col("name").alias("post_id")).agg(
+    return series.groupBy(F.col("name").alias("post_id")).agg(
         clock.timestamp_at(F.min(second)).alias("first_seen"),
         F.min_by("ups", second).alias("first_upvotes"),
         F.min_by("num_comments", second).alias("first_comments"),
@@ -42,7 +42,6 @@ def examples(observations: DataFrame) -> DataFrame:
         clock.timestamp_at(F.min(F.when(in_span, second))).alias("later_seen"),
         F.min_by("ups", F.when(in_span, second)).alias("later_upvotes"),
     )
-    return per_post.where(F.col("later_seen").isNotNull())
 
 
 def train(posts: DataFrame, before: date, model_path: str) -> LinearRegressionModel:

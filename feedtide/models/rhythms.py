@@ -1,22 +1,27 @@
 """Communities grouped by the hours of the day in which they post.
 
-This is k-means over 24-hour profiles. Its result depends on where it starts, and a restart costs
-many passes over the data, so the restarts are tried on a sample of fixed size. Only the best start
-is then iterated over all profiles, until the means stop moving.
+This is k-means over 24-hour profiles. Its result depends on where it starts, so many trials are
+seeded and improved over all profiles, side by side in the same passes. The best one is then
+iterated until its means stop moving.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions import clock
+from feedtide.models import kernels
 from feedtide.runtime import materialize
 
 CLUSTERS = 4
 MIN_POSTS = 24
 
-_START_SAMPLE = 2_000
-_RESTARTS = 100
+_TRIALS = 64
+
+# A trial ends once a pass lowers its sum of squared distances by less than this share.
+_LEAST_GAIN = 0.005
 _SETTLED = 1e-4
 
 
@@ -79,38 +84,32 @@ def _cluster_means(points: DataFrame, centres: np.ndarray) -> np.ndarray:
 
 
 def _best_start(points: DataFrame, clusters: int) -> np.ndarray:
-    """Centres for the sample, which favours frequent profiles and is the same on every run."""
-    distinct = points.groupBy("profile").count()
-    lot = F.abs(F.hash("profile").cast("double")) / F.col("count")
-    sample = distinct.orderBy(lot, "profile").limit(_START_SAMPLE).collect()
-    shares = np.array([profile for profile, _ in sample])
-    if len(sample) <= clusters:
-        return shares
-    weights = np.array([count for _, count in sample], dtype=float)
-    random = np.random.default_rng(0)
-    trials = [_trial(shares, weights, clusters, random) for _ in range(_RESTARTS)]
-    return min(trials, key=lambda trial: trial[0])[1]
-
-
-def _trial(
-    shares: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One run of k-means++ on the sample: its sum of squared distances, and its centres."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((shares[:, None] - centres) ** 2).sum(axis=2)
-
-    centres, odds = shares[:0], weights
+    """The centres of the trial that ends with the lowest sum of squared distances."""
+    trials = _seeds(points, clusters)
+    if trials.shape[1] < clusters:
+        return trials[0]
+    costs, running = np.full(len(trials), np.inf), np.arange(len(trials))
+    while len(running):
+        step = partial(kernels.cluster_sums, trials[running])
+        cells = points.select("profile").mapInArrow(step, "cell long, value double")
+        sums = kernels.total(cells, (len(running), clusters, clock.DAY_HOURS + 2))
+        sizes, cost = sums[..., -2:-1], sums[..., -1].sum(axis=1)
+        trials[running] = np.where(sizes, sums[..., :-2] / np.maximum(sizes, 1), trials[running])
+        gaining = cost < costs[running] * (1 - _LEAST_GAIN)
+        costs[running], running = cost, running[gaining]
+    return trials[costs.argmin()]
+
+
+def _seeds(points: DataFrame, clusters: int) -> np.ndarray:
+    """The k-means++ centres of every trial; fewer if there are not that many distinct profiles."""
+    entrants = points.select("profile", F.xxhash64("subreddit").alias("ticket"))
+    trials = np.empty((_TRIALS, 0, clock.DAY_HOURS))
     for _ in range(clusters):
-        centres = np.vstack([centres, random.choice(shares, p=odds / odds.sum())])
-        odds = weights * squared_distances(centres).min(axis=1)
-
-    best = (np.inf, centres)
-    while True:
-        distances = squared_distances(centres)
-        cost = weights @ distances.min(axis=1)
-        members = np.eye(clusters)[distances.argmin(axis=1)].T * weights
-        if cost >= best[0] or not members.any(axis=1).all():
-            return best
-        best = (cost, centres)
-        centres = members @ shares / members.sum(axis=1, keepdims=True)
+        offers = entrants.mapInArrow(
+            partial(kernels.seed_offers, trials), "trial long, lot double, profile array<double>"
+        )
+        drawn = offers.where(F.col("lot") < np.inf).groupBy("trial").agg(F.min_by("profile", "lot"))
+        if not (winners := sorted(drawn.collect())):
+            break
+        trials = np.append(trials, [[profile] for _, profile in winners], axis=1)
+    return trials

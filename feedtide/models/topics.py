@@ -1,115 +1,116 @@
-"""Topics learned from the headlines, and each site's daily mix of them."""
+"""Topics learned from the headlines, and each site's daily mix of them.
 
-import math
+This is spherical k-means (Dhillon and Modha, "Concept decompositions for large sparse text data",
+2001). A headline is the unit vector of its terms, weighted by their rarity. Terms are hashed into a
+fixed number of buckets, so the model has a bounded size although no term is left out. Every pass
+sees all headlines and sums integers, so the result does not depend on how they are partitioned.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.operators.relational import never_broadcast, no_rows
-from feedtide.operators.titles import with_wording
-from feedtide.runtime import cached, materialize, spread
-from feedtide.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema_of
+from feedtide.models import kernels
+from feedtide.operators.relational import with_costly_column
+from feedtide.runtime import materialize
 
 TOPICS = 8
 LABEL_TERMS = 6
+BUCKETS = 2**18
 
-# The model is a matrix of topics by vocabulary that every task holds, so both are fixed in size.
-VOCABULARY = 50_000
+# Training ends once a pass raises the summed cosines by less than this share.
+_LEAST_GAIN = 0.002
 
-# Words in a larger share of the headlines act as stop words, in whatever language.
-COMMON_SHARE = 0.08
+# A run of letters and numbers, or one character of a script that is written without spaces.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+_TERM = rf"[{_UNSPACED}]|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
 
-# A word in a smaller share and number of headlines belongs to a single story, not to a topic.
-_RARE_SHARE = 0.002
-_ENOUGH_HEADLINES = 200
 
-_BATCHES = 15
-_SMALLEST_BATCH = 2_000
+@dataclass(frozen=True)
+class TopicModel:
+    """The sorted ``buckets`` in use, the ``rarity`` of each, and a unit vector for each topic."""
 
-_MIX = schema_of(site=TEXT, day=DATE, topic=INT, top_terms=TEXT, headlines=LONG, share=DOUBLE)
+    buckets: np.ndarray
+    rarity: np.ndarray
+    centres: np.ndarray
 
+    def topic_of(self, terms: Column | str) -> Column:
+        """The topic nearest to an array of terms; null if that is empty."""
+        if not len(self.buckets):
+            return F.lit(None).cast("int")
+        nearest = partial(kernels.nearest_topics, self.buckets, self.rarity, self.centres)
 
-def documents(titles: DataFrame) -> DataFrame:
-    """Each ``wording`` once, so that neither long stays nor syndication weigh on the topics."""
-    wordings = with_wording(titles.select("title").distinct()).select("wording").distinct()
-    corpus = spread(materialize(wordings, "corpus"), "wording")
-    return corpus.withColumn("words", F.split("wording", " "))
+        def assign(headlines: pa.Array) -> pa.Array:
+            return pa.array(nearest(headlines)[0], pa.int32())
 
+        return F.when(F.size(terms) > 0, F.arrow_udf(assign, "int")(_buckets(terms)))
 
-def train(
-    corpus: DataFrame, topics: int = TOPICS, common_share: float = COMMON_SHARE, seed: int = 0
-) -> PipelineModel | None:
-    """Fit latent Dirichlet allocation to `documents`; ``None`` if they have no usable word.
 
-    The online optimizer learns from random batches that add up to at least one pass over the
-    corpus.
-    """
-    size = corpus.count()
-    if not size:
-        return None
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=VOCABULARY,
-        minDF=min(math.ceil(_RARE_SHARE * size), _ENOUGH_HEADLINES),
-        maxDF=math.ceil(common_share * size),
-        binary=True,
-    ).fit(corpus)
-    if not counter.vocabulary:
-        return None
-    allocation = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_BATCHES,
-        subsamplingRate=max(1 / _BATCHES, min(1.0, _SMALLEST_BATCH / size)),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        topicDistributionCol="mix",
-    )
-    with cached(counter.transform(corpus).select("features")) as vectors:
-        return PipelineModel([counter, allocation.fit(vectors)])
-
-
-def topic_labels(model: PipelineModel) -> list[str]:
-    """Each topic's most probable words, joined by spaces."""
-    counter, allocation = model.stages
-    vocabulary = counter.vocabulary
-    described = sorted(allocation.describeTopics(LABEL_TERMS).collect())
-    return [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
-
-
-def daily_mix(titles: DataFrame, corpus: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Per site, day and topic: its ``share`` of the day's distinct headlines, which sums to 1.
-
-    ``headlines`` counts those in which the topic is the strongest. A headline without any word of
-    the vocabulary has no topic and is left out.
+def terms_of(title: Column | str) -> Column:
+    """The distinct terms of a title, lower-cased and sorted."""
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(_TERM), 0)))
+
+
+def _buckets(terms: Column | str) -> Column:
+    return F.array_distinct(F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(BUCKETS))))
+
+
+def documents(titles: DataFrame) -> DataFrame:
+    """Each set of ``terms`` once, so that neither long stays nor syndication weigh on a topic."""
+    distinct = with_costly_column(titles.select("title").distinct(), "terms", terms_of("title"))
+    corpus = distinct.where(F.size("terms") > 0).select("terms").distinct()
+    return materialize(corpus.withColumn("buckets", _buckets("terms")), "corpus")
+
+
+def train(corpus: DataFrame, topics: int = TOPICS, seed: int = 0) -> TopicModel:
+    """Move the topics to the means of their `documents` until that gains next to nothing."""
+    usage = corpus.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    buckets, counts = (column.to_numpy() for column in usage.toArrow().sort_by("bucket").columns)
+    rarity = np.log((corpus.count() + 1) / counts)
+    centres = np.random.default_rng(seed).normal(size=(topics, len(buckets)))
+    fit = 0.0
+    while len(buckets):
+        step = partial(kernels.topic_sums, buckets, rarity, centres)
+        cells = corpus.select("buckets").mapInArrow(step, "cell long, value long")
+        sums = kernels.total(cells, centres.shape)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres, earlier_fit, fit = sums / np.maximum(lengths, 1), fit, lengths.sum()
+        if fit < earlier_fit * (1 + _LEAST_GAIN):
+            break
+    return TopicModel(buckets, rarity, centres)
+
+
+def topic_labels(corpus: DataFrame, model: TopicModel) -> DataFrame:
+    """Each ``topic`` with its ``top_terms``: those that it holds far more often than by chance."""
+    assigned = corpus.select("terms", model.topic_of("terms").alias("topic"))
+    uses = assigned.withColumn("term", F.explode("terms")).groupBy("term", "topic").count()
+    uses = materialize(uses, "terms")
+    sizes = dict(uses.groupBy("topic").sum("count").collect())
+    total = max(sum(sizes.values()), 1)
+    shares = [sizes.get(topic, 0) / total for topic in range(len(model.centres))]
+    by_chance = F.sum("count").over(Window.partitionBy("term")) * F.get(F.lit(shares), "topic")
+    telling = F.col("count") * F.log(F.col("count") / by_chance)
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("telling"), "term"))
+    ranked = uses.withColumn("telling", telling).withColumn("place", place)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    best = ranked.where(F.col("place") <= LABEL_TERMS)
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_terms"))
+
+
+def daily_mix(titles: DataFrame, corpus: DataFrame, model: TopicModel) -> DataFrame:
+    """Per site, day and topic: its ``headlines``, and their ``share`` of that day's.
+
+    Every distinct non-empty title counts once. One without a letter or number has the topic null.
     """
-    if model is None:
-        return no_rows(titles.sparkSession, _MIX)
-    mixes = model.transform(corpus).select("wording", vector_to_array("mix").alias("mix"))
-    shown = titles.select("site", F.col("scrape_date").alias("day"), "title").distinct()
-    weights = (
-        with_wording(shown)
-        .select("site", "day", "wording")
-        .distinct()
-        .join(never_broadcast(mixes), "wording")
-        .withColumn("strongest", F.array_position("mix", F.array_max("mix")) - 1)
-        .select("site", "day", "strongest", F.posexplode("mix").alias("topic", "weight"))
-        .where(F.col("weight") > 0)
-    )
-    totals = weights.groupBy("site", "day", "topic").agg(
-        F.count_if(F.col("topic") == F.col("strongest")).alias("headlines"),
-        F.sum("weight").alias("weight"),
-    )
-    return totals.select(
-        "site",
-        "day",
-        "topic",
-        F.get(F.lit(topic_labels(model)), "topic").alias("top_terms"),
-        "headlines",
-        (F.col("weight") / F.sum("weight").over(Window.partitionBy("site", "day"))).alias("share"),
-    )
+    shown = titles.where(F.col("title") != "")
+    shown = shown.select("site", F.col("scrape_date").alias("day"), "title").distinct()
+    assigned = with_costly_column(shown, "terms", terms_of("title"))
+    assigned = assigned.withColumn("topic", model.topic_of("terms"))
+    counts = assigned.groupBy("site", "day", "topic").agg(F.count("*").alias("headlines"))
+    share = F.col("headlines") / F.sum("headlines").over(Window.partitionBy("site", "day"))
+    labelled = counts.join(F.broadcast(topic_labels(corpus, model)), "topic", "left")
+    return labelled.select("site", "day", "topic", "top_terms", "headlines", share.alias("share"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.models import gain_forecast, post_forecast, rhythms, topics
+from feedtide.models import forecasts, gain_forecast, post_forecast, rhythms, topics
 from feedtide.runtime import materialize, scratch_path
 from feedtide.schemas import METRIC_KEY
 from feedtide.sources.dataset import Dataset
@@ -23,6 +23,7 @@ def post_upvote_forecast(
     posts = materialize(post_forecast.examples(Dataset(spark, folder).observations()), "examples")
     model = post_forecast.train(posts, held_out_from, model_path or scratch_path(spark, "model"))
     held_out = posts.where(F.col("first_seen").cast("date") >= held_out_from)
+    held_out = held_out.dropna(subset="later_upvotes")
     return post_forecast.predict(held_out, model).select(
         "post_id", "first_seen", "first_upvotes", "later_upvotes", "predicted_upvotes"
     )
@@ -38,8 +39,22 @@ def community_gain_forecast(
     hours = materialize(gain_forecast.examples(Dataset(spark, folder).observations()), "examples")
     model = gain_forecast.train(hours, held_out_from, model_path or scratch_path(spark, "model"))
     held_out = hours.dropna(subset="upvotes").where(F.col("snapshotted_on") >= held_out_from)
-    forecasts = gain_forecast.predict(held_out, model)
-    return forecasts.select(*METRIC_KEY, "upvotes", "predicted_upvotes")
+    predicted = gain_forecast.predict(held_out, model)
+    return predicted.select(*METRIC_KEY, "upvotes", "predicted_upvotes")
+
+
+def forecast_scoring(
+    spark: SparkSession,
+    folder: str,
+    held_out_from: date = HELD_OUT_FROM,
+    post_model: str | None = None,
+    community_model: str | None = None,
+) -> DataFrame:
+    """Save both models, then score every later post and community-hour from the saved copies."""
+    observations = Dataset(spark, folder).observations()
+    paths = [path or scratch_path(spark, "model") for path in (post_model, community_model)]
+    forecasts.train(observations, held_out_from, *paths)
+    return forecasts.score(observations, held_out_from, *paths)
 
 
 def community_rhythm_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 from datetime import timedelta
 from itertools import product
 from random import Random
@@ -13,6 +14,7 @@ from feedtide.plans import learning
 from feedtide.plans.learning import HELD_OUT_FROM
 from feedtide.schemas import OBSERVATION, TITLE
 from feedtide.sources.dataset import Dataset
+from feedtide.sources.store import TITLES
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, by_sql, stored_rows, tuples
 from tests.support.rows import fetch, frame, observation
@@ -61,6 +63,17 @@ def test_the_gain_model_beats_each_communitys_mean(spark, sample):
     assert (forecasts.predicted_upvotes - forecasts.upvotes).abs().mean() < 0.6 * naive_error
 
 
+def test_saved_models_score_rows_whose_outcome_is_unknown(spark, sample):
+    scores = learning.forecast_scoring(spark, sample).toPandas()
+    keys = scores.astype({"target_time": str}).values[:, :3]
+    assert_same_rows(keys, by_sql(sample, "due_forecasts"))
+    assert np.isfinite(scores.predicted_upvotes).all()
+    backtest = learning.post_upvote_forecast(spark, sample).toPandas()
+    both = backtest.merge(scores[scores.model == "post"], left_on="post_id", right_on="subject")
+    assert len(both) == len(backtest) < (scores.model == "post").sum()
+    assert np.allclose(both.predicted_upvotes_x, both.predicted_upvotes_y)
+
+
 def test_forecasts_do_not_see_the_future(spark, sample, tmp_path):
     """Multiplying all counts from one midnight on changes no forecast made before it."""
     changed_from = HELD_OUT_FROM + timedelta(days=2)
@@ -104,9 +117,7 @@ def posting_at(spark, hours_by_community):
     return frame(spark, OBSERVATION, rows * 2)
 
 
-@pytest.mark.parametrize("start_sample", [4, 2000])
-def test_rhythm_clusters_settle_near_the_best_split(spark, monkeypatch, start_sample):
-    monkeypatch.setattr(rhythms, "_START_SAMPLE", start_sample)
+def test_rhythm_clusters_settle_on_the_best_split(spark):
     random = Random(3)
     hours = {f"c{n}": [int(random.gauss(n * 3, 3)) % 24 for _ in range(40)] for n in range(8)}
     result = tuples(rhythms.rhythm_clusters(posting_at(spark, hours | {"too small": [1] * 23})))
@@ -121,11 +132,23 @@ def test_rhythm_clusters_settle_near_the_best_split(spark, monkeypatch, start_sa
     own, nearest = distances([row[3] for row in result])
     assert [row[4] for row in result] == pytest.approx(own)
     assert own == pytest.approx(nearest, abs=1e-3)
-    if start_sample >= len(hours):
-        splits = [(0, *rest) for rest in product(range(4), repeat=7) if set(rest) >= {1, 2, 3}]
-        assert (own**2).sum() == pytest.approx(
-            min((distances(split)[0] ** 2).sum() for split in splits)
-        )
+    splits = [(0, *rest) for rest in product(range(4), repeat=7) if set(rest) >= {1, 2, 3}]
+    best = min((distances(split)[0] ** 2).sum() for split in splits)
+    assert (own**2).sum() == pytest.approx(best)
+
+
+def test_rhythm_clusters_find_rare_rhythms_among_thousands(spark):
+    """Only the split that gives two lone communities a cluster each is near the best."""
+    kind = F.col("id") % 2_402
+    hour = F.when(kind < 2, 10 + kind).when(F.col("id") < 2_402, 1 + (kind % 3 > 0).cast("int"))
+    posts = spark.range(2_402 * 100).select(
+        kind.cast("string").alias("subreddit"),
+        F.col("id").cast("string").alias("name"),
+        (hour.otherwise(0) * 3600.0).alias("created_utc"),
+    )
+    result = rhythms.rhythm_clusters(posts).toPandas()
+    assert sorted(result.cluster_id.value_counts()) == [1, 1, 800, 1_600]
+    assert (result.distance**2).sum() == pytest.approx(0)
 
 
 @pytest.mark.parametrize("peaks, clusters", [([], 0), ([5], 1), ([5, 5, 17], 2)])
@@ -137,7 +160,7 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, peaks, clusters):
 
 
 def test_topics_separate_sites_that_write_about_different_things(spark):
-    random, rows = Random(0), fetch("03-30", "", "Menu", site="sport")
+    random, rows = Random(0), []
     for site in ("sport", "money"):
         vocabulary = [f"{site}{number}" for number in range(80)]
         rows += fetch(
@@ -147,20 +170,24 @@ def test_topics_separate_sites_that_write_about_different_things(spark):
         )
     titles = frame(spark, TITLE, rows)
     corpus = topics.documents(titles)
-    mix = topics.daily_mix(titles, corpus, topics.train(corpus, topics=2))
-    leading = mix.where(F.col("share") > 0.8).collect()
+    model = topics.train(corpus, topics=2)
+    assert np.array_equal(model.centres, topics.train(corpus.repartition(3), topics=2).centres)
+    leading = topics.daily_mix(titles, corpus, model).where(F.col("share") > 0.8).collect()
     assert len({row.topic for row in leading}) == 2
     for row in leading:
         assert row.headlines == 400
         assert all(term.startswith(row.site) for term in row.top_terms.split())
 
 
-def test_each_days_topic_shares_sum_to_one(spark, dataset):
-    totals = learning.headline_topics(spark, dataset).groupBy("site", "day").sum("share").collect()
-    assert [total for _, _, total in totals] == pytest.approx([1] * len(totals))
-    assert bool(totals) == bool(stored_rows(dataset, "scraped_titles"))
+def test_every_headline_of_a_day_is_counted(spark, dataset):
+    mix = learning.headline_topics(spark, dataset)
+    totals = mix.groupBy("site", "day").sum("headlines", "share")
+    shown = {(r["site"], r["scrape_date"], r["title"]) for r in stored_rows(dataset, TITLES.name)}
+    counts = Counter((site, day) for site, day, title in shown if title)
+    assert_same_rows(totals, [(*key, count, 1.0) for key, count in counts.items()])
 
 
-def test_headlines_without_a_telling_word_have_no_topics(spark, tmp_path):
-    folder = awkward.write_dataset(tmp_path, scraped_titles=fetch("03-30", "a b c d", "d c b a"))
-    assert learning.headline_topics(spark, folder).isEmpty()
+def test_short_unspaced_and_wordless_headlines(spark, tmp_path):
+    titles = fetch("03-30", "Menu", "\u677e\u6811\u6797", "?!", "")
+    mix = learning.headline_topics(spark, awkward.write_dataset(tmp_path, scraped_titles=titles))
+    assert_same_rows(mix.groupBy(F.isnull("topic")).sum("headlines"), [(False, 2), (True, 1)])
