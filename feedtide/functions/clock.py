@@ -57,14 +57,15 @@ def hour_bit(hour: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1), hour_of_day(hour))
 
 
+def second_of_day(time: Column | str) -> Column:
+    """Seconds from midnight to an ``HH:mm:ss`` time."""
+    minute, second = (F.substring(time, start, 2).cast("int") for start in (4, 7))
+    return hour_of(time) * HOUR_SECONDS + minute * 60 + second
+
+
 def epoch_second(day: Column | str, time: Column | str) -> Column:
     """Seconds from the epoch to a date and its ``HH:mm:ss`` time."""
-    return (
-        F.unix_date(day).cast("long") * DAY_SECONDS
-        + hour_of(time) * HOUR_SECONDS
-        + F.substring(time, 4, 2).cast("int") * 60
-        + F.substring(time, 7, 2).cast("int")
-    )
+    return F.unix_date(day).cast("long") * DAY_SECONDS + second_of_day(time)
 
 
 def seconds_of(timestamp: Column) -> Column:

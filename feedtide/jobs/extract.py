@@ -1,5 +1,7 @@
 """Extract: stored listing responses and front pages into the two raw tables."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -8,19 +10,15 @@ from pyspark.sql import functions as F
 from feedtide.jobs.ledger import claim_new_captures
 from feedtide.operators import listings, pages
 from feedtide.operators.listings import MAX_POSTS
-from feedtide.operators.relational import distinct_days
 from feedtide.runtime import cached
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.merge import quarantine
 from feedtide.sources.store import OBSERVATIONS, REJECTED_LISTINGS, TITLES, Store
-from feedtide.sources.table import Batch, Load, Table
-
-# Posts of up to this many days are written where they were parsed. More would make tiny files.
-_UNSHUFFLED_DAYS = 7
+from feedtide.sources.table import Load
 
 
 class StrictLoadError(ValueError):
-    """A strict load met a response or post that a lenient one would reject or fill with nulls."""
+    """A strict load met a response, post or rule that a lenient one would skip or patch up."""
 
 
 @dataclass(frozen=True)
@@ -62,7 +60,7 @@ def run_extract(
     if store.test:
         feeds = feeds.first_sources()
     posts = ingest_posts(store, feeds.listing_captures, feeds.watchlists, strict, post_limit)
-    titles = ingest_headlines(store, feeds.page_captures, feeds.site_lists)
+    titles = ingest_headlines(store, feeds.page_captures, feeds.site_lists, strict)
     return posts, titles
 
 
@@ -76,25 +74,21 @@ def ingest_posts(
     """Append the posts of the watched captures that are not loaded yet."""
     table = store.table(OBSERVATIONS).create()
     new, batch = claim_new_captures(store, table, listings.watched(captures, watchlists))
-    return append_posts(store, table, new, batch, strict, post_limit)
+    with parsed_posts(store, new, strict, post_limit) as posts:
+        return table.append(posts, batch)
 
 
-def append_posts(
-    store: Store,
-    table: Table,
-    captures: DataFrame,
-    batch: Batch | None = None,
-    strict: bool = False,
-    post_limit: int = MAX_POSTS,
-) -> Load:
-    """Parse ``captures`` once, quarantine the unreadable ones and append the others' posts."""
+@contextmanager
+def parsed_posts(
+    store: Store, captures: DataFrame, strict: bool = False, post_limit: int = MAX_POSTS
+) -> Iterator[DataFrame]:
+    """The posts of ``captures``, parsed once for the block. Unreadable captures are quarantined."""
     with cached(listings.parse_listings(captures, post_limit=post_limit)) as parsed:
         posts, rejects = listings.observations(parsed), listings.unreadable(parsed)
         if strict:
             _require_sound(posts, rejects)
         quarantine(store.table(REJECTED_LISTINGS), rejects)
-        days = distinct_days(parsed, F.col("fetched_at").cast("date"))
-        return table.append(posts, batch, rebalance=len(days) > _UNSHUFFLED_DAYS)
+        yield posts
 
 
 def _require_sound(posts: DataFrame, rejects: DataFrame) -> None:
@@ -107,8 +101,36 @@ def _require_sound(posts: DataFrame, rejects: DataFrame) -> None:
         )
 
 
-def ingest_headlines(store: Store, captures: DataFrame, site_lists: DataFrame) -> Load:
+def ingest_headlines(
+    store: Store, captures: DataFrame, site_lists: DataFrame, strict: bool = False
+) -> Load:
     """Append the titles of the listed sites' pages that are not loaded yet."""
+    if strict:
+        require_sound_rules(site_lists)
+    table, rules = store.table(TITLES).create(), pages.selector_rules(site_lists)
+    new, batch = claim_new_captures(store, table, pages.listed(captures, rules))
+    return table.append(pages.page_titles(new, rules), batch)
+
+
+def require_sound_rules(site_lists: DataFrame) -> None:
+    if found := pages.malformed_rules(site_lists).first():
+        raise StrictLoadError(f"{found.site} has a malformed rule: {found.rule}")
+
+
+def recover_headlines(
+    store: Store, captures: DataFrame, site_lists: DataFrame, added_rules: DataFrame
+) -> Load:
+    """Append the titles that ``added_rules`` find on stored pages and the listed rules have missed.
+
+    ``added_rules`` has the ``site``, ``tag`` and ``attributes`` of rules for sites that are already
+    listed. A page is replayed once per set of added rules, so a rerun appends nothing. Afterwards,
+    add the rules to the site lists.
+    """
     table = store.table(TITLES).create()
-    new, batch = claim_new_captures(store, table, pages.listed(captures, site_lists))
-    return table.append(pages.page_titles(new, pages.selector_rules(site_lists)), batch)
+    rule = F.xxhash64("tag", F.sort_array(F.map_entries("attributes")))
+    mended = added_rules.groupBy("site").agg(F.sort_array(F.collect_set(rule)).alias("added"))
+    replays = captures.join(mended, "site")
+    replays = replays.withColumn("capture_id", F.xxhash64("capture_id", "added")).drop("added")
+    new, batch = claim_new_captures(store, table, replays, purpose="replay_ledger")
+    rules = pages.selector_rules(site_lists), added_rules.withColumn("rule_pos", F.lit(1))
+    return table.append(pages.gained_titles(new, *rules), batch)

@@ -20,10 +20,10 @@ _ENTRY = schema_of(capture_id=LONG, fetched_on=DATE, run=TEXT)
 
 
 def claim_new_captures(
-    store: Store, target: Table, captures: DataFrame
+    store: Store, target: Table, captures: DataFrame, purpose: str = "ledger"
 ) -> tuple[DataFrame, Batch | None]:
     """The captures that ``target`` has not taken, and the batch as which to write their rows."""
-    ledger = store.table(TableSpec(f"{target.spec.name}_ledger", _ENTRY, day="fetched_on"))
+    ledger = store.table(TableSpec(f"{target.spec.name}_{purpose}", _ENTRY, day="fetched_on"))
     batch = Batch(f"extract-{uuid4().hex}", 0)
     fetched_on = F.col("fetched_at").cast("date")
     entries = captures.select("capture_id", fetched_on, F.lit(batch.writer)).toDF(*_ENTRY.names)

@@ -50,13 +50,24 @@ class Hourly:
         """The distinct hours that hold rows."""
         return self.rows.select(*self.stamp()).distinct()
 
+    def starts(self) -> set[datetime]:
+        """When each of those hours begins. That is at most 24 values per day."""
+        return {datetime.combine(day, time(hour)) for day, hour in self.hours().collect()}
+
     def during(self, starts: list[datetime]) -> DataFrame:
         """The rows of the hours that begin at ``starts``, from only those days' partitions."""
         on_days = self.rows.where(self.day.isin(sorted({start.date() for start in starts})))
+        return self._where_hour(on_days, "IN", starts)
+
+    def outside(self, starts: list[datetime]) -> DataFrame:
+        """The rows of all other hours."""
+        return self._where_hour(self.rows, "NOT IN", starts) if starts else self.rows
+
+    def _where_hour(self, rows: DataFrame, operator: str, starts: list[datetime]) -> DataFrame:
         # As SQL text, hundreds of hours reach the JVM in one call instead of one each.
         hours = ", ".join(str(clock.epoch_hour_of(start)) for start in starts)
-        stamped = on_days.withColumn("_hour", clock.epoch_hour(self.day, self.hour))
-        return stamped.where(f"_hour IN ({hours or 'NULL'})").drop("_hour")
+        stamped = rows.withColumn("_hour", clock.epoch_hour(self.day, self.hour))
+        return stamped.where(f"_hour {operator} ({hours or 'NULL'})").drop("_hour")
 
 
 def missing_hours(

@@ -133,11 +133,10 @@ def anchored_metrics(
     if calendar is None:
         calendar = snapshot_calendar(facts)
     columns = ["post_id", "subreddit", "snapshotted_on", "snapshotted_hour", *COUNTERS.values()]
-    # Both kinds of pairs read this one shuffle. A semi join would be moved below it and repeat it.
+    # Both kinds of pairs read this one shuffle.
     by_post = facts.where(F.col("post_id").isNotNull()).select(*columns).repartition("post_id")
-    movers = by_post.join(posts_in_several_communities(facts, "post_id"), "post_id")
     crossing = (
-        _pairs_across_communities(movers, _anchored_numbers(calendar, bridge_days))
+        _pairs_across_communities(_of_movers(by_post), _anchored_numbers(calendar, bridge_days))
         .groupBy("subreddit", *snapshot_columns(F.col("hour")))
         .agg(*_measures())
     )
@@ -155,6 +154,14 @@ def posts_in_several_communities(rows: DataFrame, post: str) -> DataFrame:
     return memberships.groupBy(post).count().where(F.col("count") > 1).select(post)
 
 
+def _of_movers(facts: DataFrame) -> DataFrame:
+    """The facts of the posts that have more than one community."""
+    by_community = Window.partitionBy("post_id").orderBy("subreddit")
+    whole = by_community.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stays = F.first("subreddit").over(whole).eqNullSafe(F.last("subreddit").over(whole))
+    return facts.withColumn("stays", stays).where(~F.col("stays")).drop("stays")
+
+
 def _pairs_across_communities(facts: DataFrame, numbers: DataFrame) -> DataFrame:
     hourly = facts.withColumn("hour", snapshot_hour())
     numbered = join_null_safe(hourly, numbers, ["subreddit", "hour"], "inner")

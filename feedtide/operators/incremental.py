@@ -1,4 +1,4 @@
-"""The metrics of some days or hours, from as little of the fact table as will do."""
+"""The metrics of some hours, from as little of the fact table as will do."""
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -14,15 +14,8 @@ from feedtide.operators.facts import snapshot_hour
 from feedtide.operators.relational import BROADCAST_KEYS
 from feedtide.runtime import cached
 
-# Looking for the facts that are needed pays if the hours are this few and the facts this many.
+# More hours than this need most facts of their days anyway.
 FEW_HOURS = 12
-MANY_FACTS = 3_000_000
-
-
-def metrics_of_days(facts: DataFrame, days: list[date], bridge_days: int) -> DataFrame:
-    """The metric rows of ``days``."""
-    metrics = gains.anchored_metrics(_in_reach(facts, days, bridge_days), bridge_days)
-    return metrics.where(F.col("snapshotted_on").isin(days))
 
 
 @contextmanager
@@ -37,7 +30,7 @@ def metrics_of_hours(
     too many, sent to the scan as a filter.
     """
     facts = _in_reach(facts, {start.date() for start in starts}, bridge_days)
-    if len(starts) > FEW_HOURS or facts.count() < MANY_FACTS:
+    if len(starts) > FEW_HOURS:
         yield Hourly.snapshots(gains.anchored_metrics(facts, bridge_days)).during(starts)
         return
 

@@ -5,8 +5,10 @@ from datetime import date
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedtide.runtime import materialize
@@ -26,6 +28,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def few_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """Rows that a job has worked out itself. They travel in the plan, so no Python task starts."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
@@ -65,6 +73,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two longs, together 128 bits, that tell rows apart by these columns. Null equals null."""
+    # Hashes skip nulls, so their places are hashed too.
+    values = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(F.lit(half), *values).alias(f"digest_{half}") for half in (1, 2)]
+
+
 def salt(column: str) -> Column:
     """Which of `SALTS` parts a row belongs to. It is the same when a lost task is repeated."""
     return F.pmod(F.xxhash64(column), F.lit(SALTS))

@@ -5,11 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtide.jobs.extract import Feeds, ingest_headlines, ingest_posts, run_extract
+from feedtide.jobs.extract import (
+    Feeds,
+    ingest_headlines,
+    ingest_posts,
+    recover_headlines,
+    run_extract,
+)
 from feedtide.operators import listings, pages
 from feedtide.operators.backlog import Hourly
 from feedtide.plans.workspace import labelled, scratch_store
-from feedtide.reports import polling
+from feedtide.reports import polling, selectors
+from feedtide.runtime import materialize
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.merge import quarantine
 from feedtide.sources.store import OBSERVATIONS, REJECTED_LISTINGS, TITLES
@@ -69,6 +76,18 @@ def headline_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_headlines(scratch_store(data), data.page_captures(), data.site_lists()).read()
 
 
+def headline_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The titles won back by giving each redesigned site its best suggested rule."""
+    data = Dataset(spark, folder)
+    store = scratch_store(data, TITLES)
+    captures, site_lists = data.page_captures(), data.site_lists()
+    ingest_headlines(store, captures, site_lists)
+    rules = pages.selector_rules(site_lists)
+    suggested = selectors.rule_suggestions(captures, rules, data.titles())
+    added_rules = materialize(selectors.best_rules(suggested), "rules")
+    return recover_headlines(store, captures, site_lists, added_rules).read()
+
+
 def extract_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the extract on top of the stored raw tables, and count what each day gains."""
     data = Dataset(spark, folder)

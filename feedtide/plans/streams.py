@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.plans.workspace import TODAY, scratch_store
+from feedtide.reports.quality import stage_counts
 from feedtide.runtime import scratch_path
 from feedtide.schemas import OBSERVATION, TITLE
 from feedtide.sources.dataset import Dataset
-from feedtide.sources.store import METRICS, Store
+from feedtide.sources.store import FACTS, METRICS, OBSERVATIONS, Store
 from feedtide.streaming import headlines, hourly, ingest, milestones, monitors
 from feedtide.streaming.landing import (
     LISTING_FEED,
@@ -62,6 +63,14 @@ def stream_hourly_refresh(spark: SparkSession, folder: str, today: date = TODAY)
     return _replayed(Dataset(spark, folder), start, OBSERVATION_FEED).table(METRICS).read()
 
 
+def stream_captures_to_metrics(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Each community-hour's raw rows, facts and metrics after the post feed has run as a stream."""
+    data = Dataset(spark, folder)
+    start = partial(hourly.start_post_feed, watchlists=data.watchlists(), today=today)
+    store = _replayed(data, start, LISTING_FEED)
+    return stage_counts(*[store.table(spec).read() for spec in (OBSERVATIONS, FACTS, METRICS)])
+
+
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's latest state per hour, upserted as observations arrive."""
     store = _replayed(Dataset(spark, folder), hourly.start_fact_upsert, OBSERVATION_FEED)

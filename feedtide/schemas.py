@@ -16,6 +16,9 @@ SHORT = T.ShortType()
 TEXT = T.StringType()
 TIMESTAMP = T.TimestampNTZType()
 
+# The text columns that hold a time of day.
+TIME_COLUMNS = ("apicall_time", "scrape_time", "snapshotted_at")
+
 
 def schema_of(base: T.StructType | None = None, /, **columns: T.DataType) -> T.StructType:
     """The columns of ``base``, if given, followed by ``columns``."""

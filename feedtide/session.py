@@ -14,6 +14,14 @@ _EVERYWHERE = {
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# The state of a stream that runs for years outgrows the heap.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On one machine, tasks and file listings are cheap, and idle cores and planning are what costs.
 _ONE_MACHINE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,7 +35,8 @@ _ONE_MACHINE = {
 
 def submitted_session(app_name: str) -> SparkSession:
     """The session of a command. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=_EVERYWHERE).getOrCreate()
+    settings = _EVERYWHERE | _LARGE_STATE
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
 def local_session(

@@ -13,19 +13,27 @@ from feedtide.sources.table import Table, TableSpec
 TEST_PREFIX = "test_"
 
 OBSERVATIONS = TableSpec(
-    "post_observations", schemas.OBSERVATION, day="apicall_date", order=("apicall_time",)
+    "post_observations",
+    schemas.OBSERVATION,
+    day="apicall_date",
+    order=("apicall_time",),
+    partition_prefix="rd_",
+)
+TITLES = TableSpec(
+    "scraped_titles", schemas.TITLE, day="scrape_date", order=("site",), partition_prefix="st_"
 )
-TITLES = TableSpec("scraped_titles", schemas.TITLE, day="scrape_date", order=("site",))
 FACTS = TableSpec(
     "post_snapshots",
     schemas.FACT,
     day="snapshotted_on",
     key=schemas.FACT_KEY,
     order=("snapshotted_hour",),
+    partition_prefix="frsh_",
 )
 METRICS = TableSpec(
     "subreddit_metrics", schemas.METRIC, day="snapshotted_on", order=schemas.METRIC_KEY
 )
+MAIN_TABLES = (OBSERVATIONS, TITLES, FACTS, METRICS)
 
 REJECTED_LISTINGS = TableSpec(
     "rejected_listings",

@@ -12,9 +12,10 @@ readers are never disturbed.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from operator import methodcaller
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,13 +32,20 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, partition column, key if it has one, and order within files."""
+    """A table's name, columns, partition column, key if it has one, and order within files.
+
+    With a ``partition_prefix``, a copy in a database has daily partitions whose names start with
+    it. ``fold`` reduces the rows of some days to those that matter: by default it drops exact
+    repeats, and in a table of revisions it drops the outdated ones.
+    """
 
     name: str
     schema: StructType
     day: str
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    partition_prefix: str = ""
+    fold: Callable[[DataFrame], DataFrame] = methodcaller("distinct")
 
 
 class Batch(NamedTuple):
@@ -90,27 +98,22 @@ class Table:
     def read_after(self, day: date) -> DataFrame:
         return self.read(self.days(after=day))
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> "Load":
-        """Add ``rows``, matching columns by name.
+    def folded(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows as compaction would leave them."""
+        return self.spec.fold(self.read(days))
 
-        Rebalancing gives a small day one file and splits a large one over many tasks. Without it
-        nothing is shuffled, and every task writes a file for each day that it holds.
-        """
-        return self.replace([], rows, batch, rebalance)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> "Load":
+        """Add ``rows``, matching columns by name."""
+        return self.replace([], rows, batch)
 
     def replace(
-        self,
-        days: Iterable[date],
-        rows: DataFrame,
-        batch: Batch | None = None,
-        rebalance: bool = True,
-        tag: str = "rows",
+        self, days: Iterable[date], rows: DataFrame, batch: Batch | None = None, tag: str = "rows"
     ) -> "Load":
         """In one step, drop the stored rows of ``days`` and add ``rows``, of any days."""
         if self.has_taken(batch):
             return Load(self)
         name = f"{tag}-{uuid4().hex}"
-        written = self._write(name, rows, rebalance)
+        written = self._write(name, rows)
         dropped = {day.isoformat() for day in days}
         kept = {load: sorted(set(held) - dropped) for load, held in self._manifest.loads.items()}
         self._commit(
@@ -133,13 +136,12 @@ class Table:
         reader = spark.read.schema(schema_of(schema, load=TEXT))
         return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
-    def _write(self, load: str, rows: DataFrame, rebalance: bool) -> list[str]:
+    def _write(self, load: str, rows: DataFrame) -> list[str]:
         """Write the files of a load and return its days."""
         spec, folder = self.spec, self.folder.child(f"load={load}")
         typed = rows.select(*spec.schema.names).to(spec.schema)
-        if rebalance:
-            typed = typed.hint("rebalance", spec.day)
-        arranged = typed.sortWithinPartitions(spec.day, *spec.order)
+        # Rebalancing gives a small day one file and splits a large one over many tasks.
+        arranged = typed.hint("rebalance", spec.day).sortWithinPartitions(spec.day, *spec.order)
         arranged.write.partitionBy(spec.day).parquet(folder.path)
         try:
             return [date.fromisoformat(day).isoformat() for day in folder.partitions()]

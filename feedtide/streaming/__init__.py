@@ -1,7 +1,8 @@
 """Structured Streaming jobs over a landing folder.
 
-Collectors deliver rows days late, and none may be dropped, so no watermark could ever expire a
-state store's contents. The streams keep their state in date-partitioned tables instead, of which a
-micro-batch touches only the days it needs. Every write is either tied to its micro-batch or safe to
-repeat, so a stream resumes after a stop without losing or repeating rows.
+Collectors deliver rows days late, and none may be dropped, so no stream has a watermark. State that
+is keyed by date lives in date-partitioned tables, and other state in Spark's state store. Where a
+late row can revise a result, a micro-batch appends the revision and the reader keeps the best one.
+Every write is either tied to its micro-batch or safe to repeat, so a stream resumes after a stop
+without losing or repeating rows.
 """

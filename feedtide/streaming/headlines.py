@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedtide.functions import clock
 from feedtide.operators.listings import parse_listings, ranked_posts
 from feedtide.operators.relational import distinct_days, salted_join
-from feedtide.operators.titles import scraped_second, title_spans, with_wording
+from feedtide.operators.titles import scraped_second, with_wording
+from feedtide.runtime import cached, materialize
 from feedtide.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
-from feedtide.sources.merge import apply_changes, planned_changes
 from feedtide.sources.store import Store
 from feedtide.sources.table import Batch, TableSpec
-from feedtide.streaming.landing import LISTING_FEED, TITLE_FEED, Landing
+from feedtide.streaming.landing import LISTING_FEED, TITLE_FEED, Landing, arrival
 
 MATCH_REACH_SECONDS = 2 * clock.HOUR_SECONDS
 
@@ -22,11 +22,19 @@ MATCH_REACH_SECONDS = 2 * clock.HOUR_SECONDS
 # and the last stand for all. It divides a day.
 _SLOT_SECONDS = 2 * MATCH_REACH_SECONDS
 
+_MATCH = ["post_id", "wording", "site"]
+
+
+def _fullest_matches(revisions: DataFrame) -> DataFrame:
+    """New rows can only add to a match, so its fullest revision is its latest."""
+    return revisions.groupBy(*_MATCH, "fetched_on").agg(
+        F.min("first_matched_at").alias("first_matched_at"), F.max("captures").alias("captures")
+    )
+
+
 _FIRST_SIGHTING = schema_of(site=TEXT, title=TEXT, first_seen=TIMESTAMP, first_seen_on=DATE)
-REGISTER = TableSpec(
-    "headline_register", _FIRST_SIGHTING, day="first_seen_on", key=("site", "title")
-)
 ANNOUNCEMENTS = TableSpec("headline_announcements", _FIRST_SIGHTING, day="first_seen_on")
+CORRECTIONS = TableSpec("headline_corrections", _FIRST_SIGHTING, day="first_seen_on")
 
 POST_WORDINGS = TableSpec(
     "post_wordings",
@@ -49,56 +57,65 @@ DAILY_MATCHES = TableSpec(
         fetched_on=DATE,
     ),
     day="fetched_on",
+    fold=_fullest_matches,
 )
 
-_MATCH = ["post_id", "wording", "site"]
-
 
 def start_new_headlines(landing: Landing, store: Store) -> StreamingQuery:
     """Announce each site's titles once, and keep a register of when each was first seen.
 
-    A late, earlier sighting corrects the register but is not announced again.
+    A late, earlier sighting corrects the register but is not announced again. The state store knows
+    the titles seen so far, so a micro-batch reads no table.
     """
 
-    def announce(titles: DataFrame, batch: Batch) -> None:
-        register = store.table(REGISTER)
-        first_seen = clock.timestamp_at("first_second")
-        sightings = title_spans(titles).withColumns(
-            {"first_seen": first_seen, "first_seen_on": first_seen.cast("date")}
-        )
-        # The register is written last: until then, a repeated batch finds the same titles new.
-        with planned_changes(register, sightings, _earlier) as changes:
-            store.table(ANNOUNCEMENTS).append(changes.where(F.col("replaces_day").isNull()), batch)
-            apply_changes(register, changes, batch)
+    def announce(changes: DataFrame, batch: Batch) -> None:
+        store.table(ANNOUNCEMENTS).append(changes.where("is_new"), batch)
+        store.table(CORRECTIONS).append(changes.where(~F.col("is_new")), batch)
 
     titles = landing.stream(TITLE_FEED).where(F.col("title") != "")
-    return landing.start(titles, store, REGISTER, announce)
+    titles = titles.withColumns({"second": scraped_second(), "arrival": arrival()})
+    register = titles.groupBy("site", "title").agg(
+        F.min(F.struct("second", "arrival")).alias("first"),
+        (F.min("arrival") == F.max("arrival")).alias("is_new"),
+    )
+    first_seen = clock.timestamp_at("first.second")
+    changes = register.where(F.col("first.arrival") == arrival()).withColumns(
+        {"first_seen": first_seen, "first_seen_on": first_seen.cast("date")}
+    )
+    return landing.start_on_updates(changes, store, ANNOUNCEMENTS, announce)
 
 
 def first_sightings(store: Store) -> DataFrame:
-    return store.table(REGISTER).read().drop(REGISTER.day)
-
-
-def _earlier(stored: Column, incoming: Column) -> Column:
-    return F.when(incoming["first_seen"] < stored["first_seen"], incoming).otherwise(stored)
+    """The register: each announced title with its earliest sighting so far."""
+    sightings = store.table(ANNOUNCEMENTS).read().union(store.table(CORRECTIONS).read())
+    return sightings.groupBy("site", "title").agg(F.min("first_seen").alias("first_seen"))
 
 
 def start_headline_post_matches(landing: Landing, store: Store) -> StreamingQuery:
     """Match posts with headlines of the same wording that were scraped within two hours of them.
 
-    Both feeds are stored in reduced form. A micro-batch then matches anew only the days that its
-    rows can affect, so it does not matter which side arrives first, or how late.
+    Both feeds are stored in reduced form. A micro-batch then matches anew only its own wordings, on
+    the days that its rows can affect, so it does not matter which side arrives first, or how late.
     """
 
     def match(rows: DataFrame, batch: Batch) -> None:
         posts, headlines = store.table(POST_WORDINGS), store.table(HEADLINE_WORDINGS)
         is_title = F.col("capture_id").isNull()
-        posts.append(_post_wordings(rows.where(~is_title).drop(*TITLE_FEED.schema.names)), batch)
-        headlines.append(_headline_wordings(rows.where(is_title)), batch)
-        if days := set(posts.days()).intersection(distinct_days(rows, _days_in_reach())):
+        with (
+            cached(_post_wordings(rows.where(~is_title).drop(*TITLE_FEED.schema.names))) as posted,
+            cached(_headline_wordings(rows.where(is_title))) as scraped,
+        ):
+            posts.append(posted, batch)
+            headlines.append(scraped, batch)
+            # Read back, these have a measured size, so Spark broadcasts them when they are few.
+            touched = materialize(_touched(posted, scraped), "wordings")
+        if days := set(posts.days()).intersection(distinct_days(touched, "fetched_on")):
             nearby = {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
-            matches = _daily_matches(posts.read(days), headlines.read(nearby))
-            store.table(DAILY_MATCHES).replace(days, matches)
+            matches = _daily_matches(
+                posts.read(days).join(touched, ["wording", "fetched_on"], "left_semi"),
+                headlines.read(nearby).join(touched, "wording", "left_semi"),
+            )
+            store.table(DAILY_MATCHES).append(matches, batch)
 
     listings, titles = landing.stream(LISTING_FEED), landing.stream(TITLE_FEED)
     both = listings.unionByName(titles, allowMissingColumns=True)
@@ -107,20 +124,17 @@ def start_headline_post_matches(landing: Landing, store: Store) -> StreamingQuer
 
 def headline_post_matches(store: Store) -> DataFrame:
     """Per post, wording and site: the first matching sighting, and the captures that match."""
-    daily = store.table(DAILY_MATCHES).read()
+    daily = store.table(DAILY_MATCHES).folded()
     return daily.groupBy(*_MATCH).agg(
         F.min("first_matched_at").alias("first_matched_at"), F.sum("captures").alias("captures")
     )
 
 
-def _days_in_reach() -> Column:
-    """The days whose matches a row of either feed can change."""
-    shifts = (-MATCH_REACH_SECONDS, MATCH_REACH_SECONDS)
-    moments = [
-        F.col("fetched_at"),
-        *[clock.timestamp_at(scraped_second() + shift) for shift in shifts],
-    ]
-    return F.explode(F.array(*[moment.cast("date") for moment in moments]))
+def _touched(posts: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Each ``wording`` of new rows, with every day ``fetched_on`` whose matches they can change."""
+    ends = F.col("first_second") - MATCH_REACH_SECONDS, F.col("last_second") + MATCH_REACH_SECONDS
+    days = F.explode(F.array(*[clock.timestamp_at(end).cast("date") for end in ends]))
+    return posts.select("wording", "fetched_on").union(headlines.select("wording", days)).distinct()
 
 
 def _slot(second: Column) -> Column:

@@ -1,23 +1,22 @@
 """Two ways to keep hourly facts current: load an hour when it closes, or upsert as rows arrive."""
 
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.functions import clock
-from feedtide.jobs.transform import Schedule, backfill_facts
+from feedtide.jobs.extract import parsed_posts
+from feedtide.jobs.refresh import CLOSED_HOURS, refresh
+from feedtide.jobs.transform import Schedule
 from feedtide.operators.facts import CANDIDATE, candidates, nameless, winners
-from feedtide.operators.incremental import metrics_of_days
-from feedtide.sources.merge import fold_into_days
-from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS, OBSERVATIONS, Store
+from feedtide.operators.listings import watched
+from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS, Store
 from feedtide.sources.table import Batch
-from feedtide.streaming.landing import OBSERVATION_FEED, Landing
+from feedtide.streaming.landing import LISTING_FEED, OBSERVATION_FEED, Landing
 
-# Facts that keep the columns on which a later observation of the same second can still beat them.
-LIVE_FACTS = replace(FACTS, name="live_post_snapshots", schema=CANDIDATE)
+# Each micro-batch's winners, with the columns on which a later observation can still beat them.
+LIVE_FACTS = replace(FACTS, name="live_post_snapshots", schema=CANDIDATE, fold=winners)
 
 
 def start_hourly_refresh(
@@ -25,50 +24,44 @@ def start_hourly_refresh(
 ) -> StreamingQuery:
     """Store the observations that land, and load the facts and metrics of each hour that closes.
 
-    An hour closes when an observation of a later one arrives; until then its rows wait in the raw
-    table. ``today`` defaults to the UTC date at each micro-batch.
+    See `feedtide.jobs.refresh`. ``today`` defaults to the UTC date at each micro-batch.
     """
 
-    def refresh(observations: DataFrame, batch: Batch) -> None:
-        store.table(OBSERVATIONS).append(observations, batch)
-        if earliest := observations.agg(F.min("apicall_date")).first()[0]:
-            _load_closed_hours(store, earliest, today or datetime.now(UTC).date())
+    def load(observations: DataFrame, batch: Batch) -> None:
+        refresh(store, observations, batch, _schedule(today))
 
-    return landing.start(landing.stream(OBSERVATION_FEED), store, METRICS, refresh)
+    return landing.start(landing.stream(OBSERVATION_FEED), store, METRICS, load)
 
 
-def _load_closed_hours(store: Store, earliest_new: date, today: date) -> None:
-    """Append the facts of the hours that have closed, then write the metrics of their days.
+def start_post_feed(
+    landing: Landing, store: Store, watchlists: DataFrame, today: date | None = None
+) -> StreamingQuery:
+    """The whole post feed: `start_hourly_refresh` on the watched listings that land."""
+
+    def load(captures: DataFrame, batch: Batch) -> None:
+        with parsed_posts(store, watched(captures, watchlists)) as posts:
+            refresh(store, posts, batch, _schedule(today))
+
+    return landing.start(landing.stream(LISTING_FEED), store, CLOSED_HOURS, load)
 
-    A post that changes community can pair with a later fact of the same day. So a day's metrics are
-    written anew until its last hour has closed, or they would depend on where batches end.
-    """
-    raw, metrics = store.table(OBSERVATIONS), store.table(METRICS)
-    newest_day = raw.days()[-1]
-    newest_hour = raw.read([newest_day]).agg(F.max(clock.hour_of("apicall_time"))).first()[0]
-    schedule = Schedule(today, closed_before=datetime.combine(newest_day, time(newest_hour)))
-    if metrics.days():
-        # Days before both the new rows and the newest metrics have nothing left to load.
-        open_days = (today - min(earliest_new, metrics.days()[-1])).days + 1
-        schedule = replace(schedule, lookback_days=min(schedule.lookback_days, open_days))
-
-    backfill_facts(store, raw.read_after(schedule.horizon), schedule)
-    facts = store.table(FACTS)
-    if days := facts.days(after=schedule.horizon):
-        in_reach = facts.read_after(schedule.partner_horizon)
-        metrics.replace(days, metrics_of_days(in_reach, days, schedule.bridge_days))
+
+def _schedule(today: date | None) -> Schedule:
+    return Schedule(today or datetime.now(UTC).date())
 
 
 def start_fact_upsert(landing: Landing, store: Store) -> StreamingQuery:
-    """Keep each post's latest state per hour, in open hours too and however late a row comes."""
+    """Keep each post's latest state per hour, in open hours too and however late a row comes.
+
+    A micro-batch only appends, so it costs what it holds. Read the result with `live_facts`.
+    """
 
     def merge(observations: DataFrame, batch: Batch) -> None:
         store.table(NAMELESS_OBSERVATIONS).append(nameless(observations), batch)
-        fold_into_days(store.table(LIVE_FACTS), candidates(observations), winners, batch)
+        store.table(LIVE_FACTS).append(winners(candidates(observations)), batch)
 
     return landing.start(landing.stream(OBSERVATION_FEED), store, LIVE_FACTS, merge)
 
 
 def live_facts(store: Store) -> DataFrame:
     """The facts that `start_fact_upsert` maintains, with the columns of the fact table."""
-    return store.table(LIVE_FACTS).read().select(*FACTS.schema.names)
+    return store.table(LIVE_FACTS).folded().select(*FACTS.schema.names)

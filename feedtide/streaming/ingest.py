@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedtide.jobs.extract import append_posts
+from feedtide.jobs.extract import parsed_posts
 from feedtide.operators.listings import watched
 from feedtide.operators.pages import page_titles, selector_rules
 from feedtide.schemas import INT, LONG, schema_of
@@ -26,7 +26,8 @@ def start_post_ingest(
     """Append the posts of each watched listing that lands, and quarantine unreadable ones."""
 
     def load(captures: DataFrame, batch: Batch) -> None:
-        append_posts(store, store.table(target), watched(captures, watchlists), batch)
+        with parsed_posts(store, watched(captures, watchlists)) as posts:
+            store.table(target).append(posts, batch)
 
     return landing.start(landing.stream(LISTING_FEED), store, target, load)
 

@@ -12,10 +12,13 @@ from feedtide import schemas
 from feedtide.functions import clock
 from feedtide.operators.facts import observed_second
 from feedtide.operators.titles import scraped_second
+from feedtide.runtime import cached
 from feedtide.sources.files import Folder
 from feedtide.sources.store import Store
 from feedtide.sources.table import Batch, TableSpec
 
+Handler = Callable[[DataFrame, Batch], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -26,6 +29,11 @@ class Feed:
     second: Callable[[], Column]
 
 
+def arrival() -> Column:
+    """A value that the rows of one micro-batch share with no other, and keep if it is repeated."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def _fetched_second() -> Column:
     return clock.seconds_of(F.col("fetched_at"))
 
@@ -67,7 +75,8 @@ class Landing:
         rows: DataFrame,
         store: Store,
         target: TableSpec,
-        handle: Callable[[DataFrame, Batch], None],
+        handle: Handler,
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start or resume the stream that feeds ``target``, whose folder holds the checkpoint."""
 
@@ -79,4 +88,19 @@ class Landing:
         checkpoint = store.table(target).create().folder.child("_checkpoint").path
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.foreachBatch(handle_numbered).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.outputMode(output_mode).option("checkpointLocation", checkpoint).start()
+
+    def start_on_updates(
+        self, totals: DataFrame, store: Store, target: TableSpec, handle: Handler
+    ) -> StreamingQuery:
+        """`start` for an aggregation: the handler gets the groups that a micro-batch touched."""
+
+        def handle_all(updates: DataFrame, batch: Batch) -> None:
+            # The state advances only as the updates are computed, which a repeated write skips.
+            # Coalescing sheds the aggregation's sort order, with which Spark cannot cache them.
+            tasks = int(updates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            with cached(updates.coalesce(tasks)) as rows:
+                if rows.count():
+                    handle(rows, batch)
+
+        return self.start(totals, store, target, handle_all, "update")

@@ -1,80 +1,77 @@
 """When each post first reaches 100, 1,000 and 10,000 upvotes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.functions import clock
 from feedtide.schemas import DATE, INT, TEXT, TIMESTAMP, schema_of
-from feedtide.sources.merge import upsert
 from feedtide.sources.store import Store
 from feedtide.sources.table import Batch, TableSpec
-from feedtide.streaming.landing import OBSERVATION_FEED, Landing
+from feedtide.streaming.landing import OBSERVATION_FEED, Landing, arrival
 
-MILESTONES = {"reached_100": 100, "reached_1000": 1_000, "reached_10000": 10_000}
+MILESTONES = (100, 1_000, 10_000)
 
-# Every post has a row, since its first sighting matters if it ever reaches a milestone.
-POST_MILESTONES = TableSpec(
-    "post_milestones",
+MILESTONE_REPORTS = TableSpec(
+    "milestone_reports",
     schema_of(
         post_id=TEXT,
+        milestone=INT,
+        reached_at=TIMESTAMP,
+        upvotes=INT,
         first_seen=TIMESTAMP,
-        **dict.fromkeys(MILESTONES, schema_of(at=TIMESTAMP, upvotes=INT)),
-        first_seen_on=DATE,
+        reached_on=DATE,
     ),
-    day="first_seen_on",
-    key=("post_id",),
+    day="reached_on",
 )
 
 
 def start_post_milestones(landing: Landing, store: Store) -> StreamingQuery:
-    """Keep the milestone table current. A late, earlier observation corrects what it holds."""
+    """Report each milestone when it is reached, and again if a late observation corrects it.
 
-    def merge(readings: DataFrame, batch: Batch) -> None:
-        upsert(store.table(POST_MILESTONES), _progress(readings), _earliest, batch)
+    The state store knows every post's first sighting, so a micro-batch reads no table.
+    """
+
+    def report(changes: DataFrame, batch: Batch) -> None:
+        store.table(MILESTONE_REPORTS).append(changes, batch)
 
     usable = landing.stream(OBSERVATION_FEED).dropna(subset=["name", "ups"])
-    readings = usable.select("name", "ups", OBSERVATION_FEED.second().alias("second"))
-    return landing.start(readings, store, POST_MILESTONES, merge)
+    readings = usable.withColumns({"second": OBSERVATION_FEED.second(), "arrival": arrival()})
+    return landing.start_on_updates(_changes(readings), store, MILESTONE_REPORTS, report)
 
 
 def reached_milestones(store: Store) -> DataFrame:
     """One row per post and milestone reached: when, with how many upvotes, and how quickly."""
-    levels = F.map_from_arrays(F.lit(list(MILESTONES.values())), F.array(*MILESTONES))
-    posts = store.table(POST_MILESTONES).read()
-    per_level = posts.select("*", F.explode(levels).alias("milestone", "reached"))
-    tracked = clock.seconds_of(F.col("reached.at")) - clock.seconds_of(F.col("first_seen"))
-    return per_level.where(F.col("reached").isNotNull()).select(
-        "post_id",
-        "milestone",
-        F.col("reached.at").alias("reached_at"),
-        "reached.upvotes",
+    reached_at = F.min("reached_at")
+    tracked = clock.seconds_of(reached_at) - clock.seconds_of(F.min("first_seen"))
+    reports = store.table(MILESTONE_REPORTS).read()
+    return reports.groupBy("post_id", "milestone").agg(
+        reached_at.alias("reached_at"),
+        F.min_by("upvotes", F.struct("reached_at", -F.col("upvotes"))).alias("upvotes"),
         tracked.alias("seconds_tracked"),
     )
 
 
-def _progress(readings: DataFrame) -> DataFrame:
-    def reached(level: int) -> Column:
-        # The smallest struct is the earliest reading and, among equals, the one with most upvotes.
-        reading = F.struct("second", (-F.col("ups")).alias("negated"))
-        first = F.min(F.when(F.col("ups") >= level, reading))
-        at, upvotes = clock.timestamp_at(first["second"]), -first["negated"]
-        return F.when(first.isNotNull(), F.struct(at.alias("at"), upvotes.alias("upvotes")))
-
-    per_post = readings.groupBy(F.col("name").alias("post_id")).agg(
-        clock.timestamp_at(F.min("second")).alias("first_seen"),
-        *[reached(level).alias(name) for name, level in MILESTONES.items()],
+def _changes(readings: DataFrame) -> DataFrame:
+    """The reports in which a reading of the current micro-batch has a part."""
+    # The smallest struct is the earliest reading and, among equals, the one with most upvotes.
+    reading = F.struct("second", (-F.col("ups").cast("long")).alias("negated"), "arrival")
+    firsts = [F.min(F.when(F.col("ups") >= level, reading)) for level in MILESTONES]
+    progress = readings.groupBy(F.col("name").alias("post_id")).agg(
+        F.min(F.struct("second", "arrival")).alias("first"),
+        F.map_from_arrays(F.lit(list(MILESTONES)), F.array(*firsts)).alias("levels"),
+    )
+    reached_at = clock.timestamp_at("reached.second")
+    return (
+        progress.select("*", F.explode("levels").alias("milestone", "reached"))
+        .where(F.col("reached").isNotNull())
+        .where(arrival().isin(F.col("reached.arrival"), F.col("first.arrival")))
+        .withColumns(
+            {
+                "reached_at": reached_at,
+                "upvotes": (-F.col("reached.negated")).cast("int"),
+                "first_seen": clock.timestamp_at("first.second"),
+                "reached_on": reached_at.cast("date"),
+            }
+        )
     )
-    return per_post.withColumn("first_seen_on", F.col("first_seen").cast("date"))
-
-
-def _earliest(stored: Column, incoming: Column) -> Column:
-    combined = stored
-    for name in ("first_seen", "first_seen_on"):
-        combined = combined.withField(name, F.least(stored[name], incoming[name]))
-    for name in MILESTONES:
-        old, new = stored[name], incoming[name]
-        wins_tie = (new["at"] == old["at"]) & (new["upvotes"] > old["upvotes"])
-        wins = old.isNull() | (new["at"] < old["at"]) | wins_tie
-        combined = combined.withField(name, F.when(wins, new).otherwise(old))
-    return combined

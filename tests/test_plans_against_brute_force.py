@@ -141,7 +141,8 @@ def test_selector_health(spark, dataset, served_pages):
     assert_same_rows(audits.selector_health(spark, dataset), expected)
 
 
-def test_selector_suggestions(spark, dataset, served_pages):
+@pytest.fixture(scope="session")
+def suggestions(dataset, served_pages):
     known = grouped((row["site"], row["title"]) for row in stored_rows(dataset, "scraped_titles"))
     candidates = grouped(
         ((page["site"], element.tag, token), brute_force.cleaned(element.text))
@@ -155,13 +156,28 @@ def test_selector_suggestions(spark, dataset, served_pages):
         (site, (-distinct(set(texts).intersection(known[site])), distinct(texts), tag, token))
         for (site, tag, token), texts in candidates.items()
     )
-    expected = [
+    return [
         (site, position, tag, token, -hits, texts)
         for site, scores in scored.items()
         for position, (hits, texts, tag, token) in enumerate(sorted(scores)[:3], 1)
         if hits
     ]
-    assert_same_rows(audits.selector_suggestions(spark, dataset), expected)
+
+
+def test_selector_suggestions(spark, dataset, suggestions):
+    assert_same_rows(audits.selector_suggestions(spark, dataset), suggestions)
+
+
+def test_headline_recovery(spark, dataset, pages, suggestions):
+    added = {row[0]: (row[2], {"class": row[3]}) for row in suggestions if row[1] == 1}
+    expected = [
+        (page["fetched_at"].date(), f"{page['fetched_at']:%H:%M:%S}", page["site"], title)
+        for page in pages
+        if page["site"] in added
+        for found in [[e.text for e in page["elements"] if e.matches(added[page["site"]])]]
+        for title in set(map(brute_force.cleaned, found)) - set(page["titles"])
+    ]
+    assert_same_rows(extract.headline_recovery(spark, dataset), expected)
 
 
 def test_story_groups(spark, dataset):

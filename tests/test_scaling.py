@@ -7,17 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide import runtime
-from feedtide.operators import facts, gains, listings, pages
-from feedtide.operators.incremental import metrics_of_days
+from feedtide.operators import facts, gains, graph, listings, pages
+from feedtide.operators.backlog import Hourly
+from feedtide.operators.incremental import metrics_of_hours
 from feedtide.operators.readings import readings
 from feedtide.operators.relational import number_rows, require_key, salted_join
+from feedtide.reports.communities import with_day_rank
+from feedtide.reports.quality import key_violations
 from feedtide.schemas import FACT_KEY
 from feedtide.sources.database import Database
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import FACTS, TITLES
 from tests.support.compare import assert_same_rows
 from tests.support.faults import configured, executed_plan
-from tests.support.rows import on
+from tests.support.rows import at
 
 
 @pytest.fixture(autouse=True)
@@ -62,14 +65,19 @@ def test_facts_are_reduced_before_their_only_shuffle(data):
 def test_metrics_shuffle_the_counters_once(data):
     plan = executed_plan(gains.anchored_metrics(data.facts()))
     assert len(re.findall(r"FileScan parquet \[[^]]*upvote_count", plan)) == 1
+    assert plan.count("FileScan parquet") <= 2
     assert "post_created_at" not in plan
 
 
+def test_the_key_audit_shuffles_no_whole_rows(data):
+    plan = executed_plan(key_violations(Hourly.observations(data.observations()), "name"))
+    assert not re.search("(Exchange|Aggregate).*created_at", plan)
+
+
 def test_metrics_of_a_day_scan_three_partitions(data, store):
     stored = store.table(FACTS).append(data.facts()).read()
-    scans = re.findall(
-        r"PartitionFilters: \[.*?]", executed_plan(metrics_of_days(stored, [on("03-08")], 2))
-    )
+    with metrics_of_hours(stored, [at(f"03-08 {hour:02d}:00") for hour in range(24)], 2) as metrics:
+        scans = re.findall(r"PartitionFilters: \[.*?]", executed_plan(metrics))
     assert scans
     assert all("2024-03-06,2024-03-07,2024-03-08" in scan for scan in scans)
 
@@ -130,6 +138,22 @@ def test_the_output_of_one_join_key_is_spread_over_tasks(spark):
     assert largest_task_share(joined) < 0.25
 
 
+def test_random_jumps_among_many_sites_are_spread_over_tasks(spark):
+    sites = spark.range(200_000).selectExpr("id AS node", "id")
+    edges = sites.selectExpr("id AS source", "id % 1000 AS target", "1 AS weight")
+    moves = graph._moves(sites, edges, 200_000, graph.DAMPING)
+    assert largest_task_share(moves.repartition(64, "id")) < 1.3 / 64
+
+
+def test_the_communities_of_one_day_are_ranked_by_several_tasks(spark):
+    daily = spark.range(200_000).selectExpr(
+        "string(id) AS subreddit", "1 AS day", "greatest(id div 100 - 999, 0) AS upvotes"
+    )
+    ranked = with_day_rank(daily)
+    assert ranked.where("day_rank = (1000 - upvotes) * 100 + 1").count() == 200_000
+    assert largest_task_share(ranked) < 0.25
+
+
 def test_scratch_space_is_the_sessions_shared_folder(spark):
     assert runtime.scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedtide.jobs.transform import Schedule, run_transform
-from feedtide.schemas import OBSERVATION
+from feedtide.schemas import METRIC, OBSERVATION
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS, OBSERVATIONS, TITLES
 from feedtide.streaming import headlines, hourly, ingest, milestones, monitors
@@ -24,7 +24,18 @@ from feedtide.streaming.landing import (
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same_rows, by_sql, stored_rows, tuples
 from tests.support.faults import stopping_before_commit
-from tests.support.rows import arrow_table, at, body, fetch, frame, listing, observation, on, post
+from tests.support.rows import (
+    arrow_table,
+    at,
+    body,
+    fetch,
+    frame,
+    listing,
+    metric,
+    observation,
+    on,
+    post,
+)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +71,15 @@ def run_disturbed(archive, landing, store):
     return run
 
 
+def rows_written_for(start, landing, store, feed, rows):
+    """How many rows one more micro-batch writes, over all tables."""
+    before = set(Path(store.root).rglob("*.parquet"))
+    deliver(landing, feed, rows)
+    start(landing, store).awaitTermination()
+    written = set(Path(store.root).rglob("*.parquet")) - before
+    return sum(pq.read_metadata(file).num_rows for file in written)
+
+
 def test_post_ingest(spark, archive, store, run_disturbed):
     start = partial(ingest.start_post_ingest, watchlists=Dataset(spark, archive).watchlists())
     run_disturbed(start, OBSERVATIONS, LISTING_FEED)
@@ -73,21 +93,26 @@ def test_headline_ingest(spark, archive, store, run_disturbed):
     assert_same_rows(store.table(TITLES).read().select("title"), expected)
 
 
-def test_fact_upsert(archive, store, run_disturbed):
+def test_fact_upsert(archive, landing, store, run_disturbed):
     run_disturbed(hourly.start_fact_upsert, hourly.LIVE_FACTS, OBSERVATION_FEED)
     assert_same_rows(hourly.live_facts(store), by_sql(archive, "latest_per_hour"))
     nameless = [
         row.values() for row in stored_rows(archive, OBSERVATIONS.name) if row["name"] is None
     ]
     assert_same_rows(store.table(NAMELESS_OBSERVATIONS).read(), nameless)
+    late = [stored_rows(archive, OBSERVATIONS.name)[0] | {"name": "late"}]
+    assert rows_written_for(hourly.start_fact_upsert, landing, store, OBSERVATION_FEED, late) == 1
 
 
-def test_new_headlines(archive, store, run_disturbed):
-    run_disturbed(headlines.start_new_headlines, headlines.REGISTER, TITLE_FEED)
+def test_new_headlines(archive, landing, store, run_disturbed):
+    run_disturbed(headlines.start_new_headlines, headlines.CORRECTIONS, TITLE_FEED)
     expected = by_sql(archive, "title_debuts")
     assert_same_rows(headlines.first_sightings(store), expected)
     announced = store.table(headlines.ANNOUNCEMENTS).read()
     assert_same_rows(announced.select("site", "title"), expected.select(["site", "title"]))
+    known = stored_rows(archive, TITLES.name)
+    late = [*known, known[0] | {"title": "late"}]
+    assert rows_written_for(headlines.start_new_headlines, landing, store, TITLE_FEED, late) == 1
 
 
 def test_capture_health(archive, store, run_disturbed):
@@ -100,18 +125,25 @@ def test_polling_sessions(archive, store, run_disturbed):
     assert_same_rows(monitors.polling_sessions(store), by_sql(archive, "polling_sessions"))
 
 
-def test_post_milestones(archive, store, run_disturbed):
-    run_disturbed(milestones.start_post_milestones, milestones.POST_MILESTONES, OBSERVATION_FEED)
+def test_post_milestones(archive, landing, store, run_disturbed):
+    run_disturbed(milestones.start_post_milestones, milestones.MILESTONE_REPORTS, OBSERVATION_FEED)
     assert_same_rows(milestones.reached_milestones(store), by_sql(archive, "post_milestones"))
+    known, start = stored_rows(archive, OBSERVATIONS.name), milestones.start_post_milestones
+    late = [*known, known[0] | {"name": "late", "ups": 100}]
+    assert rows_written_for(start, landing, store, OBSERVATION_FEED, late) == 1
 
 
-def test_headline_post_matches(archive, store, run_disturbed):
+def test_headline_post_matches(archive, landing, store, run_disturbed):
     run_disturbed(
         headlines.start_headline_post_matches, headlines.DAILY_MATCHES, LISTING_FEED, TITLE_FEED
     )
     assert_same_rows(
         headlines.headline_post_matches(store), by_sql(archive, "concurrent_headline_posts")
     )
+    matched_on = store.table(headlines.DAILY_MATCHES).days()[0]
+    late = fetch(f"{matched_on:%m-%d}", "no post repeats this")
+    start = headlines.start_headline_post_matches
+    assert rows_written_for(start, landing, store, TITLE_FEED, late) == 1
 
 
 def test_a_late_title_matches_up_to_exactly_two_hours_away_across_midnight(landing, store):
@@ -167,6 +199,21 @@ def test_hourly_refresh_equals_a_transform_of_the_closed_hours(spark, landing, s
     assert [row[2:5] for row in tuples(metrics.read())] == [(9, 2, 3 - 20)]
 
 
+def test_hourly_refresh_leaves_the_hours_of_other_jobs_alone(spark, landing, store):
+    stored = frame(spark, METRIC, [metric("03-30 03:00", 33), metric("03-30 09:00", 99)])
+    store.table(METRICS).append(stored)
+
+    def versions_after(*times):
+        rows = [observation(f"03-30 {time}", "p", int(time[:2])) for time in times]
+        deliver(landing, OBSERVATION_FEED, rows)
+        hourly.start_hourly_refresh(landing, store, on("03-31")).awaitTermination()
+        return store.table(FACTS).version, store.table(METRICS).version
+
+    assert versions_after("08:00", "09:00", "10:00", "11:00") == versions_after("11:30", "10:30")
+    gains = store.table(METRICS).read().select("snapshotted_hour", "upvotes")
+    assert_same_rows(gains, [(3, 33), (9, 99), (10, 1)])
+
+
 def test_a_stream_with_an_interval_keeps_taking_files(landing, store):
     deliver(landing, OBSERVATION_FEED, [observation("03-30 10:00", "p", 100)])
     query = milestones.start_post_milestones(replace(landing, interval="100 milliseconds"), store)

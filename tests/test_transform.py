@@ -78,7 +78,6 @@ def test_only_anchored_metrics_pair_a_post_across_communities(spark):
 @pytest.mark.parametrize("broadcast_keys", [0, 10_000])
 def test_a_few_hours_come_out_as_they_do_from_all_facts(spark, monkeypatch, broadcast_keys):
     monkeypatch.setattr(incremental, "BROADCAST_KEYS", broadcast_keys)
-    monkeypatch.setattr(incremental, "MANY_FACTS", 0)
     # So thinned out that the communities' outages differ.
     facts = frame(spark, FACT, Random(0).sample(awkward.tables(0)["post_snapshots"], 700))
     starts = [at(f"03-{day:02d} {hour:02d}:00") for day in (3, 4, 8, 10) for hour in (0, 11, 23)]
