@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
@@ -10,17 +10,19 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.jobs import history, maintenance, post_state, publish, sketches
-from feedtide.jobs.extract import Feeds, run_extract
+from feedtide.jobs.extract import Feeds, recover_headlines, require_sound_rules, run_extract
 from feedtide.jobs.transform import Schedule, run_transform
+from feedtide.models import forecasts
 from feedtide.operators.backlog import LOOKBACK_DAYS
 from feedtide.operators.gains import BRIDGE_DAYS
 from feedtide.operators.listings import MAX_POSTS
+from feedtide.operators.pages import malformed_rules, selector_rules
 from feedtide.plans import audits, engagement, extract, learning, news, storage, streams, transform
 from feedtide.session import submitted_session
 from feedtide.sources import raw_files
 from feedtide.sources.database import Database
 from feedtide.sources.dataset import Dataset
-from feedtide.sources.store import FACTS, METRICS, OBSERVATIONS, TITLES, Store
+from feedtide.sources.store import FACTS, MAIN_TABLES, OBSERVATIONS, TITLES, Store
 from feedtide.sources.table import TableSpec
 from feedtide.streaming import headlines, hourly, ingest, milestones, monitors
 from feedtide.streaming.landing import Landing
@@ -32,12 +34,13 @@ PLANS = {
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }
 
-TABLES = {spec.name: spec for spec in (OBSERVATIONS, TITLES, FACTS, METRICS)}
+TABLES = {spec.name: spec for spec in MAIN_TABLES}
 
 STREAMS = {
     "posts": ingest.start_post_ingest,
     "headlines": ingest.start_headline_ingest,
     "hourly-refresh": hourly.start_hourly_refresh,
+    "post-feed": hourly.start_post_feed,
     "live-facts": hourly.start_fact_upsert,
     "new-headlines": headlines.start_new_headlines,
     "headline-matches": headlines.start_headline_post_matches,
@@ -53,15 +56,20 @@ _OPTIONS = {
     "--watchlist": dict(help="comma-separated communities, in place of the input's watchlists"),
     "--site-list": dict(help="a JSON file of sites and rules, in place of the input's site lists"),
     "--posts": dict(type=int, default=MAX_POSTS, help="newest posts per listing, at most 100"),
-    "--strict": dict(action="store_true", help="fail on an unreadable response or unusable post"),
+    "--strict": dict(action="store_true", help="fail on an unusable response, post or rule"),
     "--today": dict(type=date.fromisoformat, help="default: the current UTC date"),
     "--lookback-days": dict(type=int, default=LOOKBACK_DAYS, help="how far back to look"),
+    "--since": dict(type=date.fromisoformat, default=date.min, help="default: all days"),
     "--bridge-days": dict(type=int, default=BRIDGE_DAYS, help="dates that an outage may span"),
     "--closed-before": dict(type=datetime.fromisoformat, help="skip hours that end later (UTC)"),
     "--hour": dict(type=datetime.fromisoformat, required=True, help="such as 2024-03-08T00 (UTC)"),
     "--landing": dict(required=True, help="the folder in which files arrive"),
     "--interval": dict(help="such as '5 minutes'; default: stop once caught up"),
     "--files-per-batch": dict(type=int, help="default: all that have landed"),
+    "--added-rules": dict(required=True, help="a JSON site list with only the rules to add"),
+    "--post-model": dict(required=True, help="the folder of the post model"),
+    "--community-model": dict(required=True, help="the folder of the community model"),
+    "--output": dict(help="a new Parquet folder; default: show the first rows"),
 }
 
 _SHOWN_ROWS = 50
@@ -96,24 +104,30 @@ def _parser() -> ArgumentParser:
 
     configuration = ("--input", "--watchlist", "--site-list")
     horizon = ("--today", "--lookback-days")
+    models = ("--post-model", "--community-model")
     for entry_point in (
         command("extract", _extract, *configuration, "--raw-files", "--posts", "--strict"),
         command("transform", _transform, *horizon, "--bridge-days", "--closed-before"),
     ):
         entry_point.add_argument("mode", nargs="?", choices=["test"], help="the same as --test")
-    command("upsert-facts", _upsert_facts, *horizon)
+    command("upsert-facts", _upsert_facts, "--since")
     command("repair-metrics", _repair_metrics, *horizon, "--bridge-days")
     command("recompute-hour", _recompute_hour, "--hour", "--bridge-days")
     command("compact", _compact, "--today")
-    command("post-states", _post_states, *horizon)
-    command("sketch", _sketch, *horizon)
-    command("publish", _publish, *horizon)
+    command("post-states", _post_states, "--since")
+    command("sketch", _sketch, "--since")
+    command("check-rules", _check_rules, "--input", "--site-list")
+    command("recover-headlines", _recover, "--input", "--site-list", "--raw-files", "--added-rules")
+    command("train", _train, "--today", *models)
+    command("forecast", _forecast, "--since", "--output", *models)
+    command("publish", _publish)
     command("unused-folders", _unused_folders)
     command("sql", _sql).add_argument("statement")
 
     transfer = command("import", _import)
-    transfer.add_argument("source", help="the table in the database")
-    transfer.add_argument("target", choices=TABLES, help="the table in the store")
+    transfer.add_argument(
+        "tables", nargs="*", type=_source, metavar="TABLE[=SOURCE]", help="default: all four"
+    )
 
     pacing = ("--interval", "--files-per-batch")
     stream = command("stream", _stream, "--landing", *pacing, *configuration)
@@ -122,7 +136,7 @@ def _parser() -> ArgumentParser:
     plan = commands.add_parser("plan", help=_plan.__doc__, description=_plan.__doc__)
     plan.add_argument("name", choices=PLANS, metavar="NAME", help=", ".join(PLANS))
     plan.add_argument("--input", required=True, help="the folder of a dataset or store")
-    plan.add_argument("--output", help="a new Parquet folder; default: show the first rows")
+    plan.add_argument("--output", **_OPTIONS["--output"])
     plan.add_argument("--today", **_OPTIONS["--today"])
     plan.set_defaults(run=_plan)
     return parser
@@ -130,12 +144,7 @@ def _parser() -> ArgumentParser:
 
 def _extract(store: Store, options: Namespace) -> None:
     """Load new listing responses, then new front pages, into the raw tables."""
-    data = _input(store, options)
-    if options.raw_files:
-        listings = raw_files.read_listing_files(store.spark, data.folder)
-        pages = raw_files.read_page_files(store.spark, data.folder)
-    else:
-        listings, pages = data.listing_captures(), data.page_captures()
+    listings, pages = _listings(store, options), _pages(store, options)
     feeds = Feeds(listings, _watchlists(store, options), pages, _site_lists(store, options))
     run_extract(store, feeds, options.strict, options.posts)
 
@@ -148,7 +157,7 @@ def _transform(store: Store, options: Namespace) -> None:
 
 def _upsert_facts(store: Store, options: Namespace) -> None:
     """Merge late observations into hours that are already filled."""
-    maintenance.upsert_facts(store, _recent(store, OBSERVATIONS, options))
+    maintenance.upsert_facts(store, _since(store, OBSERVATIONS, options))
 
 
 def _repair_metrics(store: Store, options: Namespace) -> None:
@@ -165,32 +174,59 @@ def _recompute_hour(store: Store, options: Namespace) -> None:
 
 
 def _compact(store: Store, options: Namespace) -> None:
-    """Rewrite the closed days of the raw tables without exact repeats."""
-    for spec in (OBSERVATIONS, TITLES):
+    """Rewrite closed days without exact repeats and without the streams' outdated revisions."""
+    for spec in (OBSERVATIONS, TITLES, hourly.LIVE_FACTS, headlines.DAILY_MATCHES):
         maintenance.compact_closed_days(store.table(spec), _today(options))
 
 
 def _post_states(store: Store, options: Namespace) -> None:
     """Bring the table of each post's latest state up to date."""
-    post_state.load_facts(store, _recent(store, FACTS, options))
-    post_state.load_observations(store, _recent(store, OBSERVATIONS, options))
+    post_state.load_facts(store, _since(store, FACTS, options))
+    post_state.load_observations(store, _since(store, OBSERVATIONS, options))
 
 
 def _sketch(store: Store, options: Namespace) -> None:
     """Store the daily sketches of each community's distinct posts."""
-    sketches.store_post_sketches(store, _recent(store, OBSERVATIONS, options))
+    sketches.store_post_sketches(store, _since(store, OBSERVATIONS, options))
+
+
+def _check_rules(store: Store, options: Namespace) -> None:
+    """Show the malformed selector rules, which select nothing, and fail if there are any."""
+    site_lists = _site_lists(store, options)
+    malformed_rules(site_lists).show(_SHOWN_ROWS, truncate=False)
+    require_sound_rules(site_lists)
+
+
+def _recover(store: Store, options: Namespace) -> None:
+    """Replay stored pages under added rules, and append the titles that the old rules missed."""
+    added = raw_files.read_site_list(store.spark, options.added_rules)
+    require_sound_rules(added)
+    pages, site_lists = _pages(store, options), _site_lists(store, options)
+    recover_headlines(store, pages, site_lists, selector_rules(added))
+
+
+def _train(store: Store, options: Namespace) -> None:
+    """Fit both forecast models to the observations before today, and save them in new folders."""
+    observations = store.table(OBSERVATIONS).read()
+    forecasts.train(observations, _today(options), options.post_model, options.community_model)
+
+
+def _forecast(store: Store, options: Namespace) -> None:
+    """Score new posts and each community's coming hour with the saved models."""
+    observations, models = store.table(OBSERVATIONS), (options.post_model, options.community_model)
+    _deliver(forecasts.score(observations.read(), options.since, *models), options)
 
 
 def _publish(store: Store, options: Namespace) -> None:
-    """Insert recent facts into the database at FEEDTIDE_DB_URL."""
-    database = Database.from_environment(store.spark)
-    publish.publish_facts(database, _recent(store, FACTS, options), store.name_of(FACTS))
+    """Make the four main tables of the database at FEEDTIDE_DB_URL equal to the store's."""
+    publish.publish_store(Database.from_environment(store.spark), store)
 
 
 def _import(store: Store, options: Namespace) -> None:
-    """Copy the days that the store lacks from a table of the database at FEEDTIDE_DB_URL."""
-    database = Database.from_environment(store.spark)
-    history.import_history(database, options.source, store, TABLES[options.target])
+    """Copy the days that the store lacks from the database at FEEDTIDE_DB_URL."""
+    sources = dict(options.tables) or {spec: store.name_of(spec) for spec in MAIN_TABLES}
+    report = history.import_history(Database.from_environment(store.spark), store, sources)
+    report.groupBy("table_name", "import_action").sum("source_rows", "row_count").show()
 
 
 def _sql(store: Store, options: Namespace) -> None:
@@ -209,9 +245,9 @@ def _unused_folders(store: Store, options: Namespace) -> None:
 def _stream(store: Store, options: Namespace) -> None:
     """Start or resume a stream."""
     landing = Landing(store.spark, options.landing, options.files_per_batch, options.interval)
-    configuration = {"posts": [_watchlists], "headlines": [_site_lists]}.get(options.name, [])
-    query = STREAMS[options.name](landing, store, *[read(store, options) for read in configuration])
-    query.awaitTermination()
+    readers = {"posts": [_watchlists], "post-feed": [_watchlists], "headlines": [_site_lists]}
+    configuration = [read(store, options) for read in readers.get(options.name, [])]
+    STREAMS[options.name](landing, store, *configuration).awaitTermination()
 
 
 def _plan(spark: SparkSession, options: Namespace) -> None:
@@ -219,6 +255,10 @@ def _plan(spark: SparkSession, options: Namespace) -> None:
     plan = PLANS[options.name]
     needs_date = "today" in inspect.signature(plan).parameters
     result = plan(spark, options.input, **({"today": _today(options)} if needs_date else {}))
+    _deliver(result, options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -233,6 +273,20 @@ def _input(store: Store, options: Namespace) -> Dataset:
     return Dataset(store.spark, options.input or store.root)
 
 
+def _listings(store: Store, options: Namespace) -> DataFrame:
+    data = _input(store, options)
+    if options.raw_files:
+        return raw_files.read_listing_files(store.spark, data.folder)
+    return data.listing_captures()
+
+
+def _pages(store: Store, options: Namespace) -> DataFrame:
+    data = _input(store, options)
+    if options.raw_files:
+        return raw_files.read_page_files(store.spark, data.folder)
+    return data.page_captures()
+
+
 def _watchlists(store: Store, options: Namespace) -> DataFrame:
     if options.watchlist is None:
         return _input(store, options).watchlists()
@@ -253,5 +307,13 @@ def _schedule(options: Namespace) -> Schedule:
     return Schedule(_today(options), options.lookback_days)
 
 
-def _recent(store: Store, spec: TableSpec, options: Namespace) -> DataFrame:
-    return store.table(spec).read_after(_schedule(options).horizon)
+def _since(store: Store, spec: TableSpec, options: Namespace) -> DataFrame:
+    table = store.table(spec)
+    return table.read(day for day in table.days() if day >= options.since)
+
+
+def _source(argument: str) -> tuple[TableSpec, str]:
+    table, _, source = argument.partition("=")
+    if table not in TABLES:
+        raise ArgumentTypeError(f"choose from {', '.join(TABLES)}")
+    return TABLES[table], source or table

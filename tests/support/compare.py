@@ -49,7 +49,11 @@ def stored_rows(folder: str, table: str) -> list[dict]:
 
 def by_sql(folder: str, name: str) -> pa.Table:
     """The result of one of the library's plain SQL statements on a dataset."""
+    return run_sql(folder, statement(name))
+
+
+def run_sql(folder: str, sql: str) -> pa.Table:
     connection = duckdb.connect()
     for table in SCHEMAS:
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    return connection.sql(statement(name)).to_arrow_table()
+    return connection.sql(sql).to_arrow_table()

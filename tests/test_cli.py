@@ -22,7 +22,7 @@ def collected(tmp_path):
     files = {
         "a/20240330T100800.json": body(post("p", ups=10)),
         "a/20240330T110800.json": body(post("p", ups=14)),
-        "the wire/20240330T100900-1.html": "<h2>Rain</h2>",
+        "the wire/20240330T100900-1.html": "<h2>Rain</h2><p>Snow</p>",
     }
     for name, content in files.items():
         (tmp_path / "captures" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -51,14 +51,15 @@ def test_from_saved_files_to_a_maintained_store(
     assert gains(store) == [(11, 4)]
 
     (tmp_path / "captures/a/20240330T115000.json").write_text(body(post("p", ups=19)))
-    assert run("extract", *collected) == run("upsert-facts", *TODAY) == 0
+    assert run("extract", *collected) == run("upsert-facts") == 0
     assert run("recompute-hour", "--hour", "2024-03-30T11") == 0
     assert gains(store) == [(11, 9)]
 
     database = Database.embedded(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)
-    for command in ("repair-metrics", "compact", "post-states", "sketch", "publish"):
-        assert run(command, *TODAY) == 0
+    assert run("repair-metrics", *TODAY) == run("compact", *TODAY) == 0
+    # These cover all days, however long ago.
+    assert run("post-states") == run("sketch") == run("publish") == run("import") == 0
     assert current_states(store).first().upvote_count == 19
     assert store.table(POST_SKETCHES).days() == [on("03-30")]
     assert read_recent_facts(database, on("03-31")).count() == 2
@@ -71,6 +72,10 @@ def test_from_saved_files_to_a_maintained_store(
     assert run("sql", "SELECT sum(ups) AS total FROM post_observations") == 0
     assert "|43   |" in capsys.readouterr().out
 
+    models = ("--post-model", tmp_path / "posts", "--community-model", tmp_path / "communities")
+    assert run("train", *models) == run("forecast", *models, "--output", tmp_path / "scores") == 0
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == 3
+
     report = str(tmp_path / "report")
     assert main(
         ["plan", "top_gaining_posts", "--input", store.root, "--output", report], spark
@@ -93,6 +98,15 @@ def test_a_failed_job_is_reported(run, collected, tmp_path, caplog):
     assert "is unreadable: not_json" in caplog.text
 
 
+def test_rules_are_checked_and_added(store, run, collected, tmp_path):
+    added = tmp_path / "added.json"
+    added.write_text(json.dumps([{"name": "the wire", "rules": ["p", 0]}]))
+    assert run("check-rules", "--site-list", added) == 1
+    added.write_text(json.dumps([{"name": "the wire", "rules": [["p", 0]]}]))
+    assert run("recover-headlines", *collected[:-2], "--added-rules", added) == 0
+    assert tuples(store.table(TITLES).read().select("title")) == [("Snow",)]
+
+
 def test_a_stream_catches_up_and_stops(spark, store, run, collected, tmp_path):
     captures = read_listing_files(spark, str(tmp_path / "captures"))
     captures.write.parquet(str(tmp_path / "landing" / "listing_captures"))
