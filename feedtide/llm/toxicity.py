@@ -47,12 +47,12 @@ _PIVOT_WORDS = 100
 # The log-odds of a text without matches, unless a fit finds lower ones.
 _CLEAN_MARGIN = -2.0
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = range(4, 8)
 _LONGEST_TERM = 40
-_MIN_TOXIC_DOCUMENTS = 2
-_MIN_ODDS_RATIO = 10
+_MIN_TOXIC_DOCUMENTS = 3
+_MIN_ODDS_RATIO = 5
 _AMBIGUOUS_LETTERS = 5
-_COUNTED_BYTES = 8 * 2**20
+_COUNTED_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
