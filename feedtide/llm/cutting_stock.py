@@ -1,9 +1,9 @@
 """How to fill bins of one capacity, given only how many items there are of each length.
 
-A configuration is a multiset of lengths that fits in a bin. The linear program asks how often to use
-each configuration so that all items are covered by the fewest bins (Gilmore and Gomory, 1961). It is
-solved by multiplicative weights (Plotkin, Shmoys and Tardos, 1995): every length has a price, a
-knapsack finds the dearest configuration, and prices fall as their lengths get covered.
+A configuration is a multiset of lengths that fits in a bin. The linear program asks how often to
+use each configuration so that all items are covered by the fewest bins (Gilmore and Gomory, 1961).
+It is solved by multiplicative weights (Plotkin, Shmoys and Tardos, 1995): every length has a price,
+a knapsack finds the dearest configuration, and prices fall as their lengths get covered.
 
 Time and memory depend on the capacity alone, not on the number of items.
 """
@@ -96,8 +96,8 @@ def _cover(demand: dict[int, int], knapsack: "_Knapsack") -> Counter[Configurati
 class _Knapsack:
     """Prices by length, and the dynamic program for the most that each amount of room can hold.
 
-    Prices only fall, so an outdated entry of the table is an overestimate. It is therefore enough to
-    recompute the entries that a traceback passes, until these hold what they promise.
+    Prices only fall, so an outdated entry of the table is an overestimate. It is therefore enough
+    to recompute the entries that a traceback passes, until these hold what they promise.
     """
 
     def __init__(self, prices: dict[int, float], demand: dict[int, int], capacity: int) -> None:

@@ -35,7 +35,7 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def span_fingerprints(text: Column | str, spans: Column) -> Column:
-    """The fingerprint of each (start, length) struct in ``spans``; null if it is not in the text."""
+    """The fingerprint of each (start, length) struct in ``spans``; null if it leaves the text."""
 
     def of_spans(hashes: Callable, text: str | None, spans: list | None) -> list:
         text = hashes(text)
@@ -61,8 +61,8 @@ def compare(text: Column | str, *others: Column | str) -> Column:
     """A text's ``n_chars`` and ``fingerprint``, and how it relates to each of some ``others``.
 
     Each of those has its ``fingerprint``, the length of its ``common_prefix`` with the text, that
-    of the ``common_suffix`` of what remains, and the ``likeness``: the share of the longer text that
-    the two cover. It is 1 just for equal texts, and stays high after an edit in one place.
+    of the ``common_suffix`` of what remains, and the ``likeness``: the share of the longer text
+    that the two cover. It is 1 just for equal texts, and stays high after an edit in one place.
     """
 
     def relate(hashes: Callable, text: str | None, others: list) -> tuple:

@@ -63,6 +63,6 @@ class Folding(dict):
         return folded
 
     def words(self, text: str | None) -> list[str]:
-        """The words without case, accents, invisible characters, look-alikes and digit spellings."""
+        """The words without case, accents, invisible characters, look-alikes and digit tricks."""
         unsigned = _SIGN_AS_LETTER.sub(lambda sign: _SIGNS[sign[0]], text or "")
         return unsigned.translate(self).split()

@@ -1,4 +1,4 @@
-"""All the ways to spell a batch of texts with the pieces of a vocabulary, and their probabilities."""
+"""All ways to spell some texts with the pieces of a vocabulary, and their probabilities."""
 
 from collections.abc import Mapping
 
@@ -85,7 +85,7 @@ class Lattice:
         self._normalise(log_weights[self.piece])
 
     def _normalise(self, log_weights: np.ndarray) -> None:
-        """The backward algorithm, over all nodes at one distance from their next joint at a time."""
+        """The backward algorithm, on all nodes at one distance from their next joint at once."""
         self.log_prob, self._cumulative = np.empty((2, len(log_weights)))
         joints = np.flatnonzero(self._is_joint)
         goals, lengths = joints[1:], np.diff(joints)

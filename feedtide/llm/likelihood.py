@@ -97,10 +97,11 @@ def fit_language_model(
     """Count all tokens, then train with every token of every row masked exactly once.
 
     The rows are dealt into ``rounds``, and within a round into shards of about
-    ``tokens_per_shard``. Each shard trains a copy of the network, and the copies are averaged before
-    the next round (McDonald et al., "Distributed training strategies for the structured perceptron",
-    2010). Rows are dealt by their hash, so the model does not depend on partitioning or on lost
-    executors. Null texts are empty, and an empty corpus gives a model that knows no token.
+    ``tokens_per_shard``. Each shard trains a copy of the network, and the copies are averaged
+    before the next round (McDonald et al., "Distributed training strategies for the structured
+    perceptron", 2010). Rows are dealt by their hash, so the model does not depend on partitioning
+    or on lost executors. Null texts are empty, and an empty corpus gives a model that knows no
+    token.
     """
     rows = documents.select(id_column, text_column).toDF("doc_id", "text")
     counts = rows.select("text").mapInArrow(_count_tokens, "key long, count long")

@@ -40,8 +40,9 @@ class ChatTemplate:
         def advance(so_far: Column, turn: Column) -> Column:
             start = so_far["length"] + F.length(self.header(turn))
             end = start + F.length(self.body(turn))
-            longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn["role"].isin(*self.trained_roles), longer).otherwise(so_far["spans"])
+            spans = so_far["spans"]
+            longer = F.array_append(spans, F.struct(start.alias("start"), end.alias("end")))
+            spans = F.when(turn["role"].isin(*self.trained_roles), longer).otherwise(spans)
             return F.struct((end + len(self.after_turn)).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: int, end: int>>")
@@ -86,7 +87,8 @@ def format_preferences(
     parts = _gather(turns).join(_parts_after_the_split(turns).hint("shuffle_hash"), "key", "left")
     agreements = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
     common = F.array_position(F.array_append(agreements, False), False) - 1
-    parts = parts.withColumn("prompt_turns", F.when(F.col("split"), 0).otherwise(common).cast("int"))
+    in_prompt = F.when(F.col("split"), 0).otherwise(common)
+    parts = parts.withColumn("prompt_turns", in_prompt.cast("int"))
 
     prompt = F.slice("chosen", 1, "prompt_turns")
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}

@@ -1,10 +1,10 @@
 """SentencePiece encoding as distinct sampled segmentations, and decoding back to text.
 
 Adding Gumbel noise to the log-probability of every segmentation and taking the top k samples k of
-them without replacement (Kool et al., "Stochastic beams and where to find them", 2019). An A* search
-finds them without listing the rest (Maddison et al., "A* sampling", 2014): a hypothesis is a set of
-paths through the lattice, and its priority is the highest perturbed score among them, which is
-itself a Gumbel variable and can be drawn directly.
+them without replacement (Kool et al., "Stochastic beams and where to find them", 2019). An A*
+search finds them without listing the rest (Maddison et al., "A* sampling", 2014): a hypothesis is a
+set of paths through the lattice, and its priority is the highest perturbed score among them, which
+is itself a Gumbel variable and can be drawn directly.
 """
 
 import heapq
@@ -51,8 +51,8 @@ class PieceModel:
     def load(cls, model_file: str | Path) -> "PieceModel":
         """Read a lossless model: one with byte fallback that does not rewrite its input.
 
-        A BPE model ranks its pieces instead of giving probabilities. Zipf's law turns the ranks into
-        probabilities, and its samples then include segmentations that merging would not reach.
+        A BPE model ranks its pieces instead of giving probabilities. Zipf's law turns the ranks
+        into probabilities, and its samples then include segmentations that merging would not reach.
         """
         model = SentencePieceProcessor(model_file=str(model_file))
         ids, probe = range(len(model)), "Aﬁ  \n"
@@ -111,8 +111,8 @@ def sample_segmentations(
     that chance makes a sum over samples unbiased.
 
     The noise depends on the ``seed`` and the row's id alone, so neither partitioning nor a repeated
-    task changes a sample. Repeated rows get equal samples, and null ids share one stream of noise. A
-    null or empty text has one sample without ids. Other columns are ignored.
+    task changes a sample. Repeated rows get equal samples, and null ids share one stream of noise.
+    A null or empty text has one sample without ids. Other columns are ignored.
     """
     rows = documents.select(
         F.col(id_column).alias("doc_id"),
@@ -243,15 +243,15 @@ class _Frontier:
             low, high = path.costs.item(steps.start), path.costs.item(steps.stop)
             cost = low - math.log1p(self._noise.random() * math.expm1(low - high))
             step = int(path.costs.searchsorted(min(cost, math.nextafter(high, 0)), "right")) - 1
-        offset = path.offsets.item(step)
+        offset, shared = path.offsets.item(step), len(path.edges) - len(path.offsets) + step
         if edge is None:
-            others = [e for e in lattice.edges_at(offset) if e != path.edges[step - len(path.offsets)]]
+            others = [other for other in lattice.edges_at(offset) if other != path.edges[shared]]
             edge = max(others, key=lambda e: lattice.log_prob.item(e) + self._noise.gumbel())
             rest = [(range(steps.start, step), None), (range(step + 1, steps.stop), None)]
             rest += [(range(step, step + 1), other) for other in others if other != edge]
             for part in rest:
                 self.push(_Hypothesis(path, *part), -negated)
-        prefix = np.concatenate([path.edges[: step - len(path.offsets)], [edge]])
+        prefix = np.concatenate([path.edges[:shared], [edge]])
         cost = path.costs.item(step) - lattice.log_prob.item(edge)
         return -negated, prefix, cost, lattice.follow(offset, edge)
 
@@ -259,7 +259,7 @@ class _Frontier:
 def _complete(
     lattice: Lattice, walk: _Walk, prefix: np.ndarray, cost: float, offset: int, end: int
 ) -> _Path:
-    """A random completion. It uses the walk's draws, so once it meets the walk they stay together."""
+    """A random completion by the walk's draws, so once it meets the walk they stay together."""
     edges, offsets = [], []
     while offset < end and walk.taken[offset] < 0:
         offsets.append(offset)

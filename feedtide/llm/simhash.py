@@ -153,7 +153,7 @@ def _points(nodes: DataFrame) -> DataFrame:
 
 
 def _flips(*radii: int) -> Column:
-    """For each radius and syndrome, the masks of at most that many bits that lead to a code word."""
+    """Per radius and syndrome, the masks of at most that many bits that lead to a code word."""
     tables = [[[] for _ in range(2**_CHECK_BITS)] for _ in radii]
     for radius, masks in zip(radii, tables):
         for weight in range(radius + 1):
@@ -172,7 +172,7 @@ def _crowded_anchors(members: DataFrame, side: int) -> DataFrame:
 
 
 def _tiles(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Arrays of ``residents`` and of ``members`` to compare; one row unless the anchor is crowded."""
+    """Arrays of ``residents`` and of ``members`` to compare; several at a crowded anchor."""
     sized = members.join(crowded, "anchor", "left").fillna(1, ["rows", "columns"])
 
     def own(blocks: str) -> Column:

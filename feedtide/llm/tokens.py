@@ -86,8 +86,8 @@ def _cut(
 class _Encoder:
     """Gives the ids that the tokenizer gives, but shows it each distinct word of a batch only once.
 
-    The byte-level pre-tokenizer always cuts where white space begins, so a word with the white space
-    before it has the same ids wherever it stands. Other tokenizers are given whole texts.
+    The byte-level pre-tokenizer always cuts where white space begins, so a word with the white
+    space before it has the same ids wherever it stands. Other tokenizers are given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -102,7 +102,7 @@ class _Encoder:
         """The ids of all texts, and the offset of each text in them."""
         data, offsets = to_bytes(texts)
         if self._token_bytes is None:
-            return self._encode_stretches(data, offsets)
+            return self._encode_spans(data, offsets)
         is_cut = _space_begins(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -115,10 +115,10 @@ class _Encoder:
         data, offsets = to_bytes(words)
         apart = ~_space_begins(data)[offsets]
         apart[::_WORDS_PER_TEXT] = True
-        ids, _ = self._encode_stretches(data, offsets[apart])
+        ids, _ = self._encode_spans(data, offsets[apart])
         return from_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def _encode_stretches(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_spans(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
         texts = (data[start:end].tobytes().decode() for start, end in pairwise(cuts.tolist()))
         ids = [np.array(encode([text])[0].ids, ID_TYPE) for text in texts]

@@ -1,4 +1,4 @@
-"""What the document classifiers share: labelled samples, held-out rows and a sparse logistic fit."""
+"""What the classifiers share: labelled samples, held-out rows and a sparse logistic fit."""
 
 import math
 from collections.abc import Sequence

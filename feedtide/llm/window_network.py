@@ -130,5 +130,6 @@ class _Pass:
         odds = hidden @ outer
         np.exp(odds, out=odds)
         odds *= self._priors.take(targets // BRANCHES[-1], axis=0)
-        picks = self._outputs.take(targets, axis=0) + np.arange(0, odds.size, sum(BRANCHES))[:, None]
+        row_starts = np.arange(0, odds.size, sum(BRANCHES))
+        picks = self._outputs.take(targets, axis=0) + row_starts[:, None]
         return window, inputs, hidden, odds, odds @ self.levels, picks

@@ -72,7 +72,8 @@ def test_compiled_rules_equal_their_plain_reading(odd_documents, rules):
 
 
 def test_statistics_of_a_small_text(spark):
-    found = spark.range(1).select(text_statistics(F.lit("Él va va.\n\nno 42 $\nno 42 $"))).first()[0]
+    text = F.lit("Él va va.\n\nno 42 $\nno 42 $")
+    (found,) = spark.range(1).select(text_statistics(text)).first()
     expected = Statistics(26, 9, 3, 17 / 9, 3, 1, 6 / 9, 0, 10 / 17, 0.1, 4 / 17, 1 / 17, 2 / 17)
     expected = expected._replace(repeated_line_share=1 / 3, finished_line_share=1 / 3)
     assert tuple(found) == pytest.approx(tuple(expected))

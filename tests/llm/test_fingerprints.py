@@ -42,7 +42,8 @@ def test_spans_and_extensions_equal_direct_comparison(spark):
         for (x, y), span, extension in zip(places or [], spans, extensions, strict=True):
             inside = x is not None and 0 <= x <= len(a) and y >= 0
             assert span == (plain_fingerprint(a[x:][:y]) if inside and x + y <= len(a) else None)
-            assert extension == (len(commonprefix([a[x:], b[y:]])) if inside and y <= len(b) else None)
+            common = len(commonprefix([a[x:], b[y:]]))
+            assert extension == (common if inside and y <= len(b) else None)
 
 
 def test_likeness_is_the_share_outside_the_edit(spark):
@@ -57,6 +58,7 @@ def test_likeness_is_the_share_outside_the_edit(spark):
         (long, f"{long[:99_999]}#{long[100_000:]}", 99_999, len(long) - 100_000, 1 - 1 / len(long)),
     ]
     pairs = spark.createDataFrame([case[:2] for case in cases], "a string, b string")
-    for (a, b, *expected), (found,) in zip(cases, pairs.select(fingerprints.compare(*"ab")).collect()):
+    compared = pairs.select(fingerprints.compare("a", "b")).collect()
+    for (a, b, *expected), (found,) in zip(cases, compared, strict=True):
         assert found[:2] == (len(a or ""), plain_fingerprint(a or ""))
         assert found.others == [(plain_fingerprint(b or ""), *expected)]

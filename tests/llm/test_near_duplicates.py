@@ -95,7 +95,7 @@ def plain_vector_groups(rows):
     links = [[len(u) == len(v) and u @ v >= 0.95 for v in units] for u in units]
     names = texts.smallest_reachable(ids, lambda a, b: links[a][b])
     counts = [int(sum(row) - row[own]) for own, row in enumerate(links)]
-    return [(number, count, name, number == name) for number, count, name in zip(ids, counts, names)]
+    return [(own, count, name, own == name) for own, count, name in zip(ids, counts, names)]
 
 
 @pytest.mark.parametrize("tile_vectors", [60, 8192])

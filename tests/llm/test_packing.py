@@ -52,7 +52,8 @@ def test_pieces_hold_the_tokenizers_ids(spark, vocabulary):
 def test_odd_documents_are_packed_whole(odd_documents):
     layout = plans.packing_layout(odd_documents).collect()
     pieces = plain_pieces(texts.ODD_ROWS, plans.BYTE_PAIR_VOCABULARY, 2048)
-    assert_same_rows([row[:5] for row in layout], [(*row[:4], zlib.crc32(row[4])) for row in pieces])
+    expected = [(*row[:4], zlib.crc32(row[4])) for row in pieces]
+    assert_same_rows([row[:5] for row in layout], expected)
     tokens = sum(row.length for row in layout)
     assert count_sound_sequences(layout, 2048) == math.ceil(tokens / 2048)
 

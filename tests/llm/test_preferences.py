@@ -27,7 +27,8 @@ def test_pairs_equal_plain_rendering(spark, turns_per_part):
     # The chat turns are made up for the test.
     def chat(most):
         roles, lines = ["user", "assistant"], ["", "Yes.", "Sí 🙂\nclaro", "long " * 2_000]
-        return [(random.choice(roles), random.choice(lines)) for _ in range(random.randint(0, most))]
+        turns = range(random.randint(0, most))
+        return [(random.choice(roles), random.choice(lines)) for _ in turns]
 
     openings = {number: [("system", "Be brief."), *chat(8)] for number in range(80)}
     sides = {
@@ -54,7 +55,8 @@ def test_pairs_equal_plain_rendering(spark, turns_per_part):
 def test_nulls_ties_and_missing_sides(spark):
     # The chat turns are made up for the test.
     shared = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a")]
-    chosen = spark.createDataFrame([*shared, (None, 1, "assistant", None), (1, 0, "user", "q")], TURN)
+    own = [(None, 1, "assistant", None), (1, 0, "user", "q")]
+    chosen = spark.createDataFrame(shared + own, TURN)
     rejected = spark.createDataFrame([*shared, (2, 5, "assistant", "no")], TURN)
     found = {row.conv_id: row[1:] for row in format_preferences(chosen, rejected, BRIEF).collect()}
     opening = "<unknown></>|<user>a</>|<user>b</>|"

@@ -55,7 +55,7 @@ def test_odd_documents_round_trip(odd_documents, model):
 def test_enough_samples_exhaust_the_lattice(spark, model):
     expected = all_segmentations(model, "then it", 0.5)
     samples = sample_segmentations(texts.documents(spark, [(1, "then it")]), model, samples=500)
-    found = [(tuple(row.ids), math.exp(row.log_prob), row.log_inclusion) for row in samples.collect()]
+    found = [(tuple(r.ids), math.exp(r.log_prob), r.log_inclusion) for r in samples.collect()]
     assert len(expected) > 50
     assert_same_rows(found, [(*item, 0.0) for item in expected.items()])
 
@@ -72,13 +72,14 @@ def test_samples_follow_sampling_without_replacement(spark, model):
             return now
         later = Counter()
         for path, p in now.items():
-            later.update({other: p * q for other, q in chance_at(place - 1, (*drawn, path)).items()})
+            for other, q in chance_at(place - 1, (*drawn, path)).items():
+                later[other] += p * q
         return later
 
     for place in range(3):
         seen = Counter(tuple(rows[place].ids) for rows in found)
         for path, chance in chance_at(place).items():
-            assert seen[path] == pytest.approx(trials * chance, abs=4.5 * math.sqrt(trials * chance))
+            assert abs(seen[path] - trials * chance) <= 4.5 * math.sqrt(trials * chance)
 
     weighted = [math.exp(r.log_prob - r.log_inclusion) * len(r.ids) for rows in found for r in rows]
     mean_length = sum(chance * len(path) for path, chance in chances.items())

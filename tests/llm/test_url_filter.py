@@ -27,7 +27,8 @@ RULES = [
 HOSTS = """example.org WWW.Example.ORG notexample.org example.org.net example.org:80 org É.com
     ads.example.net ads.example.network example.net exampleXorg""".split()
 TAILS = ["", "/", "/es/", "/ES/", "/es", "/en/1", "/en/12#/es/", "?x=/es/", "/fr/x://com/de/"]
-TAILS += ["/de/\nx", "/a+(b)", "/aab", "/dir/setup.exe", "/x/example.org/es/", "/es/" + "y/" * 9_999]
+TAILS += ["/de/\nx", "/a+(b)", "/aab", "/dir/setup.exe", "/x/example.org/es/"]
+TAILS += ["/es/" + "y/" * 9_999]
 URLS = [None, "", "example.org/es/", "://", *map("".join, product(["http://"], HOSTS, TAILS))]
 
 
