@@ -5,6 +5,7 @@ written by hand or learned from labelled documents.
 """
 
 import json
+import math
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -60,7 +61,8 @@ class Lexicon:
     """Terms with their ``weights`` in log-odds per match in a hundred words.
 
     A term or exception is a word or phrase. It matches whole words, or with a final ``*`` every
-    word that starts with it. A match that lies within one of the ``exceptions`` does not count.
+    word that starts with it. A match that lies within one of the ``exceptions`` does not count. The
+    part of one term levels off at its weight, so repeating a mild word does not make a text toxic.
     """
 
     weights: Mapping[str, float]
@@ -190,7 +192,7 @@ class _Matcher:
                 yield "".join(spelling) + tail
 
     def densities(self, text: str | None) -> list[tuple[int, float]]:
-        """The number of each term in the text, and its matches per hundred words."""
+        """The number of each term in the text, and its matches per hundred words, levelled off."""
         if not len(self._automaton):
             return []
         words = self._folding.words(text)
@@ -206,4 +208,4 @@ class _Matcher:
             number for start, end, number in matches if reach[bisect_right(starts, start)] < end
         )
         scale = _PIVOT_WORDS / (len(words) + _PIVOT_WORDS)
-        return [(number, count * scale) for number, count in sorted(counts.items())]
+        return [(number, math.tanh(count * scale)) for number, count in sorted(counts.items())]

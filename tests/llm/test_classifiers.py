@@ -127,19 +127,20 @@ def test_terms_exceptions_and_length(spark):
     weights = {"wozzock": 3.0, "snarg*": 2.0, "you lot": 1.0}
     lexicon = toxicity.Lexicon(weights, ["wozzock pie", "sweet snarg*"], intercept=-1.0)
     cases = {
-        "wozzock": (3, ["wozzock"]),
-        "WOZZOCK,wozzock!": (6, ["wozzock"]),
-        "wozzocks unwozzock unsnarg": (0, []),
-        "you\n  1ot of snarglets": (3, ["snarg*", "you lot"]),
-        "wozzock pie and sweet snargberries": (0, []),
-        "wozzock wozzock pie wozzock pies": (6, ["wozzock"]),
-        "so " * 50_000 + "wozzock": (3, ["wozzock"]),
+        "wozzock": {"wozzock": 1},
+        "WOZZOCK,wozzock!": {"wozzock": 2},
+        "wozzocks unwozzock unsnarg": {},
+        "you\n  1ot of snarglets": {"snarg*": 1, "you lot": 1},
+        "wozzock pie and sweet snargberries": {},
+        "wozzock wozzock pie wozzock pies": {"wozzock": 2},
+        "so " * 50_000 + "wozzock": {"wozzock": 1},
+        "you lot " * 500: {"you lot": 500},
     }
     assessed = texts.documents(spark, enumerate(cases)).select("text", lexicon.assess("text"))
     for text, (score, terms) in assessed.collect():
-        weight, expected = cases[text]
-        margin = weight * 100 / (100 + len(Folding().words(text))) - 1
-        assert (score, terms) == (pytest.approx(1 / (1 + np.exp(-margin))), expected)
+        scale = 100 / (100 + len(Folding().words(text)))
+        margin = sum(weights[term] * np.tanh(n * scale) for term, n in cases[text].items()) - 1
+        assert (score, terms) == (pytest.approx(1 / (1 + np.exp(-margin))), list(cases[text]))
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (10, 1)]])
