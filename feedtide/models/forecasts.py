@@ -26,10 +26,12 @@ def score(observations: DataFrame, since: date, post_model: str, community_model
     gets its gain in each hour from then on that follows one of its snapshots, the coming hour
     included.
     """
-    posts = post_forecast.examples(observations).where(F.col("first_seen").cast("date") >= since)
+    # As text, even a date before the year 1000 reaches the JVM.
+    first = F.lit(since.isoformat()).cast("date")
+    posts = post_forecast.examples(observations).where(F.col("first_seen").cast("date") >= first)
     posts = post_forecast.predict(posts, load_correction(post_model))
     due = F.timestamp_add("HOUR", F.lit(post_forecast.OUTCOME_HOURS[0]), "first_seen")
-    hours = gain_forecast.examples(observations).where(F.col("snapshotted_on") >= since)
+    hours = gain_forecast.examples(observations).where(F.col("snapshotted_on") >= first)
     hours = gain_forecast.predict(hours, load_correction(community_model))
     start = clock.hour_start(snapshot_hour())
     return (
