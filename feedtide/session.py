@@ -15,7 +15,7 @@ _EVERYWHERE = {
 }
 
 # The state of a stream that runs for years outgrows the heap.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,7 +35,7 @@ _ONE_MACHINE = {
 
 def submitted_session(app_name: str) -> SparkSession:
     """The session of a command. Master and sizing are left to ``spark-submit``."""
-    settings = _EVERYWHERE | _LARGE_STATE
+    settings = _EVERYWHERE | LARGE_STATE
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 

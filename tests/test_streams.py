@@ -11,6 +11,7 @@ import pytest
 
 from feedtide.jobs.transform import Schedule, run_transform
 from feedtide.schemas import METRIC, OBSERVATION
+from feedtide.session import LARGE_STATE
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import FACTS, METRICS, NAMELESS_OBSERVATIONS, OBSERVATIONS, TITLES
 from feedtide.streaming import headlines, hourly, ingest, milestones, monitors
@@ -23,7 +24,7 @@ from feedtide.streaming.landing import (
 )
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same_rows, by_sql, stored_rows, tuples
-from tests.support.faults import stopping_before_commit
+from tests.support.faults import configured, stopping_before_commit
 from tests.support.rows import (
     arrow_table,
     at,
@@ -216,7 +217,9 @@ def test_hourly_refresh_leaves_the_hours_of_other_jobs_alone(spark, landing, sto
 
 def test_a_stream_with_an_interval_keeps_taking_files(landing, store):
     deliver(landing, OBSERVATION_FEED, [observation("03-30 10:00", "p", 100)])
-    query = milestones.start_post_milestones(replace(landing, interval="100 milliseconds"), store)
+    continuous = replace(landing, interval="100 milliseconds")
+    with configured(landing.spark, LARGE_STATE):
+        query = milestones.start_post_milestones(continuous, store)
     try:
         query.processAllAvailable()
         earlier = frame(landing.spark, OBSERVATION, [observation("03-29 10:00", "p", 1)])
