@@ -16,6 +16,11 @@ from feedtide.runtime import materialize
 # The tasks over which salting can spread one key.
 SALTS = 256
 
+# The most keys that `look_up` splits, and the most parts that it splits one into.
+HOT_KEYS = 10_000
+
+_ROWS_PER_PART = 256
+
 # Up to this many shuffle partitions, hashing leaves enough of a group together.
 FEW_PARTITIONS = 200
 
@@ -97,6 +102,26 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], spread_by:
     return salted.join(never_broadcast(copies), [*on, "salt"])
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join with a ``table`` that has one row per ``key``, however often a key is asked for.
+
+    The most frequent keys are counted first and split by a hash of ``spread_by``, so that no part
+    holds much over 1/`HOT_KEYS` of a large input, with or without adaptive execution. Only those
+    keys are broadcast. ``rows`` is read twice.
+    """
+    wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_PART), F.lit(HOT_KEYS))
+    hot = rows.groupBy(key).agg(wanted.alias("_parts")).where("_parts > 1")
+    hot = F.broadcast(hot.orderBy(F.desc("_parts"), key).limit(HOT_KEYS))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def dealt(side: DataFrame, part: Column) -> DataFrame:
+        return side.join(hot, key, "left").withColumn("_part", part).drop("_parts")
+
+    split = dealt(rows, F.pmod(F.xxhash64(spread_by), parts))
+    copied = dealt(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return split.join(never_broadcast(copied), [key, "_part"], "left").drop("_part")
+
+
 def keep_together(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Prepare for a window over each member that is followed by totals per group.
 
