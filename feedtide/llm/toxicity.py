@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import accumulate, product
 
 import ahocorasick
@@ -52,6 +53,7 @@ _STEM_LETTERS = range(4, 8)
 _LONGEST_TERM = 40
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_ODDS_RATIO = 5
+_RIDGE = 0.01
 _AMBIGUOUS_LETTERS = 5
 _COUNTED_BYTES = 4 * 2**20
 
@@ -102,14 +104,17 @@ def fit_lexicon(
     exceptions: Sequence[str] = EXCEPTION_PHRASES,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = 5_000,
-    penalty: float = 0.05,
+    lasso: float = 0.05,
 ) -> Lexicon:
     """Learn from documents (``doc_id``, ``text``) and labels (``doc_id``, ``label``; 1 is toxic).
 
     In at most ``max_examples`` labelled documents, the ``max_terms`` words and stems that lean most
-    clearly toxic are candidates. A non-negative logistic fit weighs them, which drops words that
-    merely stand near the real ones. Null ids and labels and other columns are ignored, and a
-    repeated document is one example in the fit. Without both labels the lexicon flags nothing.
+    clearly toxic are candidates. A non-negative logistic fit, penalised by ``lasso`` times the
+    square root of the number of toxic examples, drops those that merely stand near the real ones.
+    A second fit without that penalty weighs the rest (Meinshausen, "Relaxed lasso", 2007).
+
+    Null ids and labels and other columns are ignored, and a repeated document is one example in
+    the fit. Without both labels the lexicon flags nothing.
     """
     texts = labelled_texts(documents, labels, max_examples)
     terms = _candidates(texts, max_terms)
@@ -127,8 +132,10 @@ def fit_lexicon(
     entries = np.split(np.argsort(term, kind="stable"), ends)[:-1]
     features = [(rows[own], density[own]) for own in entries]
     toxic = table["label"].to_numpy().astype(float)
-    intercept, weights = fit_logistic(features, toxic, penalty, penalty, lowest=0.0)
-    learned = {term: weight for term, weight in zip(terms, weights.tolist()) if weight}
+    fit = partial(fit_logistic, labels=toxic, ridge=_RIDGE, lowest=0.0)
+    chosen = np.flatnonzero(fit(features, lasso=lasso * math.sqrt(toxic.sum()))[1])
+    intercept, weights = fit([features[number] for number in chosen], lasso=0.0)
+    learned = {terms[number]: weight for number, weight in zip(chosen, weights.tolist()) if weight}
     return Lexicon(learned, tuple(exceptions), min(intercept, _CLEAN_MARGIN))
 
 
@@ -148,7 +155,21 @@ def _candidates(texts: DataFrame, max_terms: int) -> list[str]:
     ratio = (toxic / sizes[1]) / ((F.col("clean") + 0.5) / sizes[0])
     leaning = counts.where((toxic >= _MIN_TOXIC_DOCUMENTS) & (ratio >= _MIN_ODDS_RATIO))
     best = leaning.orderBy(F.desc(toxic * F.log(ratio)), "term").limit(max_terms)
-    return [row.term for row in best.collect()]
+    return _most_specific(dict(best.select("term", "toxic").collect()))
+
+
+def _most_specific(toxic_documents: Mapping[str, int]) -> list[str]:
+    """The terms without the stems that find no more toxic documents than a longer term does.
+
+    Nothing speaks for ``path*`` if all its evidence is "pathetic", and it would flag every "path".
+    """
+    needless = {
+        stem
+        for term, documents in toxic_documents.items()
+        for size in _STEM_LETTERS
+        if (stem := f"{term[:size]}*") != term and toxic_documents.get(stem) == documents
+    }
+    return [term for term in toxic_documents if term not in needless]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

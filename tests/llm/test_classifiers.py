@@ -94,10 +94,21 @@ def test_the_training_sample_is_bounded(junk_corpus):
     assert training.labelled_texts(*junk_corpus[:2], 50).select("doc_id").distinct().count() == 50
 
 
-def test_a_learned_lexicon_flags_held_out_and_disguised_abuse(spark, odd_documents):
+@pytest.fixture(scope="module")
+def abusive_corpus(spark):
     random = Random(0)
-    documents, labels, truth = corpus_of(spark, lambda text: insulting(text, random), 1)
-    lexicon = toxicity.fit_lexicon(documents, labels)
+    return corpus_of(spark, lambda text: insulting(text, random), altered_label=1)
+
+
+@pytest.fixture(scope="module")
+def lexicon(abusive_corpus):
+    return toxicity.fit_lexicon(*abusive_corpus[:2])
+
+
+def test_a_learned_lexicon_flags_held_out_and_disguised_abuse(
+    spark, abusive_corpus, lexicon, odd_documents
+):
+    random, (documents, _, truth) = Random(0), abusive_corpus
     scores = scores_of(documents, lexicon)
     assert [int(scores[n] >= toxicity.TOXIC_SCORE) for n in range(400, 600)] == truth[400:]
     assert toxicity.Lexicon.from_json(lexicon.to_json()) == lexicon
@@ -108,6 +119,13 @@ def test_a_learned_lexicon_flags_held_out_and_disguised_abuse(spark, odd_documen
     assert max(scores_of(odd_documents, lexicon).values()) < 0.1
 
 
+def test_words_that_only_begin_like_an_insult_stay_clean(spark, lexicon):
+    assert set(lexicon.weights) <= {*INSULTS, "snarg*"}
+    harmless = ["blor", "blorpers", "wozzle", "snare"]
+    rows = enumerate(insulting(texts.prose(7), Random(0), [word]) for word in harmless)
+    assert max(scores_of(texts.documents(spark, rows), lexicon).values()) < 0.1
+
+
 @pytest.mark.parametrize(
     "text, words",
     [
