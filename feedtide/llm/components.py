@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.relational import never_broadcast
+from feedtide.operators.relational import look_up, never_broadcast
 from feedtide.runtime import materialize
 
 # The most links that a task holds in memory.
@@ -56,22 +56,15 @@ def with_component_id(
     ``links`` has two long columns of nodes. Each step contracts the graph: a node merges into the
     lowest node, in a random order, that any task finds it connected to. That takes a logarithmic
     number of steps at worst (Bögeholz et al., "In-database connected component analysis", 2020).
+    A group that holds much of the corpus is split over many tasks in every join.
     """
     labelled = nodes.withColumn("component", F.col("node"))
     for merge in _merges(links, links_per_task):
-        labelled = labelled.join(merge.toDF("component", "into"), "component", "left")
-        labelled = labelled.withColumn("component", F.coalesce("into", "component")).drop("into")
+        merged = look_up(labelled, merge.toDF("component", "into"), "component", "node")
+        merged = merged.withColumn("component", F.coalesce("into", "component")).drop("into")
+        labelled = materialize(merged, "components")
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return labelled.join(splittable(names, "names"), "component").drop("component")
-
-
-def splittable(table: DataFrame, label: str) -> DataFrame:
-    """A table with one row per key, made ready for a join with rows among which one key is hot.
-
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle, so the table is written and read back without its partitioning.
-    """
-    return never_broadcast(materialize(table, label))
+    return look_up(labelled, names, "component", "node").drop("component")
 
 
 def _merges(links: DataFrame, links_per_task: int) -> Iterator[DataFrame]:
@@ -85,15 +78,17 @@ def _merges(links: DataFrame, links_per_task: int) -> Iterator[DataFrame]:
         offers = shares.groupBy("share").applyInArrow(
             lambda share: _lowest_connected(step, share), "node long, root long, priority long"
         )
-        offers = splittable(offers, "offers")
+        offers = materialize(offers, "offers")
         if tasks == 1:
             # No other task's findings are left to reconcile.
             yield offers.drop("priority")
             return
-        merge = splittable(offers.groupBy("node").agg(F.min_by("root", "priority")), "merges")
+        merge = materialize(offers.groupBy("node").agg(F.min_by("root", "priority")), "merges")
         yield merge
-        met = offers.join(merge.toDF("node", "into"), "node").select("root", "into").distinct()
-        met = met.join(merge.toDF("root", "other"), "root")
+        # A node has at most one offer from each task, but a root can have made any number.
+        answered = offers.join(never_broadcast(merge.toDF("node", "into")), "node")
+        met = answered.select("root", "into").distinct()
+        met = look_up(met, merge.toDF("root", "other"), "root", "into")
         links = met.select(F.least("into", "other"), F.greatest("into", "other")).distinct()
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.llm.batches import per_row
-from feedtide.llm.components import Links, splittable, thinned, with_component_id
-from feedtide.operators.relational import never_broadcast
+from feedtide.llm.components import Links, thinned, with_component_id
+from feedtide.operators.relational import look_up, never_broadcast
 from feedtide.runtime import cached, materialize
 
 SHINGLE_WORDS = 4
@@ -115,8 +115,8 @@ def group_fingerprints(
         tiles = _tiles(members, crowded)
         links = tiles.mapInArrow(partial(_link_tiles, max_distance), "a long, b long")
         distinct = rows.groupBy("node").agg(F.min("doc_id").alias("first_id"))
-        groups = splittable(with_component_id(distinct, links), "groups")
-    grouped = rows.join(groups, "node")
+        groups = with_component_id(distinct, links)
+    grouped = look_up(rows, groups, "node", "doc_id")
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 

@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from feedtide.llm import components, embeddings, simhash
+from feedtide.session import session_with
 from tests.llm import texts
 from tests.support.compare import assert_same_rows
 
@@ -77,6 +78,16 @@ def test_components_over_many_tasks(spark):
     assert_same_rows(found, [(node, -node, names.get(node, -node)) for node in range(1000)])
 
 
+def test_a_third_of_the_corpus_in_one_group_is_spread_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    fingerprint = F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64("id"))
+    rows = session_with(spark, settings).range(24_000).select("id", fingerprint)
+    found = simhash.group_fingerprints(rows.toDF("doc_id", "fingerprint"), max_distance=0)
+    tasks = found.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("component_id") == 0))
+    copies = [count for _, count in tasks.collect()]
+    assert sum(copies) == 8_000 and max(copies) < 2_400
+
+
 def test_a_clique_leaves_its_task_as_a_star():
     nodes = np.arange(2_000)
     (members, roots), *more = components.thinned((np.full(2_000, node), nodes) for node in nodes)
@@ -105,7 +116,7 @@ def test_vector_groups_equal_brute_force_around_the_threshold(spark, tile_vector
     vectors = (centres + random.normal(scale=0.3, size=centres.shape)).tolist()
     first = np.array(vectors[0])
     vectors += [vectors[0]] * 40 + [(first * scale).tolist() for scale in (1e-300, 1e300, -1)]
-    vectors += [None, [], [1.0, 2.0], [2.0, 4.1]]
+    vectors += [None, [], [1.0, 2.0], [2.0, 4.1], [1.0, None, 2.0], [0.0, -3.0], [-0.0, -3.0]]
     vectors += 2 * [[odd] + [0.0] * 23 for odd in (0.0, None, math.nan, math.inf)]
     rows = [*enumerate(vectors), (5, vectors[5]), (None, vectors[6])]
     table = texts.with_clashing_columns(spark.createDataFrame(rows, VECTORS))
