@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.llm.components import Links, thinned, with_component_id
-from feedtide.operators.relational import never_broadcast, salted_join
+from feedtide.operators.relational import look_up, never_broadcast, row_digest
 from feedtide.runtime import materialize
 
 MIN_COSINE = 0.95
@@ -89,8 +89,9 @@ def near_duplicates(
     nor do vectors of different lengths. A null id names no group. Other columns are ignored.
     """
     rows = vectors.select(id_column, vector_column).toDF("vec_id", "vector")
-    usable = _has_direction(F.col("vector"))
-    distinct = rows.where(usable).groupBy("vector")
+    # Rows find their results by this digest, so that the vectors need not travel with them.
+    rows = rows.withColumn("digest", F.struct(*row_digest(["vector"]), _gaps(F.col("vector"))))
+    distinct = rows.where(_has_direction(F.col("vector"))).groupBy("digest", "vector")
     distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
@@ -100,14 +101,21 @@ def near_duplicates(
     classes = distinct.join(never_broadcast(groups), "node")
     classes = classes.join(never_broadcast(counts), "node", "left")
     n_links = F.coalesce("neighbours", F.lit(0)) + F.col("copies") - 1
-    classes = classes.select("vector", n_links.alias("n_links"), "component_id")
+    classes = classes.select("digest", n_links.alias("n_links"), "component_id")
 
-    linked = salted_join(rows.where(usable), classes, ["vector"], "vec_id")
-    alone = rows.where(~usable).select("vec_id", F.lit(0), "vec_id")
-    result = linked.select("vec_id", "n_links", "component_id").union(alone)
+    result = look_up(rows.drop("vector"), classes, "digest", "vec_id").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
+    )
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _gaps(vector: Column) -> Column:
+    """Whether a vector has null components, which hashes skip."""
+    return F.exists(vector, F.isnull).alias("gaps")
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))
