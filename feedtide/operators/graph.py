@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.operators.relational import look_up
 from feedtide.runtime import cached, materialize
 from feedtide.session import session_with
 
@@ -47,8 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         merges.append(_lowest_neighbours(edges, step))
-        for end in ("a", "b"):
-            edges = edges.join(merges[-1].toDF(end, f"merged_{end}"), end)
+        for end, other_end in (("a", "b"), ("b", "a")):
+            edges = look_up(edges, merges[-1].toDF(end, f"merged_{end}"), end, other_end)
         edges = materialize(_simple_edges(edges.select("merged_a", "merged_b")), "edges")
 
     components = edges.toDF("node", "component")
@@ -58,8 +59,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Replace each ``component`` of ``rows`` that is a node of ``components`` by that node's."""
-    joined = rows.join(components.toDF("component", "_larger"), "component", "left")
+    """Replace each ``component`` of ``rows`` that is a node of ``components`` by that node's.
+
+    The first column of ``rows`` tells the members of a large component apart.
+    """
+    joined = look_up(rows, components.toDF("component", "_larger"), "component", rows.columns[0])
     return joined.withColumn("component", F.coalesce("_larger", "component")).select(*rows.columns)
 
 
@@ -92,7 +96,7 @@ def roots(parents: DataFrame) -> DataFrame:
             "depth": F.col("depth") + F.coalesce("further", F.lit(0)),
             "done": F.coalesce("ends", F.lit(True)),
         }
-        advanced = paths.where(~F.col("done")).join(onward, "root", "left").withColumns(jump)
+        advanced = look_up(paths.where(~F.col("done")), onward, "root", "node").withColumns(jump)
         paths = materialize(paths.where("done").union(advanced.select(*paths.columns)), "paths")
     return paths.drop("done")
 

@@ -11,7 +11,7 @@ from feedtide.operators import facts, gains, graph, listings, pages
 from feedtide.operators.backlog import Hourly
 from feedtide.operators.incremental import metrics_of_hours
 from feedtide.operators.readings import readings
-from feedtide.operators.relational import number_rows, require_key, salted_join
+from feedtide.operators.relational import look_up, number_rows, require_key, salted_join
 from feedtide.reports.communities import with_day_rank
 from feedtide.reports.quality import key_violations
 from feedtide.schemas import FACT_KEY
@@ -138,6 +138,15 @@ def test_the_output_of_one_join_key_is_spread_over_tasks(spark):
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_key_that_a_third_of_the_rows_ask_for_is_spread_over_tasks(spark):
+    rows = spark.range(60_000).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS key", "id")
+    table = spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = look_up(rows, table, "key", spread_by="id")
+        assert largest_task_share(found) < 0.2
+        assert_same_rows(found, rows.join(table, "key", "left"))
+
+
 def test_random_jumps_among_many_sites_are_spread_over_tasks(spark):
     sites = spark.range(200_000).selectExpr("id AS node", "id")
     edges = sites.selectExpr("id AS source", "id % 1000 AS target", "1 AS weight")
