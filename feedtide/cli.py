@@ -105,8 +105,9 @@ def _parser() -> ArgumentParser:
     configuration = ("--input", "--watchlist", "--site-list")
     horizon = ("--today", "--lookback-days")
     models = ("--post-model", "--community-model")
+    reading = ("--raw-files", "--since", "--posts", "--strict")
     for entry_point in (
-        command("extract", _extract, *configuration, "--raw-files", "--posts", "--strict"),
+        command("extract", _extract, *configuration, *reading),
         command("transform", _transform, *horizon, "--bridge-days", "--closed-before"),
     ):
         entry_point.add_argument("mode", nargs="?", choices=["test"], help="the same as --test")
@@ -146,7 +147,7 @@ def _extract(store: Store, options: Namespace) -> None:
     """Load new listing responses, then new front pages, into the raw tables."""
     listings, pages = _listings(store, options), _pages(store, options)
     feeds = Feeds(listings, _watchlists(store, options), pages, _site_lists(store, options))
-    run_extract(store, feeds, options.strict, options.posts)
+    run_extract(store, feeds.since(options.since), options.strict, options.posts)
 
 
 def _transform(store: Store, options: Namespace) -> None:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ class Feeds:
             data.listing_captures(), data.watchlists(), data.page_captures(), data.site_lists()
         )
 
+    def since(self, day: date) -> "Feeds":
+        """Only the captures fetched on or after ``day``, so that a scan can skip the archive.
+
+        Earlier captures that are not loaded yet stay pending for a run that includes them.
+        """
+        is_recent = F.col("fetched_at") >= F.lit(day.isoformat()).cast("timestamp_ntz")
+        return replace(
+            self,
+            listing_captures=self.listing_captures.where(is_recent),
+            page_captures=self.page_captures.where(is_recent),
+        )
+
     def first_sources(self) -> "Feeds":
         """Only the first community in code-point order and the first site in list order."""
         community = listings.watched_names(self.watchlists).agg(F.min("requested_subreddit"))

@@ -91,6 +91,16 @@ def test_both_spellings_of_the_test_flag(store, run, collected, extract_flag, tr
     assert all(name.startswith("test_") for name in names)
 
 
+def test_captures_before_the_given_day_wait_for_a_full_extract(store, run, collected, tmp_path):
+    (tmp_path / "captures/a/20240331T000000.json").write_text(body(post("p", ups=19)))
+    assert run("extract", "--since", "2024-03-31", *collected) == 0
+    assert tuples(store.table(OBSERVATIONS).read().select("ups")) == [(19,)]
+    assert store.table(TITLES).read().isEmpty()
+    assert run("extract", *collected) == 0
+    assert tuples(store.table(OBSERVATIONS).read().select("ups")) == [(10,), (14,), (19,)]
+    assert store.table(TITLES).read().count() == 1
+
+
 def test_a_failed_job_is_reported(run, collected, tmp_path, caplog):
     # A cut-off response, made up for the test.
     (tmp_path / "captures/a/20240330T120800.json").write_text('{"data": {"chil')
