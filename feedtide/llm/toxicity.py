@@ -10,7 +10,6 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from itertools import accumulate, product
 
 import ahocorasick
@@ -49,11 +48,17 @@ _PIVOT_WORDS = 100
 # The log-odds of a text without matches, unless a fit finds lower ones.
 _CLEAN_MARGIN = -2.0
 
+# On clear-cut examples a fit would lower them until no insult could flag a text on its own.
+_LOWEST_CLEAN_MARGIN = -4.0
+
+# Some ridge beside the lasso lets insults that mostly occur together all be chosen.
+_RIDGE_PER_LASSO = 0.3
+_FINAL_RIDGE = 0.003
+
 _STEM_LETTERS = range(4, 8)
 _LONGEST_TERM = 40
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_ODDS_RATIO = 5
-_RIDGE = 0.01
 _AMBIGUOUS_LETTERS = 5
 _COUNTED_BYTES = 4 * 2**20
 
@@ -132,9 +137,12 @@ def fit_lexicon(
     entries = np.split(np.argsort(term, kind="stable"), ends)[:-1]
     features = [(rows[own], density[own]) for own in entries]
     toxic = table["label"].to_numpy().astype(float)
-    fit = partial(fit_logistic, labels=toxic, ridge=_RIDGE, lowest=0.0)
-    chosen = np.flatnonzero(fit(features, lasso=lasso * math.sqrt(toxic.sum()))[1])
-    intercept, weights = fit([features[number] for number in chosen], lasso=0.0)
+    penalty = lasso * math.sqrt(toxic.sum())
+    _, weights = fit_logistic(features, toxic, penalty, _RIDGE_PER_LASSO * penalty, lowest=0.0)
+    chosen = np.flatnonzero(weights)
+    floors = {"lowest": 0.0, "lowest_intercept": _LOWEST_CLEAN_MARGIN}
+    features = [features[number] for number in chosen]
+    intercept, weights = fit_logistic(features, toxic, 0.0, _FINAL_RIDGE, **floors)
     learned = {terms[number]: weight for number, weight in zip(chosen, weights.tolist()) if weight}
     return Lexicon(learned, tuple(exceptions), min(intercept, _CLEAN_MARGIN))
 

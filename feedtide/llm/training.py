@@ -62,18 +62,20 @@ def fit_logistic(
     lasso: float,
     ridge: float = 0.0,
     lowest: float = -math.inf,
+    lowest_intercept: float = -math.inf,
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise the penalised sum of logistic losses.
 
     Coordinate descent with soft thresholding and a trust region (Genkin et al., "Large-scale
-    Bayesian logistic regression for text categorization", 2007). No weight falls below ``lowest``.
-    If the labels are all alike, there is nothing to learn but their prior.
+    Bayesian logistic regression for text categorization", 2007). No weight falls below ``lowest``,
+    nor the intercept below ``lowest_intercept``. If the labels are all alike, there is nothing to
+    learn but their prior.
     """
     weights = np.array([prior_margin(labels)] + [0.0] * len(features))
     if len(np.unique(labels)) < 2:
         return float(weights[0]), weights[1:]
     margins = np.full(len(labels), weights[0])
-    coordinates = [(np.arange(len(labels)), np.ones(len(labels)), 0.0, 0.0, -math.inf)]
+    coordinates = [(np.arange(len(labels)), np.ones(len(labels)), 0.0, 0.0, lowest_intercept)]
     coordinates += [(rows, values, lasso, ridge, lowest) for rows, values in features]
     for _ in range(_MAX_SWEEPS):
         progress = 0.0
