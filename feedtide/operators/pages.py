@@ -12,6 +12,10 @@ from feedtide.functions import clock, markup, strict_json
 from feedtide.functions.text import clean_title
 from feedtide.operators.relational import with_costly_column
 from feedtide.schemas import TEXT, TITLE, schema_of
+from feedtide.session import limit_arrow_batches
+
+# A Python worker holds a batch of pages several times over. A larger page still arrives whole.
+BATCH_BYTES = 4 * 2**20
 
 _SITE_ENTRY = schema_of(name=TEXT, link=TEXT, rules=T.ArrayType(TEXT))
 
@@ -86,7 +90,9 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     Each page meets all its site's rules in one row, so it is parsed once. Spark broadcasts the
     rules while the configuration is below its size threshold, and pages then stay where they are.
+    The session's Arrow batches are lowered to `BATCH_BYTES`, which bounds the parser's memory.
     """
+    limit_arrow_batches(pages.sparkSession, BATCH_BYTES)
     rule = F.struct("rule_pos", "tag", "attributes")
     in_order = F.array_sort(F.collect_list(rule), lambda a, b: a["rule_pos"] - b["rule_pos"])
     per_site = rules.groupBy("site").agg(F.to_json(in_order).alias("rules"))

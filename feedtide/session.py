@@ -22,6 +22,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # On one machine, tasks and file listings are cheap, and idle cores and planning are what costs.
 _ONE_MACHINE = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -60,6 +62,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def limit_arrow_batches(spark: SparkSession, size: int) -> None:
+    """From now on, hand rows to Python about ``size`` bytes at a time. A lower limit stays.
+
+    Spark reads the limit when a plan runs, so it cannot be put back while a result is still lazy.
+    """
+    parse = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if parse(spark.conf.get(ARROW_BATCH_BYTES)) > size:
+        spark.conf.set(ARROW_BATCH_BYTES, size)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     master = spark.sparkContext.master
