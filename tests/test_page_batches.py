@@ -56,3 +56,9 @@ def test_the_extract_reads_every_page_in_small_batches(spark, store, captures, s
     feeds = extract.Feeds(listings, watchlists, captures, site_lists)
     _, titles = extract.run_extract(store, feeds)
     assert [row.title for row in titles.read().collect()] == ["old"] * PAGES
+
+
+def test_a_later_ingest_reads_the_new_pages_in_small_batches(store, captures, site_lists):
+    extract.ingest_headlines(store, captures.where("capture_id = 1"), site_lists)
+    titles = extract.ingest_headlines(store, captures, site_lists)
+    assert [row.title for row in titles.read().collect()] == ["old"] * (PAGES - 1)
