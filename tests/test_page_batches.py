@@ -62,3 +62,10 @@ def test_a_later_ingest_reads_the_new_pages_in_small_batches(store, captures, si
     extract.ingest_headlines(store, captures.where("capture_id = 1"), site_lists)
     titles = extract.ingest_headlines(store, captures, site_lists)
     assert [row.title for row in titles.read().collect()] == ["old"] * (PAGES - 1)
+
+
+def test_matches_come_from_small_batches_and_no_page_is_cut(spark, captures, site_lists):
+    long_page = frame(spark, PAGE_CAPTURE, [page(0, b"<h2>" + b"x" * MOST_BYTES + b"</h2>")])
+    texts = pages.element_texts(captures.union(long_page), pages.selector_rules(site_lists))
+    lengths = sorted(length for (length,) in texts.select(F.length("element_text")).collect())
+    assert lengths == [3] * PAGES + [MOST_BYTES]
