@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from feedtide.functions import markup
 from feedtide.jobs import extract
 from feedtide.operators import pages
-from feedtide.schemas import LISTING_CAPTURE, PAGE_CAPTURE, SITE_LIST, WATCHLIST
+from feedtide.reports import selectors
+from feedtide.schemas import LISTING_CAPTURE, PAGE_CAPTURE, SITE_LIST, TITLE, WATCHLIST
 from feedtide.session import ARROW_BATCH_BYTES
 from tests.support.faults import configured
-from tests.support.rows import frame, page, site_list
+from tests.support.rows import fetch, frame, page, site_list
 
 PAGES = 200
 MOST_BYTES = 5 * 2**20
@@ -69,3 +70,11 @@ def test_matches_come_from_small_batches_and_no_page_is_cut(spark, captures, sit
     texts = pages.element_texts(captures.union(long_page), pages.selector_rules(site_lists))
     lengths = sorted(length for (length,) in texts.select(F.length("element_text")).collect())
     assert lengths == [3] * PAGES + [MOST_BYTES]
+
+
+def test_rules_are_suggested_and_replayed_in_small_batches(spark, store, captures):
+    outdated = frame(spark, SITE_LIST, [site_list(s=[["h3", 0]])])
+    known = frame(spark, TITLE, fetch("03-01", "new"))
+    suggested = selectors.rule_suggestions(captures, pages.selector_rules(outdated), known)
+    titles = extract.recover_headlines(store, captures, outdated, selectors.best_rules(suggested))
+    assert [row.title for row in titles.read().collect()] == ["new"] * PAGES
