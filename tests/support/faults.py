@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feedtide.sources.manifest import Manifest
 
@@ -44,3 +44,17 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan with which ``rows`` were in the end computed."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def written_plans(folder_name: str) -> Iterator[list[str]]:
+    """The physical plans of the rows that the block writes anywhere below a folder of this name."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        if f"/{folder_name}/" in f"{path}/":
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans

@@ -43,6 +43,20 @@ def test_an_upsert_rewrites_only_days_with_a_strictly_later_observation(spark, s
     assert store.table(FACTS).version == version
 
 
+def test_an_upsert_adds_to_a_day_without_rewriting_it(spark, store):
+    store.table(FACTS).append(frame(spark, FACT, [fact("01-01 10:10", "old")]))
+    (untouched,) = files(store, FACTS, "01-01")
+    seen = [("01-01 10:10", "old", 0), ("01-01 10:05", "new", 2), ("01-01 10:06", "new", 3)]
+    late = frame(spark, OBSERVATION, [observation(*row) for row in seen])
+    merged = maintenance.upsert_facts(store, late)
+    assert tuples(merged.select("post_id", "upvote_count", "merge_action")) == [
+        ("new", 3, "inserted"),
+        ("old", 1, "kept"),
+    ]
+    assert tuples(store.table(FACTS).read()) == tuples(merged.drop("merge_action"))
+    assert untouched in files(store, FACTS, "01-01")
+
+
 def test_a_repair_fixes_each_kind_of_fault_once(spark, store):
     facts = frame(spark, FACT, [fact(f"03-30 0{hour}:00", "p", hour * 5) for hour in range(5)])
     stored = [

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide import runtime
+from feedtide.jobs import maintenance
 from feedtide.operators import facts, gains, graph, listings, pages
 from feedtide.operators.backlog import Hourly
 from feedtide.operators.incremental import metrics_of_hours
 from feedtide.operators.readings import readings
 from feedtide.operators.relational import look_up, number_rows, require_key, salted_join
+from feedtide.plans.workspace import scratch_store
 from feedtide.reports.communities import with_day_rank
 from feedtide.reports.quality import key_violations
 from feedtide.schemas import FACT_KEY
@@ -19,7 +21,7 @@ from feedtide.sources.database import Database
 from feedtide.sources.dataset import Dataset
 from feedtide.sources.store import FACTS, TITLES
 from tests.support.compare import assert_same_rows
-from tests.support.faults import configured, executed_plan
+from tests.support.faults import configured, executed_plan, written_plans
 from tests.support.rows import at
 
 
@@ -93,6 +95,24 @@ def test_a_large_day_is_written_by_several_tasks(spark, store):
         assert len(store.table(TITLES).append(titles).read().inputFiles()) > 3
 
 
+def test_an_upsert_shuffles_whole_facts_once(data):
+    with written_plans(FACTS.name) as plans:
+        store = scratch_store(data, FACTS)
+        merged = maintenance.upsert_facts(store, data.observations())
+    assert [plan.count("Exchange") for plan in plans] == [0, 1]
+    assert "Exchange" not in executed_plan(merged)
+    assert_same_rows(merged.drop("merge_action"), store.table(FACTS).read())
+
+
+def test_a_large_hour_is_merged_by_as_many_tasks_as_its_rows_need(spark, data, monkeypatch):
+    monkeypatch.setattr("feedtide.operators.relational.MOST_RANGE_ROWS", 1000)
+    hour = {"snapshotted_on": F.lit(at("03-01").date()), "snapshotted_hour": F.lit(0)}
+    stored = data.facts().withColumns({"post_id": F.concat_ws("-", *FACT_KEY), **hour})
+    merged = facts.merged(stored, data.observations().limit(0))
+    assert largest_task_share(merged) < 2000 / stored.count()
+    assert_same_rows(merged.drop("merge_action"), stored)
+
+
 def test_rows_are_numbered_by_several_tasks(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS source", "-id AS value")
     numbered = number_rows(rows, ["source", "value"])
