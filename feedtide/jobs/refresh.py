@@ -37,7 +37,8 @@ def refresh(store: Store, observations: DataFrame, batch: Batch, schedule: Sched
     raw = store.table(OBSERVATIONS)
     if not raw.has_taken(batch):
         _record_closed_hours(store, Hourly.observations(observations).starts(), batch, schedule)
-        raw.append(observations, batch)
+        # Rows arrive roughly in time order, so each task already holds only a few days.
+        raw.append(observations, batch, rebalance=False)
 
     entries = store.table(CLOSED_HOURS).read_after(schedule.horizon)
     entries = entries.where(F.col("writer") == batch.writer)

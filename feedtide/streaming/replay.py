@@ -3,12 +3,12 @@
 from collections.abc import Callable, Mapping
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.relational import union_all
-from feedtide.runtime import spread
+from feedtide.runtime import in_parallel, spread
 from feedtide.sources.files import Folder
 from feedtide.streaming.landing import Feed, Landing
 
@@ -33,16 +33,25 @@ def replay(
     if first is None:
         return
 
-    # One pass writes all spans, out of the streams' sight.
+    # All spans are written first, out of the streams' sight.
     name = f"replay-{uuid4().hex}"
     waiting = Folder(landing.spark, landing.folder).child(name)
     for feed, rows in archives.items():
         span = F.floor((feed.second() - first) * deliveries / (last + 1 - first))
-        spans = spread(rows).withColumn("span", span)
-        spans.write.partitionBy("span").parquet(waiting.child(feed.name).path)
+        _write_spans(rows, span, waiting.child(feed.name))
 
     for span in range(deliveries):
         for feed in archives:
             if delivery := waiting.child(feed.name).partitions().get(str(span)):
                 delivery.move_to(landing.inbox(feed).child(f"{name}-{span}"))
         start().awaitTermination()
+
+
+def _write_spans(rows: DataFrame, span: Column, folder: Folder) -> None:
+    """Each span that has rows is a scan of its own: a partitioned write would sort the archive."""
+
+    def write(number: int) -> None:
+        spread(rows).where(span == number).write.parquet(folder.child(f"span={number}").path)
+
+    filled = rows.select(span.alias("span")).dropna().distinct().collect()
+    in_parallel(rows.sparkSession, write, [number for (number,) in filled])

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from feedtide import runtime
 from feedtide.jobs import maintenance
+from feedtide.jobs.refresh import refresh
+from feedtide.jobs.transform import Schedule
 from feedtide.operators import facts, gains, graph, listings, pages
 from feedtide.operators.backlog import Hourly
 from feedtide.operators.incremental import metrics_of_hours
 from feedtide.operators.readings import readings
 from feedtide.operators.relational import look_up, number_rows, require_key, salted_join
-from feedtide.plans.workspace import scratch_store
+from feedtide.plans.workspace import TODAY, scratch_store
 from feedtide.reports.communities import with_day_rank
 from feedtide.reports.quality import key_violations
 from feedtide.schemas import FACT_KEY
 from feedtide.sources.database import Database
 from feedtide.sources.dataset import Dataset
-from feedtide.sources.store import FACTS, TITLES
+from feedtide.sources.store import FACTS, OBSERVATIONS, TITLES
+from feedtide.sources.table import Batch
 from tests.support.compare import assert_same_rows
 from tests.support.faults import configured, executed_plan, written_plans
 from tests.support.rows import at
@@ -113,6 +116,13 @@ def test_a_large_hour_is_merged_by_as_many_tasks_as_its_rows_need(spark, data, m
     assert_same_rows(merged.drop("merge_action"), stored)
 
 
+def test_a_refresh_shuffles_observations_once_on_their_way_to_facts(data, store):
+    with written_plans(OBSERVATIONS.name) as raw_plans, written_plans(FACTS.name) as fact_plans:
+        refresh(store, data.observations(), Batch("stream", 0), Schedule(TODAY))
+    assert [plan.count("Exchange") for plan in raw_plans + fact_plans] == [0, 1]
+    assert_same_rows(store.table(OBSERVATIONS).read(), data.observations())
+
+
 def test_rows_are_numbered_by_several_tasks(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS source", "-id AS value")
     numbered = number_rows(rows, ["source", "value"])
