@@ -123,6 +123,17 @@ def test_a_refresh_shuffles_observations_once_on_their_way_to_facts(data, store)
     assert_same_rows(store.table(OBSERVATIONS).read(), data.observations())
 
 
+@pytest.mark.parametrize("spec", [OBSERVATIONS, TITLES], ids=lambda spec: spec.name)
+def test_compaction_shuffles_once_and_leaves_few_files(data, spec):
+    table = scratch_store(data, spec).table(spec)
+    table.append(data.table(spec))
+    with written_plans(spec.name) as plans:
+        days = maintenance.compact_closed_days(table, TODAY)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert len(table.read(days).inputFiles()) < len(days) + 5
+    assert_same_rows(table.read(days), data.table(spec).where(F.col(spec.day) < TODAY).distinct())
+
+
 def test_rows_are_numbered_by_several_tasks(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS source", "-id AS value")
     numbered = number_rows(rows, ["source", "value"])
