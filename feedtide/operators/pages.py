@@ -92,13 +92,30 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     rules while the configuration is below its size threshold, and pages then stay where they are.
     The session's Arrow batches are lowered to `BATCH_BYTES`, which bounds the parser's memory.
     """
+    return _with_matches(_with_rules(pages, rules), F.col("rules")).drop("rules")
+
+
+def unmatched_elements(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``site`` and `markup.classed_elements` of listed sites' pages that no rule matches.
+
+    One Python step tries the rules and lists the elements, as each step takes a worker per task.
+    """
+    elements = markup.classed_elements(F.col("html"), unless=F.to_json("rules"))
+    return _with_rules(pages, rules).select("site", F.inline(elements))
+
+
+def _with_rules(pages: DataFrame, rules: DataFrame, name: str = "rules") -> DataFrame:
+    """Pages ready for the parser: in small batches, each with its site's rules in order."""
     limit_arrow_batches(pages.sparkSession, BATCH_BYTES)
     rule = F.struct("rule_pos", "tag", "attributes")
     in_order = F.array_sort(F.collect_list(rule), lambda a, b: a["rule_pos"] - b["rule_pos"])
-    per_site = rules.groupBy("site").agg(F.to_json(in_order).alias("rules"))
-    with_rules = pages.where(F.col("html").isNotNull()).join(per_site, "site")
-    matches = markup.texts_by_rule(F.col("html"), F.col("rules"))
-    return with_costly_column(with_rules, "matches", matches).drop("rules")
+    per_site = rules.groupBy("site").agg(in_order.alias(name))
+    return pages.where(F.col("html").isNotNull()).join(per_site, "site")
+
+
+def _with_matches(pages: DataFrame, rules: Column) -> DataFrame:
+    matches = markup.texts_by_rule(F.col("html"), F.to_json(rules))
+    return with_costly_column(pages, "matches", matches)
 
 
 def element_texts(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -117,18 +134,23 @@ def element_texts(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def page_titles(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Each page's distinct cleaned titles, numbered by rule order and then by page order."""
-    return _title_rows(apply_rules(pages, rules), _titles())
+    return _title_rows(apply_rules(pages, rules), _titles(F.col("matches")))
 
 
 def gained_titles(pages: DataFrame, old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
-    """The `page_titles` of ``new_rules`` that ``old_rules`` do not find on the same page."""
-    found = apply_rules(pages, new_rules).withColumn("found", _titles()).drop("matches")
-    both = apply_rules(found.where(F.size("found") > 0), old_rules)
-    return _title_rows(both, F.array_except("found", _titles()))
+    """The `page_titles` of ``new_rules`` that ``old_rules`` do not find on the same page.
+
+    A page is parsed once for both sets of rules, so a task needs only one Python worker.
+    """
+    with_both = _with_rules(_with_rules(pages, new_rules, "new_rules"), old_rules, "old_rules")
+    parsed = _with_matches(with_both, F.concat("new_rules", "old_rules"))
+    new = F.slice("matches", 1, F.size("new_rules"))
+    old = F.slice("matches", F.size("new_rules") + 1, F.size("old_rules"))
+    return _title_rows(parsed, F.array_except(_titles(new), _titles(old)))
 
 
-def _titles() -> Column:
-    return F.array_distinct(F.transform(F.flatten("matches"), clean_title))
+def _titles(matches: Column) -> Column:
+    return F.array_distinct(F.transform(F.flatten(matches), clean_title))
 
 
 def _title_rows(pages: DataFrame, titles: Column) -> DataFrame:

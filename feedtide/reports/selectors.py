@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions import markup
-from feedtide.operators.pages import apply_rules
+from feedtide.operators.pages import apply_rules, unmatched_elements
 from feedtide.operators.relational import never_broadcast
 from feedtide.schemas import HTTP_OK
 
 
-def _served_pages(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def _served(pages: DataFrame) -> DataFrame:
     """Error pages match no rule either, but say nothing about a site's design."""
-    return apply_rules(pages.where(F.col("http_status") == HTTP_OK), rules)
+    return pages.where(F.col("http_status") == HTTP_OK)
 
 
 def rule_health(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """What each rule finds per day. It is ``broken`` if it once matched and now finds nothing."""
     counts = F.transform("matches", lambda texts: F.size(texts))
-    per_page = _served_pages(pages, rules).select(
+    per_page = apply_rules(_served(pages), rules).select(
         "site",
         F.col("fetched_at").cast("date").alias("day"),
         F.posexplode(counts).alias("rule", "found"),
@@ -38,9 +37,8 @@ def rule_suggestions(
 
     The best candidate holds the most known titles and, after that, the fewest other texts.
     """
-    unmatched = _served_pages(pages, rules).where(F.size(F.flatten("matches")) == 0)
     texts = (
-        unmatched.select("site", F.inline(markup.classed_elements(F.col("html"))))
+        unmatched_elements(_served(pages), rules)
         .select("site", "tag", F.explode("class_tokens").alias("class_token"), "digest")
         .distinct()
     )

@@ -5,6 +5,11 @@ import tracemalloc
 import pyarrow as pa
 
 from feedtide.functions import markup
+from feedtide.operators.pages import gained_titles, selector_rules
+from feedtide.reports.selectors import rule_suggestions
+from feedtide.schemas import PAGE_CAPTURE, SITE_LIST, TITLE
+from tests.support.faults import executed_plan
+from tests.support.rows import fetch, frame, page, site_list
 
 MOST_BYTES = 2**19
 
@@ -22,11 +27,11 @@ def parsed(parse, pages: list[str], rules: str) -> tuple[list, int]:
 
 
 def test_pages_and_their_links_are_let_go_once_read():
-    def page(number: int) -> str:
+    def linked(number: int) -> str:
         links = "".join(f'<a href="/{number}/{link:0100}"></a>' for link in range(100))
         return f"{links}<h2>{number}</h2>"
 
-    texts, peak = parsed(markup._select_batch, list(map(page, range(200))), '[{"tag": "h2"}]')
+    texts, peak = parsed(markup._select_batch, list(map(linked, range(200))), '[{"tag": "h2"}]')
     assert texts == [[[str(number)]] for number in range(200)]
     assert peak < MOST_BYTES
 
@@ -47,3 +52,25 @@ def test_a_long_page_is_not_held_as_a_list_of_its_tags():
 
 def test_an_empty_batch_selects_nothing():
     assert parsed(markup._select_batch, [], "[]")[0] == []
+
+
+def rules_for(spark, *tags: str):
+    return selector_rules(frame(spark, SITE_LIST, [site_list(s=[[tag, 0] for tag in tags])]))
+
+
+def test_a_replay_takes_one_python_worker_per_task(spark):
+    html = b"<h1>a</h1><h2> b </h2><p>b</p><p>c</p><i>a</i><i>d</i><b>c</b>"
+    captures = frame(spark, PAGE_CAPTURE, [page(1, html), page(2, b"<h1>c</h1>"), page(3, None)])
+    gained = gained_titles(captures, rules_for(spark, "h1", "h2"), rules_for(spark, "i", "p", "b"))
+    found = [(row.capture_id, row.title_pos, row.title) for row in gained.collect()]
+    assert found == [(1, 1, "d"), (1, 2, "c")]
+    assert executed_plan(gained).count("ArrowEvalPython") == 1
+
+
+def test_suggestions_take_one_python_worker_per_task(spark):
+    redesigned, matched = b"<p class=lede>known</p>", b"<h2></h2><p class=aside>known</p>"
+    captures = frame(spark, PAGE_CAPTURE, [page(1, redesigned), page(2, matched), page(3, None)])
+    known = frame(spark, TITLE, fetch("03-01", "known"))
+    suggested = rule_suggestions(captures, rules_for(spark, "h1", "h2"), known)
+    assert list(map(tuple, suggested.collect())) == [("s", 1, "p", "lede", 1, 1)]
+    assert executed_plan(suggested).count("ArrowEvalPython") == 1
